@@ -1,0 +1,50 @@
+"""Small DataFrame idioms that many jobs share."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from editlens import schemas
+
+HUMAN_TYPE = "Human"
+BOT_TYPE = "Bot"
+
+
+def named(**expressions: str | Column) -> list[Column]:
+    """Turn ``name=expression`` pairs into columns; text is read as SQL."""
+    return [
+        F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
+        for name, value in expressions.items()
+    ]
+
+
+def stacked(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Union frames with the same columns, each row led by its frame's name in column ``label``."""
+    labelled = (frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+    return reduce(DataFrame.unionByName, labelled)
+
+
+def by_editor_type(human: DataFrame, bot: DataFrame) -> DataFrame:
+    """Union rows about humans and bots, told apart by ``editor_type``."""
+    return stacked("editor_type", {HUMAN_TYPE: human, BOT_TYPE: bot})
+
+
+def by_table_name(human: DataFrame, bot: DataFrame) -> DataFrame:
+    """Union rows about the two edit tables, told apart by ``table_name``."""
+    return stacked("table_name", {schemas.HUMAN_TABLE: human, schemas.BOT_TABLE: bot})
+
+
+def first_rows(rows: DataFrame, limit: int | None, *order: Column | str) -> DataFrame:
+    """Sort and keep the first ``limit`` rows, or all for ``None``.
+
+    With a limit, each task keeps only its own best rows and nothing is sorted globally.
+    """
+    ordered = rows.orderBy(*order)
+    return ordered if limit is None else ordered.limit(limit)
+
+
+def overall(rows: DataFrame, aggregate: str) -> Column:
+    """One SQL aggregate of ``rows`` as a value for any other query, in place of a global window."""
+    return rows.selectExpr(aggregate).scalar()
