@@ -20,6 +20,17 @@ def named(**expressions: str | Column) -> list[Column]:
     ]
 
 
+def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly SQL expression as a column that later steps read instead of computing again.
+
+    Spark copies an expression into every filter that mentions its column, but cannot do so past an
+    ``explode``, even of one element. That also starts a new generated method, which keeps each one
+    under the size that the JVM is willing to compile.
+    """
+    computed = rows.selectExpr("*", f"{expression} AS _once")
+    return computed.selectExpr("* EXCEPT (_once)", f"explode_outer(array(_once)) AS {name}")
+
+
 def stacked(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Union frames with the same columns, each row led by its frame's name in column ``label``."""
     labelled = (frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())

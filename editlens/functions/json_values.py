@@ -4,124 +4,134 @@
 validation rules depend on the difference.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from editlens.frames import computed_once
 
 FIELDS = "_fields"
-IS_OBJECT = f"({FIELDS} IS NOT NULL)"
+IS_OBJECT = f"{FIELDS}.`is object`"
 NOT_AN_OBJECT = "not a JSON object"
+INTEGER_KIND = "BIGINT"
 
-_TIME_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
-
-
-def with_json(rows: DataFrame, source: str, name: str, shape: str) -> DataFrame:
-    """Add column ``name``: the JSON in ``source``, text or variant, read as SQL type ``shape``.
-
-    It is null unless ``source`` is exactly one JSON value of that shape. Spark's parser ignores
-    whatever follows the first value, so text is parsed as the array ``[text, hash of text]``: only
-    a lone whole value leaves the hash in second place.
-
-    The result passes through a one-element ``explode``, which stops later filters from being pushed
-    below it, where they would parse the text again for every field they mention.
-    """
-    if dict(rows.dtypes)[source] == "variant":
-        value = f"try_variant_get({source}, '$', '{shape}')"
-    else:
-        seal = f"xxhash64({source})"
-        rows = rows.selectExpr(
-            "*", f"try_parse_json(concat('[', {source}, ',', {seal}, ']')) AS _sealed"
-        )
-        value = f"""CASE WHEN try_variant_get(_sealed, '$[1]', 'bigint') = {seal}
-                         THEN try_variant_get(_sealed, '$[0]', '{shape}') END"""
-    return rows.selectExpr("*", f"explode_outer(array({value})) AS {name}").drop("_sealed")
-
-
-def with_fields(rows: DataFrame, source: str, keys: Iterable[str]) -> DataFrame:
-    """Make the top-level ``keys`` of the JSON object in ``source`` available to ``field``."""
-    shape = ", ".join(f"`{key}`: variant" for key in keys)
-    return with_json(rows, source, FIELDS, f"struct<{shape}>")
+_ZEROS = "'0', '0.0', '-0.0'"
+_TIME_SHAPE = r"^((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})Z\z"
 
 
+@dataclass(frozen=True)
 class JsonValue:
-    """SQL expressions about one variant that may be absent.
+    """SQL expressions about one JSON value that may be absent.
 
-    Tests are never null. Typed readings are null unless the value has exactly that JSON type.
+    They derive from its ``kind``, Spark's name for its type, and its ``spelling``: a string's own
+    text, or the JSON text of any other value but null. Tests are never null. Typed readings are
+    null unless the value has exactly that JSON type.
     """
 
-    def __init__(self, variant: str):
-        self.variant = variant
-        self._kind = f"schema_of_variant({variant})"
-
-    def _has_kind(self, kind: str) -> str:
-        return f"({self._kind} <=> '{kind}')"
+    kind: str
+    spelling: str
 
-    def _read_as(self, kind: str) -> str:
-        return f"CASE WHEN {self._has_kind(kind)} THEN CAST({self.variant} AS {kind}) END"
+    @classmethod
+    def of(cls, variant: str) -> "JsonValue":
+        return cls(f"schema_of_variant({variant})", f"CAST({variant} AS STRING)")
 
     @property
     def is_present(self) -> str:
         """Whether the key is there at all, even with a null."""
-        return f"({self.variant} IS NOT NULL)"
+        return f"({self.kind} IS NOT NULL)"
 
     @property
     def has_value(self) -> str:
         """Whether the key is there with something other than null."""
-        return f"({self.is_present} AND NOT is_variant_null({self.variant}))"
+        return f"({self.spelling} IS NOT NULL)"
 
     @property
     def is_text(self) -> str:
-        return self._has_kind("STRING")
+        return f"({self.kind} <=> 'STRING')"
 
     @property
     def is_integer(self) -> str:
-        return self._has_kind("BIGINT")
+        return f"({self.kind} <=> '{INTEGER_KIND}')"
 
     @property
     def is_zero(self) -> str:
-        """Whether the value is the number 0 in any spelling."""
-        return f"({self.json_type} <=> 'number' AND try_cast({self.variant} AS DOUBLE) <=> 0)"
+        """Whether the value is the number 0, however it was written."""
+        return f"(NOT {self.is_text} AND array_contains(array({_ZEROS}), {self.spelling}) <=> true)"
 
     @property
     def is_falsy(self) -> str:
         """Whether the value is absent, null, false, 0, or an empty string, array or object."""
-        return f"""CASE WHEN NOT {self.has_value} THEN true
-                        WHEN {self.is_text} THEN {self.spelling} = ''
-                        ELSE {self.spelling} IN ('false', '0', '0.0', '-0.0', '[]', '{{}}') END"""
+        empty = f"if({self.is_text}, array(''), array('false', {_ZEROS}, '[]', '{{}}'))"
+        return f"(array_contains({empty}, {self.spelling}) IS NOT false)"
 
     @property
     def json_type(self) -> str:
         """The JSON name of the value's type; null if absent."""
-        return f"""CASE left({self._kind}, 3)
-                       WHEN 'STR' THEN 'string' WHEN 'BIG' THEN 'number'
-                       WHEN 'DEC' THEN 'number' WHEN 'DOU' THEN 'number'
-                       WHEN 'BOO' THEN 'boolean' WHEN 'VOI' THEN 'null'
-                       WHEN 'ARR' THEN 'array' WHEN 'OBJ' THEN 'object' END"""
-
-    @property
-    def spelling(self) -> str:
-        """A string's own text, and the JSON text of any other value but null."""
-        return f"CAST({self.variant} AS STRING)"
+        return f"""map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
+                       'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object'
+                   )[left({self.kind}, 3)]"""
 
     @property
     def text(self) -> str:
-        return self._read_as("STRING")
+        return f"if({self.is_text}, {self.spelling}, NULL)"
 
     @property
     def integer(self) -> str:
-        return self._read_as("BIGINT")
+        return f"CAST(if({self.is_integer}, {self.spelling}, NULL) AS BIGINT)"
 
     @property
     def flag(self) -> str:
-        return self._read_as("BOOLEAN")
+        return f"if({self.kind} = 'BOOLEAN', {self.spelling} = 'true', NULL)"
 
     @property
     def time(self) -> str:
         """A real time written like ``2026-01-05T09:30:00Z``; a cast alone accepts far more."""
-        shaped = f"regexp_extract({self.text}, r'{_TIME_SHAPE}', 0)"
-        return f"try_cast(left({shaped}, 19) AS TIMESTAMP_NTZ)"
+        return f"try_cast(regexp_extract({self.spelling}, r'{_TIME_SHAPE}') AS TIMESTAMP_NTZ)"
+
+
+def with_json(rows: DataFrame, source: str, name: str, shape: str) -> DataFrame:
+    """Add column ``name``: the JSON in ``source``, text or variant, read as SQL type ``shape``.
+
+    It is null unless ``source`` is exactly one JSON value of that shape.
+    """
+    return computed_once(_with_parsed(rows, source, shape), name, "_parsed").drop("_parsed")
+
+
+def with_fields(rows: DataFrame, source: str, keys: Sequence[str]) -> DataFrame:
+    """Make the top-level ``keys`` of the JSON object in ``source`` available to ``field``."""
+    shape = ", ".join(f"`{key}`: variant" for key in keys)
+    values = {key: JsonValue.of(f"_parsed.`{key}`") for key in keys}
+    members = ", ".join(
+        f"{value.kind} AS `{key} kind`, {value.spelling} AS `{key}`" for key, value in values.items()
+    )
+    fields = f"struct(_parsed IS NOT NULL AS `is object`, {members})"
+    parsed = _with_parsed(rows, source, f"struct<{shape}>")
+    return computed_once(parsed, FIELDS, fields).drop("_parsed")
 
 
 def field(key: str) -> JsonValue:
     """One of the keys passed to ``with_fields``."""
-    return JsonValue(f"{FIELDS}.`{key}`")
+    return JsonValue(f"{FIELDS}.`{key} kind`", f"{FIELDS}.`{key}`")
+
+
+def with_digits_as_integer(rows: DataFrame, key: str, max_digits: int) -> DataFrame:
+    """Let ``field(key)`` be an integer where it is a string of up to ``max_digits`` ASCII digits."""
+    value = field(key)
+    kind = rf"if({value.text} RLIKE r'^[0-9]{{1,{max_digits}}}\z', '{INTEGER_KIND}', {value.kind})"
+    return rows.withColumn(FIELDS, F.col(FIELDS).withField(f"`{key} kind`", F.expr(kind)))
+
+
+def _with_parsed(rows: DataFrame, source: str, shape: str) -> DataFrame:
+    if dict(rows.dtypes)[source] == "variant":
+        return rows.selectExpr("*", f"try_variant_get({source}, '$', '{shape}') AS _parsed")
+    # Spark's parser ignores whatever follows the first value. So text is parsed as the array
+    # [text, hash of text]: only a lone, whole value leaves the hash in second place.
+    seal = f"xxhash64({source})"
+    sealed = rows.selectExpr("*", f"try_parse_json(concat('[', {source}, ',', {seal}, ']')) AS _pair")
+    return sealed.selectExpr(
+        "* EXCEPT (_pair)",
+        f"""if(try_variant_get(_pair, '$[1]', 'bigint') = {seal},
+               try_variant_get(_pair, '$[0]', '{shape}'), NULL) AS _parsed""",
+    )

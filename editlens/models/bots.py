@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from editlens.functions.text import is_blank
 from editlens.functions.times import hour_of, time_literal
 from editlens.models import logistic
-from editlens.operators.frames import BOT_TYPE, by_editor_type, named
+from editlens.frames import BOT_TYPE, by_editor_type, named
 
 # An account needs this many edits in a period for its behaviour to show.
 MIN_EDITS = 5

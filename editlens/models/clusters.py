@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editlens.operators.frames import named
+from editlens.frames import named
 from editlens.reports.editors import registered_edits
 from editlens.runtime import cut_lineage
 from editlens.sources.tables import Table, save_result

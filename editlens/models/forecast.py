@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editlens.functions.times import HOUR, duration, start_of_hour, time_literal
-from editlens.operators.frames import named
+from editlens.frames import named
 from editlens.reports.volume import hourly_volume, unbroken_hourly_volume
 from editlens.runtime import cut_lineage
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from editlens.functions.times import time_literal
 from editlens.models import logistic
-from editlens.operators.frames import named
+from editlens.frames import named
 from editlens.reports.articles import ARTICLE_NAMESPACE
 from editlens.reports.vandalism import DELETION_BYTES, signals
 

@@ -10,9 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editlens import schemas
-from editlens.functions.json_values import FIELDS, IS_OBJECT, NOT_AN_OBJECT, field, with_fields
+from editlens.functions.json_values import (
+    FIELDS,
+    IS_OBJECT,
+    NOT_AN_OBJECT,
+    field,
+    with_digits_as_integer,
+    with_fields,
+)
 from editlens.functions.text import has_bot_name, stripped
-from editlens.operators.frames import named
+from editlens.frames import computed_once, named
 
 HUMAN = "human"
 BOT = "bot"
@@ -28,6 +35,9 @@ TEXT_KEYS = ("title", "user", "comment", "type", "timestamp")
 FLAG_KEYS = ("minor", "bot")
 REQUIRED_KEYS = ("title", "timestamp", "user")
 
+# The page's size before and after the change.
+SIZE_KEYS = ("oldlen", "newlen")
+
 # The keys whose type is checked; a rejection names the first faulty one.
 TYPE_CHECKED_KEYS = ("title", "oldlen", "newlen", "comment", "user", "revid", "ns")
 
@@ -80,14 +90,13 @@ def route_changes(
     a string of digits are read as numbers.
     """
     parsed = _with_all_fields(changes)
-    if repair_sizes:
-        parsed = _with_sizes_repaired(parsed)
+    for key in SIZE_KEYS if repair_sizes else ():
+        parsed = with_digits_as_integer(parsed, key, max_digits=9)
     if dict(changes.dtypes)["payload"] == "variant":
         parsed = parsed.withColumn("payload", F.to_json("payload"))
     bot = field("bot")
-    checked = parsed.withColumns(
+    checked = computed_once(parsed, "error", _first_fault()).withColumns(
         {
-            "error": F.expr(_first_fault()),
             "bot_flag": F.expr(f"CASE WHEN {bot.is_present} THEN NOT {bot.is_falsy} END"),
             **_edit_record(site),
         }
@@ -116,17 +125,6 @@ def _with_all_fields(changes: DataFrame) -> DataFrame:
     return with_fields(changes, "payload", INTEGER_KEYS + TEXT_KEYS + FLAG_KEYS)
 
 
-def _with_sizes_repaired(parsed: DataFrame) -> DataFrame:
-    fields = F.col(FIELDS)
-    for key in ("oldlen", "newlen"):
-        size = field(key)
-        repaired = rf"""CASE WHEN {size.text} RLIKE r'^[0-9]{{1,9}}\z'
-                             THEN CAST(try_cast({size.text} AS BIGINT) AS VARIANT)
-                             ELSE {size.variant} END"""
-        fields = fields.withField(key, F.expr(repaired))
-    return parsed.withColumn(FIELDS, fields)
-
-
 def _first_fault() -> str:
     faults = {
         NOT_AN_OBJECT: f"NOT {IS_OBJECT}",
@@ -143,7 +141,7 @@ def _first_fault() -> str:
 
 def _edit_record(site: Site) -> dict[str, Column]:
     rcid, kind = field("rcid"), field("type")
-    before, after = (f"coalesce({field(key).integer}, 0)" for key in ("oldlen", "newlen"))
+    before, after = (f"coalesce({field(key).integer}, 0)" for key in SIZE_KEYS)
     from_payload = {
         # Stored tables spell an absent id '' and a null id 'None', so new rows must too.
         "event_id": f"if({rcid.is_present}, coalesce({rcid.spelling}, 'None'), '')",

@@ -1,11 +1,15 @@
 """Connected components and PageRank as repeated joins."""
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editlens.operators.frames import named
-from editlens.operators.joins import salted_join
-from editlens.runtime import cut_lineage, park
+from editlens.frames import named
+from editlens.operators.joins import ROWS_PER_SALT, broadcast_if_small, salted_join
+from editlens.runtime import cut_and_measure, cut_lineage, park
+
+Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,10 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("source <> target").selectExpr(
         "greatest(source, target) AS high", "least(source, target) AS low"
     )
-    while True:
-        links = park(_small_star(cut_lineage(_large_star(links))), "components")
-        if _is_forest_of_stars(links):
-            break
+    join = salted_join if links.count() > ROWS_PER_SALT else DataFrame.join
+    while not _is_forest_of_stars(links):
+        links = park(_small_star(cut_lineage(_large_star(links, join)), join), "components")
     centres = links.selectExpr("low AS node", "low AS component").distinct()
     return links.selectExpr("high AS node", "low AS component").unionByName(centres)
 
@@ -30,16 +33,16 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join: Join) -> DataFrame:
     """Move the lower end of each link on to that node's own least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("high", "low")
-    moved = salted_join(links, onward, "low", "left")
+    moved = join(links, onward, "low", "left")
     return moved.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: Join) -> DataFrame:
     """Attach each node and all its lower neighbours to the least of them."""
-    moved = salted_join(links, _least_neighbours(links), "high")
+    moved = join(links, _least_neighbours(links), "high", "inner")
     return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
@@ -56,34 +59,34 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     Returns each ``node`` with its ``weight_in``, ``weight_out`` and ``rank``; ranks add up to 1.
     A node without outgoing links spreads its rank over all nodes. That share and the random jump
     are the same for everyone, so they travel as one number, ``base``, and an iteration is a single
-    join and aggregate. Both sides of that join are checkpoints, which lets adaptive execution split
-    the links of a hub.
+    join and aggregate. Ranks are broadcast while they are small. Beyond that, both sides of the
+    join are checkpoints, which lets adaptive execution split the links of a hub.
     """
     links = cut_lineage(links)
     ends = links.selectExpr(
         "stack(2, source, 0L, weight, target, weight, 0L) AS (node, inward, outward)"
     )
-    nodes = cut_lineage(
-        ends.groupBy("node").agg(*named(weight_in="sum(inward)", weight_out="sum(outward)"))
+    nodes, size = cut_and_measure(
+        ends.groupBy("node").agg(*named(weight_in="sum(inward)", weight_out="sum(outward)")),
+        nodes="count(*)",
+        bytes="sum(octet_length(node) + 8)",
     )
-    size = nodes.count()
-    if not size:
+    if not size["nodes"]:
         return nodes.withColumn("rank", F.lit(0.0))
     shares = cut_lineage(
         links.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
-            "source AS node", "target", f"{float(damping)}D * weight / weight_out AS share"
+            "source AS node", "target", f"{damping}D * weight / weight_out AS share"
         )
     )
 
-    base, inflows = 1 / size, nodes.selectExpr("node", "0D AS inflow")
+    base, inflows = 1 / size["nodes"], nodes.selectExpr("node", "0D AS inflow")
     for _ in range(iterations):
-        passed = Observation()
-        inflows = cut_lineage(
-            shares.join(inflows, "node", "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr(f"sum(share * ({base!r}D + coalesce(inflow, 0D))) AS inflow"))
-            .observe(passed, F.expr("sum(inflow) AS total"))
+        received = (
+            shares.join(broadcast_if_small(inflows, size["bytes"]), "node", "left")
+            .groupBy(*named(node="target"))
+            .agg(*named(inflow=f"{base}D * sum(share) + coalesce(sum(share * inflow), 0)"))
         )
-        base = (1 - passed.get["total"]) / size
+        inflows, passed = cut_and_measure(received, total="sum(inflow)")
+        base = (1 - passed["total"]) / size["nodes"]
     ranked = nodes.join(inflows, "node", "left")
     return ranked.withColumn("rank", F.zeroifnull("inflow") + base).drop("inflow")

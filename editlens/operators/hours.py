@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from editlens.functions.json_values import field, with_fields
 from editlens.functions.times import hour_of, start_of_hour, time_literal
-from editlens.operators.frames import named
+from editlens.frames import named
 from editlens.operators.ordering import with_rank
 from editlens.runtime import cut_lineage
 

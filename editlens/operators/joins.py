@@ -1,16 +1,30 @@
-"""A join that stays balanced when a few keys hold much of the data."""
+"""Joins that hold up when a side grows large or a few keys hold much of the data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# A key with more rows than this is split.
+ROWS_PER_SALT = 20_000
+
 # The list of salted keys is broadcast as two integers per key. A key that misses the list holds at
 # most one part in this many of all rows, and is joined the ordinary way.
 MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 8_192
 
 
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Have ``rows`` broadcast if their measured size allows it, and shuffled otherwise."""
+    return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_salt: int = 20_000
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Inner or left join ``rows`` to a ``lookup`` that has one row per key and may be as large.
 

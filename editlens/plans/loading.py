@@ -7,8 +7,7 @@ try of a run has a new clock, hence a new fingerprint, and is loaded in full.
 
 import logging
 import uuid
-from collections.abc import Collection, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -28,10 +27,9 @@ from editlens.operators.changes import (
     dead_letters,
     route_changes,
 )
-from editlens.operators.frames import named
 from editlens.operators.hours import in_windows
 from editlens.plans.merging import deduplicate, upsert
-from editlens.runtime import run_together
+from editlens.runtime import cut_and_measure, run_together
 from editlens.sources import service
 from editlens.sources.pages import MAX_PAGES, RecentChanges
 from editlens.sources.tables import Marks, Table
@@ -60,31 +58,26 @@ class RoutedBatch:
         return accepted(self.rows, route=route) if self.counts[route] else None
 
 
-@contextmanager
-def routed_batch(
+def route_batch(
     changes: DataFrame, site: Site = DEFAULT_SITE, marks: Marks | None = None
-) -> Iterator[RoutedBatch]:
-    """Route ``changes`` and cache the result while the block runs, so JSON is parsed only once.
+) -> RoutedBatch:
+    """Route ``changes`` into a checkpoint, so that all outputs share one parse of the JSON.
 
     Without ``marks``, the batch is identified by a fingerprint that ignores the order of rows.
     """
-    rows = route_changes(changes, site).selectExpr(
+    routed = route_changes(changes, site).selectExpr(
         "run_id",
         "route",
         "error",
         "CASE WHEN error IS NOT NULL THEN payload END AS payload",
         *(f"`{name}`" for name in schemas.EDIT.names),
     )
-    rows.persist()
-    try:
-        counts = {route: f"count_if(route = '{route}')" for route in (HUMAN, BOT, REJECTED)}
-        checksum = "sum(CAST(xxhash64(*) AS DECIMAL(28, 0)))"
-        summary = rows.agg(*named(**counts, checksum=checksum)).first().asDict()
-        fingerprint = f"load {summary.pop('checksum')}"
-        log.info("routed changes: %s", summary)
-        yield RoutedBatch(rows, summary, marks or {fingerprint: 0})
-    finally:
-        rows.unpersist()
+    tallies = {route: f"count_if(route = '{route}')" for route in (HUMAN, BOT, REJECTED)}
+    checksum = f"sum(CAST(xxhash64(`{'`, `'.join(routed.columns)}`) AS DECIMAL(28, 0)))"
+    rows, counts = cut_and_measure(routed, **tallies, checksum=f"CAST({checksum} AS STRING)")
+    fingerprint = f"load {counts.pop('checksum')}"
+    log.info("routed changes: %s", counts)
+    return RoutedBatch(rows, counts, marks or {fingerprint: 0})
 
 
 def archive_batch(warehouse: Warehouse, batch: RoutedBatch, whole_runs: bool = True) -> None:
@@ -121,10 +114,10 @@ def archive_and_append(
     warehouse: Warehouse, changes: DataFrame, site: Site = DEFAULT_SITE
 ) -> dict[str, int]:
     """Do all of a load but the deduplication, and return the number of changes per route."""
-    with routed_batch(changes, site) as batch:
-        steps = [partial(step, warehouse, batch) for step in (archive_batch, append_batch)]
-        run_together(warehouse.spark, steps)
-        return batch.counts
+    batch = route_batch(changes, site)
+    steps = [partial(step, warehouse, batch) for step in (archive_batch, append_batch)]
+    run_together(warehouse.spark, steps)
+    return batch.counts
 
 
 def load_changes(
@@ -143,9 +136,9 @@ def merge_changes(
     warehouse: Warehouse, changes: DataFrame, site: Site = DEFAULT_SITE
 ) -> dict[str, int]:
     """Upsert landed changes that need not be whole runs, and so leave the runs' archives alone."""
-    with routed_batch(changes, site) as batch:
-        merge_batch(warehouse, batch)
-        return batch.counts
+    batch = route_batch(changes, site)
+    merge_batch(warehouse, batch)
+    return batch.counts
 
 
 def load_pages(

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from editlens import schemas
 from editlens.functions.times import date_of
 from editlens.operators.dedup import latest_per_event, precedence_key
-from editlens.operators.frames import named, stacked
+from editlens.frames import named, stacked
+from editlens.operators.joins import broadcast_if_small
 from editlens.runtime import run_together
 from editlens.sources.tables import UNFILED, Table, Version
 from editlens.sources.warehouse import Warehouse
 
-# Up to this many arriving ids are broadcast, as 8-byte hashes; more are joined by a shuffle.
-MAX_BROADCAST_IDS = 2_000_000
-
 
 def upsert(table: Table, incoming: DataFrame | None = None) -> None:
     """Merge ``incoming`` edits and any appended ones into the table, keeping each id's latest copy.
@@ -51,9 +49,7 @@ def _dates_touched(table: Table, base: Version, arrivals: DataFrame) -> set[str]
         return filed
     # Hashes match null ids too, and a collision only rewrites a date that did not need it.
     id_hash = F.xxhash64("event_id").alias("id_hash")
-    ids = arrivals.select(id_hash).distinct()
-    if sum(arriving.values()) <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = broadcast_if_small(arrivals.select(id_hash).distinct(), 8 * sum(arriving.values()))
     holders = table.read(elsewhere, base).select(partition, id_hash).join(ids, "id_hash", "semi")
     return {*arriving, *(name for (name,) in holders.select("partition").distinct().collect())}
 

@@ -7,7 +7,7 @@ from editlens import schemas
 from editlens.functions.times import hour_of
 from editlens.operators.changes import HUMAN, accepted, route_changes
 from editlens.operators.dedup import latest_per_event
-from editlens.operators.frames import by_editor_type, named, stacked
+from editlens.frames import by_editor_type, named, stacked
 from editlens.reports import activity, articles, editors, ingestion, quality, vandalism, volume
 from editlens.sources.datasets import StoredTables
 from editlens.sources.tables import Table, save_results

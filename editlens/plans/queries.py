@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from editlens import schemas
 from editlens.functions.times import date_of
 from editlens.operators.changes import accepted, dead_letters, route_changes
-from editlens.operators.frames import named, stacked
+from editlens.frames import named, stacked
 from editlens.plans import loading, merging, publishing, repair
 from editlens.runtime import cut_lineage, run_together, scratch_folder
 from editlens.sources.datasets import read_changes, read_edit_tables, read_stored_tables, read_table
@@ -53,8 +53,7 @@ def append_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         return stacked("table_name", {name: rows.select(load_date) for name, rows in tables.items()})
 
     before = load_dates()
-    with loading.routed_batch(read_changes(spark, data_dir)) as batch:
-        loading.append_batch(warehouse, batch)
+    loading.append_batch(warehouse, loading.route_batch(read_changes(spark, data_dir)))
     return (
         stacked("state", {"before": before, "after": load_dates()})
         .groupBy("table_name", "load_date")
@@ -83,26 +82,20 @@ def rewrite_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed changes into deduplicated copies; returns what became of each id."""
-    warehouse = _working_copy(spark, data_dir)
-    merging.deduplicate(warehouse)
-    with loading.routed_batch(read_changes(spark, data_dir)) as batch:
-        logs = {
-            name: merging.merge_log(warehouse.tables[name].read(), accepted(batch.rows, route=route))
-            for route, name in loading.ROUTE_TABLES.items()
-        }
-        steps = [
-            partial(cut_lineage, stacked("table_name", logs)),
-            partial(loading.merge_batch, warehouse, batch),
-        ]
-        return run_together(spark, steps)[0]
+    warehouse, batch = _ready_to_merge(spark, data_dir)
+    logs = {
+        name: merging.merge_log(warehouse.tables[name].read(), accepted(batch.rows, route=route))
+        for route, name in loading.ROUTE_TABLES.items()
+    }
+    loading.merge_batch(warehouse, batch)
+    return stacked("table_name", logs)
 
 
 def merge_by_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed changes into deduplicated copies; returns how each date changed."""
-    warehouse = _working_copy(spark, data_dir)
-    merging.deduplicate(warehouse)
+    warehouse, batch = _ready_to_merge(spark, data_dir)
     before = {name: table.version() for name, table in warehouse.edit_tables.items()}
-    loading.merge_changes(warehouse, read_changes(spark, data_dir))
+    loading.merge_batch(warehouse, batch)
     return stacked(
         "table_name",
         {name: merging.changes_by_date(warehouse.tables[name], before[name]) for name in before},
@@ -111,10 +104,9 @@ def merge_by_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise deduplicated copies, merge the landed changes and refresh; returns the summary."""
-    warehouse = _working_copy(spark, data_dir)
-    merging.deduplicate(warehouse)
+    warehouse, batch = _ready_to_merge(spark, data_dir)
     publishing.refresh_hourly_summary(warehouse)
-    loading.merge_changes(warehouse, read_changes(spark, data_dir))
+    loading.merge_batch(warehouse, batch)
     return publishing.refresh_hourly_summary(warehouse)
 
 
@@ -169,3 +161,12 @@ def notebook_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse.create(spark, scratch_folder(spark, "warehouse"), copy_of=data_dir)
+
+
+def _ready_to_merge(spark: SparkSession, data_dir: str) -> tuple[Warehouse, loading.RoutedBatch]:
+    warehouse = _working_copy(spark, data_dir)
+    steps = [
+        partial(loading.route_batch, read_changes(spark, data_dir)),
+        partial(merging.deduplicate, warehouse),
+    ]
+    return warehouse, run_together(spark, steps)[0]

@@ -18,7 +18,7 @@ from editlens.operators.changes import (
     route_changes,
 )
 from editlens.operators.dedup import latest_per_event
-from editlens.operators.frames import named, overall, stacked
+from editlens.frames import named, overall, stacked
 from editlens.operators.hours import hours_spanned
 from editlens.operators.records import enforce_schema
 from editlens.plans.loading import ROUTE_TABLES, load_changes

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from editlens.functions.numbers import rounded_percent, rounded_ratio
 from editlens.functions.text import label_of
 from editlens.functions.times import date_of
-from editlens.operators.frames import by_editor_type, named, overall
+from editlens.frames import by_editor_type, named, overall
 
 # The names of namespace numbers in the full and in the brief breakdown.
 NAMESPACE_NAMES = {

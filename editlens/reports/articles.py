@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from editlens.functions.numbers import rounded_ratio, wide
 from editlens.functions.times import date_of, duration
-from editlens.operators.frames import first_rows, named
+from editlens.frames import first_rows, named
 from editlens.operators.joins import salted_join
 from editlens.operators.ordering import SUM, with_preceding
+from editlens.runtime import cut_lineage
 
 ARTICLE_NAMESPACE = 0
 
@@ -103,7 +104,7 @@ def edit_war_bursts(
     edits: DataFrame, span: timedelta = timedelta(hours=24), min_edits: int = MIN_EDITS
 ) -> DataFrame:
     """Each article's busiest ``span`` that ends at one of its edits, the earliest on a tie."""
-    moments = (
+    moments = cut_lineage(
         article_edits(edits)
         .where("event_timestamp IS NOT NULL")
         .groupBy("title", "event_timestamp", "user")
@@ -135,16 +136,16 @@ def _busiest_spans(moments: DataFrame, span: timedelta, min_edits: int) -> DataF
     """Where each title's busiest span ends.
 
     An edit enters the span at its own time and leaves it one span later, so the number inside is a
-    running total of those steps, and no edit is ever compared with another.
+    running total of those steps, and no edit is ever compared with another. Within one moment,
+    those that leave go first.
     """
-    steps = (
-        moments.withColumn("leaves_at", F.col("event_timestamp") + duration(span))
-        .selectExpr("title", "stack(2, event_timestamp, edits, leaves_at, -edits) AS (span_end, step)")
-        .groupBy("title", "span_end")
-        .agg(*named(step="sum(step)"))
+    leaving = moments.withColumn("leaves_at", F.col("event_timestamp") + duration(span))
+    steps = leaving.selectExpr(
+        "title", "`user`", "stack(2, event_timestamp, edits, leaves_at, -edits) AS (span_end, step)"
     )
+    order = ["span_end", "step", "user"]
     return (
-        with_preceding(steps, "before", SUM, "step", keys=["title"], order=["span_end"])
+        with_preceding(steps, "before", SUM, "step", keys=["title"], order=order)
         .where(f"step > 0 AND before + step >= {min_edits}")
         .groupBy("title")
         .agg(*named(span_end="min_by(span_end, struct(-before - step, span_end))"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from editlens.functions.numbers import tile
 from editlens.functions.times import week_of
-from editlens.operators.frames import named, overall
+from editlens.frames import named, overall
 from editlens.operators.ordering import with_rank
 
 # The activity quartiles, busiest first, and the state of an editor without edits in a week.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editlens.functions.times import date_of
-from editlens.operators.frames import by_editor_type, named
+from editlens.frames import by_editor_type, named
 from editlens.reports.articles import article_edits
 
 # A theta sketch keeps the 2^14 smallest hashes in at most 128 KB. It is exact up to that many

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from editlens.functions.json_values import JsonValue, with_json
 from editlens.functions.text import has_bot_name
 from editlens.operators.changes import BOT, accepted, route_changes
-from editlens.operators.frames import named, overall
+from editlens.frames import named, overall
 from editlens.runtime import cut_lineage
 
 
@@ -45,7 +45,7 @@ def payload_field_profile(changes: DataFrame) -> DataFrame:
     )
     # Each object, even an empty one, has one first place, so the same pass also counts objects.
     profile = cut_lineage(
-        members.groupBy("field_name", *named(json_type=JsonValue("value").json_type)).agg(
+        members.groupBy("field_name", *named(json_type=JsonValue.of("value").json_type)).agg(
             *named(
                 occurrences="count(*)",
                 first_seen="min(ingested_at)",

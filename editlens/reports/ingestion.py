@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from editlens.functions.numbers import rounded_ratio
 from editlens.functions.times import date_of, hour_of, whole_seconds
-from editlens.operators.frames import by_table_name, first_rows, named
+from editlens.frames import by_table_name, first_rows, named
 from editlens.operators.hours import with_every_hour
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from editlens.functions.numbers import rounded_percent
 from editlens.functions.times import date_of
-from editlens.operators.frames import by_table_name, named, overall, stacked
+from editlens.frames import by_table_name, named, overall, stacked
 from editlens.schemas import BOT_TABLE, HUMAN_TABLE
 from editlens.sources.datasets import StoredTables
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editlens.functions.times import whole_seconds
-from editlens.operators.frames import BOT_TYPE, HUMAN_TYPE, by_editor_type, named
+from editlens.frames import BOT_TYPE, HUMAN_TYPE, by_editor_type, named
 from editlens.operators.graphs import connected_components, page_rank
 from editlens.operators.joins import salted_join
 from editlens.operators.ordering import GREATEST, LEAST, with_preceding

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editlens.functions.text import is_blank
-from editlens.operators.frames import first_rows, named
+from editlens.frames import first_rows, named
 from editlens.operators.ordering import SUM, with_preceding
 
 # Bytes that an edit must remove to be scored at all, to be suspicious when marked as minor, and to

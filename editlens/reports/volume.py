@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from editlens.functions.numbers import rounded_ratio
 from editlens.functions.times import hour_of
-from editlens.operators.frames import first_rows, named
+from editlens.frames import first_rows, named
 from editlens.operators.hours import hours_spanned
 from editlens.runtime import cut_lineage
 

@@ -4,10 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from editlens.frames import named
 
 Result = TypeVar("Result")
 
@@ -60,6 +62,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def cut_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``cut_lineage``, and the named SQL aggregates of the rows, taken in the same pass."""
+    measured = Observation()
+    return cut_lineage(rows.observe(measured, *named(**aggregates))), measured.get
+
+
 def park(rows: DataFrame, label: str) -> DataFrame:
     """Like ``cut_lineage``, but through Parquet, so that Spark also learns the true size.
 

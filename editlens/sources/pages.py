@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editlens.functions.json_values import JsonValue, with_json
-from editlens.operators.frames import named
+from editlens.frames import named
 from editlens.operators.hours import in_windows
 from editlens.runtime import cut_lineage, park
 
@@ -137,7 +137,7 @@ def _answers(pages: DataFrame) -> DataFrame:
     page = f"""named_struct(
         'response_id', response_id,
         'changes', coalesce(array_size(content.query.recentchanges), 0),
-        'next_cursor', nullif({JsonValue("content.`continue`.rccontinue").text}, ''))"""
+        'next_cursor', nullif({JsonValue.of("content.`continue`.rccontinue").text}, ''))"""
     usable = "http_status = 200 AND content IS NOT NULL"
     return (
         with_json(reachable, "body", "content", shape)

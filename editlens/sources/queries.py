@@ -11,7 +11,7 @@ from editlens.sources.datasets import read_changes, read_table
 
 
 def _member(key: str) -> JsonValue:
-    return JsonValue(f"try_variant_get(payload, '$.{key}', 'variant')")
+    return JsonValue.of(f"try_variant_get(payload, '$.{key}', 'variant')")
 
 
 _RCID = f"{_member('rcid').integer} AS rcid"

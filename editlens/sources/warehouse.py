@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from editlens import schemas
-from editlens.operators.frames import stacked
+from editlens.frames import stacked
 from editlens.sources.archive import Archive
 from editlens.sources.datasets import StoredTables, table_path
 from editlens.sources.tables import Table

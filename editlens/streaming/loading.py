@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from editlens.operators.changes import DEFAULT_SITE, Site
-from editlens.plans.loading import archive_batch, merge_batch, routed_batch
+from editlens.plans.loading import archive_batch, merge_batch, route_batch
 from editlens.plans.merging import upsert
 from editlens.runtime import run_together
 from editlens.sources.pages import unpack_pages
@@ -23,12 +23,12 @@ def load_page_batch(
 
     A fetch may be spread over batches, so cursors are ignored and each run's archive is extended.
     """
-    with routed_batch(unpack_pages(pages), site, marks) as batch:
-        steps = [
-            partial(archive_batch, warehouse, batch, whole_runs=False),
-            partial(merge_batch, warehouse, batch),
-        ]
-        run_together(warehouse.spark, steps)
+    batch = route_batch(unpack_pages(pages), site, marks)
+    steps = [
+        partial(archive_batch, warehouse, batch, whole_runs=False),
+        partial(merge_batch, warehouse, batch),
+    ]
+    run_together(warehouse.spark, steps)
 
 
 def load_page_stream(

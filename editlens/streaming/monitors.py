@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from editlens.functions.times import hour_of
 from editlens.operators.changes import BOT, HUMAN, REJECTED, accepted, route_changes
-from editlens.operators.frames import by_editor_type, named
+from editlens.frames import by_editor_type, named
 from editlens.reports.articles import CONFLICT_LEVELS, MIN_EDITS, article_edits, with_edit_war_score
 from editlens.reports.vandalism import MIN_SCORE, scored_deletions
 from editlens.reports.volume import ROLLING_HOURS

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from editlens import schemas
 from editlens.functions.times import duration, whole_seconds
-from editlens.operators.frames import named
-from editlens.runtime import cut_lineage
+from editlens.frames import named
+from editlens.runtime import cut_and_measure, cut_lineage
 from editlens.sources.tables import Marks, Table
 from editlens.streaming.sinks import for_each_batch
 
@@ -64,16 +64,15 @@ class Sessions:
 
     def absorb(self, edits: DataFrame, marks: Marks) -> None:
         """Take in a batch, recounting only the sessions that it starts, extends or unites."""
-        arrived = cut_lineage(self._summarised(edits))
-        earliest = arrived.selectExpr("min(first_edit)").first()[0]
-        if earliest is None:
+        reach = f"CAST(min(first_edit) - INTERVAL '{self._gap.total_seconds()}' SECOND AS DATE)"
+        arrived, oldest = cut_and_measure(self._summarised(edits), day=f"concat('day=', {reach})")
+        if oldest["day"] is None:
             return
         self._activity.append(arrived, marks)
 
-        oldest_in_reach = f"day={(earliest - self._gap).date()}"
-        in_reach = {day for day in self.table.version().partitions if day >= oldest_in_reach}
+        in_reach = {day for day in self.table.version().partitions if day >= oldest["day"]}
         parts = cut_lineage(self._parts_of_changed_sessions(arrived, self.table.read(in_reach)))
-        changed = parts.select("user", "session_start", "session_end").distinct()
+        changed = parts.where("opens").select("user", "session_start", "session_end")
         dates = "explode(sequence(CAST(session_start AS DATE), CAST(session_end AS DATE)))"
         days = {f"day={date}" for (date,) in changed.selectExpr(dates).distinct().collect()}
 
@@ -111,11 +110,12 @@ class Sessions:
         )
         in_time = Window.partitionBy("user").orderBy("first_edit", "is_new")
         busy_until = F.max("last_edit").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        continues = F.col("first_edit") <= busy_until + duration(self._gap)
         session = Window.partitionBy("user", "session_no")
         return (
             old.unionByName(slots.drop("slot"))
-            .withColumn("after_pause", F.col("first_edit") > busy_until + duration(self._gap))
-            .withColumn("session_no", F.count_if("after_pause").over(in_time))
+            .withColumn("opens", ~continues.eqNullSafe(True))
+            .withColumn("session_no", F.count_if("opens").over(in_time))
             .withColumns(
                 {
                     "session_start": F.min("first_edit").over(session),
@@ -124,7 +124,7 @@ class Sessions:
                 }
             )
             .where("has_news")
-            .select("user", "first_edit", "is_new", "session_start", "session_end")
+            .select("user", "first_edit", "is_new", "opens", "session_start", "session_end")
         )
 
     def _recounted(self, changed: DataFrame, days: set[str]) -> DataFrame:
