@@ -104,7 +104,8 @@ def with_fields(rows: DataFrame, source: str, keys: Sequence[str]) -> DataFrame:
     shape = ", ".join(f"`{key}`: variant" for key in keys)
     values = {key: JsonValue.of(f"_parsed.`{key}`") for key in keys}
     members = ", ".join(
-        f"{value.kind} AS `{key} kind`, {value.spelling} AS `{key}`" for key, value in values.items()
+        f"{value.kind} AS `{key} kind`, {value.spelling} AS `{key}`"
+        for key, value in values.items()
     )
     fields = f"struct(_parsed IS NOT NULL AS `is object`, {members})"
     parsed = _with_parsed(rows, source, f"struct<{shape}>")
@@ -117,7 +118,7 @@ def field(key: str) -> JsonValue:
 
 
 def with_digits_as_integer(rows: DataFrame, key: str, max_digits: int) -> DataFrame:
-    """Let ``field(key)`` be an integer where it is a string of up to ``max_digits`` ASCII digits."""
+    """Let ``field(key)`` be an integer where it is a string of up to that many ASCII digits."""
     value = field(key)
     kind = rf"if({value.text} RLIKE r'^[0-9]{{1,{max_digits}}}\z', '{INTEGER_KIND}', {value.kind})"
     return rows.withColumn(FIELDS, F.col(FIELDS).withField(f"`{key} kind`", F.expr(kind)))
@@ -129,8 +130,8 @@ def _with_parsed(rows: DataFrame, source: str, shape: str) -> DataFrame:
     # Spark's parser ignores whatever follows the first value. So text is parsed as the array
     # [text, hash of text]: only a lone, whole value leaves the hash in second place.
     seal = f"xxhash64({source})"
-    sealed = rows.selectExpr("*", f"try_parse_json(concat('[', {source}, ',', {seal}, ']')) AS _pair")
-    return sealed.selectExpr(
+    pair = f"try_parse_json(concat('[', {source}, ',', {seal}, ']')) AS _pair"
+    return rows.selectExpr("*", pair).selectExpr(
         "* EXCEPT (_pair)",
         f"""if(try_variant_get(_pair, '$[1]', 'bigint') = {seal},
                try_variant_get(_pair, '$[0]', '{shape}'), NULL) AS _parsed""",

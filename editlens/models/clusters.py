@@ -6,11 +6,10 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from editlens.frames import named
 from editlens.reports.editors import registered_edits
-from editlens.runtime import cut_lineage
+from editlens.runtime import cut_and_measure
 from editlens.sources.tables import Table, save_result
 
 # The axes of the space that editors are clustered in; counts and sizes are heavy-tailed.
@@ -49,12 +48,14 @@ def train_clusters(habits: DataFrame, path: str, clusters: int = 4, seed: int =
     ).first()
     means = [mean or 0.0 for mean, _ in moments]
     scales = [1 / spread if spread and spread > 1e-12 else 0.0 for _, spread in moments]
-    centres = [[0.0] * len(AXES)]
-    if any(scales):
-        point = F.expr(f"array({', '.join(_standardised(means, scales))}) AS point")
-        points = habits.groupBy(point).count().withColumn("features", array_to_vector("point"))
-        learner = KMeans(k=clusters, seed=seed, weightCol="count", tol=0.01, maxIter=30)
-        centres = learner.fit(cut_lineage(points.drop("point"))).clusterCenters()
+    point = f"array({', '.join(_standardised(means, scales))})"
+    points, size = cut_and_measure(habits.groupBy(*named(point=point)).count(), points="count(*)")
+    if (wanted := min(clusters, size["points"])) > 1:
+        learner = KMeans(k=wanted, weightCol="count", seed=seed, tol=0.01, maxIter=30)
+        vectors = points.withColumn("features", array_to_vector("point"))
+        centres = learner.fit(vectors).clusterCenters()
+    else:
+        centres = [[0.0] * len(AXES)]
     model = pa.table(
         {"axis": list(AXES), "mean": means, "scale": scales, "centres": list(zip(*centres))}
     )

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editlens.runtime import cut_lineage
+from editlens.runtime import cut_and_measure
 from editlens.sources.tables import Table, save_result
 
 INTERCEPT = "intercept"
@@ -23,14 +23,17 @@ def train(examples: DataFrame, features: Sequence[str], path: str, penalty: floa
 
     Without examples of both labels, the model is their smoothed base rate.
     """
-    vectors = array_to_vector(F.array(*map(F.expr, map(_number, features))))
-    data = cut_lineage(examples.select(F.col("label").cast("double"), vectors.alias("features")))
-    positives, negatives = data.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if positives and negatives:
+    vectors = array_to_vector(F.expr(f"array({', '.join(map(_number, features))})"))
+    data, counts = cut_and_measure(
+        examples.select(F.col("label").cast("double"), vectors.alias("features")),
+        positive="count_if(label = 1)",
+        negative="count_if(label = 0)",
+    )
+    if all(counts.values()):
         fitted = LogisticRegression(regParam=penalty, tol=1e-4).fit(data)
         weights = {INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients))}
     else:
-        weights = {INTERCEPT: math.log((positives + 1) / (negatives + 1))}
+        weights = {INTERCEPT: math.log((counts["positive"] + 1) / (counts["negative"] + 1))}
     terms = pa.table({"term": list(weights), "weight": list(weights.values())})
     save_result(examples.sparkSession.createDataFrame(terms).coalesce(1), path)
 

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from editlens.frames import named
 from editlens.functions.times import time_literal
 from editlens.models import logistic
-from editlens.frames import named
 from editlens.reports.articles import ARTICLE_NAMESPACE
 from editlens.reports.vandalism import DELETION_BYTES, signals
 
@@ -57,7 +57,7 @@ def _features() -> dict[str, Column]:
 
 
 def _revisions(edits: DataFrame) -> DataFrame:
-    """One row per revision, with its earliest time and the greatest feature values of its copies."""
+    """One row per revision, with the earliest time and the greatest features of its copies."""
     return (
         edits.where("revision_id IS NOT NULL AND event_timestamp IS NOT NULL")
         .groupBy("revision_id")

@@ -19,10 +19,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
     which shorten even a long chain in a logarithmic number of passes and never add links.
     """
-    links = links.where("source <> target").selectExpr(
+    oriented = links.where("source <> target").selectExpr(
         "greatest(source, target) AS high", "least(source, target) AS low"
     )
-    join = salted_join if links.count() > ROWS_PER_SALT else DataFrame.join
+    links, size = cut_and_measure(oriented, links="count(*)")
+    join = salted_join if size["links"] > ROWS_PER_SALT else DataFrame.join
     while not _is_forest_of_stars(links):
         links = park(_small_star(cut_lineage(_large_star(links, join)), join), "components")
     centres = links.selectExpr("low AS node", "low AS component").distinct()

@@ -2,7 +2,7 @@
 
 from editlens import schemas
 from editlens.operators import duckdb_sql as steps
-from editlens.operators.duckdb_sql import EDIT_COLUMNS, ROUTED, latest, routed, with_doc
+from editlens.operators.duckdb_sql import EDIT_COLUMNS, latest, routed, with_doc
 from editlens.reports import duckdb_sql as reports
 from editlens.reports.duckdb_sql import tally
 from editlens.sources.duckdb_sql import FOLLOWED_CHANGES

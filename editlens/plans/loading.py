@@ -31,6 +31,7 @@ from editlens.operators.hours import in_windows
 from editlens.plans.merging import deduplicate, upsert
 from editlens.runtime import cut_and_measure, run_together
 from editlens.sources import service
+from editlens.sources.datasets import read_files
 from editlens.sources.pages import MAX_PAGES, RecentChanges
 from editlens.sources.tables import Marks, Table
 from editlens.sources.warehouse import Warehouse
@@ -179,6 +180,8 @@ def fetch_pages(
     """
     spark, folder = warehouse.spark, warehouse.folder(f"{RESPONSES}/{uuid.uuid4().hex}")
     reader = spark.read.format(service.register(spark, source)).options(**options)
-    reader.load(hours=",".join(hour.isoformat() for hour in hours)).write.parquet(folder)
+    responses = reader.load(hours=",".join(hour.isoformat() for hour in hours))
+    # Few tasks fetch, so each starts a new file now and then to let many tasks parse.
+    responses.write.option("maxRecordsPerFile", 100).parquet(folder)
     log.info("saved responses in %s", folder)
-    return spark.read.schema(schemas.PAGE).parquet(folder)
+    return read_files(spark, schemas.PAGE, folder)

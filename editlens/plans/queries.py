@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from editlens import schemas
+from editlens.frames import named, stacked
 from editlens.functions.times import date_of
 from editlens.operators.changes import accepted, dead_letters, route_changes
-from editlens.frames import named, stacked
 from editlens.plans import loading, merging, publishing, repair
 from editlens.runtime import cut_lineage, run_together, scratch_folder
 from editlens.sources.datasets import read_changes, read_edit_tables, read_stored_tables, read_table
@@ -49,8 +49,8 @@ def append_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def load_dates() -> DataFrame:
         load_date = date_of("ingested_at").alias("load_date")
-        tables = warehouse.read().by_name()
-        return stacked("table_name", {name: rows.select(load_date) for name, rows in tables.items()})
+        dates = {name: table.read().select(load_date) for name, table in warehouse.tables.items()}
+        return stacked("table_name", dates)
 
     before = load_dates()
     loading.append_batch(warehouse, loading.route_batch(read_changes(spark, data_dir)))
@@ -68,7 +68,8 @@ def append_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rejected landed changes to a new dead-letter table; returns them by delivery."""
-    rejected = cut_lineage(dead_letters(route_changes(read_changes(spark, data_dir)), "delivery_id"))
+    routed = route_changes(read_changes(spark, data_dir))
+    rejected = cut_lineage(dead_letters(routed, "delivery_id"))
     Table(spark, scratch_folder(spark, "dead-letters"), schemas.DEAD_LETTER).append(rejected)
     return rejected
 

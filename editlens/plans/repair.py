@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editlens import schemas
+from editlens.frames import named, overall, stacked
 from editlens.functions.text import has_bot_name
 from editlens.functions.times import hour_of
 from editlens.operators.changes import (
@@ -18,7 +19,6 @@ from editlens.operators.changes import (
     route_changes,
 )
 from editlens.operators.dedup import latest_per_event
-from editlens.frames import named, overall, stacked
 from editlens.operators.hours import hours_spanned
 from editlens.operators.records import enforce_schema
 from editlens.plans.loading import ROUTE_TABLES, load_changes
@@ -39,10 +39,11 @@ def missed_hours(runs: DataFrame) -> DataFrame:
     return hours_spanned(loaded, "window_start").join(loaded, "window_start", "anti")
 
 
-def unloaded_hours(runs: DataFrame) -> list[datetime]:
-    """The hours that have runs but no successful one, in order."""
-    pending = _hours_by_outcome(runs).where("NOT loaded")
-    return sorted(row.window_start for row in pending.collect())
+def logged_hours(runs: DataFrame, unloaded_only: bool = False) -> list[datetime]:
+    """The hours that have runs, in order; optionally only those without a successful one."""
+    hours = _hours_by_outcome(runs)
+    chosen = hours.where("NOT loaded") if unloaded_only else hours
+    return sorted(row.window_start for row in chosen.collect())
 
 
 def _hours_by_outcome(runs: DataFrame) -> DataFrame:

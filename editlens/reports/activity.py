@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from editlens.frames import by_editor_type, named, overall
 from editlens.functions.numbers import rounded_percent, rounded_ratio
 from editlens.functions.text import label_of
 from editlens.functions.times import date_of
-from editlens.frames import by_editor_type, named, overall
 
 # The names of namespace numbers in the full and in the brief breakdown.
 NAMESPACE_NAMES = {
@@ -111,7 +111,11 @@ def activity_totals(edits: DataFrame, bot_edits: DataFrame) -> DataFrame:
     A cube with two distinct counts would copy each edit 24 times. Here edits are first reduced to
     the editors and the pages of each finest cell, and only those are copied into the subtotals.
     """
-    dimensions = {"editor_type": "all_types", "event_date": "all_dates", "namespace": "all_namespaces"}
+    dimensions = {
+        "editor_type": "all_types",
+        "event_date": "all_dates",
+        "namespace": "all_namespaces",
+    }
     members = (
         by_editor_type(edits, bot_edits)
         .withColumn("event_date", date_of("event_timestamp"))

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from editlens.frames import first_rows, named
 from editlens.functions.numbers import rounded_ratio, wide
 from editlens.functions.times import date_of, duration
-from editlens.frames import first_rows, named
 from editlens.operators.joins import salted_join
 from editlens.operators.ordering import SUM, with_preceding
 from editlens.runtime import cut_lineage
@@ -41,8 +41,9 @@ def with_edit_war_score(articles: DataFrame) -> DataFrame:
         f"WHEN rounded_score > {floor} THEN '{status}'" for status, floor in CONFLICT_LEVELS.items()
     )
     calm = f"if(unique_editors = 1, '{SINGLE_EDITOR}', '{NORMAL}')"
+    edits_per_editor = "try_divide(total_edits, unique_editors)"
     scores = named(
-        edit_war_score="try_divide(try_divide(total_edits, unique_editors) * total_churn, net_effect)",
+        edit_war_score=f"try_divide({edits_per_editor} * total_churn, net_effect)",
         rounded_score=rounded_ratio(
             f"{wide('total_edits')} * total_churn", f"{wide('unique_editors')} * net_effect", 2
         ),
@@ -95,8 +96,8 @@ def trending_articles(edits: DataFrame, limit: int = 20) -> DataFrame:
     )
     steepest_first = Window.partitionBy("event_date").orderBy(F.desc("increase"), "title")
     ranked = days.withColumn("rank", F.row_number().over(steepest_first))
-    return ranked.where(F.col("rank") <= limit).select(
-        "event_date", "title", F.col("rank").cast("long"), "total_edits", "previous_edits", "increase"
+    return ranked.where(F.col("rank") <= limit).selectExpr(
+        "event_date", "title", "CAST(rank AS BIGINT)", "total_edits", "previous_edits", "increase"
     )
 
 

@@ -321,7 +321,9 @@ def scored_deletions(source: str, comment: str = "comment") -> str:
     FROM {source} WHERE byte_delta < -500)"""
 
 
-def riskiest(source: str, limit: int, comment: str = "comment", id_column: str = "event_id,") -> str:
+def riskiest(
+    source: str, limit: int, comment: str = "comment", id_column: str = "event_id,"
+) -> str:
     return f"""
     SELECT {id_column} title, "user", user_is_anon, byte_delta, comment, event_timestamp,
            risk_score, risk_level

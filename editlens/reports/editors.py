@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from editlens.frames import named, overall
 from editlens.functions.numbers import tile
 from editlens.functions.times import week_of
-from editlens.frames import named, overall
 from editlens.operators.ordering import with_rank
 
 # The activity quartiles, busiest first, and the state of an editor without edits in a week.
@@ -44,7 +44,7 @@ def editor_segments_brief(edits: DataFrame, limit: int | None = 20) -> DataFrame
 
 
 def editor_segment_moves(edits: DataFrame) -> DataFrame:
-    """How many editors went from one segment to another each week, arrivals and leavers included."""
+    """How many editors moved between segments each week, arrivals and leavers included."""
     weekly = (
         registered_edits(edits)
         .where("event_timestamp IS NOT NULL")
@@ -56,9 +56,9 @@ def editor_segment_moves(edits: DataFrame) -> DataFrame:
     sightings = placed.withColumn("segment", _segment()).selectExpr(
         "`user`", "stack(2, week, NULL, segment, week + 7, segment, NULL) AS (week_start, was, now)"
     )
-    week = F.col("week_start")
+    first_week, last_week = overall(placed, "min(week)"), overall(placed, "max(week)")
     return (
-        sightings.where((week > overall(placed, "min(week)")) & (week <= overall(placed, "max(week)")))
+        sightings.where(F.col("week_start").between(first_week + 7, last_week))
         .groupBy("week_start", "user")
         .agg(*named(previous_segment="max(was)", segment="max(now)"))
         .fillna(INACTIVE, subset=["previous_segment", "segment"])

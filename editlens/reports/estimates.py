@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editlens.functions.times import date_of
 from editlens.frames import by_editor_type, named
+from editlens.functions.times import date_of
 from editlens.reports.articles import article_edits
 
 # A theta sketch keeps the 2^14 smallest hashes in at most 128 KB. It is exact up to that many
@@ -24,7 +24,7 @@ def daily_reach_sketches(edits: DataFrame, bot_edits: DataFrame) -> DataFrame:
     """Per editor type and day, the number of edits and sketches of their editors and pages."""
     # Values are hashed first, because the sketch would skip an empty name.
     sketches = {
-        name: f"theta_sketch_agg(xxhash64({value}), {SKETCH_BITS}) FILTER (WHERE {value} IS NOT NULL)"
+        name: f"theta_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS})"
         for name, value in {"editors": "`user`", "pages": "title"}.items()
     }
     return (
@@ -61,7 +61,9 @@ def reach_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
         .groupBy("editor_type")
         .agg(
             *named(
-                total_edits="sum(total_edits)", editors=_distinct("editors"), pages=_distinct("pages")
+                total_edits="sum(total_edits)",
+                editors=_distinct("editors"),
+                pages=_distinct("pages"),
             )
         )
     )
@@ -75,16 +77,17 @@ def _distinct(sketch: str, condition: str = "true") -> Column:
 def delta_quantiles(edits: DataFrame, bot_edits: DataFrame, accuracy: int = 5_000) -> DataFrame:
     """The spread of edit sizes per editor type and namespace, ranks within ``1 / accuracy``."""
     values = F.percentile_approx("byte_delta", list(QUANTILES.values()), accuracy)
+    quantiles = {name: values[place] for place, name in enumerate(QUANTILES)}
     return (
         by_editor_type(edits, bot_edits)
         .where("byte_delta IS NOT NULL")
         .groupBy("editor_type", "namespace")
-        .agg(*named(total_edits="count(*)", **{name: values[i] for i, name in enumerate(QUANTILES)}))
+        .agg(*named(total_edits="count(*)", **quantiles))
     )
 
 
 def hot_titles(edits: DataFrame, share: float = 0.001) -> DataFrame:
-    """Articles that hold at least ``share`` of all article edits, in one pass that shuffles no title.
+    """Articles with at least ``share`` of all article edits; only sketches are shuffled.
 
     A frequent-items sketch that tracks ``m`` titles never undercounts, and overcounts by less than
     ``3.5 / m`` of all edits. So every title at ``share`` is found, and none below half of it.

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from editlens.frames import named, overall
 from editlens.functions.json_values import JsonValue, with_json
 from editlens.functions.text import has_bot_name
 from editlens.operators.changes import BOT, accepted, route_changes
-from editlens.frames import named, overall
 from editlens.runtime import cut_lineage
 
 
@@ -55,4 +55,5 @@ def payload_field_profile(changes: DataFrame) -> DataFrame:
         )
     )
     share = 100.0 * F.col("occurrences") / overall(profile, "sum(objects)")
-    return profile.where("field_name IS NOT NULL").withColumn("pct_of_objects", share).drop("objects")
+    fields = profile.where("field_name IS NOT NULL").drop("objects")
+    return fields.withColumn("pct_of_objects", share)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editlens.functions.text import is_blank
 from editlens.frames import first_rows, named
+from editlens.functions.text import is_blank
 from editlens.operators.ordering import SUM, with_preceding
 
 # Bytes that an edit must remove to be scored at all, to be suspicious when marked as minor, and to
@@ -53,13 +53,13 @@ def vandalism_risk(
     null_comment_is_blank: bool = False,
 ) -> DataFrame:
     """The riskiest deletions, the larger first among equal scores."""
-    shown = ("event_id", "title", "user", "user_is_anon", "byte_delta", "comment", "event_timestamp")
+    who, what = ("event_id", "title", "user", "user_is_anon"), ("comment", "event_timestamp")
     risky = (
         scored_deletions(edits, null_comment_is_blank)
         .where(f"risk_score >= {min_score}")
-        .select(*shown, "risk_score", "risk_level")
+        .select(*who, "byte_delta", *what, "risk_score", "risk_level")
     )
-    ties = [F.asc_nulls_last(name) for name in shown if name != "byte_delta"]
+    ties = [F.asc_nulls_last(name) for name in who + what]
     return first_rows(risky, limit, F.desc("risk_score"), "byte_delta", *ties)
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from editlens.frames import first_rows, named
 from editlens.functions.numbers import rounded_ratio
 from editlens.functions.times import hour_of
-from editlens.frames import first_rows, named
 from editlens.operators.hours import hours_spanned
 from editlens.runtime import cut_lineage
 
@@ -27,7 +27,9 @@ def unbroken_hourly_volume(edits: DataFrame) -> DataFrame:
     return hours_spanned(hours, "hour_bucket").join(hours, "hour_bucket", "left").fillna(0)
 
 
-def rolling_volume(edits: DataFrame, rows: int = ROLLING_HOURS, limit: int | None = 48) -> DataFrame:
+def rolling_volume(
+    edits: DataFrame, rows: int = ROLLING_HOURS, limit: int | None = 48
+) -> DataFrame:
     """The newest hours with a moving total and mean over ``rows`` hours that have edits.
 
     Empty hours are skipped, not counted as 0, so the frame reaches further back across a gap.

@@ -37,6 +37,19 @@ class Archive:
         # Spark reads the folder of an empty name back as null.
         return self.table.read().fillna("", subset="run_name")
 
+    def lines(self) -> DataFrame:
+        """The archive's lines unparsed, for audits that must not trust them."""
+        return read_lines(self.table.spark, *self.table.locations())
+
+
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The lines of all NDJSON files under ``paths``, in the schema of ``archive_lines``."""
+    return spark.read.text(list(paths), recursiveFileLookup=True).selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        "_metadata.file_path AS object_name",
+        "value AS line",
+    )
+
 
 def _with_run_folder(records: DataFrame) -> DataFrame:
     return records.withColumns(

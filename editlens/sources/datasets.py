@@ -1,6 +1,7 @@
 """Reading plain Parquet inputs with their declared schemas, in batch or as streams.
 
-A data folder holds each input as ``NAME.parquet``, either one file or a folder of files.
+A data folder holds each input as ``NAME.parquet``, either one file or a folder of files. A
+warehouse serves as a data folder too, so every report runs on both.
 """
 
 import posixpath
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from editlens import schemas
+from editlens.sources.files import Folder
+from editlens.sources.tables import Table
 
 
 class StoredTables(NamedTuple):
@@ -27,12 +30,22 @@ class StoredTables(NamedTuple):
         }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return posixpath.join(data_dir, f"{name}.parquet")
+def table_locations(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The files or folders that hold the rows of an input."""
+    path = _plain_path(data_dir, name)
+    if Folder(spark, path).exists():
+        return [path]
+    return Table.open(spark, posixpath.join(data_dir, name)).locations()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.BY_TABLE[name]).parquet(table_path(data_dir, name))
+    """One of the inputs in ``schemas.BY_TABLE``."""
+    return read_files(spark, schemas.BY_TABLE[name], *table_locations(spark, data_dir, name))
+
+
+def read_files(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """The Parquet files at ``paths``."""
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def read_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +59,7 @@ def read_edit_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def read_stored_tables(spark: SparkSession, data_dir: str) -> StoredTables:
+    """The human, bot and dead-letter tables of a data folder."""
     dead_letters = read_table(spark, data_dir, schemas.DEAD_LETTER_TABLE)
     return StoredTables(*read_edit_tables(spark, data_dir), dead_letters)
 
@@ -56,7 +70,7 @@ def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 10_000
+    spark: SparkSession, schema: StructType, path: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Stream the Parquet files at ``path`` as they appear, working off a backlog in batches."""
     parent, name = posixpath.split(path.rstrip("/"))
@@ -67,4 +81,9 @@ def stream_files(
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_files(spark, table_path(data_dir, name), schemas.BY_TABLE[name])
+    """One of the plain inputs of a data folder as a stream."""
+    return stream_files(spark, schemas.BY_TABLE[name], _plain_path(data_dir, name))
+
+
+def _plain_path(data_dir: str, name: str) -> str:
+    return posixpath.join(data_dir, f"{name}.parquet")

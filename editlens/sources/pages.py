@@ -8,8 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from editlens.functions.json_values import JsonValue, with_json
 from editlens.frames import named
+from editlens.functions.json_values import JsonValue, with_json
 from editlens.operators.hours import in_windows
 from editlens.runtime import cut_lineage, park
 
@@ -132,17 +132,19 @@ def _answers(pages: DataFrame) -> DataFrame:
     # Changes are only counted here, and reading them as booleans avoids copying them.
     shape = """struct<query: struct<recentchanges: array<boolean>>,
                       `continue`: struct<rccontinue: variant>>"""
-    # No page can lead to an empty cursor, which frees '' to stand for the first request.
-    reachable = pages.where("request_cursor IS DISTINCT FROM ''")
+    # Real cursors get a prefix, which frees '' to stand for the first request's lack of one.
+    cursor = "coalesce('>' || request_cursor, '')"
+    next_cursor = JsonValue.of("content.`continue`.rccontinue").text
     page = f"""named_struct(
         'response_id', response_id,
         'changes', coalesce(array_size(content.query.recentchanges), 0),
-        'next_cursor', nullif({JsonValue.of("content.`continue`.rccontinue").text}, ''))"""
+        'next_cursor', '>' || nullif({next_cursor}, ''))"""
     usable = "http_status = 200 AND content IS NOT NULL"
     return (
-        with_json(reachable, "body", "content", shape)
-        .groupBy("fetch_id", *named(cursor="coalesce(request_cursor, '')"))
-        .agg(*named(answer=f"named_struct('page', min(CASE WHEN {usable} THEN {page} END))"))
+        with_json(pages, "body", "content", shape)
+        .select("fetch_id", *named(cursor=cursor, page=f"CASE WHEN {usable} THEN {page} END"))
+        .groupBy("fetch_id", "cursor")
+        .agg(*named(answer="named_struct('page', min(page))"))
     )
 
 

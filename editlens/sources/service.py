@@ -73,11 +73,12 @@ class RecentChangesService(DataSource):
 
     def send(self, url: str) -> Response:
         """Request ``url`` and return the status and body, both ``None`` if nothing came back."""
-        agent = {"User-Agent": self.options.get("user_agent", "editlens")}
+        agent = self.options.get("user_agent", "editlens")
+        request = urllib.request.Request(url, headers={"User-Agent": agent})
         timeout = float(self.options.get("timeout", 60))
         try:
             try:
-                answer = urllib.request.urlopen(urllib.request.Request(url, None, agent), None, timeout)
+                answer = urllib.request.urlopen(request, timeout=timeout)
             except urllib.error.HTTPError as refusal:
                 answer = refusal
             with answer:
@@ -87,7 +88,7 @@ class RecentChangesService(DataSource):
 
 
 class HourReader(DataSourceReader):
-    """Shares the hours among a fixed number of tasks, so a large cluster cannot flood the service."""
+    """Shares the hours among a few tasks, so that a large cluster cannot flood the service."""
 
     def __init__(self, options: Mapping[str, str], send: Callable[[str], Response]):
         self.send = send

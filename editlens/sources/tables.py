@@ -105,17 +105,22 @@ class Table:
         ]
         return F.concat_ws("/", *map(F.expr, levels))
 
-    def create(self, start_from: str | None = None) -> None:
-        """Create the table unless it exists, either empty or as a copy of existing files.
+    def locations(self) -> list[str]:
+        """The folders that hold the current rows, for tools that read the files themselves."""
+        return [_locate(self.path, name) for name in sorted(self.version().folders)]
+
+    def create(self, start_from: Iterable[str] = ()) -> None:
+        """Create the table unless it exists, either empty or as a copy of files or folders.
 
         The copy takes no time or space: it reads the original files, which no write ever touches.
+        They must stay in place until the table has been rewritten.
         """
         if self.version().number:
             return
-        original = Folder(self.spark, start_from) if start_from else None
-        if original and not original.exists():
-            raise FileNotFoundError(start_from)
-        self._publish(Version(1, {original.address: UNFILED} if original else {}))
+        originals = [Folder(self.spark, path) for path in start_from]
+        if absent := [original.address for original in originals if not original.exists()]:
+            raise FileNotFoundError(", ".join(absent))
+        self._publish(Version(1, {original.address: UNFILED for original in originals}))
 
     def append(self, rows: DataFrame, marks: Marks | None = None, unfiled: bool = False) -> None:
         """Add rows. A write whose ``marks`` the table has seen already is skipped."""

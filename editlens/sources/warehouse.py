@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from editlens import schemas
 from editlens.frames import stacked
 from editlens.sources.archive import Archive
-from editlens.sources.datasets import StoredTables, table_path
+from editlens.sources.datasets import StoredTables, table_locations
 from editlens.sources.tables import Table
 
 
@@ -36,7 +36,7 @@ class Warehouse:
         """Create the tables that are missing, empty or as copies of those in a data folder."""
         warehouse = cls(spark, path)
         for name, table in warehouse.tables.items():
-            table.create(table_path(copy_of, name) if copy_of else None)
+            table.create(table_locations(spark, copy_of, name) if copy_of else ())
         return warehouse
 
     @classmethod

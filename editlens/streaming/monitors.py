@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from editlens.frames import by_editor_type, named
 from editlens.functions.times import hour_of
 from editlens.operators.changes import BOT, HUMAN, REJECTED, accepted, route_changes
-from editlens.frames import by_editor_type, named
 from editlens.reports.articles import CONFLICT_LEVELS, MIN_EDITS, article_edits, with_edit_war_score
 from editlens.reports.vandalism import MIN_SCORE, scored_deletions
 from editlens.reports.volume import ROLLING_HOURS
-from editlens.runtime import cut_lineage
+from editlens.runtime import cut_and_measure, cut_lineage
 from editlens.sources.tables import Marks, Table
 from editlens.streaming.sinks import first_sightings, for_each_batch, mirror
 
@@ -79,7 +79,14 @@ def raise_vandalism_alerts(
     )
     table = Table(changes.sparkSession, output, alerts.schema.toNullable())
     table.create()
-    return for_each_batch(first_sightings(alerts), table.append, output, every)
+
+    def append_alerts(batch: DataFrame, marks: Marks) -> None:
+        # Computing the batch saves the stream's state, so it is needed even for a repeated batch.
+        fresh, size = cut_and_measure(batch, alerts="count(*)")
+        if size["alerts"]:
+            table.append(fresh, marks)
+
+    return for_each_batch(first_sightings(alerts), append_alerts, output, every)
 
 
 def monitor_edit_wars(

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from editlens import schemas
-from editlens.functions.times import duration, whole_seconds
 from editlens.frames import named
+from editlens.functions.times import duration, whole_seconds
 from editlens.runtime import cut_and_measure, cut_lineage
 from editlens.sources.tables import Marks, Table
 from editlens.streaming.sinks import for_each_batch
@@ -45,7 +45,7 @@ _ACTIVITY = schemas.record(
 def track_sessions(
     edits: DataFrame, output: str, every: timedelta | None = None, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
-    """Keep the table at ``output`` at one row per session; more than ``gap`` of silence ends one."""
+    """Keep a table of sessions at ``output``; more than ``gap`` of silence ends a session."""
     return for_each_batch(edits, Sessions(edits.sparkSession, output, gap).absorb, output, every)
 
 
