@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from editlens.frames import named
 from editlens.functions.json_values import field, with_fields
 from editlens.functions.times import hour_of, start_of_hour, time_literal
+from editlens.operators.joins import broadcast_if_small
 from editlens.operators.ordering import with_rank
 from editlens.runtime import cut_lineage
 
@@ -31,8 +32,8 @@ def select_hour_window(changes: DataFrame, runs: DataFrame) -> DataFrame:
     """Pair each run with the landed edits and new pages of its hour, both ends included.
 
     A change on the hour therefore falls in two windows. One without a usable time or type is not
-    dropped here, so that validation still sees it; it stays in the window that landed it. Spark
-    broadcasts the run log while it is small, and otherwise splits a hot hour adaptively.
+    dropped here, so that validation still sees it; it stays in the window that landed it. The run
+    log is broadcast while it is small; beyond that, adaptive execution splits a hot hour.
     """
     timed = (
         with_fields(changes, "payload", ["type", "timestamp"])
@@ -44,7 +45,8 @@ def select_hour_window(changes: DataFrame, runs: DataFrame) -> DataFrame:
                           array(own_hour, own_hour - INTERVAL 1 HOUR), array(own_hour)))"""
     placed = timed.select("delivery_id", "event_timestamp", *named(window_start=hours))
     windows = runs.select("run_id", hour_of("execution_time").alias("window_start"))
-    return placed.join(windows, "window_start").select(
+    (size,) = runs.selectExpr("coalesce(sum(octet_length(run_id) + 8), 0)").first()
+    return placed.join(broadcast_if_small(windows, size), "window_start").select(
         "run_id", "delivery_id", "window_start", "event_timestamp"
     )
 

@@ -14,9 +14,9 @@ MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 8_192
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Have ``rows`` broadcast if their measured size allows it, and shuffled otherwise."""
-    return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
+def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
+    """Have ``rows`` broadcast if their known size allows it, and shuffled otherwise."""
+    return F.broadcast(rows) if size_in_bytes <= MAX_BROADCAST_BYTES else rows
 
 
 def salted_join(

@@ -94,9 +94,9 @@ def restore_from_archive(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     checked = _checked_lines(lines)
     identified = ~F.col("event_id").isin(*PLACEHOLDER_IDS)
     archived = latest_per_event(_records(checked).where(identified), ("ingested_at", "line_id"))
-    stored = warehouse.read_all_edits().select("event_id")
-    # Narrowing the stored ids first lets a small archive be broadcast past large tables.
-    known = stored.join(checked.select("event_id").distinct(), "event_id", "semi").distinct()
+    stored = warehouse.read_all_edits().select("event_id").distinct()
+    # If the archive's ids are few enough to broadcast, Spark applies them before the distinct.
+    known = stored.join(checked.where(identified).select("event_id").distinct(), "event_id", "semi")
     table_name = F.when(has_bot_name("`user`"), schemas.BOT_TABLE).otherwise(schemas.HUMAN_TABLE)
     restored = cut_lineage(
         archived.join(known, "event_id", "anti").select(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from editlens.frames import named, overall
 from editlens.functions.numbers import tile
 from editlens.functions.times import week_of
+from editlens.operators.joins import broadcast_if_small
 from editlens.operators.ordering import with_rank
 
 # The activity quartiles, busiest first, and the state of an editor without edits in a week.
@@ -15,6 +16,9 @@ INACTIVE = "Inactive"
 # An edit that adds or removes more bytes than this is large.
 LARGE_EDIT_BYTES = 1000
 
+# The longest account name that a wiki allows.
+MAX_NAME_BYTES = 255
+
 
 def registered_edits(edits: DataFrame) -> DataFrame:
     """The edits that are known to come from a logged-in account."""
@@ -71,7 +75,8 @@ def _leading_profiles(edits: DataFrame, limit: int) -> DataFrame:
     """The first rows of ``editor_profiles``, without counting everyone's distinct articles."""
     registered = registered_edits(edits)
     counts = registered.groupBy("user").agg(*named(total_edits="count(*)"))
-    leaders = counts.orderBy(*_busiest_first()).limit(limit)
+    leaders = counts.orderBy(*_busiest_first()).limit(limit).select("user")
+    leaders = broadcast_if_small(leaders, limit * MAX_NAME_BYTES)
     statistics = _statistics(registered.join(leaders, "user", "left_semi"))
     ranked = statistics.withColumns(
         {

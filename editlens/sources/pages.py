@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from editlens.frames import named
 from editlens.functions.json_values import JsonValue, with_json
 from editlens.operators.hours import in_windows
-from editlens.runtime import cut_lineage, park
+from editlens.operators.joins import broadcast_if_small
+from editlens.runtime import cut_and_measure, cut_lineage, park
 
 log = logging.getLogger(__name__)
 
 MAX_PAGES = 20
 
+# The outcomes of a fetch that returned less than its hour.
+CUT_SHORT = ("capped", "failed", "missing")
+
 # A fetch with up to this many cursors is followed inside one row, and a larger one by joins. Below
 # 1,000, Spark applies the rank filter that enforces the bound before the shuffle.
 MAX_CURSORS_IN_ROW = 500
@@ -74,11 +78,11 @@ class RecentChanges:
 
     def changes(self) -> DataFrame:
         """One row per element of each page followed, by ``fetch_id``, ``page_no`` and position."""
-        visits = self._walks.selectExpr("posexplode(walk.responses) AS (visit, response_id)")
-        followed = self._pages.join(
-            visits.selectExpr("response_id", "visit + 1L AS page_no"), "response_id"
-        )
-        return unpack_pages(followed).select(
+        walks, totals = self._walked
+        visits = walks.selectExpr("posexplode(walk.responses) AS (visit, response_id)")
+        visits = visits.selectExpr("response_id", "visit + 1L AS page_no")
+        visits = broadcast_if_small(visits, 16 * totals["visits"])
+        return unpack_pages(self._pages.join(visits, "response_id")).select(
             "fetch_id", "page_no", "position", "response_id", *RUN_COLUMNS, "payload"
         )
 
@@ -91,7 +95,8 @@ class RecentChanges:
         saved = self._pages.groupBy("fetch_id").agg(
             *named(saved_responses="count(*)", **{name: f"min({name})" for name in RUN_COLUMNS})
         )
-        return self._walks.join(saved, "fetch_id").selectExpr(
+        walks, _ = self._walked
+        return walks.join(saved, "fetch_id").selectExpr(
             "fetch_id",
             *RUN_COLUMNS,
             "CAST(size(walk.responses) AS BIGINT) AS pages_read",
@@ -103,8 +108,8 @@ class RecentChanges:
 
     def report_cut_short(self) -> dict[str, int]:
         """Log and return how many fetches ended early, by outcome."""
-        outcomes = self._walks.groupBy(F.expr(f"{self._outcome} AS outcome")).count()
-        counts = dict(outcomes.where("outcome <> 'complete'").collect())
+        _, totals = self._walked
+        counts = {outcome: totals[outcome] for outcome in CUT_SHORT if totals[outcome]}
         if counts:
             log.warning("fetches that returned less than their hour: %s", counts)
         return counts
@@ -116,15 +121,19 @@ class RecentChanges:
                         WHEN walk.refused THEN 'failed' ELSE 'missing' END"""
 
     @cached_property
-    def _walks(self) -> DataFrame:
-        """The finished ``walk`` of each fetch. Only cursors and ids are shuffled, never bodies."""
+    def _walked(self) -> tuple[DataFrame, dict[str, int]]:
+        """The finished ``walk`` of each fetch, and totals. Only cursors and ids are shuffled."""
+        measures = {
+            "too_large": "count_if(walk IS NULL)",
+            "visits": "coalesce(sum(array_size(walk.responses)), 0)",
+            **{outcome: f"count_if({self._outcome} = '{outcome}')" for outcome in CUT_SHORT},
+        }
         answers = cut_lineage(_answers(self._pages))
-        walks = cut_lineage(_walk_in_rows(answers, self._max_pages))
-        too_large = walks.where("walk IS NULL").select("fetch_id")
-        if too_large.isEmpty():
-            return walks
-        joined = _walk_by_joins(too_large, answers, self._max_pages)
-        return walks.where("walk IS NOT NULL").unionByName(joined)
+        walks, totals = cut_and_measure(_walk_in_rows(answers, self._max_pages), **measures)
+        if not totals["too_large"]:
+            return walks, totals
+        joined = _walk_by_joins(walks.where("walk IS NULL"), answers, self._max_pages)
+        return cut_and_measure(walks.where("walk IS NOT NULL").unionByName(joined), **measures)
 
 
 def _answers(pages: DataFrame) -> DataFrame:

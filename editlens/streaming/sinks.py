@@ -57,7 +57,11 @@ def mirror(totals: DataFrame, output: str, every: timedelta | None) -> Streaming
     """
     table = Table(totals.sparkSession, output, totals.schema.toNullable())
     table.create()
-    return for_each_batch(totals, lambda rows, _: table.replace(rows), output, every, "complete")
+
+    def rewrite(rows: DataFrame, _: Marks) -> None:
+        table.replace(rows.hint("rebalance"))
+
+    return for_each_batch(totals, rewrite, output, every, "complete")
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
