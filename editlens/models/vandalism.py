@@ -5,20 +5,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editlens.frames import named
 from editlens.functions.times import time_literal
 from editlens.models import logistic
 from editlens.reports.articles import ARTICLE_NAMESPACE
-from editlens.reports.vandalism import DELETION_BYTES, signals
-
-
-def latest_verdicts(labels: DataFrame) -> DataFrame:
-    """The ``label`` of each decided revision: its latest verdict, vandalism winning a tie."""
-    return (
-        labels.where("is_vandalism IS NOT NULL")
-        .groupBy("revision_id")
-        .agg(*named(label="max(reviewed_at) FILTER (WHERE is_vandalism) <=> max(reviewed_at)"))
-    )
+from editlens.reports.vandalism import DELETION_BYTES, latest_verdicts, signals
 
 
 def train_vandalism_model(edits: DataFrame, labels: DataFrame, until: datetime, path: str) -> None:

@@ -1,14 +1,41 @@
-"""Keeping one copy of each event."""
+"""Finding the copies of an event and keeping one of them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from editlens.operators.joins import broadcast_if_small
+
+# What the tables hold in place of the id of a change that came without one.
+PLACEHOLDER_IDS = ("", "None")
+
 # What makes one copy of an event newer than another.
 NEWEST_FIRST = ("ingested_at", "window_start", "revision_id")
 
 
+def has_real_id() -> Column:
+    """Whether ``event_id`` is neither null nor a placeholder."""
+    return ~F.coalesce(F.col("event_id").isin(*PLACEHOLDER_IDS), F.lit(True))
+
+
+def sharing_an_id(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The ``stored`` rows whose id is among the ``arrivals``, and on a hash collision another.
+
+    The range of the arriving ids is pushed to the scan. As ids grow with time, Parquet statistics
+    then rule out nearly all files of a long history. The rest are matched by an 8-byte hash, which
+    matches null ids too and is broadcast while the arrivals are few.
+    """
+    event_id = F.col("event_id")
+    real_id = F.when(has_real_id(), event_id)
+    count, least, greatest = arrivals.agg(F.count("*"), F.min(real_id), F.max(real_id)).first()
+    in_range = event_id.between(least, greatest) | event_id.isin(*PLACEHOLDER_IDS)
+    hashes = arrivals.select(F.xxhash64(event_id).alias("_id_hash")).distinct()
+    return stored.where(in_range | event_id.isNull()).join(
+        broadcast_if_small(hashes, 8 * count), F.xxhash64(event_id) == F.col("_id_hash"), "semi"
+    )
+
+
 def precedence_key(columns: Sequence[str], precedence: Sequence[str] = NEWEST_FIRST) -> str:
     """SQL for a struct of all columns but the id; of two copies of an event, the greater wins.
 

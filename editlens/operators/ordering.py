@@ -7,11 +7,14 @@ group of a slice can continue in another, so at most two rows per slice are carr
 """
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from editlens.frames import named
+from editlens.functions.times import duration
 from editlens.runtime import cut_lineage
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -86,3 +89,32 @@ def with_rank(rows: DataFrame, *, keys: Sequence[str], order: Sequence[Column |
         rows, "rank", SUM, F.lit(1), keys=keys, order=order, group_total="group_size"
     )
     return counted.withColumn("rank", F.col("rank") + 1)
+
+
+def busiest_spans(
+    moments: DataFrame, keys: Sequence[str], span: timedelta, at_least: int
+) -> DataFrame:
+    """Per key, the ``span_end`` and ``span_edits`` of its busiest ``span``, the earliest on a tie.
+
+    ``moments`` has a number of ``edits`` at each ``event_timestamp``. They enter the span at that
+    time and leave it one span later, so the number inside is a running total of those steps, and no
+    edit is ever compared with another. Keys that never reach ``at_least`` are left out.
+    """
+    steps = moments.withColumn("leaves_at", F.col("event_timestamp") + duration(span)).select(
+        *keys,
+        F.expr("stack(2, event_timestamp, edits, leaves_at, -edits) AS (span_end, step)"),
+        F.xxhash64(*moments.columns).alias("tie"),
+    )
+    # Within one moment, those that leave go first.
+    order = ["span_end", "step", "tie"]
+    return (
+        with_preceding(steps, "before", SUM, "step", keys=keys, order=order)
+        .where(f"step > 0 AND before + step >= {at_least}")
+        .groupBy(*keys)
+        .agg(
+            *named(
+                span_end="min_by(span_end, struct(-before - step, span_end))",
+                span_edits="max(before + step)",
+            )
+        )
+    )

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from editlens import schemas
 from editlens.frames import named, stacked
 from editlens.functions.times import date_of
-from editlens.operators.dedup import latest_per_event, precedence_key
-from editlens.operators.joins import broadcast_if_small
+from editlens.operators.dedup import latest_per_event, precedence_key, sharing_an_id
 from editlens.runtime import run_together
 from editlens.sources.tables import UNFILED, Table, Version
 from editlens.sources.warehouse import Warehouse
@@ -18,8 +17,8 @@ from editlens.sources.warehouse import Warehouse
 def upsert(table: Table, incoming: DataFrame | None = None) -> None:
     """Merge ``incoming`` edits and any appended ones into the table, keeping each id's latest copy.
 
-    Only dates that get a row or hold an arriving id are rewritten; finding them reads two columns
-    of the others. The change is one step, so a stop loses nothing, and repeating it changes no row.
+    Only dates that get a row or hold an arriving id are rewritten. The change is one step, so a
+    stop loses nothing, and repeating it changes no row.
     """
     base = table.version()
     if incoming is None and UNFILED not in base.partitions:
@@ -42,16 +41,8 @@ def _dates_touched(table: Table, base: Version, arrivals: DataFrame) -> set[str]
     filed = base.partitions - {UNFILED}
     if not filed:
         return set()
-    partition = table.partition_name().alias("partition")
-    arriving = dict(arrivals.groupBy(partition).count().collect())
-    elsewhere = filed - arriving.keys()
-    if not elsewhere:
-        return filed
-    # Hashes match null ids too, and a collision only rewrites a date that did not need it.
-    id_hash = F.xxhash64("event_id").alias("id_hash")
-    ids = broadcast_if_small(arrivals.select(id_hash).distinct(), 8 * sum(arriving.values()))
-    holders = table.read(elsewhere, base).select(partition, id_hash).join(ids, "id_hash", "semi")
-    return {*arriving, *(name for (name,) in holders.select("partition").distinct().collect())}
+    affected = sharing_an_id(table.read(filed, base), arrivals).unionByName(arrivals)
+    return {name for (name,) in affected.select(table.partition_name()).distinct().collect()}
 
 
 def merge_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -64,12 +55,9 @@ def merge_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     offers = incoming.groupBy("event_id").agg(
         *named(incoming_rows="count(*)", offered=f"max({copy})")
     )
-    held = stored.selectExpr("event_id AS held_id", f"{copy} AS held")
-    same_id = F.expr("held_id <=> event_id")
-    # Narrowing the stored side first lets a small load be broadcast past a large table.
-    matches = held.join(incoming.select("event_id").distinct(), same_id, "semi")
+    held = sharing_an_id(stored, incoming).selectExpr("event_id AS held_id", f"{copy} AS held")
     return (
-        offers.join(matches, same_id, "left")
+        offers.join(held, F.expr("held_id <=> event_id"), "left")
         .withColumn("winner", F.greatest("held", "offered"))
         .selectExpr(
             "event_id",

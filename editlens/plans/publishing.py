@@ -104,39 +104,43 @@ def refresh_hourly_summary(warehouse: Warehouse) -> DataFrame:
     The summary remembers which versions of the tables it reflects. Folders added since then count
     for it and folders replaced since then against it, so late and moved events correct their hours
     while untouched dates are not read. ``previous_edits`` is an hour's count before the refresh.
+    If retention has removed the replaced folders meanwhile, the summary is made afresh.
     """
     summary = Table(warehouse.spark, warehouse.folder("hourly_summary"), HOURLY_SUMMARY)
     base = summary.version()
+    reflected = {name: base.marks.get(name, 0) for name in warehouse.edit_tables}
+    afresh = not all(warehouse.tables[name].retains(number) for name, number in reflected.items())
     marks, movements = {}, []
     for name, table in warehouse.edit_tables.items():
-        then, now = table.version(base.marks.get(name, 0)), table.version()
+        then, now = table.version(0 if afresh else reflected[name]), table.version()
         marks[name] = now.number
         added = table.read_only_in(now, then).withColumn("sign", F.lit(1))
         removed = table.read_only_in(then, now).withColumn("sign", F.lit(-1))
         movements.append(added.unionByName(removed))
 
-    corrections = (
-        by_editor_type(*movements)
-        .where("event_timestamp IS NOT NULL")
-        .select(
-            "editor_type",
-            *named(
-                hour_bucket=hour_of("event_timestamp"),
-                total_edits="sign",
-                minor_edits="if(is_minor, sign, 0)",
-                total_churn="sign * coalesce(abs(byte_delta), 0)",
-                previous_edits="0",
-            ),
-        )
-    )
     key = ["editor_type", "hour_bucket"]
+    stored = summary.read(version=base).withColumn("previous_edits", F.col("total_edits"))
+    carried = stored.select(*key, "previous_edits") if afresh else stored
     refreshed = (
-        summary.read(version=base)
-        .withColumn("previous_edits", F.col("total_edits"))
-        .unionByName(corrections)
+        carried.unionByName(_corrections(*movements), allowMissingColumns=True)
         .groupBy(*key)
         .agg(*(F.sum(name).alias(name) for name in HOURLY_SUMMARY.names if name not in key))
         .where("total_edits > 0")
     )
     summary.replace(refreshed, marks=marks, base=base)
     return summary.read()
+
+
+def _corrections(human: DataFrame, bot: DataFrame) -> DataFrame:
+    """What each edit with a ``sign`` of 1 or -1 adds to the totals of its hour."""
+    timed = by_editor_type(human, bot).where("event_timestamp IS NOT NULL")
+    return timed.select(
+        "editor_type",
+        *named(
+            hour_bucket=hour_of("event_timestamp"),
+            total_edits="sign",
+            minor_edits="if(is_minor, sign, 0)",
+            total_churn="sign * coalesce(abs(byte_delta), 0)",
+            previous_edits="0",
+        ),
+    )

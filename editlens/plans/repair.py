@@ -18,7 +18,7 @@ from editlens.operators.changes import (
     dead_letters,
     route_changes,
 )
-from editlens.operators.dedup import latest_per_event
+from editlens.operators.dedup import has_real_id, latest_per_event, sharing_an_id
 from editlens.operators.hours import hours_spanned
 from editlens.operators.records import enforce_schema
 from editlens.plans.loading import ROUTE_TABLES, load_changes
@@ -26,9 +26,6 @@ from editlens.runtime import cut_lineage, park, run_together
 from editlens.sources.tables import save_result, save_results
 from editlens.sources.warehouse import Warehouse
 
-# What the tables hold in place of the id of a change that came without one.
-PLACEHOLDER_IDS = ("", "None")
-
 # The folder of the warehouse for archive lines that the last restore could not read.
 REJECTED_LINES = "rejected_archive_lines"
 
@@ -92,11 +89,9 @@ def restore_from_archive(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     cannot be matched and are left out. The archive has no bot flag, so the user's name decides.
     """
     checked = _checked_lines(lines)
-    identified = ~F.col("event_id").isin(*PLACEHOLDER_IDS)
-    archived = latest_per_event(_records(checked).where(identified), ("ingested_at", "line_id"))
-    stored = warehouse.read_all_edits().select("event_id").distinct()
-    # If the archive's ids are few enough to broadcast, Spark applies them before the distinct.
-    known = stored.join(checked.where(identified).select("event_id").distinct(), "event_id", "semi")
+    records = _records(checked).where(has_real_id())
+    archived = latest_per_event(records, precedence=("ingested_at", "line_id"))
+    known = sharing_an_id(warehouse.read_all_edits().select("event_id").distinct(), records)
     table_name = F.when(has_bot_name("`user`"), schemas.BOT_TABLE).otherwise(schemas.HUMAN_TABLE)
     restored = cut_lineage(
         archived.join(known, "event_id", "anti").select(

@@ -9,7 +9,7 @@ from editlens.frames import first_rows, named
 from editlens.functions.numbers import rounded_ratio, wide
 from editlens.functions.times import date_of, duration
 from editlens.operators.joins import salted_join
-from editlens.operators.ordering import SUM, with_preceding
+from editlens.operators.ordering import busiest_spans
 from editlens.runtime import cut_lineage
 
 ARTICLE_NAMESPACE = 0
@@ -117,7 +117,7 @@ def edit_war_bursts(
     )
     time, end = F.col("event_timestamp"), F.col("span_end")
     return (
-        salted_join(moments, _busiest_spans(moments, span, min_edits), "title")
+        salted_join(moments, busiest_spans(moments, ["title"], span, min_edits), "title")
         .where((time > end - duration(span)) & (time <= end))
         .groupBy("title")
         .agg(
@@ -133,26 +133,6 @@ def edit_war_bursts(
     )
 
 
-def _busiest_spans(moments: DataFrame, span: timedelta, min_edits: int) -> DataFrame:
-    """Where each title's busiest span ends.
-
-    An edit enters the span at its own time and leaves it one span later, so the number inside is a
-    running total of those steps, and no edit is ever compared with another. Within one moment,
-    those that leave go first.
-    """
-    leaving = moments.withColumn("leaves_at", F.col("event_timestamp") + duration(span))
-    steps = leaving.selectExpr(
-        "title", "`user`", "stack(2, event_timestamp, edits, leaves_at, -edits) AS (span_end, step)"
-    )
-    order = ["span_end", "step", "user"]
-    return (
-        with_preceding(steps, "before", SUM, "step", keys=["title"], order=order)
-        .where(f"step > 0 AND before + step >= {min_edits}")
-        .groupBy("title")
-        .agg(*named(span_end="min_by(span_end, struct(-before - step, span_end))"))
-    )
-
-
 def _scored(edits: DataFrame, min_edits: int) -> DataFrame:
     articles = _per_title(
         article_edits(edits),

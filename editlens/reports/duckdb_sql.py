@@ -116,6 +116,17 @@ FROM gaps LEFT JOIN load_runs ON execution_time >= gap_start AND execution_time
 GROUP BY gap_start, gap_end
 """
 
+RUN_LOG_MISMATCHES = f"""
+SELECT window_start, count(succeeded) AS runs, {tally("succeeded")} AS successful_runs,
+       count(*) - runs AS stored_rows,
+       CASE WHEN successful_runs > 0 AND stored_rows = 0 THEN 'success without rows'
+            WHEN successful_runs = 0 AND stored_rows > 0 THEN 'rows without success' END AS finding
+FROM (SELECT window_start, NULL AS succeeded FROM {ALL_EDITS} WHERE window_start IS NOT NULL
+      UNION ALL
+      SELECT date_trunc('hour', execution_time), (state = 'success') IS TRUE FROM load_runs)
+GROUP BY window_start HAVING finding IS NOT NULL
+"""
+
 
 def _seconds_between(start: str, end: str) -> str:
     return f"date_sub('second', date_trunc('second', {start}), date_trunc('second', {end}))"
@@ -295,6 +306,8 @@ SELECT event_date, title,
 FROM compared WHERE increase > 0 QUALIFY rank <= 20
 """
 
+_DAY = "RANGE (INTERVAL 24 HOUR - INTERVAL 1 MICROSECOND) PRECEDING"
+
 EDIT_WAR_BURSTS = f"""
 SELECT DISTINCT ON (title) * FROM (
     SELECT title, min(event_timestamp) OVER span AS first_edit, event_timestamp AS last_edit,
@@ -302,8 +315,7 @@ SELECT DISTINCT ON (title) * FROM (
            {tally("byte_delta < 0")} OVER span AS reverts_approx,
            (sum(abs(byte_delta)) OVER span)::BIGINT AS total_churn
     FROM {_TIMED_ARTICLE_EDITS}
-    WINDOW span AS (PARTITION BY title ORDER BY event_timestamp
-                    RANGE (INTERVAL 24 HOUR - INTERVAL 1 MICROSECOND) PRECEDING))
+    WINDOW span AS (PARTITION BY title ORDER BY event_timestamp {_DAY}))
 WHERE total_edits >= 3 ORDER BY title, total_edits DESC, last_edit
 """
 
@@ -348,6 +360,25 @@ SELECT event_id, title, "user", byte_delta, event_timestamp, large_deletion, hid
 FROM {scored_deletions("counted")}
 """
 
+VANDALISM_RULE_ACCURACY = f"""
+WITH decided AS MATERIALIZED (
+    SELECT is_vandalism, risk_score, coalesce(risk_score, -1) AS height
+    FROM (SELECT DISTINCT ON (revision_id) * FROM patrol_labels WHERE is_vandalism IS NOT NULL
+          ORDER BY reviewed_at DESC, is_vandalism DESC)
+    SEMI JOIN wiki_edits USING (revision_id)
+    LEFT JOIN (SELECT revision_id, max(risk_score) AS risk_score
+               FROM {scored_deletions("wiki_edits")} GROUP BY 1) USING (revision_id)
+)
+SELECT bar.risk_score, {tally("decided.height = bar.height")} AS revisions,
+       {tally("decided.height = bar.height AND is_vandalism")} AS vandalism,
+       {_percent(tally("is_vandalism"), "count(*)", 2)} AS precision_pct,
+       {_percent(tally("is_vandalism"), "SELECT count(*) FROM decided WHERE is_vandalism", 2)}
+           AS recall_pct
+FROM (SELECT DISTINCT risk_score, height FROM decided) AS bar
+JOIN decided ON decided.height >= bar.height
+GROUP BY bar.risk_score
+"""
+
 REVERT_PAIRS = f"""
 SELECT *, lag(revision_id) OVER history AS reverted_revision_id,
        lag("user") OVER history AS reverted_user,
@@ -358,6 +389,14 @@ WINDOW history AS (PARTITION BY title ORDER BY event_timestamp, revision_id, "us
 QUALIFY byte_delta <> 0 AND byte_delta = -lag(byte_delta) OVER history
 """
 
+REVERT_LIMIT_BREACHES = f"""
+SELECT DISTINCT ON (title, "user") * FROM (
+    SELECT title, "user", event_timestamp AS last_revert,
+           count(*) OVER (PARTITION BY title, "user" ORDER BY event_timestamp {_DAY}) AS reverts
+    FROM ({REVERT_PAIRS}) WHERE "user" <> reverted_user)
+WHERE reverts > 3 ORDER BY reverts DESC, last_revert
+"""
+
 _REVERTS_OF_OTHERS = f"""(
     SELECT "user" AS winner, reverted_user AS loser FROM ({REVERT_PAIRS}) WHERE winner <> loser)"""
 

@@ -66,6 +66,30 @@ def ingestion_gaps(edits: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def run_log_mismatches(edits: DataFrame, bot_edits: DataFrame, runs: DataFrame) -> DataFrame:
+    """The load windows on which the scheduler's log and the edit tables disagree.
+
+    A run that is logged as a success but left no edits has probably swallowed a failed request.
+    Edits without a successful run come from a load that stopped midway, and may be incomplete.
+    """
+    stored = (
+        edits.unionByName(bot_edits)
+        .where("window_start IS NOT NULL")
+        .groupBy("window_start")
+        .agg(*named(stored_rows="count(*)"))
+    )
+    logged = runs.groupBy(hour_of("execution_time").alias("window_start")).agg(
+        *named(runs="count(*)", successful_runs="count_if(state = 'success')")
+    )
+    finding = "if(stored_rows = 0, 'success without rows', 'rows without success') AS finding"
+    return (
+        logged.join(stored, "window_start", "full")
+        .fillna(0)
+        .where("(successful_runs > 0) <> (stored_rows > 0)")
+        .selectExpr("*", finding)
+    )
+
+
 def ingestion_lag(edits: DataFrame, bot_edits: DataFrame) -> DataFrame:
     """Per table and event date, how long edits took to arrive and how many missed their window.
 

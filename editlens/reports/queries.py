@@ -72,6 +72,12 @@ def ingestion_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.ingestion_gaps(read_edits(spark, data_dir), runs)
 
 
+def run_log_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load windows whose logged outcome does not match the tables."""
+    runs = read_table(spark, data_dir, "load_runs")
+    return ingestion.run_log_mismatches(*read_edit_tables(spark, data_dir), runs)
+
+
 def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each day's edits took to reach the tables."""
     return ingestion.ingestion_lag(*read_edit_tables(spark, data_dir))
@@ -183,11 +189,22 @@ def vandalism_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return vandalism.vandalism_signals(read_edits(spark, data_dir))
 
 
+def vandalism_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of each risk score against patrollers' verdicts."""
+    labels = read_table(spark, data_dir, "patrol_labels")
+    return vandalism.vandalism_rule_accuracy(read_edits(spark, data_dir), labels)
+
+
 def revert_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits that cancel the one before them."""
     return reverts.revert_pairs(*read_edit_tables(spark, data_dir))
 
 
+def revert_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who reverted others more than three times on one page within 24 hours."""
+    return reverts.revert_limit_breaches(revert_pairs(spark, data_dir))
+
+
 def revert_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of editors tied together by mutual reverts."""
     return reverts.revert_conflict_groups(revert_pairs(spark, data_dir))

@@ -4,6 +4,8 @@ The feed carries no page content, so an edit counts as undoing another when it c
 size by the exact opposite amount.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from editlens.frames import BOT_TYPE, HUMAN_TYPE, by_editor_type, named
 from editlens.functions.times import whole_seconds
 from editlens.operators.graphs import connected_components, page_rank
 from editlens.operators.joins import salted_join
-from editlens.operators.ordering import GREATEST, LEAST, with_preceding
+from editlens.operators.ordering import GREATEST, LEAST, busiest_spans, with_preceding
 from editlens.reports.vandalism import DELETION_BYTES
 from editlens.runtime import park
 
@@ -36,6 +38,24 @@ def revert_pairs(edits: DataFrame, bot_edits: DataFrame) -> DataFrame:
     )
 
 
+def revert_limit_breaches(
+    reverts: DataFrame, allowed: int = 3, span: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """Users of ``revert_pairs`` who reverted others on one page too often within ``span``.
+
+    The edit-war score names contested pages; this names who keeps the war going, with the most
+    reverts they made in any span and the time of the last of those.
+    """
+    moments = (
+        reverts.where("`user` <> reverted_user")
+        .groupBy("title", "user", "event_timestamp")
+        .agg(*named(edits="count(*)"))
+    )
+    return busiest_spans(moments, ["title", "user"], span, allowed + 1).withColumnsRenamed(
+        {"span_end": "last_revert", "span_edits": "reverts"}
+    )
+
+
 def revert_conflict_groups(reverts: DataFrame) -> DataFrame:
     """Group the users of ``revert_pairs`` who are linked by chains of mutual reverts."""
     rivalries = park(

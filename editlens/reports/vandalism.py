@@ -1,9 +1,10 @@
 """Scoring deletions for signs of vandalism with fixed weights."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editlens.frames import first_rows, named
+from editlens.functions.numbers import rounded_percent
 from editlens.functions.text import is_blank
 from editlens.operators.ordering import SUM, with_preceding
 
@@ -20,6 +21,8 @@ SIGNAL_WEIGHTS = {"large_deletion": 3, "hidden_deletion": 2, "anon_deletion": 2,
 RISK_LEVELS = {"CRITICAL": 5, "HIGH": 3, "MEDIUM": 2, "LOW": 0}
 MIN_SCORE = 2
 
+_SCORE = " + ".join(f"{weight} * {name}" for name, weight in SIGNAL_WEIGHTS.items())
+
 
 def signals(null_comment_is_blank: bool = False) -> dict[str, Column]:
     """Each signal of ``SIGNAL_WEIGHTS`` as 1 or 0; an unknown flag gives 0."""
@@ -34,14 +37,13 @@ def signals(null_comment_is_blank: bool = False) -> dict[str, Column]:
 
 def scored_deletions(edits: DataFrame, null_comment_is_blank: bool = False) -> DataFrame:
     """The deletions among ``edits``, with their signals, ``risk_score`` and ``risk_level``."""
-    score = " + ".join(f"{weight} * {name}" for name, weight in SIGNAL_WEIGHTS.items())
     levels = " ".join(
         f"WHEN risk_score >= {least} THEN '{level}'" for level, least in RISK_LEVELS.items()
     )
     return (
         edits.where(f"byte_delta < -{DELETION_BYTES}")
         .withColumns(signals(null_comment_is_blank))
-        .selectExpr("*", f"{score} AS risk_score")
+        .selectExpr("*", f"{_SCORE} AS risk_score")
         .selectExpr("*", f"CASE {levels} END AS risk_level")
     )
 
@@ -93,3 +95,44 @@ def vandalism_signals(edits: DataFrame) -> DataFrame:
         .drop("count", "split")
         .unionByName(deletions.where(f"NOT ({attributable})"), allowMissingColumns=True)
     )
+
+
+def latest_verdicts(labels: DataFrame) -> DataFrame:
+    """The ``label`` of each decided revision: its latest verdict, vandalism winning a tie."""
+    return (
+        labels.where("is_vandalism IS NOT NULL")
+        .groupBy("revision_id")
+        .agg(*named(label="max(reviewed_at) FILTER (WHERE is_vandalism) <=> max(reviewed_at)"))
+    )
+
+
+def vandalism_rule_accuracy(edits: DataFrame, labels: DataFrame) -> DataFrame:
+    """How well each choice of ``min_score`` agrees with patrollers' verdicts.
+
+    One row per risk score among the decided revisions, null for those that are no deletion. It
+    counts them and the vandalism among them, and gives the precision and recall of reporting
+    everything from that score up. A revision counts with the highest score of its copies.
+    """
+    score = f"max({_SCORE}) FILTER (WHERE byte_delta < -{DELETION_BYTES})"
+    scores = (
+        edits.withColumns(signals())
+        .groupBy("revision_id")
+        .agg(*named(risk_score=score))
+        .join(latest_verdicts(labels), "revision_id")
+        .groupBy("risk_score")
+        .agg(*named(revisions="count(*)", vandalism="count_if(label)"))
+    )
+    from_here_up = Window.orderBy(F.desc_nulls_last("risk_score"))
+    return scores.withColumns(
+        {
+            "reported": F.sum("revisions").over(from_here_up),
+            "caught": F.sum("vandalism").over(from_here_up),
+            "all_vandalism": F.sum("vandalism").over(Window.partitionBy()),
+        }
+    ).select(
+        *scores.columns,
+        *named(
+            precision_pct=rounded_percent("caught", "reported", 2),
+            recall_pct=rounded_percent("caught", "all_vandalism", 2),
+        ),
+    )

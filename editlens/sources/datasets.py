@@ -73,11 +73,11 @@ def stream_files(
     spark: SparkSession, schema: StructType, path: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Stream the Parquet files at ``path`` as they appear, working off a backlog in batches."""
-    parent, name = posixpath.split(path.rstrip("/"))
-    # Spark streams only from folders or patterns; as a pattern, a single file is accepted too.
-    pattern = posixpath.join(parent, f"{{{name}}}")
+    if Folder(spark, path).is_file():
+        # Spark streams only from folders and patterns, so a single file is given as a pattern.
+        path = posixpath.join(posixpath.dirname(path), f"{{{posixpath.basename(path)}}}")
     reader = spark.readStream.schema(schema.toNullable())
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

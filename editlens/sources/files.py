@@ -24,6 +24,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._root)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._root)
+
     def matching(self, pattern: str, last_only: bool = False) -> list[str]:
         """The names that match a glob pattern, in order."""
         found = self._system.globStatus(self._child(pattern)) or []

@@ -84,6 +84,14 @@ class Table:
             raise FileNotFoundError(f"{self.path} has no version {number}")
         return Version(**stored["version"]) if stored else Version()
 
+    def retains(self, number: int) -> bool:
+        """Whether an earlier version can still be read, or retention has removed part of it."""
+        try:
+            replaced = self.version(number).folders.keys() - self.version().folders.keys()
+        except FileNotFoundError:
+            return False
+        return all(Folder(self.spark, _locate(self.path, name)).exists() for name in replaced)
+
     def read(
         self, partitions: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
@@ -146,15 +154,17 @@ class Table:
         self._write(rows, lambda held, written: held not in written, marks)
 
     def superseded(self) -> list[str]:
-        """Data folders left by replaced or abandoned writes; never those of a running write."""
+        """Old version files and the folders of replaced or abandoned writes, never running ones."""
         current = self.version()
-        return [
-            posixpath.join(self.path, name)
+        versions = self._folder.matching(_version_file(None))
+        unused = [name for name in versions if name < _version_file(current.number)] + [
+            name
             for write in self._folder.matching("write=*")
             if write < _write_prefix(current.number + 1)
             for name in self._partition_folders(write) or [write]
             if name not in current.folders
         ]
+        return [posixpath.join(self.path, name) for name in unused]
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [_locate(self.path, name) for name in sorted(folders)]

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -180,6 +181,27 @@ def test_summary_follows_moved_events_and_is_not_changed_by_a_repeated_load(spar
         ]
 
 
+def test_tables_and_summary_do_without_superseded_files(spark, warehouse, tmp_path):
+    store_by_day(spark, warehouse)
+    publishing.refresh_hourly_summary(warehouse)
+    moved = [delivery(change(rcid=1, timestamp=stamp(at(days=2))), hour=1)]
+    loading.load_changes(warehouse, changes_frame(spark, moved))
+
+    unused = {path for table in warehouse.tables.values() for path in table.superseded()}
+    trimmed = shutil.copytree(
+        warehouse.path,
+        tmp_path / "trimmed",
+        ignore=lambda folder, names: [name for name in names if f"{folder}/{name}" in unused],
+    )
+    copy = Warehouse.open(spark, str(trimmed))
+    assert contents(copy) == contents(warehouse)
+    summary = publishing.refresh_hourly_summary(copy)
+    assert sorted_values(summary, "hour_bucket", "total_edits", "previous_edits") == [
+        (at(days=2), 2, 1),
+        (at(days=3), 1, 1),
+    ]
+
+
 def test_lost_inserts_are_found_and_restored_from_the_written_archive(spark, warehouse):
     arrived = [delivery(change(rcid=1)), delivery(change(rcid=2, user="TidyBot"))]
     loading.load_changes(warehouse, changes_frame(spark, arrived))

@@ -155,6 +155,12 @@ def test_revert_must_follow_directly_but_a_repair_need_not(spark):
     ]
 
 
+def test_fourth_revert_within_a_day_is_a_breach(spark):
+    war = history(*((turn, "ab"[turn % 2], 10 * (-1) ** turn) for turn in range(8)))
+    pairs = reverts.revert_pairs(edits_frame(spark, war), edits_frame(spark, []))
+    assert values(reverts.revert_limit_breaches(pairs)) == [("Alpha", "b", at(minutes=7), 4)]
+
+
 def test_sql_takes_parameters(spark):
     edits = edits_frame(spark, [edit(user="O'Hara"), edit()])
     tables = StoredTables(edits, edits, frame(spark, [], schemas.DEAD_LETTER))
