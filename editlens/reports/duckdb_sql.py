@@ -116,15 +116,15 @@ FROM gaps LEFT JOIN load_runs ON execution_time >= gap_start AND execution_time
 GROUP BY gap_start, gap_end
 """
 
-RUN_LOG_MISMATCHES = f"""
+RUN_LOG_AUDIT = f"""
 SELECT window_start, count(succeeded) AS runs, {tally("succeeded")} AS successful_runs,
        count(*) - runs AS stored_rows,
-       CASE WHEN successful_runs > 0 AND stored_rows = 0 THEN 'success without rows'
-            WHEN successful_runs = 0 AND stored_rows > 0 THEN 'rows without success' END AS finding
+       if(stored_rows = 0, if(successful_runs = 0, 'not loaded', 'success without rows'),
+          if(successful_runs = 0, 'rows without success', 'loaded')) AS finding
 FROM (SELECT window_start, NULL AS succeeded FROM {ALL_EDITS} WHERE window_start IS NOT NULL
       UNION ALL
       SELECT date_trunc('hour', execution_time), (state = 'success') IS TRUE FROM load_runs)
-GROUP BY window_start HAVING finding IS NOT NULL
+GROUP BY window_start
 """
 
 

@@ -66,8 +66,8 @@ def ingestion_gaps(edits: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def run_log_mismatches(edits: DataFrame, bot_edits: DataFrame, runs: DataFrame) -> DataFrame:
-    """The load windows on which the scheduler's log and the edit tables disagree.
+def run_log_audit(edits: DataFrame, bot_edits: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each load window, whether the scheduler's log and the edit tables agree.
 
     A run that is logged as a success but left no edits has probably swallowed a failed request.
     Edits without a successful run come from a load that stopped midway, and may be incomplete.
@@ -81,13 +81,11 @@ def run_log_mismatches(edits: DataFrame, bot_edits: DataFrame, runs: DataFrame)
     logged = runs.groupBy(hour_of("execution_time").alias("window_start")).agg(
         *named(runs="count(*)", successful_runs="count_if(state = 'success')")
     )
-    finding = "if(stored_rows = 0, 'success without rows', 'rows without success') AS finding"
-    return (
-        logged.join(stored, "window_start", "full")
-        .fillna(0)
-        .where("(successful_runs > 0) <> (stored_rows > 0)")
-        .selectExpr("*", finding)
-    )
+    finding = """CASE WHEN successful_runs > 0 AND stored_rows > 0 THEN 'loaded'
+                      WHEN successful_runs > 0 THEN 'success without rows'
+                      WHEN stored_rows > 0 THEN 'rows without success' ELSE 'not loaded' END"""
+    windows = logged.join(stored, "window_start", "full").fillna(0)
+    return windows.withColumn("finding", F.expr(finding))
 
 
 def ingestion_lag(edits: DataFrame, bot_edits: DataFrame) -> DataFrame:

@@ -72,10 +72,10 @@ def ingestion_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.ingestion_gaps(read_edits(spark, data_dir), runs)
 
 
-def run_log_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load windows whose logged outcome does not match the tables."""
+def run_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load window's logged outcome beside the rows that it left."""
     runs = read_table(spark, data_dir, "load_runs")
-    return ingestion.run_log_mismatches(*read_edit_tables(spark, data_dir), runs)
+    return ingestion.run_log_audit(*read_edit_tables(spark, data_dir), runs)
 
 
 def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from editlens import schemas
 from editlens.functions.times import TIME_PATTERN, date_of
-from editlens.sources.tables import Marks, Table
+from editlens.sources.tables import NO_MARKS, Marks, Table
 
 _RUN_FOLDER = schemas.record(ds=schemas.DATE, run_name=schemas.TEXT)
 
@@ -24,11 +24,11 @@ class Archive:
             options={"ignoreNullFields": "false", "timestampNTZFormat": TIME_PATTERN},
         )
 
-    def replace_runs(self, records: DataFrame, marks: Marks | None = None) -> None:
+    def replace_runs(self, records: DataFrame, marks: Marks = NO_MARKS) -> None:
         """Archive edit records that carry a ``run_id`` in place of what their runs held before."""
         self.table.replace_written(_with_run_folder(records), marks)
 
-    def extend_runs(self, records: DataFrame, marks: Marks | None = None) -> None:
+    def extend_runs(self, records: DataFrame, marks: Marks = NO_MARKS) -> None:
         """Archive edit records that carry a ``run_id`` beside what their runs hold already."""
         self.table.append(_with_run_folder(records), marks)
 

@@ -9,9 +9,10 @@ see the previous version. Nothing is ever deleted; ``superseded`` lists what ret
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import cached_property, partial
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ UNFILED = ""
 # What Spark calls the partition folder of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# What identifies a write, so that it can be skipped if repeated: a writer's name and its step.
 Marks = Mapping[str, int]
+NO_MARKS: Marks = MappingProxyType({})
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -48,7 +51,15 @@ class Version:
 
     def covers(self, marks: Marks) -> bool:
         """Whether the write that ``marks`` identify is part of this version already."""
-        return all(self.marks.get(writer, -1) >= step for writer, step in marks.items())
+        seen = [self.marks.get(writer, -1) >= step for writer, step in marks.items()]
+        return bool(seen) and all(seen)
+
+    def followed_by(
+        self, added: dict[str, str], dropped: Collection[str], marks: Marks
+    ) -> "Version":
+        """The next version: the ``added`` folders in place of the ``dropped`` partitions."""
+        kept = {name: held for name, held in self.folders.items() if held not in dropped}
+        return Version(self.number + 1, kept | added, {**self.marks, **marks})
 
 
 @dataclass(frozen=True)
@@ -130,28 +141,35 @@ class Table:
             raise FileNotFoundError(", ".join(absent))
         self._publish(Version(1, {original.address: UNFILED for original in originals}))
 
-    def append(self, rows: DataFrame, marks: Marks | None = None, unfiled: bool = False) -> None:
-        """Add rows. A write whose ``marks`` the table has seen already is skipped."""
-        self._write(rows, lambda held, written: True, marks, unfiled=unfiled)
+    def append(self, rows: DataFrame, marks: Marks = NO_MARKS, unfiled: bool = False) -> None:
+        """Add rows, unless the table has seen these ``marks`` already."""
+        base = self.version()
+        if not base.covers(marks):
+            added = self._write(rows, base, unfiled)
+            self._publish(base.followed_by(added, (), marks))
+
+    def replace_written(self, rows: DataFrame, marks: Marks = NO_MARKS) -> None:
+        """Like ``append``, but the partitions that the rows fall in lose what they held."""
+        base = self.version()
+        if not base.covers(marks):
+            added = self._write(rows, base)
+            self._publish(base.followed_by(added, set(added.values()), marks))
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Collection[str] | None = None,
-        marks: Marks | None = None,
+        marks: Marks = NO_MARKS,
         base: Version | None = None,
     ) -> None:
         """Swap all or some partitions for ``rows``, which may be computed from the table itself.
 
         Pass the version they were computed from as ``base`` to fail if the table has moved on.
+        ``marks`` are only recorded.
         """
-        self._write(
-            rows, lambda held, _: partitions is not None and held not in partitions, marks, base
-        )
-
-    def replace_written(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Swap the partitions that ``rows`` fall in, and keep all others."""
-        self._write(rows, lambda held, written: held not in written, marks)
+        base = base or self.version()
+        dropped = base.partitions if partitions is None else partitions
+        self._publish(base.followed_by(self._write(rows, base), dropped, marks))
 
     def superseded(self) -> list[str]:
         """Old version files and the folders of replaced or abandoned writes, never running ones."""
@@ -176,17 +194,8 @@ class Table:
             return reader.load(paths, basePath=self.path, **self.options).select(self.schema.names)
         return reader.load(paths, **self.options)
 
-    def _write(
-        self,
-        rows: DataFrame,
-        keeps: Callable[[str, Collection[str]], bool],
-        marks: Marks | None,
-        base: Version | None = None,
-        unfiled: bool = False,
-    ) -> None:
-        base = base or self.version()
-        if marks and base.covers(marks):
-            return
+    def _write(self, rows: DataFrame, base: Version, unfiled: bool = False) -> dict[str, str]:
+        """Write rows for the version after ``base``; returns the partition of each new folder."""
         write = _write_prefix(base.number + 1) + uuid.uuid4().hex[:12]
         rows = conform(rows, self.schema)
         levels = {} if unfiled else self.partition_by
@@ -198,10 +207,7 @@ class Table:
         writer.save(posixpath.join(self.path, write), **self.options)
 
         names = self._partition_folders(write) if levels else [write]
-        added = {name: name.partition("/")[2] for name in names}
-        written = set(added.values())
-        kept = {name: held for name, held in base.folders.items() if keeps(held, written)}
-        self._publish(Version(base.number + 1, kept | added, {**base.marks, **(marks or {})}))
+        return {name: name.partition("/")[2] for name in names}
 
     def _partition_folders(self, write: str) -> list[str]:
         levels = [f"{name}=*" for name in self.partition_by]

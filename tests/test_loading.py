@@ -181,6 +181,13 @@ def test_summary_follows_moved_events_and_is_not_changed_by_a_repeated_load(spar
         ]
 
 
+def test_refresh_without_a_load_reports_every_count_as_unchanged(spark, warehouse):
+    store_by_day(spark, warehouse)
+    for previous in (0, 1):
+        summary = publishing.refresh_hourly_summary(warehouse)
+        assert values(summary, "total_edits", "previous_edits") == [(1, previous)] * 3
+
+
 def test_tables_and_summary_do_without_superseded_files(spark, warehouse, tmp_path):
     store_by_day(spark, warehouse)
     publishing.refresh_hourly_summary(warehouse)

@@ -1,5 +1,8 @@
 """Accuracy on held-out data, no leaks from it, and sane answers with nothing to learn from."""
 
+from datetime import timedelta
+from random import Random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +11,11 @@ from editlens import schemas
 from editlens.functions.times import time_literal
 from editlens.models import bots, clusters, forecast, queries, vandalism
 from editlens.models.queries import CUTOFF
+from editlens.reports.duckdb_sql import ALL_EDITS
 from editlens.sources.datasets import read_edit_tables, read_edits, read_table
+from tests.awkward import START
 from tests.builders import at, edit, edits_frame, frame, sorted_values, values
+from tests.comparison import assert_matches_sql
 
 
 def area_under_roc(scored, label):
@@ -31,6 +37,31 @@ def test_vandalism_model_ranks_later_edits_without_their_verdicts(spark, sample_
     assert dict(values(rescored, "revision_id", "score")) == pytest.approx(scores, abs=1e-9)
 
 
+def with_odd_rows(rows, random):
+    """The rows with some repeated, and with here and there a value missing."""
+    fields = ["user_is_anon", "byte_delta", "is_minor", "comment", "namespace"]
+    holed = [row | {name: None for name in fields if random.random() < 0.03} for row in rows]
+    return holed + random.sample(holed, len(rows) // 10)
+
+
+def test_vandalism_model_learns_a_pattern_that_the_fixed_weights_miss(spark, tmp_path):
+    random, edits, labels = Random(3), [], []
+    for revision in range(300):
+        is_spam = random.random() < 0.3
+        size = random.randint(2000, 9000) if is_spam else random.randint(-900, 90)
+        time = at(hours=revision)
+        edits.append(edit(revision_id=revision, event_timestamp=time, byte_delta=size))
+        labels.append({"revision_id": revision, "reviewed_at": at(), "is_vandalism": is_spam})
+    inputs = (
+        edits_frame(spark, with_odd_rows(edits, random)),
+        frame(spark, labels, schemas.PATROL_LABEL),
+    )
+    vandalism.train_vandalism_model(*inputs, at(hours=200), str(tmp_path))
+    scored = vandalism.score_revisions(*inputs, at(hours=200), str(tmp_path))
+    assert scored.where("score BETWEEN 0 AND 1").count() == 100
+    assert area_under_roc(scored, "label") >= 0.9
+
+
 def test_vandalism_model_falls_back_to_the_base_rate_of_one_sided_verdicts(spark, tmp_path):
     unknown = dict.fromkeys(["user", "user_is_anon", "byte_delta", "is_minor", "comment"])
     edits = [
@@ -65,6 +96,43 @@ def test_bot_model_goes_by_behaviour_not_by_name_or_table(spark, sample_dir, tmp
     assert sorted_values(rescored, "score") == pytest.approx(sorted_values(scored, "score"))
 
 
+def test_bot_model_finds_misfiled_accounts(spark, tmp_path):
+    random = Random(4)
+
+    def machine(name, day):
+        times = [at(days=day, seconds=second) for second in range(12)]
+        common = {"user": name, "is_minor": True, "comment": "task 7"}
+        return [edit(title=str(time), event_timestamp=time, **common) for time in times]
+
+    def person(name, day):
+        sizes = {at(days=day, hours=hour): random.randint(-900, 900) for hour in range(8)}
+        return [edit(user=name, event_timestamp=time, byte_delta=sizes[time]) for time in sizes]
+
+    humans = [row for number in range(15) for row in person(f"h{number}", 0)] + machine("Sly", 1)
+    robots = [row for number in range(15) for row in machine(f"r{number}", 0)] + person("Abbott", 1)
+    tables = [edits_frame(spark, with_odd_rows(rows, random)) for rows in (humans, robots)]
+    bots.train_bot_model(*tables, at(days=1), str(tmp_path))
+    scores = dict(values(bots.score_accounts(*tables, at(days=1), str(tmp_path)), "user", "score"))
+    assert scores["Abbott"] < 0.2 and scores["Sly"] > 0.8
+
+
+def test_four_plain_kinds_of_editor_get_a_cluster_each(spark, tmp_path):
+    # Edits, pages, minor flag and size.
+    kinds = {"a": (1, 1, False, None), "b": (1, 1, True, 9000), "c": (30, 1, True, 5)}
+    kinds["d"] = (30, 30, False, 9000)
+    rows = [
+        edit(user=f"{kind}{member}", title=str(turn % pages), is_minor=minor, byte_delta=size)
+        for kind, (edits, pages, minor, size) in kinds.items()
+        for member in range(6)
+        for turn in range(edits + member % 2)
+    ]
+    habits = clusters.editor_habits(edits_frame(spark, rows))
+    clusters.train_clusters(habits, str(tmp_path))
+    assigned = values(clusters.assign_clusters(habits, str(tmp_path)), "user", "cluster")
+    pairs = {(user[0], cluster) for user, cluster in assigned}
+    assert sorted(cluster for _, cluster in pairs) == [0, 1, 2, 3]
+
+
 def test_clusters_are_tighter_than_quartiles_of_edit_count(spark, sample_dir):
     result = queries.editor_clusters(spark, sample_dir)
     rows = result.orderBy(F.desc("total_edits"), "user").toPandas()
@@ -117,3 +185,36 @@ def test_models_answer_without_any_history(spark, request, folder):
     assert set(values(queries.bot_behaviour_model(spark, data_dir), "score")) <= {0.5}
     assert set(values(queries.editor_clusters(spark, data_dir), "cluster")) <= {0, 1, 2, 3}
     assert values(queries.volume_forecast(spark, data_dir), "forecast_edits") == [0.0] * 168
+
+
+SPLIT = START + timedelta(days=1)
+
+# The columns of each model's result that are facts rather than predictions.
+FACTS = {
+    "vandalism_model": f"""
+        SELECT revision_id, min(event_timestamp) AS edited_at,
+               (SELECT is_vandalism FROM patrol_labels AS verdict
+                WHERE verdict.revision_id = wiki_edits.revision_id AND is_vandalism IS NOT NULL
+                ORDER BY reviewed_at DESC, is_vandalism DESC LIMIT 1) AS label
+        FROM wiki_edits WHERE revision_id IS NOT NULL GROUP BY 1 HAVING edited_at >= '{SPLIT}'""",
+    "bot_behaviour_model": f"""
+        SELECT "user", editor_type = 'Bot' AS routed_as_bot, count(*) AS total_edits
+        FROM {ALL_EDITS} WHERE "user" IS NOT NULL AND event_timestamp >= '{SPLIT}'
+        GROUP BY ALL HAVING total_edits >= 5""",
+    "volume_forecast": f"""
+        SELECT hour_bucket, count(title) AS actual_edits
+        FROM (SELECT TIMESTAMP '{SPLIT}' + to_hours(unnest(range(168))) AS hour_bucket)
+        LEFT JOIN wiki_edits ON date_trunc('hour', event_timestamp) = hour_bucket GROUP BY 1""",
+    "editor_clusters": """
+        SELECT "user", count(*) AS total_edits, count(DISTINCT title) AS unique_articles,
+               avg((is_minor IS TRUE)::INT) AS minor_share,
+               avg(abs(coalesce(byte_delta, 0))) AS avg_abs_delta
+        FROM wiki_edits WHERE "user" IS NOT NULL AND NOT user_is_anon GROUP BY 1""",
+}
+
+
+@pytest.mark.parametrize("name", FACTS)
+def test_facts_beside_the_predictions_are_exact(spark, awkward_dir, name):
+    cutoff = {} if name == "editor_clusters" else {"cutoff": SPLIT}
+    result = getattr(queries, name)(spark, awkward_dir, **cutoff)
+    assert_matches_sql(result.drop("score", "cluster", "forecast_edits"), FACTS[name], awkward_dir)

@@ -35,14 +35,14 @@ STREAMS = [
 @pytest.fixture
 def die_after_next_write(monkeypatch):
     """Once called, the next write of rows succeeds but its batch fails, so Spark repeats it."""
-    write = Table._write
+    publish = Table._publish
 
-    def write_and_die(*arguments, **keywords):
-        monkeypatch.setattr(Table, "_write", write)
-        write(*arguments, **keywords)
+    def publish_and_die(table, version):
+        monkeypatch.setattr(Table, "_publish", publish)
+        publish(table, version)
         raise InterruptedError("stopped for the test")
 
-    return lambda: monkeypatch.setattr(Table, "_write", write_and_die)
+    return lambda: monkeypatch.setattr(Table, "_publish", publish_and_die)
 
 
 @pytest.mark.parametrize(
