@@ -73,6 +73,11 @@ class JsonValue:
                        'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object'
                    )[left({self.kind}, 3)]"""
 
+    @property
+    def printed(self) -> str:
+        """``spelling``, with the ``.0`` restored that tells ``7.0`` from the integer ``7``."""
+        return f"concat({self.spelling}, if({self.kind} LIKE 'DECIMAL(%,0)', '.0', ''))"
+
     @property
     def text(self) -> str:
         return f"if({self.is_text}, {self.spelling}, NULL)"

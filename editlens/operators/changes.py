@@ -144,7 +144,7 @@ def _edit_record(site: Site) -> dict[str, Column]:
     before, after = (f"coalesce({field(key).integer}, 0)" for key in SIZE_KEYS)
     from_payload = {
         # Stored tables spell an absent id '' and a null id 'None', so new rows must too.
-        "event_id": f"if({rcid.is_present}, coalesce({rcid.spelling}, 'None'), '')",
+        "event_id": f"if({rcid.is_present}, coalesce({rcid.printed}, 'None'), '')",
         "revision_id": field("revid").integer,
         "title": field("title").text,
         "namespace": field("ns").integer,

@@ -74,6 +74,7 @@ CASES = [
     ({"rcid": ABSENT}, {"event_id": ""}),
     ({"rcid": None}, {"event_id": "None"}),
     ({"rcid": "007"}, {"event_id": "007"}),
+    ({"rcid": 700.0}, {"event_id": "700.0"}),
     ({"type": ABSENT}, {"event_type": ""}),
     ({"type": None}, {"event_type": None}),
     ({"type": "log"}, {"route": "human", "event_type": "log"}),
