@@ -57,6 +57,7 @@ ARGUMENTS = {
     "--unloaded": {"metavar": "RUNS", "help": "fetch this log's hours that never succeeded"},
     "--run": {"action": "append", "help": "run id; repeatable, all by default"},
     "--max-pages": {"type": int, "default": MAX_PAGES, "help": "pages to follow per fetch"},
+    "--strict": {"action": "store_true", "help": "fail after the load if a fetch ended early"},
     "--user-agent": {"default": "editlens", "help": "contact details to send to the service"},
     "--wiki": {"default": DEFAULT_SITE.wiki, "help": "value of the wiki column"},
     "--server-name": {"default": DEFAULT_SITE.server_name, "help": "value of that column"},
@@ -65,6 +66,7 @@ ARGUMENTS = {
     "--save": {"help": "write the whole result to this table"},
     "--rows": {"type": int, "default": 50, "help": "rows to print"},
 }
+PAGING = ("--max-pages", "--strict")
 SITE = ("--wiki", "--server-name")
 RESULT = ("--save", "--rows")
 
@@ -88,7 +90,7 @@ def init(spark: SparkSession, given: Namespace) -> None:
     Warehouse.create(spark, given.warehouse, given.copy_of)
 
 
-@command("warehouse", "endpoint", "--hour", "--unloaded", "--max-pages", "--user-agent", *SITE)
+@command("warehouse", "endpoint", "--hour", "--unloaded", "--user-agent", *PAGING, *SITE)
 def fetch(spark: SparkSession, given: Namespace) -> dict:
     """Fetch hours from the live service and load them; the last full hour by default."""
     warehouse = Warehouse.open(spark, given.warehouse)
@@ -98,15 +100,15 @@ def fetch(spark: SparkSession, given: Namespace) -> dict:
         hours += repair.logged_hours(runs, unloaded_only=True)
     options = {name: getattr(given, name) for name in ("endpoint", "max_pages", "user_agent")}
     pages = loading.fetch_pages(warehouse, hours, **options)
-    return loading.load_pages(warehouse, pages, None, given.max_pages, _site(given))
+    return loading.load_pages(warehouse, pages, **_page_settings(given))
 
 
-@command("warehouse", "pages", "--run", "--max-pages", *SITE)
+@command("warehouse", "pages", "--run", *PAGING, *SITE)
 def load_pages(spark: SparkSession, given: Namespace) -> dict:
     """Load saved responses by following their cursors."""
     warehouse = Warehouse.open(spark, given.warehouse)
     pages = read_files(spark, schemas.PAGE, given.pages)
-    return loading.load_pages(warehouse, pages, given.run, given.max_pages, _site(given))
+    return loading.load_pages(warehouse, pages, given.run, **_page_settings(given))
 
 
 @command("warehouse", "changes", "--hour", *SITE)
@@ -213,6 +215,10 @@ def _site(given: Namespace) -> Site:
     return Site(given.wiki, given.server_name)
 
 
+def _page_settings(given: Namespace) -> dict[str, object]:
+    return {"max_pages": given.max_pages, "site": _site(given), "strict": given.strict}
+
+
 def _archive_lines(warehouse: Warehouse, given: Namespace) -> DataFrame:
     if given.archive:
         return read_lines(warehouse.spark, given.archive)

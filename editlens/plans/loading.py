@@ -46,6 +46,10 @@ SHORT_FETCHES = "short_fetches"
 RESPONSES = "responses"
 
 
+class ShortFetchError(RuntimeError):
+    """A fetch returned less than its hour."""
+
+
 @dataclass(frozen=True)
 class RoutedBatch:
     """Changes that were routed once for several outputs, with the marks that identify the batch."""
@@ -111,13 +115,16 @@ def merge_batch(warehouse: Warehouse, batch: RoutedBatch) -> None:
     run_together(warehouse.spark, writes)
 
 
-def archive_and_append(
-    warehouse: Warehouse, changes: DataFrame, site: Site = DEFAULT_SITE
-) -> dict[str, int]:
-    """Do all of a load but the deduplication, and return the number of changes per route."""
-    batch = route_batch(changes, site)
+def archive_and_append(warehouse: Warehouse, batch: RoutedBatch) -> None:
+    """Do all of a load but the deduplication."""
     steps = [partial(step, warehouse, batch) for step in (archive_batch, append_batch)]
     run_together(warehouse.spark, steps)
+
+
+def load_batch(warehouse: Warehouse, batch: RoutedBatch) -> dict[str, int]:
+    """Archive, append and deduplicate a batch of whole runs; returns its changes per route."""
+    archive_and_append(warehouse, batch)
+    deduplicate(warehouse)
     return batch.counts
 
 
@@ -128,9 +135,7 @@ def load_changes(
     site: Site = DEFAULT_SITE,
 ) -> dict[str, int]:
     """Load the landed changes of the given load windows, or of all, and return the route counts."""
-    counts = archive_and_append(warehouse, in_windows(changes, hours), site)
-    deduplicate(warehouse)
-    return counts
+    return load_batch(warehouse, route_batch(in_windows(changes, hours), site))
 
 
 def merge_changes(
@@ -148,18 +153,23 @@ def load_pages(
     runs: Collection[str] | None = None,
     max_pages: int = MAX_PAGES,
     site: Site = DEFAULT_SITE,
+    strict: bool = False,
 ) -> dict[str, int]:
     """Load the saved responses of the given runs, or of all, following each fetch's cursors.
 
     What a fetch got before it failed or hit the page limit is loaded, and the fetch is listed in
-    the warehouse's ``short_fetches`` table so that its hour can be fetched again.
+    the warehouse's ``short_fetches`` table so that its hour can be fetched again. With ``strict``,
+    the load then raises, which lets a scheduler do that by retrying.
     """
     chosen = pages if runs is None else pages.where(F.col("run_id").isin(list(runs)))
     source = RecentChanges(chosen, max_pages=max_pages)
     steps = [partial(load_changes, warehouse, source.changes(), site=site)]
-    if source.report_cut_short():
+    if cut_short := source.report_cut_short():
         steps.append(partial(_record_short_fetches, warehouse, source))
-    return run_together(warehouse.spark, steps)[0]
+    counts, *_ = run_together(warehouse.spark, steps)
+    if strict and cut_short:
+        raise ShortFetchError(f"loaded, but some fetches ended early: {cut_short}")
+    return counts
 
 
 def _record_short_fetches(warehouse: Warehouse, source: RecentChanges) -> None:

@@ -10,18 +10,11 @@ from editlens import schemas
 from editlens.frames import named, overall, stacked
 from editlens.functions.text import has_bot_name
 from editlens.functions.times import hour_of
-from editlens.operators.changes import (
-    DEFAULT_SITE,
-    REJECTED,
-    Site,
-    accepted,
-    dead_letters,
-    route_changes,
-)
+from editlens.operators.changes import DEFAULT_SITE, Site, accepted, dead_letters, route_changes
 from editlens.operators.dedup import has_real_id, latest_per_event, sharing_an_id
 from editlens.operators.hours import hours_spanned
 from editlens.operators.records import enforce_schema
-from editlens.plans.loading import ROUTE_TABLES, load_changes
+from editlens.plans.loading import ROUTE_TABLES, load_batch, route_batch
 from editlens.runtime import cut_lineage, park, run_together
 from editlens.sources.tables import save_result, save_results
 from editlens.sources.warehouse import Warehouse
@@ -56,20 +49,19 @@ def backfill(
     The report counts what had landed and was rejected, and what each edit table now holds.
     """
     missed = park(missed_hours(runs), "missed-hours")
-    landed = changes.join(missed, "window_start", "semi")
-    load_changes(warehouse, landed, site=site)
-
-    deliveries = route_changes(landed, site).selectExpr("window_start", "route AS place")
-    stored = warehouse.read_all_edits().selectExpr("window_start", "table_name AS place")
-    in_table = {name: f"count_if(place = '{name}')" for name in warehouse.edit_tables}
-    counts = named(
-        landed_rows=f"count(*) - {' - '.join(in_table.values())}",
-        rejected_rows=f"count_if(place = '{REJECTED}')",
-        human_rows=in_table[schemas.HUMAN_TABLE],
-        bot_rows=in_table[schemas.BOT_TABLE],
+    batch = route_batch(changes.join(missed, "window_start", "semi"), site)
+    load_batch(warehouse, batch)
+
+    landed = batch.rows.groupBy("window_start").agg(
+        *named(landed_rows="count(*)", rejected_rows="count(error)")
+    )
+    in_tables = named(
+        human_rows=f"count_if(table_name = '{schemas.HUMAN_TABLE}')",
+        bot_rows=f"count_if(table_name = '{schemas.BOT_TABLE}')",
     )
-    hours = deliveries.unionByName(stored).groupBy("window_start").agg(*counts)
-    return missed.join(hours, "window_start", "left").fillna(0)
+    stored = warehouse.read_all_edits().groupBy("window_start").agg(*in_tables)
+    hours = missed.join(landed, "window_start", "left").join(stored, "window_start", "left")
+    return hours.fillna(0)
 
 
 def sort_lines(lines: DataFrame, output: str) -> dict[str, DataFrame]:

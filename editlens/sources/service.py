@@ -52,6 +52,10 @@ LIST_PARAMETERS = {
     "format": "json",
 }
 
+# The service reports some failures in a body with status 200. Saved like that, they would pass for
+# an hour's last, empty page, so they are saved with this status instead.
+_UNAVAILABLE = 503
+
 # A response's id is its fetch's id times this, plus its place in the fetch.
 _IDS_PER_FETCH = 10**9
 
@@ -133,12 +137,16 @@ class HourReader(DataSourceReader):
         tries = []
         for wait in (pause, *self.retry_waits):
             time.sleep(wait)
-            tries.append(self.send(url))
-            match _content(tries[-1]):
+            status, body = self.send(url)
+            match _content(status, body):
+                case {"error": _}:
+                    tries.append((_UNAVAILABLE, body))
                 case {"continue": {"rccontinue": str(next_cursor)}}:
-                    return tries, next_cursor
+                    return [*tries, (status, body)], next_cursor
                 case dict():
-                    break
+                    return [*tries, (status, body)], None
+                case _:
+                    tries.append((status, body))
         return tries, None
 
 
@@ -156,8 +164,7 @@ def _utc(text: str) -> datetime:
     return moment.replace(tzinfo=None, microsecond=0) - (moment.utcoffset() or timedelta())
 
 
-def _content(response: Response) -> object:
-    status, body = response
+def _content(status: int | None, body: str | None) -> object:
     try:
         return json.loads(body) if status == 200 and body else None
     except ValueError:

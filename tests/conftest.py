@@ -14,9 +14,9 @@ from tests.builders import write_data_folder
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session that retries a failed task once, in a time zone that no result may depend on."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",

@@ -3,6 +3,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from editlens import schemas
 from editlens.plans import loading, merging, publishing, repair
@@ -110,10 +111,24 @@ def test_load_that_stopped_at_any_write_is_finished_by_running_it_again(
     assert contents(warehouse) == contents(unbroken)
 
 
+def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark, warehouse, unbroken):
+    def die_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost for the test")
+
+    changes = changes_frame(spark, DELIVERIES)
+    loading.load_changes(warehouse, changes.mapInArrow(die_at_first_attempt, changes.schema))
+    assert contents(warehouse) == contents(unbroken)
+    assert warehouse.dead_letters.version().marks == unbroken.dead_letters.version().marks
+
+
 def test_short_fetch_is_loaded_as_far_as_it_got_and_listed_once(spark, warehouse):
     responses = [response(None, body([change()], "lost")), response(None, "", fetch=2, hour=1)]
-    for _ in range(2):
-        loading.load_pages(warehouse, pages_frame(spark, responses), [run()["run_id"]])
+    pages, runs = pages_frame(spark, responses), [run()["run_id"]]
+    loading.load_pages(warehouse, pages, runs)
+    with pytest.raises(loading.ShortFetchError, match="missing"):
+        loading.load_pages(warehouse, pages, runs, strict=True)
     listed = Table.open(spark, warehouse.folder(loading.SHORT_FETCHES)).read()
     assert values(listed, "window_start", "outcome") == [(at(), "missing")]
     assert warehouse.edits.read().first().asDict() == edit()

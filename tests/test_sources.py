@@ -102,6 +102,11 @@ def test_failed_requests_are_saved_and_retried_with_growing_waits(fetch):
     assert waits == [0, 5, 10, 0.5, 5, 10]
 
 
+def test_error_in_a_body_with_status_200_does_not_end_the_hour(fetch):
+    rows, _, _ = fetch([(200, '{"error": {"code": "lagging"}}'), (200, body([change()]))])
+    assert rows == [(None, 503), (None, 200)]
+
+
 def test_endless_cursors_stop_at_the_page_limit(fetch):
     rows, _, _ = fetch([(200, body([], "again"))] * 9, max_pages="3")
     assert len(rows) == 3
