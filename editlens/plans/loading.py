@@ -103,7 +103,7 @@ def append_batch(warehouse: Warehouse, batch: RoutedBatch) -> None:
     writes = [partial(quarantine_batch, warehouse, batch)]
     for route, name in ROUTE_TABLES.items():
         if (edits := batch.edits(route)) is not None:
-            writes.append(partial(warehouse.tables[name].append, edits, batch.marks, unfiled=True))
+            writes.append(partial(warehouse.tables[name].append, edits, batch.marks))
     run_together(warehouse.spark, writes)
 
 

@@ -93,7 +93,7 @@ def restore_from_archive(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     writes = [partial(save_result, _rejections(checked), warehouse.folder(REJECTED_LINES))]
     for (name,) in restored.select("table_name").distinct().collect():
         rows = restored.where(F.col("table_name") == name)
-        writes.append(partial(warehouse.tables[name].append, rows, unfiled=True))
+        writes.append(partial(warehouse.tables[name].append, rows))
     run_together(warehouse.spark, writes)
     return restored
 

@@ -66,13 +66,15 @@ class Version:
 class Table:
     """A typed table at ``path``, for one writing job at a time and any number of readers.
 
-    ``partition_by`` maps each level of partition folders to the SQL expression that names it.
+    ``partition_by`` maps each level of partition folders to the SQL expression that names it. With
+    ``unfiled_appends``, appended rows stay apart from those folders until they are rewritten.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    unfiled_appends: bool = False
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -141,11 +143,11 @@ class Table:
             raise FileNotFoundError(", ".join(absent))
         self._publish(Version(1, {original.address: UNFILED for original in originals}))
 
-    def append(self, rows: DataFrame, marks: Marks = NO_MARKS, unfiled: bool = False) -> None:
+    def append(self, rows: DataFrame, marks: Marks = NO_MARKS) -> None:
         """Add rows, unless the table has seen these ``marks`` already."""
         base = self.version()
         if not base.covers(marks):
-            added = self._write(rows, base, unfiled)
+            added = self._write(rows, base, unfiled=self.unfiled_appends)
             self._publish(base.followed_by(added, (), marks))
 
     def replace_written(self, rows: DataFrame, marks: Marks = NO_MARKS) -> None:
@@ -216,6 +218,7 @@ class Table:
     def _publish(self, version: Version) -> None:
         layout = {
             "partition_by": dict(self.partition_by),
+            "unfiled_appends": self.unfiled_appends,
             "file_format": self.file_format,
             "options": dict(self.options),
         }

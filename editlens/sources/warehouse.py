@@ -1,19 +1,33 @@
 """The folder that the loads write to: two edit tables, dead letters, the archive and logs."""
 
 import posixpath
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from editlens import schemas
 from editlens.frames import stacked
+from editlens.functions.times import date_of
 from editlens.sources.archive import Archive
 from editlens.sources.datasets import StoredTables, table_locations
-from editlens.sources.tables import Table
+from editlens.sources.tables import UNFILED, Table
 
 
 def edit_table(spark: SparkSession, path: str) -> Table:
     """A table of edits. Deduplicated rows lie in folders by event date, appended ones unfiled."""
-    return Table(spark, path, schemas.EDIT, {"event_date": "CAST(event_timestamp AS DATE)"})
+    by_date = {"event_date": "CAST(event_timestamp AS DATE)"}
+    return Table(spark, path, schemas.EDIT, by_date, unfiled_appends=True)
+
+
+def edits_between(table: Table, first: date, last: date) -> DataFrame:
+    """The edits made from ``first`` to ``last``, without opening the folders of other dates."""
+    version = table.version()
+    wanted = {
+        partition
+        for partition in version.partitions
+        if partition == UNFILED or f"event_date={first}" <= partition <= f"event_date={last}"
+    }
+    return table.read(wanted, version).where(date_of("event_timestamp").between(first, last))
 
 
 class Warehouse:
@@ -51,6 +65,7 @@ class Warehouse:
         return posixpath.join(self.path, name)
 
     def read(self) -> StoredTables:
+        """The three tables as they are now; later loads do not change the result."""
         return StoredTables(self.edits.read(), self.bot_edits.read(), self.dead_letters.read())
 
     def read_all_edits(self) -> DataFrame:

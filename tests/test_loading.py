@@ -278,7 +278,7 @@ def test_published_checks_follow_the_tables(spark, warehouse, tmp_path):
 
     loading.load_changes(warehouse, changes_frame(spark, [delivery()]))
     assert failed_checks() == []
-    warehouse.edits.append(edits_frame(spark, [edit(user="")]), unfiled=True)
+    warehouse.edits.append(edits_frame(spark, [edit(user="")]))
     assert failed_checks() == ["duplicate_rate", "null_profile"]
     published = Table.open(spark, str(tmp_path / "reports" / "headline_summary")).read()
     assert values(published, "total_human_edits") == [2]
