@@ -204,6 +204,12 @@ def show(spark: SparkSession, given: Namespace) -> DataFrame:
     return Table.open(spark, given.table).read()
 
 
+@command("table")
+def compact(spark: SparkSession, given: Namespace) -> None:
+    """Merge the many small folders that appends leave in a table."""
+    merging.compact(Table.open(spark, given.table))
+
+
 @command("table")
 def folders(spark: SparkSession, given: Namespace) -> dict:
     """List the folders that a table consists of now, and those it no longer needs."""

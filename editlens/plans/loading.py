@@ -115,16 +115,14 @@ def merge_batch(warehouse: Warehouse, batch: RoutedBatch) -> None:
     run_together(warehouse.spark, writes)
 
 
-def archive_and_append(warehouse: Warehouse, batch: RoutedBatch) -> None:
-    """Do all of a load but the deduplication."""
-    steps = [partial(step, warehouse, batch) for step in (archive_batch, append_batch)]
-    run_together(warehouse.spark, steps)
-
-
 def load_batch(warehouse: Warehouse, batch: RoutedBatch) -> dict[str, int]:
     """Archive, append and deduplicate a batch of whole runs; returns its changes per route."""
-    archive_and_append(warehouse, batch)
-    deduplicate(warehouse)
+
+    def update_tables() -> None:
+        append_batch(warehouse, batch)
+        deduplicate(warehouse)
+
+    run_together(warehouse.spark, [partial(archive_batch, warehouse, batch), update_tables])
     return batch.counts
 
 

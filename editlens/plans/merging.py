@@ -1,5 +1,6 @@
 """Keeping the edit tables at one row per event while rewriting as few dates as possible."""
 
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -37,6 +38,19 @@ def deduplicate(warehouse: Warehouse) -> None:
     run_together(warehouse.spark, [partial(upsert, table) for table in tables])
 
 
+def compact(table: Table) -> None:
+    """Gather each partition that appends have spread over several folders into one, row for row.
+
+    Rows appended to an edit table are left to ``upsert``, which must see them to deduplicate them.
+    """
+    base = table.version()
+    spread = {name for name, folders in Counter(base.folders.values()).items() if folders > 1}
+    if table.unfiled_appends:
+        spread.discard(UNFILED)
+    if spread:
+        table.replace(table.read(spread, base).hint("rebalance"), spread, base=base)
+
+
 def _dates_touched(table: Table, base: Version, arrivals: DataFrame) -> set[str]:
     filed = base.partitions - {UNFILED}
     if not filed:

@@ -32,7 +32,9 @@ def load_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load after its appends and run it again; returns each output's rows per load date."""
     stopped = _working_copy(spark, data_dir)
-    loading.archive_and_append(stopped, loading.route_batch(read_changes(spark, data_dir)))
+    batch = loading.route_batch(read_changes(spark, data_dir))
+    first_steps = (loading.archive_batch, loading.append_batch)
+    run_together(spark, [partial(step, stopped, batch) for step in first_steps])
 
     restarted = Warehouse.open(spark, stopped.path)
     loading.load_changes(restarted, read_changes(spark, data_dir))

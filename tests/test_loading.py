@@ -76,6 +76,22 @@ def test_hours_can_be_loaded_singly_in_any_order(spark, warehouse, unbroken):
     assert contents(warehouse) == contents(unbroken)
 
 
+def test_compaction_keeps_every_row_and_the_memory_of_loads(spark, warehouse):
+    tries = [changes_frame(spark, [delivery(delay=delay), delivery(None)]) for delay in (0, 5)]
+    batches = [loading.route_batch(changes) for changes in tries]
+    for batch in batches:
+        loading.append_batch(warehouse, batch)
+        loading.archive_batch(warehouse, batch, whole_runs=False)
+    before = contents(warehouse)
+
+    tables = [warehouse.dead_letters, warehouse.archive.table, warehouse.edits]
+    for table in tables:
+        merging.compact(Table.open(spark, table.path))
+    loading.append_batch(warehouse, batches[0])
+    assert [len(table.locations()) for table in tables] == [1, 1, 2]
+    assert contents(warehouse) == before
+
+
 def test_repeated_or_empty_load_writes_nothing(spark, unbroken):
     before = files(unbroken)
     loading.load_changes(unbroken, changes_frame(spark, DELIVERIES[::-1]).repartition(3))
