@@ -5,18 +5,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editlens.frames import named
+from editlens.frames import first_rows, named
 from editlens.functions.times import HOUR, duration, start_of_hour, time_literal
-from editlens.reports.volume import hourly_volume, unbroken_hourly_volume
+from editlens.operators.hours import with_every_hour
+from editlens.reports.volume import hourly_volume
 from editlens.runtime import cut_lineage
 
 WEEK_HOURS = 7 * 24
 
 
 def volume_forecast(
-    edits: DataFrame, start: datetime, hours: int = WEEK_HOURS, history_hours: int = 8 * WEEK_HOURS
+    edits: DataFrame, start: datetime, hours: int = WEEK_HOURS, history_days: int = 14
 ) -> DataFrame:
-    """Forecast the ``hours`` from ``start`` on, from the latest ``history_hours`` before it.
+    """Forecast the ``hours`` from ``start`` on, from the last days with edits before it.
 
     The forecast is a daily profile times a level for weekdays or weekends. The profile pools each
     hour of the day with its two neighbours. Both are medians, so past surges and outages, the very
@@ -26,8 +27,8 @@ def volume_forecast(
     first, end = time_literal(start), time_literal(start + timedelta(hours=hours))
     time = F.col("event_timestamp")
 
-    past = unbroken_hourly_volume(edits.where(time < first))
-    history = cut_lineage(_with_season(past.orderBy(F.desc("hour_bucket")).limit(history_hours)))
+    past = cut_lineage(hourly_volume(edits.where(time < first)))
+    history = _with_season(_latest_days(past, history_days).where(F.col("hour_bucket") < first))
     profile = (
         history.selectExpr("edits_in_hour", "time_of_day", "explode(array(-1, 0, 1)) AS shift")
         .groupBy(*named(time_of_day="pmod(time_of_day + shift, 24)"))
@@ -55,6 +56,16 @@ def volume_forecast(
     )
 
 
+def _latest_days(hours: DataFrame, count: int) -> DataFrame:
+    """Every hour, 0 if empty, of the latest days with edits; a day without any is no guide."""
+    midnights = hours.selectExpr("CAST(CAST(hour_bucket AS DATE) AS TIMESTAMP_NTZ) AS midnight")
+    days = first_rows(midnights.distinct(), count, F.desc("midnight")).selectExpr(
+        "midnight", "midnight + INTERVAL 23 HOUR AS last_hour"
+    )
+    calendar = with_every_hour(days, "midnight", "last_hour", "hour_bucket").select("hour_bucket")
+    return calendar.join(hours, "hour_bucket", "left").fillna(0)
+
+
 def _with_season(hours: DataFrame) -> DataFrame:
     return hours.selectExpr(
         "*", "hour(hour_bucket) AS time_of_day", "weekday(hour_bucket) >= 5 AS weekend"

@@ -21,12 +21,6 @@ def hourly_volume(edits: DataFrame) -> DataFrame:
     )
 
 
-def unbroken_hourly_volume(edits: DataFrame) -> DataFrame:
-    """``hourly_volume`` with a count of 0 for the empty hours between the first and the last."""
-    hours = cut_lineage(hourly_volume(edits))
-    return hours_spanned(hours, "hour_bucket").join(hours, "hour_bucket", "left").fillna(0)
-
-
 def rolling_volume(
     edits: DataFrame, rows: int = ROLLING_HOURS, limit: int | None = 48
 ) -> DataFrame:
@@ -51,8 +45,11 @@ def volume_anomalies(edits: DataFrame, factor: float = 2.0) -> DataFrame:
     """Mark each hour as a ``surge``, a ``drop`` or ``normal`` against its time of day's median."""
     count, usual = F.col("edits_in_hour"), F.col("usual_edits")
     status = F.when(count > usual * factor, "surge").when(count * factor < usual, "drop")
+    hours = cut_lineage(hourly_volume(edits))
     return (
-        unbroken_hourly_volume(edits)
+        hours_spanned(hours, "hour_bucket")
+        .join(hours, "hour_bucket", "left")
+        .fillna(0)
         .withColumn("usual_edits", F.median(count).over(Window.partitionBy(F.hour("hour_bucket"))))
         .withColumn("status", status.otherwise("normal"))
     )

@@ -171,8 +171,8 @@ def test_forecast_beats_the_flat_mean_without_seeing_the_week(spark, sample_dir)
     assert sorted_values(blind, *columns) == sorted_values(result, *columns)
 
 
-def test_forecast_is_not_bent_by_a_surge_or_an_outage(spark):
-    counts = dict.fromkeys(range(14 * 24), 2) | {30: 500, 31: 0, 32: 0}
+def test_forecast_is_not_bent_by_a_surge_an_outage_or_stray_old_times(spark):
+    counts = dict.fromkeys(range(14 * 24), 2) | {30: 500, 31: 0, 32: 0, -900: 1, -90_000: 1}
     rows = [edit(event_timestamp=at(hours=hour)) for hour in counts for _ in range(counts[hour])]
     result = forecast.volume_forecast(edits_frame(spark, rows), at(days=14))
     assert set(values(result, "actual_edits", "forecast_edits")) == {(0, 2.0)}
