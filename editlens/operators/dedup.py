@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editlens.operators.joins import broadcast_if_small
+from editlens.operators.joins import MAX_BROADCAST_BYTES
 
 # What the tables hold in place of the id of a change that came without one.
 PLACEHOLDER_IDS = ("", "None")
@@ -19,23 +19,6 @@ def has_real_id() -> Column:
     return ~F.coalesce(F.col("event_id").isin(*PLACEHOLDER_IDS), F.lit(True))
 
 
-def sharing_an_id(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The ``stored`` rows whose id is among the ``arrivals``, and on a hash collision another.
-
-    The range of the arriving ids is pushed to the scan. As ids grow with time, Parquet statistics
-    then rule out nearly all files of a long history. The rest are matched by an 8-byte hash, which
-    matches null ids too and is broadcast while the arrivals are few.
-    """
-    event_id = F.col("event_id")
-    real_id = F.when(has_real_id(), event_id)
-    count, least, greatest = arrivals.agg(F.count("*"), F.min(real_id), F.max(real_id)).first()
-    in_range = event_id.between(least, greatest) | event_id.isin(*PLACEHOLDER_IDS)
-    hashes = arrivals.select(F.xxhash64(event_id).alias("_id_hash")).distinct()
-    return stored.where(in_range | event_id.isNull()).join(
-        broadcast_if_small(hashes, 8 * count), F.xxhash64(event_id) == F.col("_id_hash"), "semi"
-    )
-
-
 def precedence_key(columns: Sequence[str], precedence: Sequence[str] = NEWEST_FIRST) -> str:
     """SQL for a struct of all columns but the id; of two copies of an event, the greater wins.
 
@@ -57,3 +40,44 @@ def latest_per_event(edits: DataFrame, precedence: Sequence[str] = NEWEST_FIRST)
     return winners.selectExpr(
         *(name if name == "event_id" else f"winner.`{name}`" for name in edits.columns)
     )
+
+
+class Arrivals:
+    """Edits that are about to meet stored ones.
+
+    The two are matched by an 8-byte hash of the id. It matches null ids too, and it has a known
+    size, so it can be broadcast while the arrivals are few. A collision costs work, never a row.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        real_id = F.when(has_real_id(), F.col("event_id"))
+        count, *self._id_range = rows.agg(F.count("*"), F.min(real_id), F.max(real_id)).first()
+        self._are_few = 8 * count <= MAX_BROADCAST_BYTES
+
+    def copies_in(self, stored: DataFrame) -> DataFrame:
+        """The ``stored`` rows that have an arriving id, and on a collision another.
+
+        The range of the arriving ids is pushed to the scan. As ids grow with time, Parquet
+        statistics then rule out nearly all files of a long history.
+        """
+        event_id = F.col("event_id")
+        possible = event_id.between(*self._id_range) | event_id.isin(*PLACEHOLDER_IDS)
+        return self._matched(stored.where(possible | event_id.isNull()), "semi")
+
+    def merged_with(self, stored: DataFrame) -> DataFrame:
+        """The latest copy of each event among the arrivals and the deduplicated ``stored`` rows.
+
+        While the arrivals are few, stored rows that have none of their ids skip the shuffle.
+        """
+        if not self._are_few:
+            return latest_per_event(stored.unionByName(self.rows))
+        contested = self._matched(stored, "semi").unionByName(self.rows)
+        return latest_per_event(contested).unionByName(self._matched(stored, "anti"))
+
+    def _matched(self, stored: DataFrame, how: str) -> DataFrame:
+        id_hash = F.xxhash64("event_id")
+        hashes = self.rows.select(id_hash.alias("_id_hash")).distinct()
+        if self._are_few:
+            hashes = F.broadcast(hashes)
+        return stored.join(hashes, id_hash == F.col("_id_hash"), how)

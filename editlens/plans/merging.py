@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from editlens import schemas
 from editlens.frames import named, stacked
 from editlens.functions.times import date_of
-from editlens.operators.dedup import latest_per_event, precedence_key, sharing_an_id
+from editlens.operators.dedup import Arrivals, latest_per_event, precedence_key
 from editlens.runtime import run_together
 from editlens.sources.tables import UNFILED, Table, Version
 from editlens.sources.warehouse import Warehouse
@@ -24,12 +24,18 @@ def upsert(table: Table, incoming: DataFrame | None = None) -> None:
     base = table.version()
     if incoming is None and UNFILED not in base.partitions:
         return
-    arrivals = table.read([UNFILED], base)
+    rows = table.read([UNFILED], base)
     if incoming is not None:
-        arrivals = arrivals.unionByName(schemas.conform(incoming, schemas.EDIT))
-    dates = _dates_touched(table, base, arrivals)
-    merged = latest_per_event(table.read(dates, base).unionByName(arrivals))
-    table.replace(merged, dates | {UNFILED}, base=base)
+        rows = rows.unionByName(schemas.conform(incoming, schemas.EDIT))
+    filed = base.partitions - {UNFILED}
+    if not filed:
+        table.replace(latest_per_event(rows), base=base)
+        return
+
+    arrivals = Arrivals(rows)
+    affected = arrivals.copies_in(table.read(filed, base)).unionByName(rows)
+    dates = {name for (name,) in affected.select(table.partition_name()).distinct().collect()}
+    table.replace(arrivals.merged_with(table.read(dates, base)), dates | {UNFILED}, base=base)
 
 
 def deduplicate(warehouse: Warehouse) -> None:
@@ -51,14 +57,6 @@ def compact(table: Table) -> None:
         table.replace(table.read(spread, base).hint("rebalance"), spread, base=base)
 
 
-def _dates_touched(table: Table, base: Version, arrivals: DataFrame) -> set[str]:
-    filed = base.partitions - {UNFILED}
-    if not filed:
-        return set()
-    affected = sharing_an_id(table.read(filed, base), arrivals).unionByName(arrivals)
-    return {name for (name,) in affected.select(table.partition_name()).distinct().collect()}
-
-
 def merge_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """What merging ``incoming`` into the deduplicated ``stored`` edits does to each incoming id.
 
@@ -69,7 +67,8 @@ def merge_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     offers = incoming.groupBy("event_id").agg(
         *named(incoming_rows="count(*)", offered=f"max({copy})")
     )
-    held = sharing_an_id(stored, incoming).selectExpr("event_id AS held_id", f"{copy} AS held")
+    matches = Arrivals(incoming).copies_in(stored)
+    held = matches.selectExpr("event_id AS held_id", f"{copy} AS held")
     return (
         offers.join(held, F.expr("held_id <=> event_id"), "left")
         .withColumn("winner", F.greatest("held", "offered"))

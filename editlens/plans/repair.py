@@ -11,7 +11,7 @@ from editlens.frames import named, overall, stacked
 from editlens.functions.text import has_bot_name
 from editlens.functions.times import hour_of
 from editlens.operators.changes import DEFAULT_SITE, Site, accepted, dead_letters, route_changes
-from editlens.operators.dedup import has_real_id, latest_per_event, sharing_an_id
+from editlens.operators.dedup import Arrivals, has_real_id, latest_per_event
 from editlens.operators.hours import hours_spanned
 from editlens.operators.records import enforce_schema
 from editlens.plans.loading import ROUTE_TABLES, load_batch, route_batch
@@ -83,7 +83,7 @@ def restore_from_archive(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     checked = _checked_lines(lines)
     records = _records(checked).where(has_real_id())
     archived = latest_per_event(records, precedence=("ingested_at", "line_id"))
-    known = sharing_an_id(warehouse.read_all_edits().select("event_id").distinct(), records)
+    known = Arrivals(records).copies_in(warehouse.read_all_edits().select("event_id").distinct())
     table_name = F.when(has_bot_name("`user`"), schemas.BOT_TABLE).otherwise(schemas.HUMAN_TABLE)
     restored = cut_lineage(
         archived.join(known, "event_id", "anti").select(

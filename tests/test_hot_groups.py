@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from editlens import schemas
-from editlens.operators import graphs
+from editlens.operators import dedup, graphs
 from editlens.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, salted_join
 from editlens.operators.ordering import GREATEST, LEAST, SUM, with_preceding, with_rank
-from tests.builders import frame, sorted_values, values
+from tests.awkward import awkward_tables
+from tests.builders import edits_frame, frame, sorted_values, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -79,6 +80,19 @@ def test_only_small_sides_are_broadcast(spark):
     assert broadcast_if_small(rows, MAX_BROADCAST_BYTES) is not rows
 
 
+@pytest.mark.parametrize("broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
+def test_merge_equals_a_full_rewrite_whether_ids_are_broadcast(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(dedup, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = awkward_tables()["wiki_edits"]
+    stored = dedup.latest_per_event(edits_frame(spark, rows[100:]))
+    arrivals = dedup.Arrivals(edits_frame(spark, rows[:100]))
+    rewritten = dedup.latest_per_event(edits_frame(spark, rows))
+    assert sorted_values(arrivals.merged_with(stored)) == sorted_values(rewritten)
+
+    old_ids, new_ids = ({row["event_id"] for row in part} for part in (rows[100:], rows[:100]))
+    assert set(values(arrivals.copies_in(stored), "event_id")) == old_ids & new_ids
+
+
 def links_frame(spark, links):
     return frame(spark, [dict(zip(LINK.names, link)) for link in links], LINK)
 

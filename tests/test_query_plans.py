@@ -5,7 +5,7 @@ import re
 import pytest
 
 from editlens.catalogue import QUERIES
-from editlens.operators.dedup import sharing_an_id
+from editlens.operators.dedup import Arrivals
 from editlens.plans.publishing import analytics_reports, notebook_reports
 from editlens.sources.datasets import read_edits, read_stored_tables
 from tests.builders import edit, edits_frame
@@ -43,7 +43,7 @@ def test_filters_and_projections_reach_the_scan(plan_of, query, pushed, unread):
 
 def test_small_load_looks_up_its_ids_by_file_statistics_and_a_broadcast(spark, sample_dir, plan_of):
     arrivals = edits_frame(spark, [edit(event_id=name) for name in ("41", "43", "", "None", None)])
-    plan = plan_of(sharing_an_id(read_edits(spark, sample_dir), arrivals))
+    plan = plan_of(Arrivals(arrivals).copies_in(read_edits(spark, sample_dir)))
     pushed = re.search("PushedFilters: .*", plan)[0]
     assert "And(GreaterThanOrEqual(event_id,41),LessThanOrEqual(event_id,43))" in pushed
     assert "BroadcastHashJoin LeftSemi" in plan
