@@ -122,6 +122,7 @@ def vandalism_rule_accuracy(edits: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("risk_score")
         .agg(*named(revisions="count(*)", vandalism="count_if(label)"))
     )
+    # The windows see one row per possible score.
     from_here_up = Window.orderBy(F.desc_nulls_last("risk_score"))
     return scores.withColumns(
         {

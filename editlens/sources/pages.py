@@ -79,10 +79,10 @@ class RecentChanges:
     def changes(self) -> DataFrame:
         """One row per element of each page followed, by ``fetch_id``, ``page_no`` and position."""
         walks, totals = self._walked
-        visits = walks.selectExpr("posexplode(walk.responses) AS (visit, response_id)")
-        visits = visits.selectExpr("response_id", "visit + 1L AS page_no")
-        visits = broadcast_if_small(visits, 16 * totals["visits"])
-        return unpack_pages(self._pages.join(visits, "response_id")).select(
+        visits = walks.selectExpr("fetch_id", "posexplode(walk.responses) AS (visit, response_id)")
+        visits = visits.selectExpr("fetch_id", "response_id", "visit + 1L AS page_no")
+        visits = broadcast_if_small(visits, 24 * totals["visits"])
+        return unpack_pages(self._pages.join(visits, ["fetch_id", "response_id"])).select(
             "fetch_id", "page_no", "position", "response_id", *RUN_COLUMNS, "payload"
         )
 

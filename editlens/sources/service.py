@@ -16,7 +16,8 @@ Options, besides ``endpoint`` and ``hours`` (UTC, comma-separated):
 - ``user_agent``: who is asking; public services expect contact details here
 - ``clock``: the ``ingested_at`` of the responses, by default the time of planning
 
-A lost task asks the service again and may get other answers, so write the rows before using them.
+``response_id`` counts within each fetch. A lost task asks the service again and may get other
+answers, so write the rows before using them.
 """
 
 import http.client
@@ -56,9 +57,6 @@ LIST_PARAMETERS = {
 # an hour's last, empty page, so they are saved with this status instead.
 _UNAVAILABLE = 503
 
-# A response's id is its fetch's id times this, plus its place in the fetch.
-_IDS_PER_FETCH = 10**9
-
 Response = tuple[int | None, str | None]
 
 
@@ -112,9 +110,9 @@ class HourReader(DataSourceReader):
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         for hour in partition.value:
-            fetch_id = hour.toordinal() * 24 + hour.hour
+            fetch_id = _fetch_id(hour, self.clock)
             run = (f"scheduled__{hour.isoformat()}+00:00", hour, self.clock)
-            response_ids = itertools.count(fetch_id * _IDS_PER_FETCH)
+            response_ids = itertools.count(1)
             cursor = None
             for page_no in range(self.max_pages):
                 tries, next_cursor = self._request(hour, cursor, self.pause if page_no else 0)
@@ -159,6 +157,12 @@ def register(spark: SparkSession, source: type[DataSource] = RecentChangesServic
     return source.name()
 
 
+def _fetch_id(hour: datetime, clock: datetime) -> int:
+    """The hour's number followed by the clock's ten digits, so that each try has its own id."""
+    epoch = datetime(1970, 1, 1)
+    return (hour - epoch) // timedelta(hours=1) * 10**10 + (clock - epoch) // timedelta(seconds=1)
+
+
 def _utc(text: str) -> datetime:
     moment = datetime.fromisoformat(text.strip())
     return moment.replace(tzinfo=None, microsecond=0) - (moment.utcoffset() or timedelta())

@@ -8,6 +8,7 @@ import urllib.request
 import pytest
 
 from editlens.plans.loading import fetch_pages, load_pages
+from editlens.schemas import PAGE
 from editlens.sources import duckdb_sql, pages, queries, service
 from editlens.sources.pages import RecentChanges
 from editlens.sources.warehouse import Warehouse
@@ -118,6 +119,16 @@ def test_hours_share_a_fixed_number_of_connections():
     assert [len(partition.value) for partition in reader.partitions()] == [4, 3, 3]
 
 
+def test_two_tries_of_one_hour_can_be_read_together(spark):
+    rows = []
+    for clock in (at(hours=1), at(hours=2)):
+        options = {"endpoint": "", "hours": at().isoformat(), "clock": clock.isoformat()}
+        reader = service.HourReader(options, lambda _: (200, body([change()])))
+        rows += [dict(zip(PAGE.names, row)) for row in reader.read(reader.partitions()[0])]
+    changes = RecentChanges(pages_frame(spark, rows)).changes()
+    assert sorted_values(changes, "ingested_at") == [at(hours=1), at(hours=2)]
+
+
 def test_http_errors_and_timeouts_become_responses(monkeypatch):
     refusal = urllib.error.HTTPError("", 503, "busy", {}, io.BytesIO(b"later"))
     failures, agents = [refusal, TimeoutError()], []
