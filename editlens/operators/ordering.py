@@ -1,9 +1,10 @@
 """Ranks, running totals and previous rows over groups that are too large for one task.
 
-A plain window sends a whole group to one task. Here rows are range-partitioned into slices of
-similar size, which cuts a hot group into pieces. A window runs over each piece, and what the
-earlier pieces of the same group add up to is carried in afterwards. Only the first and the last
-group of a slice can continue in another, so at most two rows per slice are carried.
+A plain window sends a whole group to one task, which is right for all but the hot groups. Those are
+found by a count of the keys, and only their rows are range-partitioned into slices of similar size.
+A window runs over each piece of a group, and what its earlier pieces add up to is carried in
+afterwards. Only the first and the last group of a slice can continue in another, so at most two
+rows per slice are carried.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,9 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editlens.frames import named
+from editlens.frames import named, overall
 from editlens.functions.times import duration
-from editlens.runtime import cut_lineage
+from editlens.runtime import cut_lineage, shuffle_partitions
+
+# A group of up to this many rows is never worth slicing.
+SMALL_GROUP = 1_000
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -25,7 +29,7 @@ class Fold(NamedTuple):
     """An aggregate that can be applied to its own results, and its form for two nullable values."""
 
     aggregate: Callable[[Column | str], Column]
-    combine: Callable[[str, str], Column]
+    combine: Callable[[Column | str, Column | str], Column]
 
 
 SUM = Fold(F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
@@ -49,6 +53,38 @@ def with_preceding(
     task and precede each other in no fixed way. ``group_total`` names a further column, the fold
     over the whole group.
     """
+    if not keys:
+        return _sliced(rows, name, fold, value, keys, order, group_total)
+
+    group = Window.partitionBy(*keys).orderBy(*order)
+    folded = fold.aggregate(value)
+    added = {name: fold.combine(folded.over(group.rowsBetween(*_EARLIER_ROWS)), F.lit(None))}
+    if group_total:
+        added[group_total] = folded.over(group.rowsBetween(*_ALL_ROWS))
+    if not (hot := hot_groups(rows, keys)):
+        return rows.withColumns(added)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    sliced = _sliced(rows.where(is_hot), name, fold, value, keys, order, group_total)
+    return rows.where(~is_hot).withColumns(added).unionByName(sliced)
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys with more than one task's share of the rows; so, fewer than the tasks."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    share = overall(sizes, "sum(count)") / shuffle_partitions(rows.sparkSession)
+    hot = sizes.where(F.col("count") > F.greatest(share, F.lit(SMALL_GROUP)))
+    return [row.key_hash for row in hot.collect()]
+
+
+def _sliced(
+    rows: DataFrame,
+    name: str,
+    fold: Fold,
+    value: Column | str,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    group_total: str | None,
+) -> DataFrame:
     sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     piece = Window.partitionBy(*keys, "_slice").orderBy(*order)
     folded = fold.aggregate(value)
