@@ -1,9 +1,10 @@
 """A toxicity classifier that is penalised for judging a sentence by the group it mentions.
 
-The model is a sparse logistic regression on which words and word pairs a text contains, so one
-insult counts as much in a long text as in a short one. Training adds counterfactual logit pairing
-(Garg et al., "Counterfactual Fairness in Text Classification through Robustness", 2019): labelled
-sentences are copied with their identity terms swapped, and any change of the logit is a loss.
+The model is a sparse logistic regression on which words, word beginnings and word pairs a text
+contains. No weight is negative, so an insult counts in any inflection and amid any amount of text.
+Training adds counterfactual logit pairing (Garg et al., "Counterfactual Fairness in Text
+Classification through Robustness", 2019): labelled sentences are copied with their identity terms
+swapped, and any change of the logit is a loss.
 """
 
 import random
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from editlens.llm import corpus
 from editlens.llm.arrays import scrambled
-from editlens.llm.words import NOT_ALPHANUMERIC, Words, as_bytes
+from editlens.llm.words import NOT_ALPHANUMERIC, Words, as_bytes, hashed
+from editlens.runtime import cut_lineage
 
 # Words that name groups of people. Those of one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -38,13 +40,16 @@ IDENTITY_TERMS = (
 THRESHOLD = 0.5
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
+_STEM_BYTES = range(4, 9)
 _SWAPS_PER_SENTENCE = 2
 _GROWTH_STEPS = 16
 _SWEEPS_PER_STEP = 8
+# A little L2 penalty shares the weight among features that occur together.
+_RIDGE = 0.01
 
 
 class ToxicityModel(NamedTuple):
-    """The ``weights`` of the words and word pairs that have the given hashes."""
+    """The ``weights`` of the few ``features`` that matter, which are known by their hashes."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -64,31 +69,36 @@ def fit(
     max_rows: int = 20_000,
     max_bytes: int = 12 * 2**20,
     pairing: float = 1.0,
-    sparsity: float = 0.5,
+    sparsity: float = 0.3,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from a seeded sample of at most ``max_rows`` labelled texts and ``max_bytes`` bytes.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null ids and labels are ignored, and a document
-    with conflicting labels is toxic. ``pairing`` weighs the counterfactual loss and ``sparsity`` the
-    L1 penalty. Without labels, the model gives every text the same score below the threshold.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). The sample holds about as many texts of each
+    label, weighted back to their true shares. Null ids and labels are ignored, copies count once,
+    and a document with conflicting labels is toxic. ``pairing`` weighs the counterfactual loss and
+    ``sparsity`` the L1 penalty. Without labels, every text gets one score, below the threshold.
     """
-    draw = corpus.seeded_draw(seed)
-    chosen = (
-        labels.select(corpus.doc_id(), F.col("toxic").cast("int").alias("label"))
+    known = cut_lineage(
+        labels.select(corpus.doc_id(), (F.col("toxic").cast("int") > 0).alias("label"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(docs.select(corpus.doc_id()), "doc_id", "semi")
-        .orderBy(draw)
-        .limit(max_rows)
     )
-    labelled = docs.select(corpus.doc_id(), corpus.text()).join(F.broadcast(chosen), "doc_id")
+    totals = known.selectExpr("count_if(NOT label)", "count_if(label)").first()
+    draw = corpus.seeded_draw(seed) * F.when(F.col("label"), totals[1]).otherwise(totals[0])
+    chosen = F.broadcast(known.orderBy(draw).limit(max_rows))
+    labelled = docs.select(corpus.doc_id(), corpus.text()).join(chosen, "doc_id")
     sample = corpus.training_sample(labelled, draw, max_rows, max_bytes)
-    pairs = list(counterfactuals((text.as_py() for text in sample["text"]), identity_terms, seed))
-    design = _design(sample["text"], pairs)
-    return _minimise(design, sample["label"].to_numpy(), len(pairs), pairing, sparsity)
+
+    stands_for = np.maximum(totals, 1) / np.maximum(np.bincount(sample["label"], minlength=2), 1)
+    distinct = sample.group_by("text", use_threads=False).aggregate([("label", "max")])
+    is_toxic = distinct["label_max"].to_numpy().astype(int)
+    pairs = list(counterfactuals((text.as_py() for text in distinct["text"]), identity_terms, seed))
+    importance = np.append(stands_for[is_toxic] / stands_for.min(), np.full(len(pairs), pairing))
+    return _minimise(_design(distinct["text"], pairs), is_toxic, importance, sparsity)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -133,13 +143,20 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and hash of every word and every pair of adjacent words."""
+    """The text number and hash of every word, beginning of a word and pair of adjacent words."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
     words = Words(as_bytes(plain), NOT_ALPHANUMERIC)
-    owners, hashes = words.owners(), words.hashes()
-    adjacent = owners[1:] == owners[:-1]
-    pairs = (scrambled(hashes[:-1]) + hashes[1:])[adjacent]
-    return np.concatenate([owners, owners[1:][adjacent]]), np.concatenate([hashes, pairs])
+    owners, (numbers, distinct) = words.owners(), words.numbered()
+    hashes, adjacent = hashed(distinct)[numbers], owners[1:] == owners[:-1]
+    pairs = scrambled(hashes[:-1]) + hashes[1:]
+    found = [(owners, hashes), (owners[1:][adjacent], pairs[adjacent])]
+
+    eight_bytes_at = np.ndarray(len(words.data), ">u8", words.data + bytes(8), strides=1)
+    beginnings, lengths = eight_bytes_at[words.starts].astype(np.uint64), words.stops - words.starts
+    for size in _STEM_BYTES:
+        long_enough = np.flatnonzero(lengths >= size)
+        found.append((owners[long_enough], beginnings[long_enough] >> (64 - 8 * size)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 class _Design(NamedTuple):
@@ -171,27 +188,32 @@ def _design(texts: pa.ChunkedArray, pairs: list[tuple[str, str]]) -> _Design:
 
 
 def _minimise(
-    design: _Design, labels: np.ndarray, n_pairs: int, pairing: float, sparsity: float
+    design: _Design, labels: np.ndarray, importance: np.ndarray, sparsity: float
 ) -> ToxicityModel:
-    """Coordinate descent, on a set of features that grows by those with the steepest slope."""
+    """Coordinate descent, on a set of features that grows by those with the steepest slope.
+
+    A feature's penalty grows with the clean texts that have it. Else common words, as stand-ins for
+    the length of a text, would be chosen before rare insults.
+    """
     n_texts = len(labels)
-    targets = np.append(labels, np.zeros(n_pairs))
+    is_text = np.arange(len(importance)) < n_texts
+    targets = np.pad(labels, (0, len(importance) - n_texts))
     bias = float(np.log((labels.sum() + 0.5) / (n_texts - labels.sum() + 1.5)))
-    logits = np.append(np.full(n_texts, bias), np.zeros(n_pairs))
+    logits = bias * is_text
 
     def derivatives(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of the log loss for a text, and of the squared change of the logit for a pair."""
-        chance, is_text = _sigmoid(logits[rows]), rows < n_texts
-        slope = np.where(is_text, chance - targets[rows], pairing * logits[rows])
-        return slope, np.where(is_text, chance * (1 - chance), pairing)
+        chance = _sigmoid(logits[rows])
+        slopes = np.where(is_text[rows], chance - targets[rows], logits[rows])
+        curves = np.where(is_text[rows], chance * (1 - chance), 1)
+        return slopes * importance[rows], curves * importance[rows]
 
-    def improved(weight: float, rows: np.ndarray, values: np.ndarray, penalty: float) -> float:
+    def step(rows: np.ndarray, values: np.ndarray, penalty: float, least: float) -> float:
         slopes, curves = derivatives(rows)
-        curve = curves.sum() + 0.01
-        aim = weight - slopes @ values / curve
-        step = np.clip(np.sign(aim) * max(abs(aim) - penalty / curve, 0) - weight, -1, 1)
-        logits[rows] += step * values
-        return float(weight + step)
+        newton = -(slopes @ values + penalty) / (curves.sum() + _RIDGE)
+        change = float(np.clip(newton, max(least, -1), 1))
+        logits[rows] += change * values
+        return change
 
     def column(feature: int) -> tuple[np.ndarray, np.ndarray]:
         """Without the entries that a sentence and its copy have in common."""
@@ -200,16 +222,22 @@ def _minimise(
         values = np.bincount(place, design.values[entries])
         return rows[values != 0], values[values != 0]
 
+    def per_feature(per_row: np.ndarray) -> np.ndarray:
+        entries = per_row.astype(np.float32)[design.rows] * design.values
+        return np.add.reduceat(entries, design.bounds[:-1])
+
+    costs = sparsity * (1 + np.sqrt(per_feature(is_text & (targets == 0))))
     weights: dict[int, float] = {}
     for _ in range(_GROWTH_STEPS):
-        slopes = derivatives(np.arange(len(logits)))[0].astype(np.float32)
-        steepness = np.abs(np.add.reduceat(slopes[design.rows] * design.values, design.bounds[:-1]))
-        steep = np.flatnonzero(steepness > sparsity)
-        entering = steep[np.argsort(-steepness[steep], kind="stable")[: 16 + len(weights)]]
-        columns = {feature: column(feature) for feature in [*weights, *entering.tolist()]}
+        gains = -per_feature(derivatives(np.arange(len(logits)))[0]) - costs
+        gainful = np.flatnonzero(gains > 0)
+        entering = gainful[np.argsort(-gains[gainful], kind="stable")[: 16 + len(weights)]]
+        weights |= {feature: weights.get(feature, 0.0) for feature in entering.tolist()}
+        columns = {feature: column(feature) for feature in weights}
         for _ in range(_SWEEPS_PER_STEP):
-            for feature, (rows, values) in columns.items():
-                weights[feature] = improved(weights.get(feature, 0.0), rows, values, sparsity)
-            bias = improved(bias, np.arange(n_texts), np.ones(n_texts), 0)
+            for feature, weight in weights.items():
+                penalty = costs[feature] + _RIDGE * weight
+                weights[feature] += step(*columns[feature], penalty, least=-weight)
+            bias += step(np.arange(n_texts), np.ones(n_texts), penalty=0, least=-1)
         weights = {feature: weight for feature, weight in weights.items() if weight}
     return ToxicityModel(design.features[list(weights)], np.array(list(weights.values())), bias)
