@@ -6,10 +6,10 @@ snapshots of longer ones. Each turn gets a rolling hash of the conversation up t
 earlier hash of some conversation is a snapshot, and an anti-join drops it before any text moves.
 
 The input has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Turns are ordered by
-number, null last, so gaps do not matter; turns with one number go by role, then by a digest of their
-text. Repeated rows count once. A null role reads ``unknown`` and a null text is empty. Rows with a
-null ``conv_id`` are one conversation. Texts of any length stay whole, other columns are ignored,
-and no rows give no rows.
+number, null last, so gaps do not matter; turns with one number go by role, then by a digest of
+their text. Repeated rows count once. A null role reads ``unknown`` and a null text is empty. Rows
+with a null ``conv_id`` are one conversation. Texts of any length stay whole, other columns are
+ignored, and no rows give no rows.
 """
 
 from typing import NamedTuple

@@ -69,7 +69,7 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
 def chunked_udf(
     function: Callable[..., pa.Array], returns: str, size: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
-    """An Arrow UDF that calls ``function`` on about ``size`` bytes of its first column at a time."""
+    """An Arrow UDF that calls ``function`` on chunks of ``size`` bytes of its first column."""
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = slices(pc.binary_length(columns[0]).to_numpy(), size)

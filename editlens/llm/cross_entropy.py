@@ -1,8 +1,8 @@
 """Scoring documents by how much better a target language model predicts them than a general one.
 
-After Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010). The two models
-are matched: word bigrams over one vocabulary, with the same absolute discount, interpolated with
-add-one unigrams. Tokens are the words between ASCII white space, unchanged, and an end mark.
+After Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010). The two
+models are matched: word bigrams over one vocabulary, with the same absolute discount, interpolated
+with add-one unigrams. Tokens are the words between ASCII white space, unchanged, and an end mark.
 
 Every bigram of both corpora is counted and kept, in a sharded table that grows with them. Only what
 is frequent is sent to all tasks, and a least share of all tokens bounds how much that can be.
@@ -137,9 +137,9 @@ def score(docs: DataFrame, models: MatchedModels) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
     Losses are in bits per token. The score is the background's less the target's, so higher is more
-    like the target. Texts of any length are scored whole; a null or empty one is its end mark alone.
-    Rows that share an id, null included, are pooled into one result. No rows give no rows. Shards
-    are sized for scoring about as much text as the models were fitted on.
+    like the target. Texts of any length are scored whole; a null or empty one is its end mark
+    alone. Rows that share an id, null included, are pooled into one result. No rows give no rows.
+    Shards are sized for scoring about as much text as the models were fitted on.
     """
     vocabulary, smoothing, frequent, table, shards = models
     stored, asking, adding = Packing(shards, 3), Packing(shards, 5), Packing(shards, 4)

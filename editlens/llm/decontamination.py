@@ -5,10 +5,10 @@ phrases are its runs of ``window`` words; an item with fewer, but not none, is o
 indexes its documents a shard at a time, searches all phrases in the index, locates the occurrences
 and merges them into spans. Documents are never shuffled.
 
-Null and empty texts have no words, in documents and in items. A very long document is a shard of its
-own. Null ids and repeated rows of documents come back as they are. Items with the same ``item_id``
-are listed once, and one with a null id hits words without being listed. An empty benchmark hits
-nothing, and no documents give no rows.
+Null and empty texts have no words, in documents and in items. A very long document is a shard of
+its own. Null ids and repeated rows of documents come back as they are. Items with the same
+``item_id`` are listed once, and one with a null id hits words without being listed. An empty
+benchmark hits nothing, and no documents give no rows.
 """
 
 import math
@@ -88,7 +88,8 @@ class _Phrases(NamedTuple):
         counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
         owners = np.repeat(np.arange(len(items)), counts)
         stops = ranges(words.bounds[:-1] + lengths, counts)
-        return cls(vocabulary, numbers, stops, lengths[owners], owners, items["item_id"].to_pylist())
+        item_ids = items["item_id"].to_pylist()
+        return cls(vocabulary, numbers, stops, lengths[owners], owners, item_ids)
 
 
 def _searched(
@@ -118,8 +119,9 @@ def _search_shard(phrases: _Phrases, texts: pa.Array, earlier: pa.StructArray) -
     numbers, vocabulary = words.numbered()
     index = FMIndex(np.insert(numbers + _FIRST_WORD, words.bounds[1:], _END_OF_DOCUMENT))
 
-    symbols = pc.add(pc.index_in(phrases.vocabulary, vocabulary), _FIRST_WORD).fill_null(-1)
-    firsts, counts = index.search(symbols.to_numpy()[phrases.numbers], phrases.stops, phrases.lengths)
+    symbol_of = pc.add(pc.index_in(phrases.vocabulary, vocabulary), _FIRST_WORD).fill_null(-1)
+    symbols = symbol_of.to_numpy()[phrases.numbers]
+    firsts, counts = index.search(symbols, phrases.stops, phrases.lengths)
     # A phrase that several items share is located once.
     occurring = np.stack([firsts, counts, phrases.lengths])[:, counts > 0]
     items = phrases.items[counts > 0]
@@ -140,7 +142,7 @@ def _search_shard(phrases: _Phrases, texts: pa.Array, earlier: pa.StructArray) -
     for owner, item in in_texts.merge(in_items)[["owner", "item"]].drop_duplicates().to_numpy():
         listed[owner].add(phrases.item_ids[item])
     item_ids = pa.array([sorted(ids - {None}) for ids in listed], pa.list_(pa.string()))
-    return pa.StructArray.from_arrays([words.counts, spans, item_ids], ["n_words", "spans", "items"])
+    return pc.make_struct(words.counts, spans, item_ids, field_names=["n_words", "spans", "items"])
 
 
 def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:

@@ -83,7 +83,7 @@ def heavy_groups(digests: DataFrame, counters: int) -> DataFrame:
 
 
 def misra_gries(batches: Iterable[pd.Series], counters: int) -> pd.Series:
-    """Up to ``counters`` counts, each too low by at most the number of values over ``counters + 1``.
+    """Up to ``counters`` counts, each missing at most one in ``counters + 1`` of all values.
 
     A whole batch is merged at a time (Agarwal et al., "Mergeable Summaries", 2012).
     """

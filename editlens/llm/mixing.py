@@ -1,13 +1,13 @@
 """Mixing sources to target weights, to the word, by subset-sum fitting.
 
-A document's size is its number of words between ASCII white space. Sources share a budget by weight,
-and what a source cannot supply within ``max_epochs`` is shared again among the others. A source is
-then taken whole as often as fits its target. For the rest, its documents are counted by exact size,
-a bounded knapsack settles how many of each size to take, and a seeded draw says which.
+A document's size is its number of words between ASCII white space. Sources share a budget by
+weight, and what a source cannot supply within ``max_epochs`` is shared again among the others. A
+source is then taken whole as often as fits its target. For the rest, its documents are counted by
+exact size, a bounded knapsack settles how many of each size to take, and a seeded draw says which.
 
 Null and empty texts have size 0 and are never taken. A null source is a source of its own. Null ids
-and repeated rows are documents like any other, and no rows give no rows. A document is never cut, so
-a source of few or very long documents may miss its target. Reruns agree.
+and repeated rows are documents like any other, and no rows give no rows. A document is never cut,
+so a source of few or very long documents may miss its target. Reruns agree.
 """
 
 from collections.abc import Mapping, Sequence
@@ -41,8 +41,8 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often to take each document, for a mix of ``budget_share`` times all words.
 
-    Returns per input row ``doc_id``, ``source``, ``size``, the ``source_size`` and ``target`` of its
-    source, its number of ``copies`` and the words thus ``taken``. Texts are never shuffled.
+    Returns per input row ``doc_id``, ``source``, ``size``, the ``source_size`` and ``target`` of
+    its source, its number of ``copies`` and the words thus ``taken``. Texts are never shuffled.
     """
     return _planned(docs, weights, budget_share, max_epochs, seed).select(
         "identity.doc_id",
@@ -78,14 +78,17 @@ def mix(
     # Rows that cannot be told apart share their copies evenly.
     numbered = rows.withColumn("nth", F.row_number().over(Window.partitionBy("key").orderBy("key")))
     shares = numbered.selectExpr("row", "(copies + alike - nth) div alike AS copies")
-    repeated = shares.where("copies > 0").selectExpr("row", "explode(sequence(1L, copies)) AS epoch")
-    return repeated.select(F.col("row").withField("epoch", F.col("epoch")).alias("row")).select(
-        "row.*"
+    with_epoch = F.col("row").withField("epoch", F.col("epoch")).alias("row")
+    return (
+        shares.where("copies > 0")
+        .selectExpr("row", "explode(sequence(1L, copies)) AS epoch")
+        .select(with_epoch)
+        .select("row.*")
     )
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
-    """How many of the ``counts`` documents of each size add up to ``budget`` words, or come nearest.
+    """How many of the ``counts`` documents of each size come nearest to ``budget`` words.
 
     ``sizes`` are positive and descend. All but a reserve of the budget is spread evenly over them,
     which keeps the source's mix of lengths and the knapsack's table small.

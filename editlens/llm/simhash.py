@@ -1,21 +1,20 @@
 """Groups of near copies by SimHash, linked through an inverted index of fingerprint bytes.
 
 Fingerprints that differ in at most ``d`` bits agree in at least ``8 - d`` of their 8 bytes. So the
-index lists fingerprints under each (position, byte), the lists that a pair shares are tallied, pairs
-that reach that minimum are kept, and their bits are compared.
+index lists fingerprints under each (position, byte), the lists that a pair shares are tallied,
+pairs that reach that minimum are kept, and their bits are compared.
 
-One such index has only 2,048 lists, which would pair every fingerprint with a 32nd of all others. It
-is therefore sharded by anchors: a few sets of three positions, chosen so that any ``8 - d`` positions
-include one. Fingerprints that agree on an anchor form a shard, and its other positions are indexed.
-A crowded shard is cut into blocks that meet two at a time. No link is lost, and a task returns only
-as many links as it takes to connect what it found.
+One such index has only 2,048 lists, which would pair every fingerprint with a 32nd of all others.
+It is therefore sharded by anchors: a few sets of three positions, chosen so that any ``8 - d``
+positions include one. Fingerprints that agree on an anchor form a shard, and its other positions
+are indexed. A crowded shard is cut into blocks that meet two at a time. No link is lost, and a task
+returns only as many links as it takes to connect what it found.
 
 Null and empty texts have fingerprint 0 and link like any other. Texts of any length are read whole.
 Null ids and repeated rows are members like any other, and no rows give no rows.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import combinations, islice, repeat
 
 import numpy as np

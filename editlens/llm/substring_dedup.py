@@ -10,13 +10,13 @@ the same words start anywhere else, in the same document too. Documents are hash
 3. Each shard compiles Aho-Corasick automata of the confirmed phrases that concern it, and streams
    its documents through them to locate every occurrence.
 
-Tasks count before they shuffle, and only what occurs once is sent back, so a passage that a third of
-all documents share burdens no task. Texts are shuffled once; steps 2 and 3 read the same shuffle.
+Tasks count before they shuffle, and only what occurs once is sent back, so a passage that a third
+of all documents share burdens no task. Texts are shuffled once; steps 2 and 3 read the same
+shuffle.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import partial
 from itertools import accumulate
 
 import ahocorasick

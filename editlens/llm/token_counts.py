@@ -1,8 +1,8 @@
 """Token counts that encode each distinct text once per tokenizer, across runs.
 
-The cache is a folder of Parquet files with a row for each digest of a text and of a tokenizer. It is
-only appended to, and a row that was stored twice counts once, so a run that stopped can simply be
-repeated.
+The cache is a folder of Parquet files with a row for each digest of a text and of a tokenizer. It
+is only appended to, and a row that was stored twice counts once, so a run that stopped can simply
+be repeated.
 """
 
 import hashlib
@@ -70,8 +70,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataF
     spark, version = docs.sparkSession, tokenizer.digest()
     n_bytes = F.octet_length(corpus.text()).cast("long").alias("n_bytes")
     keys = park(docs.select(corpus.doc_id(), n_bytes, _content_digest()), "token-keys")
-    distinct = keys.select("content_digest").distinct()
-    misses = park(distinct.join(_stored(spark, cache_dir, version), "content_digest", "anti"), "new")
+    distinct, stored = keys.select("content_digest").distinct(), _stored(spark, cache_dir, version)
+    misses = park(distinct.join(stored, "content_digest", "anti"), "misses")
 
     if n_misses := misses.count():
         counts = _encoded(_one_text_each(docs, misses, n_misses), tokenizer)
