@@ -37,7 +37,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it, numbered in ``epoch``; never an empty one."""
+    """Give each document as often as the mix takes it, numbered in ``epoch``; none is empty."""
     return mixing.mix(docs, **queries.MIX)
 
 
@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each result passing through Parquet in the shared folder."""
+    """Apply the stages to ``documents``, passing results on as Parquet in the shared folder."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = park(stage(spark, docs, sf_dir), name)
