@@ -10,7 +10,7 @@ from editlens.functions.text import is_blank
 from editlens.functions.times import hour_of, time_literal
 from editlens.models import logistic
 
-# An account needs this many edits in a period for its behaviour to show.
+# By default, an account is scored once it has this many edits. Training uses every account.
 MIN_EDITS = 5
 
 # Shares and rates only, so that periods of different lengths can be compared.
@@ -29,19 +29,22 @@ BEHAVIOUR = {
 
 
 def train_bot_model(edits: DataFrame, bot_edits: DataFrame, until: datetime, path: str) -> None:
-    """Learn from the accounts of both tables before ``until`` and save the model at ``path``."""
+    """Learn from all accounts of both tables before ``until`` and save the model at ``path``."""
     accounts = _accounts(edits, bot_edits, F.col("event_timestamp") < time_literal(until))
     logistic.train(accounts.withColumnRenamed("routed_as_bot", "label"), list(BEHAVIOUR), path)
 
 
-def score_accounts(edits: DataFrame, bot_edits: DataFrame, since: datetime, path: str) -> DataFrame:
+def score_accounts(
+    edits: DataFrame, bot_edits: DataFrame, since: datetime, path: str, min_edits: int = MIN_EDITS
+) -> DataFrame:
     """The chance that each account is a bot, from its edits since ``since`` alone.
 
     A high score in the human table, or a low one in the bot table, points to a misfiled account.
     """
     accounts = _accounts(edits, bot_edits, F.col("event_timestamp") >= time_literal(since))
     score = logistic.probability(logistic.load(edits.sparkSession, path))
-    return accounts.select("user", "routed_as_bot", "total_edits", score.alias("score"))
+    active = accounts.where(F.col("total_edits") >= min_edits)
+    return active.select("user", "routed_as_bot", "total_edits", score.alias("score"))
 
 
 def _accounts(edits: DataFrame, bot_edits: DataFrame, period: Column) -> DataFrame:
@@ -53,5 +56,4 @@ def _accounts(edits: DataFrame, bot_edits: DataFrame, period: Column) -> DataFra
         )
         .groupBy("user", *named(routed_as_bot=f"editor_type = '{BOT_TYPE}'"))
         .agg(*named(total_edits="count(*)", **BEHAVIOUR))
-        .where(f"total_edits >= {MIN_EDITS}")
     )

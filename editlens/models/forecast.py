@@ -5,39 +5,46 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editlens.frames import first_rows, named
-from editlens.functions.times import HOUR, duration, start_of_hour, time_literal
+from editlens.frames import named, overall
+from editlens.functions.times import HOUR, date_of, duration, start_of_hour, time_literal
 from editlens.operators.hours import with_every_hour
 from editlens.reports.volume import hourly_volume
 from editlens.runtime import cut_lineage
 
 WEEK_HOURS = 7 * 24
 
+# Percentiles take whole numbers as weights; this is that of the newest day.
+_FULL_WEIGHT = 2**20
+
 
 def volume_forecast(
-    edits: DataFrame, start: datetime, hours: int = WEEK_HOURS, history_days: int = 14
+    edits: DataFrame, start: datetime, hours: int = WEEK_HOURS, half_life_days: float = 28
 ) -> DataFrame:
-    """Forecast the ``hours`` from ``start`` on, from the last days with edits before it.
+    """Forecast the ``hours`` from ``start`` on, from every day with edits before it.
 
     The forecast is a daily profile times a level for weekdays or weekends. The profile pools each
     hour of the day with its two neighbours. Both are medians, so past surges and outages, the very
-    things the baseline should expose, do not bend it. Actual counts are shown beside it.
+    things the baseline should expose, do not bend it. A day's weight in them halves with every
+    ``half_life_days`` of its age. Actual counts are shown beside the forecast.
     """
     start = start_of_hour(start)
     first, end = time_literal(start), time_literal(start + timedelta(hours=hours))
     time = F.col("event_timestamp")
 
     past = cut_lineage(hourly_volume(edits.where(time < first)))
-    history = _with_season(_latest_days(past, history_days).where(F.col("hour_bucket") < first))
+    age = F.datediff(overall(past, "max(hour_bucket)").cast("date"), date_of("hour_bucket"))
+    weight = F.ceil(_FULL_WEIGHT * F.pow(0.5, age / half_life_days))
+    history = _with_season(_whole_days(past).where(F.col("hour_bucket") < first))
+    history = history.withColumn("weight", F.greatest(weight, F.lit(1)))
     profile = (
-        history.selectExpr("edits_in_hour", "time_of_day", "explode(array(-1, 0, 1)) AS shift")
+        history.selectExpr("*", "explode(array(-1, 0, 1)) AS shift")
         .groupBy(*named(time_of_day="pmod(time_of_day + shift, 24)"))
-        .agg(*named(typical="median(edits_in_hour)"))
+        .agg(*named(typical="percentile(edits_in_hour, 0.5, weight)"))
     )
     levels = (
         history.join(profile, "time_of_day")
         .groupBy("weekend")
-        .agg(*named(level="median(try_divide(edits_in_hour, typical))"))
+        .agg(*named(level="percentile(try_divide(edits_in_hour, typical), 0.5, weight)"))
     )
 
     ahead = edits.sparkSession.range(hours, numPartitions=1).select(
@@ -56,12 +63,10 @@ def volume_forecast(
     )
 
 
-def _latest_days(hours: DataFrame, count: int) -> DataFrame:
-    """Every hour, 0 if empty, of the latest days with edits; a day without any is no guide."""
+def _whole_days(hours: DataFrame) -> DataFrame:
+    """Every hour, 0 if empty, of the days with edits; a day without any is no guide."""
     midnights = hours.selectExpr("CAST(CAST(hour_bucket AS DATE) AS TIMESTAMP_NTZ) AS midnight")
-    days = first_rows(midnights.distinct(), count, F.desc("midnight")).selectExpr(
-        "midnight", "midnight + INTERVAL 23 HOUR AS last_hour"
-    )
+    days = midnights.distinct().selectExpr("midnight", "midnight + INTERVAL 23 HOUR AS last_hour")
     calendar = with_every_hour(days, "midnight", "last_hour", "hour_bucket").select("hour_bucket")
     return calendar.join(hours, "hour_bucket", "left").fillna(0)
 

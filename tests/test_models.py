@@ -178,6 +178,17 @@ def test_forecast_is_not_bent_by_a_surge_an_outage_or_stray_old_times(spark):
     assert set(values(result, "actual_edits", "forecast_edits")) == {(0, 2.0)}
 
 
+def test_older_weeks_move_the_forecast(spark):
+    def forecast_from(first_day):
+        hours = range(first_day * 24, 14 * 24)
+        rows = [edit(event_timestamp=at(hours=h)) for h in hours for _ in range(5 if h < 0 else 1)]
+        result = forecast.volume_forecast(edits_frame(spark, rows), at(days=14))
+        return sum(values(result, "forecast_edits"))
+
+    assert forecast_from(0) == 168
+    assert forecast_from(-28) > 2 * 168
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_models_answer_without_any_history(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
