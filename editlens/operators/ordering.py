@@ -51,7 +51,7 @@ def with_preceding(
 
     With nothing before, ``SUM`` gives 0 and the others null. Rows that tie in ``order`` stay in one
     task and precede each other in no fixed way. ``group_total`` names a further column, the fold
-    over the whole group.
+    over the whole group. ``rows`` are read more than once, so store them first if they are costly.
     """
     if not keys:
         return _sliced(rows, name, fold, value, keys, order, group_total)
@@ -86,6 +86,8 @@ def _sliced(
     group_total: str | None,
 ) -> DataFrame:
     sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    # Left to itself, the window would hash the slices and put several of them into one task.
+    sliced = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
     piece = Window.partitionBy(*keys, "_slice").orderBy(*order)
     folded = fold.aggregate(value)
     # Slice bounds come from a sample, so both uses below must see one and the same computation.

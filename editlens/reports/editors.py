@@ -8,6 +8,7 @@ from editlens.functions.numbers import tile
 from editlens.functions.times import week_of
 from editlens.operators.joins import broadcast_if_small
 from editlens.operators.ordering import with_rank
+from editlens.runtime import cut_lineage
 
 # The activity quartiles, busiest first, and the state of an editor without edits in a week.
 SEGMENTS = ("Power Editor", "Active Editor", "Casual Editor", "Infrequent Editor")
@@ -55,7 +56,7 @@ def editor_segment_moves(edits: DataFrame) -> DataFrame:
         .groupBy(week_of("event_timestamp").alias("week"), "user")
         .agg(*named(total_edits="count(*)"))
     )
-    placed = with_rank(weekly, keys=["week"], order=_busiest_first())
+    placed = with_rank(cut_lineage(weekly), keys=["week"], order=_busiest_first())
     # A week's segment is also the next week's previous one, which spares a full outer join.
     sightings = placed.withColumn("segment", _segment()).selectExpr(
         "`user`", "stack(2, week, NULL, segment, week + 7, segment, NULL) AS (week_start, was, now)"

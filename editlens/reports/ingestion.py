@@ -7,6 +7,8 @@ from editlens.frames import by_table_name, first_rows, named
 from editlens.functions.numbers import rounded_ratio
 from editlens.functions.times import date_of, hour_of, whole_seconds
 from editlens.operators.hours import with_every_hour
+from editlens.operators.ordering import SUM, with_preceding
+from editlens.runtime import cut_lineage
 
 
 def hourly_ingestion(edits: DataFrame, limit: int | None = 48, places: int = 2) -> DataFrame:
@@ -92,7 +94,7 @@ def ingestion_lag(edits: DataFrame, bot_edits: DataFrame) -> DataFrame:
     """Per table and event date, how long edits took to arrive and how many missed their window.
 
     The percentiles are exact. They are read off a histogram of whole seconds, whose length depends
-    on how far the lags spread and not on the number of edits.
+    on how far the lags spread and not on the number of edits. A day with a long one is split.
     """
     day = ["table_name", "event_date"]
     histogram = (
@@ -105,13 +107,15 @@ def ingestion_lag(edits: DataFrame, bot_edits: DataFrame) -> DataFrame:
         )
         .agg(*named(edits="count(*)", late="count_if(window_start > event_timestamp)"))
     )
-    by_lag = Window.partitionBy(*day).orderBy("seconds")
-    cumulative = histogram.withColumns(
-        {
-            "so_far": F.sum("edits").over(by_lag),
-            "in_day": F.sum("edits").over(Window.partitionBy(*day)),
-        }
-    )
+    cumulative = with_preceding(
+        cut_lineage(histogram),
+        "before",
+        SUM,
+        "edits",
+        keys=day,
+        order=["seconds"],
+        group_total="in_day",
+    ).withColumn("so_far", F.expr("before + edits"))
     return cumulative.groupBy(*day).agg(
         *named(
             total_rows="sum(edits)",

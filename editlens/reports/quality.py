@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from editlens.frames import by_table_name, named, overall, stacked
 from editlens.functions.numbers import rounded_percent
 from editlens.functions.times import date_of
+from editlens.operators.joins import broadcast_if_small
+from editlens.runtime import cut_and_measure
 from editlens.schemas import BOT_TABLE, HUMAN_TABLE
 from editlens.sources.datasets import StoredTables
 
@@ -87,10 +89,17 @@ def _id_statistics(edits: DataFrame, bot_edits: DataFrame) -> DataFrame:
 
 
 def redelivery_audit(edits: DataFrame, bot_edits: DataFrame) -> DataFrame:
-    """Events stored more than once: in which tables, in how many windows and how many versions."""
+    """Events stored more than once: in which tables, in how many windows and how many versions.
+
+    Hashes of the ids are counted first, so that only the rows of repeated ids are compared.
+    """
+    rows, id_hash = by_table_name(edits, bot_edits), F.xxhash64("event_id")
+    counts = rows.groupBy(id_hash.alias("id_hash")).count()
+    repeated, size = cut_and_measure(counts.where("count > 1").drop("count"), ids="count(*)")
+    repeated = broadcast_if_small(repeated, 8 * size["ids"])
     content = "struct(title, `user`, byte_delta, comment, event_timestamp)"
     return (
-        by_table_name(edits, bot_edits)
+        rows.join(repeated, id_hash == F.col("id_hash"), "semi")
         .groupBy("event_id")
         .agg(
             *named(

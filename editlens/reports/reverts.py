@@ -15,18 +15,27 @@ from editlens.operators.graphs import connected_components, page_rank
 from editlens.operators.joins import salted_join
 from editlens.operators.ordering import GREATEST, LEAST, busiest_spans, with_preceding
 from editlens.reports.vandalism import DELETION_BYTES
-from editlens.runtime import park
+from editlens.runtime import cut_lineage, park
 
 # What tells one edit of a page from another, in the order that sorts the page's history.
 _HISTORY_ORDER = ("event_timestamp", "revision_id", "user", "byte_delta")
 
 
 def revert_pairs(edits: DataFrame, bot_edits: DataFrame) -> DataFrame:
-    """Edits that cancel the size change of the edit directly before them on the same page."""
-    history = edits.unionByName(bot_edits).select("title", *_HISTORY_ORDER).dropna().distinct()
+    """Edits that cancel the size change of the edit directly before them on the same page.
+
+    Repeated rows need no pass of their own: a copy follows its equal, which it cannot cancel.
+    """
+    history = edits.unionByName(bot_edits).select("title", *_HISTORY_ORDER).dropna()
     # In ascending order, the greatest of the edits before one is its direct predecessor.
+    # The input split breaks ties, so that masses of equal rows are still spread over tasks.
     paired = with_preceding(
-        history, "undone", GREATEST, F.struct(*_HISTORY_ORDER), keys=["title"], order=_HISTORY_ORDER
+        history.withColumn("split", F.spark_partition_id()),
+        "undone",
+        GREATEST,
+        F.struct(*_HISTORY_ORDER),
+        keys=["title"],
+        order=[*_HISTORY_ORDER, "split"],
     )
     return paired.where("byte_delta <> 0 AND byte_delta = -undone.byte_delta").select(
         *history.columns,
@@ -46,7 +55,7 @@ def revert_limit_breaches(
     The edit-war score names contested pages; this names who keeps the war going, with the most
     reverts they made in any span and the time of the last of those.
     """
-    moments = (
+    moments = cut_lineage(
         reverts.where("`user` <> reverted_user")
         .groupBy("title", "user", "event_timestamp")
         .agg(*named(edits="count(*)"))
@@ -98,7 +107,7 @@ def deletion_repair_times(edits: DataFrame, bot_edits: DataFrame) -> DataFrame:
     addition seen so far is the repair, so deletions and additions are never paired up.
     """
     is_deletion = f"editor_type = '{HUMAN_TYPE}' AND byte_delta < -{DELETION_BYTES}"
-    moments = (
+    moments = cut_lineage(
         by_editor_type(edits, bot_edits)
         .where(f"event_timestamp IS NOT NULL AND (byte_delta > {DELETION_BYTES} OR {is_deletion})")
         .groupBy("title", *named(size="abs(byte_delta)"), "event_timestamp")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from editlens.frames import first_rows, named
 from editlens.functions.numbers import rounded_percent
 from editlens.functions.text import is_blank
+from editlens.operators.joins import broadcast_if_small
 from editlens.operators.ordering import SUM, with_preceding
+from editlens.runtime import cut_and_measure, cut_lineage
 
 # Bytes that an edit must remove to be scored at all, to be suspicious when marked as minor, and to
 # be suspicious in any case.
@@ -76,14 +78,20 @@ def vandalism_signals(edits: DataFrame) -> DataFrame:
     """Every deletion with its separate signals, and ``prior_edits``: how new its editor was then.
 
     The deletions are sorted in among their editors' edit counts per moment, each just before the
-    count of its own moment. A running total then gives the earlier edits without any join.
+    count of its own moment. A running total then gives the earlier edits. Only editors with a
+    deletion are counted, and only up to their last one.
     """
     shown = ["event_id", "title", "user", "byte_delta", "event_timestamp"]
     deletions = scored_deletions(edits).select(*shown, *SIGNAL_WEIGHTS, "risk_score", "risk_level")
     attributable = "`user` IS NOT NULL AND event_timestamp IS NOT NULL"
-    tallies = edits.where(attributable).groupBy("user", "event_timestamp").count()
+    deleters, size = cut_and_measure(
+        deletions.where(attributable).groupBy("user").agg(*named(until="max(event_timestamp)")),
+        bytes="coalesce(sum(octet_length(`user`) + 8), 0)",
+    )
+    earlier = edits.join(broadcast_if_small(deleters, size["bytes"]), "user")
+    tallies = earlier.where("event_timestamp < until").groupBy("user", "event_timestamp").count()
     # The input split breaks ties, so that masses of equal deletions are still spread over tasks.
-    timeline = (
+    timeline = cut_lineage(
         deletions.where(attributable)
         .select("*", *named(count="0L", split="spark_partition_id()"))
         .unionByName(tallies, allowMissingColumns=True)
