@@ -13,7 +13,7 @@ from editlens import schemas
 from editlens.catalogue import QUERIES
 from editlens.functions.times import HOUR
 from editlens.operators.changes import DEFAULT_SITE, Site
-from editlens.plans import loading, merging, publishing, repair
+from editlens.plans import loading, merging, migration, publishing, repair
 from editlens.reports.adhoc import run_sql
 from editlens.runtime import build_session
 from editlens.sources.archive import read_lines
@@ -43,21 +43,24 @@ ARGUMENTS = {
     "data": {"help": "a warehouse, or a folder of NAME.parquet inputs"},
     "changes": {"help": "Parquet files of landed changes"},
     "pages": {"help": "Parquet files of saved responses"},
-    "runs": {"help": "Parquet files of the scheduler's log"},
+    "runs": {"nargs": "?", "help": "Parquet files of a run log; the warehouse's own by default"},
+    "columns": {"nargs": "+", "metavar": "COLUMN=KEY", "help": "new column and its JSON key"},
     "endpoint": {"help": "URL of the wiki's API"},
     "output": {"help": "folder to write to"},
     "table": {"help": "folder of a table that a job has written"},
+    "folder": {"help": "a warehouse, or the folder of one table"},
     "statement": {"help": "Spark SQL over wiki_edits, wiki_bot_edits and wiki_dlq"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "see the list command"},
     "reports": {"choices": REPORT_SETS},
     "stream": {"choices": STREAMS},
-    "inputs": {"nargs": "+", "help": "folder where Parquet files land; human then bot if two"},
+    "inputs": {"nargs": "+", "help": "table or folder of Parquet files; human then bot if two"},
     "--copy-of": {"help": "data folder whose three tables to start from"},
     "--hour": {"action": "append", "type": datetime.fromisoformat, "help": "UTC; repeatable"},
     "--unloaded": {"metavar": "RUNS", "help": "fetch this log's hours that never succeeded"},
     "--run": {"action": "append", "help": "run id; repeatable, all by default"},
     "--max-pages": {"type": int, "default": MAX_PAGES, "help": "pages to follow per fetch"},
     "--strict": {"action": "store_true", "help": "fail after the load if a fetch ended early"},
+    "--allow-short": {"action": "store_true", "help": "succeed even if a fetch ended early"},
     "--user-agent": {"default": "editlens", "help": "contact details to send to the service"},
     "--wiki": {"default": DEFAULT_SITE.wiki, "help": "value of the wiki column"},
     "--server-name": {"default": DEFAULT_SITE.server_name, "help": "value of that column"},
@@ -66,7 +69,6 @@ ARGUMENTS = {
     "--save": {"help": "write the whole result to this table"},
     "--rows": {"type": int, "default": 50, "help": "rows to print"},
 }
-PAGING = ("--max-pages", "--strict")
 SITE = ("--wiki", "--server-name")
 RESULT = ("--save", "--rows")
 
@@ -90,7 +92,7 @@ def init(spark: SparkSession, given: Namespace) -> None:
     Warehouse.create(spark, given.warehouse, given.copy_of)
 
 
-@command("warehouse", "endpoint", "--hour", "--unloaded", "--user-agent", *PAGING, *SITE)
+@command("warehouse", "endpoint", "--hour", "--unloaded", "--user-agent", "--allow-short", *SITE)
 def fetch(spark: SparkSession, given: Namespace) -> dict:
     """Fetch hours from the live service and load them; the last full hour by default."""
     warehouse = Warehouse.open(spark, given.warehouse)
@@ -98,25 +100,26 @@ def fetch(spark: SparkSession, given: Namespace) -> dict:
     if given.unloaded:
         runs = read_files(spark, schemas.LOAD_RUN, given.unloaded)
         hours += repair.logged_hours(runs, unloaded_only=True)
-    options = {name: getattr(given, name) for name in ("endpoint", "max_pages", "user_agent")}
-    pages = loading.fetch_pages(warehouse, hours, **options)
-    return loading.load_pages(warehouse, pages, **_page_settings(given))
+    options = {"endpoint": given.endpoint, "user_agent": given.user_agent, "site": _site(given)}
+    return loading.load_live(warehouse, hours, strict=not given.allow_short, **options)
 
 
-@command("warehouse", "pages", "--run", *PAGING, *SITE)
+@command("warehouse", "pages", "--run", "--max-pages", "--strict", *SITE)
 def load_pages(spark: SparkSession, given: Namespace) -> dict:
     """Load saved responses by following their cursors."""
     warehouse = Warehouse.open(spark, given.warehouse)
     pages = read_files(spark, schemas.PAGE, given.pages)
-    return loading.load_pages(warehouse, pages, given.run, **_page_settings(given))
+    return loading.load_pages(
+        warehouse, pages, given.run, given.max_pages, _site(given), given.strict
+    )
 
 
-@command("warehouse", "changes", "--hour", *SITE)
+@command("warehouse", "changes", "--hour", "--run", *SITE)
 def load_changes(spark: SparkSession, given: Namespace) -> dict:
-    """Load the landed changes of some load windows, or of all."""
+    """Load the landed changes of some load windows or runs, or of all."""
     warehouse = Warehouse.open(spark, given.warehouse)
     changes = read_files(spark, schemas.RAW_CHANGE, given.changes)
-    return loading.load_changes(warehouse, changes, given.hour, _site(given))
+    return loading.load_changes(warehouse, changes, given.hour, _site(given), given.run)
 
 
 @command("warehouse", "changes", *SITE)
@@ -135,9 +138,19 @@ def deduplicate(spark: SparkSession, given: Namespace) -> None:
 @command("warehouse", "changes", "runs", *SITE, *RESULT)
 def backfill(spark: SparkSession, given: Namespace) -> DataFrame:
     """Load the hours that never had a successful run."""
+    warehouse = Warehouse.open(spark, given.warehouse)
+    changes = read_files(spark, schemas.RAW_CHANGE, given.changes)
+    own_log = warehouse.run_log.read()
+    runs = read_files(spark, schemas.LOAD_RUN, given.runs) if given.runs else own_log
+    return repair.backfill(warehouse, runs, changes, _site(given))
+
+
+@command("warehouse", "changes", "columns")
+def migrate(spark: SparkSession, given: Namespace) -> None:
+    """Add integer columns to both edit tables and fill them from the landed changes."""
     changes = read_files(spark, schemas.RAW_CHANGE, given.changes)
-    runs = read_files(spark, schemas.LOAD_RUN, given.runs)
-    return repair.backfill(Warehouse.open(spark, given.warehouse), runs, changes, _site(given))
+    columns = dict(pair.split("=", 1) for pair in given.columns)
+    migration.add_columns(Warehouse.open(spark, given.warehouse), changes, columns)
 
 
 @command("warehouse", "--archive", *RESULT)
@@ -204,27 +217,20 @@ def show(spark: SparkSession, given: Namespace) -> DataFrame:
     return Table.open(spark, given.table).read()
 
 
-@command("table")
-def compact(spark: SparkSession, given: Namespace) -> None:
-    """Merge the many small folders that appends leave in a table."""
-    merging.compact(Table.open(spark, given.table))
-
-
-@command("table")
-def folders(spark: SparkSession, given: Namespace) -> dict:
-    """List the folders that a table consists of now, and those it no longer needs."""
-    table = Table.open(spark, given.table)
-    return {"current": table.locations(), "superseded": table.superseded()}
+@command("folder")
+def compact(spark: SparkSession, given: Namespace) -> dict:
+    """Merge the small files of a warehouse or a table, and list the retired files to expire."""
+    if not Table.exists(spark, given.folder):
+        return {"retired": merging.compact_warehouse(Warehouse.open(spark, given.folder))}
+    table = Table.open(spark, given.folder)
+    merging.compact(table)
+    return {"retired": table.reclaim()}
 
 
 def _site(given: Namespace) -> Site:
     return Site(given.wiki, given.server_name)
 
 
-def _page_settings(given: Namespace) -> dict[str, object]:
-    return {"max_pages": given.max_pages, "site": _site(given), "strict": given.strict}
-
-
 def _archive_lines(warehouse: Warehouse, given: Namespace) -> DataFrame:
     if given.archive:
         return read_lines(warehouse.spark, given.archive)

@@ -1,9 +1,10 @@
 """Strict reading of schemaless JSON through Spark's variant type.
 
 ``from_json`` merges absent with null and ``12`` with ``"12"``. Variants keep them apart, and the
-validation rules depend on the difference.
+validation rules depend on the difference. Of a key that an object repeats, the last value counts.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,11 @@ INTEGER_KIND = "BIGINT"
 _ZEROS = "'0', '0.0', '-0.0'"
 _TIME_SHAPE = r"^((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})Z\z"
 
+# From the end of the last match, past whole strings and integers, to the next other number.
+_NEXT_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE])|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_MAY_HAVE_FRACTION = r"[:,\[]\s*-?\d++[.eE]"
+_NUMBER_TAG = uuid.uuid4().hex
+
 
 @dataclass(frozen=True)
 class JsonValue:
@@ -76,7 +82,9 @@ class JsonValue:
     @property
     def printed(self) -> str:
         """``spelling``, with the ``.0`` restored that tells ``7.0`` from the integer ``7``."""
-        return f"concat({self.spelling}, if({self.kind} LIKE 'DECIMAL(%,0)', '.0', ''))"
+        # An integer beyond 64 bits is a decimal too, though it was written without a point.
+        fits = f"try_cast({self.spelling} AS BIGINT) IS NOT NULL"
+        return f"concat({self.spelling}, if({self.kind} LIKE 'DECIMAL(%,0)' AND {fits}, '.0', ''))"
 
     @property
     def text(self) -> str:
@@ -129,9 +137,27 @@ def with_digits_as_integer(rows: DataFrame, key: str, max_digits: int) -> DataFr
     return rows.withColumn(FIELDS, F.col(FIELDS).withField(f"`{key} kind`", F.expr(kind)))
 
 
+def exactly_parsed(source: str) -> str:
+    """SQL that parses sound JSON for ``exactly_printed``; null if a variant would lose nothing.
+
+    A variant prints ``120.0`` as ``120`` and ``1e400`` as a string. So numbers that are no integers
+    are carried through it as tagged strings.
+    """
+    tagged = f"""regexp_replace({source}, r'{_NEXT_FRACTION}', '$1"{_NUMBER_TAG}$2"')"""
+    return f"CASE WHEN {source} RLIKE r'{_MAY_HAVE_FRACTION}' THEN try_parse_json({tagged}) END"
+
+
+def exactly_printed(part: str) -> str:
+    """SQL for the JSON text of a part of ``exactly_parsed``, with numbers as they were written."""
+    return f"""regexp_replace(to_json({part}), '"{_NUMBER_TAG}([^"]*)"', '$1')"""
+
+
 def _with_parsed(rows: DataFrame, source: str, shape: str) -> DataFrame:
     if dict(rows.dtypes)[source] == "variant":
         return rows.selectExpr("*", f"try_variant_get({source}, '$', '{shape}') AS _parsed")
+    # Spark offers this only as a setting of the session. Without it, one repeated key makes a whole
+    # text unreadable.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value. So text is parsed as the array
     # [text, hash of text]: only a lone, whole value leaves the hash in second place.
     seal = f"xxhash64({source})"

@@ -1,9 +1,11 @@
 """Parsing, validating, enriching and routing raw changes, all in one stage without a shuffle.
 
 A frame of changes has a ``payload`` column, JSON text or a variant, and the ``window_start`` and
-``ingested_at`` of the run that fetched it. Other columns pass through.
+``ingested_at`` of the run that fetched it. Other columns pass through. A variant may come with its
+text in ``payload_text``, which then takes its place in routed changes.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -80,19 +82,28 @@ def validate_changes(changes: DataFrame) -> DataFrame:
 
 
 def route_changes(
-    changes: DataFrame, site: Site = DEFAULT_SITE, repair_sizes: bool = False
+    changes: DataFrame,
+    site: Site = DEFAULT_SITE,
+    repair_sizes: bool = False,
+    integers: Sequence[str] = (),
 ) -> DataFrame:
     """Give every change exactly one ``route``, the ``error`` that rejects it, and its edit record.
 
     A sound change is a bot's if its ``bot`` value is truthy (``bot_flag``; null without the key)
     or its user has a bot's name. The record columns mean nothing for rejected changes; use
     ``accepted`` and ``dead_letters`` to split the result. With ``repair_sizes``, page sizes sent as
-    a string of digits are read as numbers.
+    a string of digits are read as numbers. The keys in ``integers`` are read in the same parse,
+    into a struct of that name.
     """
-    parsed = _with_all_fields(changes)
+    parsed = _with_all_fields(changes, *integers)
+    if integers:
+        members = named(**{key: field(key).integer for key in integers})
+        parsed = parsed.withColumn("integers", F.struct(*members))
     for key in SIZE_KEYS if repair_sizes else ():
         parsed = with_digits_as_integer(parsed, key, max_digits=9)
-    if dict(changes.dtypes)["payload"] == "variant":
+    if "payload_text" in changes.columns:
+        parsed = parsed.drop("payload").withColumnRenamed("payload_text", "payload")
+    elif dict(changes.dtypes)["payload"] == "variant":
         parsed = parsed.withColumn("payload", F.to_json("payload"))
     bot = field("bot")
     checked = computed_once(parsed, "error", _first_fault()).withColumns(
@@ -121,8 +132,9 @@ def dead_letters(routed: DataFrame, *keep: str) -> DataFrame:
     return rejected.select(*keep, *schemas.DEAD_LETTER.names)
 
 
-def _with_all_fields(changes: DataFrame) -> DataFrame:
-    return with_fields(changes, "payload", INTEGER_KEYS + TEXT_KEYS + FLAG_KEYS)
+def _with_all_fields(changes: DataFrame, *further_keys: str) -> DataFrame:
+    keys = dict.fromkeys(INTEGER_KEYS + TEXT_KEYS + FLAG_KEYS + further_keys)
+    return with_fields(changes, "payload", list(keys))
 
 
 def _first_fault() -> str:

@@ -53,7 +53,7 @@ class Arrivals:
         self.rows = rows
         real_id = F.when(has_real_id(), F.col("event_id"))
         count, *self._id_range = rows.agg(F.count("*"), F.min(real_id), F.max(real_id)).first()
-        self._are_few = 8 * count <= MAX_BROADCAST_BYTES
+        self.are_few = 8 * count <= MAX_BROADCAST_BYTES
 
     def copies_in(self, stored: DataFrame) -> DataFrame:
         """The ``stored`` rows that have an arriving id, and on a collision another.
@@ -65,19 +65,17 @@ class Arrivals:
         possible = event_id.between(*self._id_range) | event_id.isin(*PLACEHOLDER_IDS)
         return self._matched(stored.where(possible | event_id.isNull()), "semi")
 
-    def merged_with(self, stored: DataFrame) -> DataFrame:
-        """The latest copy of each event among the arrivals and the deduplicated ``stored`` rows.
+    def merged_with(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The latest copy of each arriving event, and the other deduplicated ``stored`` rows.
 
-        While the arrivals are few, stored rows that have none of their ids skip the shuffle.
+        While the arrivals are few, those other rows skip the shuffle.
         """
-        if not self._are_few:
-            return latest_per_event(stored.unionByName(self.rows))
         contested = self._matched(stored, "semi").unionByName(self.rows)
-        return latest_per_event(contested).unionByName(self._matched(stored, "anti"))
+        return latest_per_event(contested), self._matched(stored, "anti")
 
     def _matched(self, stored: DataFrame, how: str) -> DataFrame:
         id_hash = F.xxhash64("event_id")
         hashes = self.rows.select(id_hash.alias("_id_hash")).distinct()
-        if self._are_few:
+        if self.are_few:
             hashes = F.broadcast(hashes)
         return stored.join(hashes, id_hash == F.col("_id_hash"), how)

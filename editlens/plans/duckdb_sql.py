@@ -48,6 +48,43 @@ FROM (SELECT table_name, ingested_at, byte_delta FROM {_AFTER}
 GROUP BY ALL
 """
 
+RECORD_LOAD_RUNS = f"""
+WITH loaded AS (
+    SELECT run_id, min(window_start) AS first_window, min(ingested_at) AS first_clock,
+           count(DISTINCT ingested_at) AS clocks, {tally("route = 'human'")} AS human_rows,
+           {tally("route = 'bot'")} AS bot_rows, {tally("route = 'dlq'")} AS dlq_rows
+    FROM {steps.ROUTED} GROUP BY run_id
+)
+SELECT run_id, coalesce(logged.execution_time, first_window) AS execution_time,
+       if(logged.run_id IS NULL, first_clock, logged.started_at) AS started_at,
+       if(logged.run_id IS NULL, clocks, logged.tries) AS tries,
+       if(clocks IS NULL, logged.state, 'success') AS state, human_rows, bot_rows, dlq_rows
+FROM load_runs AS logged FULL JOIN loaded USING (run_id)
+"""
+
+COMPACT_WAREHOUSE = f"""
+SELECT table_name AS output_name, event_timestamp::DATE AS event_date, count(*) AS total_rows,
+       count(DISTINCT event_id) AS unique_event_ids, sum(byte_delta)::BIGINT AS net_bytes,
+       max(ingested_at) AS last_ingested
+FROM (SELECT * FROM {_AFTER}
+      UNION ALL BY NAME SELECT * REPLACE ('archive' AS table_name) FROM {_INCOMING}
+      UNION ALL BY NAME SELECT 'wiki_dlq' AS table_name, ingested_at FROM wiki_dlq
+      UNION ALL BY NAME SELECT 'wiki_dlq' AS table_name, ingested_at FROM ({DEAD_LETTER_CHANGES}))
+GROUP BY ALL
+"""
+
+MIGRATE_EDIT_SCHEMA = f"""
+WITH sources AS (
+    SELECT if(route = 'bot', 'wiki_bot_edits', 'wiki_edits') AS table_name, event_id,
+           {steps.integer("pageid")} AS page_id, {steps.integer("old_revid")} AS parent_revision_id,
+           {steps.integer("userid")} AS user_id, {steps.integer("newlen")} AS page_size
+    FROM {with_doc(steps.ROUTED)} WHERE route <> 'dlq' AND event_id NOT IN ('', 'None')
+    QUALIFY row_number() OVER (
+        PARTITION BY route, event_id ORDER BY ingested_at DESC, delivery_id DESC) = 1
+)
+SELECT * FROM {_AFTER} LEFT JOIN sources USING (table_name, event_id)
+"""
+
 APPEND_TABLES = f"""
 SELECT table_name, ingested_at::DATE AS load_date, count(*) AS total_rows,
        {tally("is_new")} AS appended_rows

@@ -1,8 +1,10 @@
-"""The load: route changes, archive them, append them to the tables and deduplicate.
+"""The load: route changes, archive them, merge them into the tables and log the runs.
 
-Each output takes a load in one step and remembers it by a fingerprint of its rows. So the way to
-recover from a stop at any point is to run the same load again: finished outputs are skipped. A new
-try of a run has a new clock, hence a new fingerprint, and is loaded in full.
+The way to recover from a stop at any point is to load again, with or without what has landed since.
+Each output takes its rows in one step and cannot take them twice: the edit tables keep one row per
+id, the archive replaces a run's lines, and dead letters are stored with receipts that name their
+try. Windows that the run log shows as finished are skipped. A new try of a run has a new clock, and
+is loaded in full.
 """
 
 import logging
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource
 
 from editlens import schemas
+from editlens.frames import named
 from editlens.operators.changes import (
     BOT,
     DEFAULT_SITE,
@@ -28,12 +31,14 @@ from editlens.operators.changes import (
     route_changes,
 )
 from editlens.operators.hours import in_windows
-from editlens.plans.merging import deduplicate, upsert
-from editlens.runtime import cut_and_measure, run_together
+from editlens.operators.joins import broadcast_if_small
+from editlens.plans.merging import upsert
+from editlens.runtime import cut_and_measure, cut_lineage, run_together
 from editlens.sources import service
 from editlens.sources.datasets import read_files
-from editlens.sources.pages import MAX_PAGES, RecentChanges
-from editlens.sources.tables import Marks, Table
+from editlens.sources.pages import MAX_PAGES, RUN_COLUMNS, RecentChanges
+from editlens.sources.run_log import COUNTS
+from editlens.sources.tables import NO_MARKS, Marks, Table
 from editlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,6 +50,9 @@ ROUTE_TABLES = {HUMAN: schemas.HUMAN_TABLE, BOT: schemas.BOT_TABLE}
 SHORT_FETCHES = "short_fetches"
 RESPONSES = "responses"
 
+_TALLIES = {route: f"count_if(route = '{route}')" for route in (HUMAN, BOT, REJECTED)}
+_BATCH_COLUMNS = ("run_id", "route", "error", "payload", *schemas.EDIT.names)
+
 
 class ShortFetchError(RuntimeError):
     """A fetch returned less than its hour."""
@@ -52,78 +60,115 @@ class ShortFetchError(RuntimeError):
 
 @dataclass(frozen=True)
 class RoutedBatch:
-    """Changes that were routed once for several outputs, with the marks that identify the batch."""
+    """Changes that were routed once for several outputs. A stream's batch is known by ``marks``."""
 
     rows: DataFrame
     counts: dict[str, int]
     marks: Marks
 
-    def edits(self, route: str) -> DataFrame | None:
-        """The edit records of a route, or ``None`` if it has none."""
-        return accepted(self.rows, route=route) if self.counts[route] else None
+    @classmethod
+    def of(cls, routed: DataFrame, marks: Marks = NO_MARKS) -> "RoutedBatch":
+        """Compute routed changes into a checkpoint."""
+        rows, counts = cut_and_measure(routed.select(*_BATCH_COLUMNS), **_TALLIES)
+        log.info("routed changes: %s", counts)
+        return cls(rows, counts, marks)
+
+    def edits(self, route: str, *keep: str) -> DataFrame | None:
+        """The edit records of a route, after the columns in ``keep``; ``None`` if it has none."""
+        return accepted(self.rows, *keep, route=route) if self.counts[route] else None
+
+    def tries(self) -> DataFrame:
+        """Each try of a run with its route counts and a checksum that ignores the order of rows."""
+        hashes = F.xxhash64(*_BATCH_COLUMNS).cast("decimal(28, 0)")
+        counts = {f"{route}_rows": tally for route, tally in _TALLIES.items()}
+        return self.rows.groupBy(*RUN_COLUMNS).agg(
+            *named(**counts, checksum=F.sum(hashes).cast("string"))
+        )
 
 
 def route_batch(
-    changes: DataFrame, site: Site = DEFAULT_SITE, marks: Marks | None = None
+    changes: DataFrame, site: Site = DEFAULT_SITE, marks: Marks = NO_MARKS
 ) -> RoutedBatch:
-    """Route ``changes`` into a checkpoint, so that all outputs share one parse of the JSON.
+    """Route ``changes`` into a checkpoint, so that all outputs share one parse of the JSON."""
+    return RoutedBatch.of(_routed(changes, site), marks)
 
-    Without ``marks``, the batch is identified by a fingerprint that ignores the order of rows.
-    """
-    routed = route_changes(changes, site).selectExpr(
-        "run_id",
-        "route",
-        "error",
-        "CASE WHEN error IS NOT NULL THEN payload END AS payload",
-        *(f"`{name}`" for name in schemas.EDIT.names),
-    )
-    tallies = {route: f"count_if(route = '{route}')" for route in (HUMAN, BOT, REJECTED)}
-    checksum = f"sum(CAST(xxhash64(`{'`, `'.join(routed.columns)}`) AS DECIMAL(28, 0)))"
-    rows, counts = cut_and_measure(routed, **tallies, checksum=f"CAST({checksum} AS STRING)")
-    fingerprint = f"load {counts.pop('checksum')}"
-    log.info("routed changes: %s", counts)
-    return RoutedBatch(rows, counts, marks or {fingerprint: 0})
+
+def _routed(changes: DataFrame, site: Site) -> DataFrame:
+    text_of_rejected = F.expr("CASE WHEN error IS NOT NULL THEN payload END")
+    return route_changes(changes, site).withColumn("payload", text_of_rejected)
 
 
 def archive_batch(warehouse: Warehouse, batch: RoutedBatch, whole_runs: bool = True) -> None:
     """Archive the accepted records. A batch of whole runs replaces what those runs archived."""
     if batch.counts[HUMAN] or batch.counts[BOT]:
-        write = warehouse.archive.replace_runs if whole_runs else warehouse.archive.extend_runs
-        write(accepted(batch.rows, "run_id"), batch.marks)
+        records = accepted(batch.rows, "run_id")
+        if whole_runs:
+            warehouse.archive.replace_runs(records)
+        else:
+            warehouse.archive.extend_runs(records, batch.marks)
 
 
 def quarantine_batch(warehouse: Warehouse, batch: RoutedBatch) -> None:
-    """Append the rejected changes to the dead-letter table, gathered into few files."""
+    """Append the rejected changes to the dead-letter table, but none that its try left there."""
     if batch.counts[REJECTED]:
-        warehouse.dead_letters.append(dead_letters(batch.rows).hint("rebalance"), batch.marks)
+        letters = dead_letters(batch.rows, "run_id", "window_start").hint("rebalance")
+        warehouse.dead_letters.append(
+            letters.withColumn("payload_hash", F.xxhash64("raw_payload", "error")),
+            batch.marks,
+            once_per=() if batch.marks else (*reversed(RUN_COLUMNS), "payload_hash"),
+        )
 
 
 def append_batch(warehouse: Warehouse, batch: RoutedBatch) -> None:
-    """Append each route that has rows to its table, leaving the stored rows as they are."""
+    """Append each route that has rows to its table, once per try, leaving the stored rows alone."""
     writes = [partial(quarantine_batch, warehouse, batch)]
     for route, name in ROUTE_TABLES.items():
-        if (edits := batch.edits(route)) is not None:
-            writes.append(partial(warehouse.tables[name].append, edits, batch.marks))
+        if (edits := batch.edits(route, "run_id")) is not None:
+            table = warehouse.tables[name]
+            widened = edits.unionByName(table.read_files([]), allowMissingColumns=True)
+            writes.append(partial(table.append, widened, once_per=RUN_COLUMNS[::-1]))
     run_together(warehouse.spark, writes)
 
 
 def merge_batch(warehouse: Warehouse, batch: RoutedBatch) -> None:
-    """Upsert each route into its edit table, so that readers never see an id twice."""
+    """Append each route to its table and deduplicate, in one write for each edit table."""
     writes = [partial(quarantine_batch, warehouse, batch)]
+    tables = warehouse.edit_tables
     for route, name in ROUTE_TABLES.items():
-        writes.append(partial(upsert, warehouse.tables[name], batch.edits(route)))
+        writes.append(partial(upsert, tables[name], batch.edits(route)))
     run_together(warehouse.spark, writes)
 
 
 def load_batch(warehouse: Warehouse, batch: RoutedBatch) -> dict[str, int]:
-    """Archive, append and deduplicate a batch of whole runs; returns its changes per route."""
+    """Archive and merge a batch of whole runs, then log them; returns its changes per route."""
+    pending = _unfinished(warehouse, batch)
+    steps = [partial(step, warehouse, pending) for step in (archive_batch, merge_batch)]
+    succeeded = False
+    try:
+        run_together(warehouse.spark, steps)
+        succeeded = True
+    finally:
+        if any(pending.counts.values()):
+            warehouse.run_log.record(pending.tries(), succeeded)
+    return batch.counts
 
-    def update_tables() -> None:
-        append_batch(warehouse, batch)
-        deduplicate(warehouse)
 
-    run_together(warehouse.spark, [partial(archive_batch, warehouse, batch), update_tables])
-    return batch.counts
+def _unfinished(warehouse: Warehouse, batch: RoutedBatch) -> RoutedBatch:
+    """Leave out each window of a run whose tries have all been loaded, with these very rows."""
+    if not warehouse.run_log.has_loads():
+        return batch
+    window = ["run_id", "window_start"]
+    tries = cut_lineage(batch.tries())
+    unfinished = warehouse.run_log.unfinished(tries).select(*window).distinct()
+    pending, size = cut_and_measure(
+        tries.join(unfinished, window, "semi"),
+        changes=f"sum({' + '.join(COUNTS)})",
+        bytes="coalesce(sum(octet_length(run_id) + 8), 0)",
+    )
+    if size["changes"] == sum(batch.counts.values()):
+        return batch
+    wanted = broadcast_if_small(pending, size["bytes"])
+    return RoutedBatch.of(batch.rows.join(wanted, window, "semi"))
 
 
 def load_changes(
@@ -131,9 +176,17 @@ def load_changes(
     changes: DataFrame,
     hours: Iterable[datetime] | None = None,
     site: Site = DEFAULT_SITE,
+    runs: Collection[str] | None = None,
 ) -> dict[str, int]:
-    """Load the landed changes of the given load windows, or of all, and return the route counts."""
-    return load_batch(warehouse, route_batch(in_windows(changes, hours), site))
+    """Load the landed changes of the given load windows and runs, or of all.
+
+    Returns the number of changes per route.
+    """
+    return load_batch(warehouse, route_batch(_of_runs(in_windows(changes, hours), runs), site))
+
+
+def _of_runs(rows: DataFrame, runs: Collection[str] | None) -> DataFrame:
+    return rows if runs is None else rows.where(F.col("run_id").isin(list(runs)))
 
 
 def merge_changes(
@@ -149,7 +202,7 @@ def load_pages(
     warehouse: Warehouse,
     pages: DataFrame,
     runs: Collection[str] | None = None,
-    max_pages: int = MAX_PAGES,
+    max_pages: int | None = MAX_PAGES,
     site: Site = DEFAULT_SITE,
     strict: bool = False,
 ) -> dict[str, int]:
@@ -157,17 +210,33 @@ def load_pages(
 
     What a fetch got before it failed or hit the page limit is loaded, and the fetch is listed in
     the warehouse's ``short_fetches`` table so that its hour can be fetched again. With ``strict``,
-    the load then raises, which lets a scheduler do that by retrying.
+    its run is then logged as failed and the load raises, which lets a scheduler do that by
+    retrying.
     """
-    chosen = pages if runs is None else pages.where(F.col("run_id").isin(list(runs)))
-    source = RecentChanges(chosen, max_pages=max_pages)
-    steps = [partial(load_changes, warehouse, source.changes(), site=site)]
+    source = RecentChanges(_of_runs(pages, runs), max_pages=max_pages)
+    batch = RoutedBatch.of(source.changes(partial(_routed, site=site)))
+    steps = [partial(load_batch, warehouse, batch)]
     if cut_short := source.report_cut_short():
         steps.append(partial(_record_short_fetches, warehouse, source))
-    counts, *_ = run_together(warehouse.spark, steps)
+    run_together(warehouse.spark, steps)
     if strict and cut_short:
+        short = source.audit().where("outcome <> 'complete'").select(*RUN_COLUMNS).distinct()
+        warehouse.run_log.record(short.join(batch.tries(), short.columns, "left"), succeeded=False)
         raise ShortFetchError(f"loaded, but some fetches ended early: {cut_short}")
-    return counts
+    return batch.counts
+
+
+def load_live(
+    warehouse: Warehouse,
+    hours: Iterable[datetime],
+    source: type[DataSource] = service.RecentChangesService,
+    site: Site = DEFAULT_SITE,
+    strict: bool = True,
+    **options: object,
+) -> dict[str, int]:
+    """``fetch_pages`` to the end of each hour and load them; an hour cut short fails the job."""
+    pages = fetch_pages(warehouse, hours, source, **options)
+    return load_pages(warehouse, pages, max_pages=None, site=site, strict=strict)
 
 
 def _record_short_fetches(warehouse: Warehouse, source: RecentChanges) -> None:

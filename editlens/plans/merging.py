@@ -1,5 +1,6 @@
-"""Keeping the edit tables at one row per event while rewriting as few dates as possible."""
+"""Keeping the edit tables at one row per event while rewriting as few files as possible."""
 
+import posixpath
 from collections import Counter
 from functools import partial
 
@@ -11,31 +12,51 @@ from editlens.frames import named, stacked
 from editlens.functions.times import date_of
 from editlens.operators.dedup import Arrivals, latest_per_event, precedence_key
 from editlens.runtime import run_together
-from editlens.sources.tables import UNFILED, Table, Version
+from editlens.sources.tables import Marks, Table, Version, written_in
 from editlens.sources.warehouse import Warehouse
 
+# Compaction merges the files of a partition that are smaller than this.
+SMALL_FILE_BYTES = 16 * 2**20
+
+# The mark that holds the version up to which an edit table's files have one row per event.
+_MERGED = "merged"
+
 
 def upsert(table: Table, incoming: DataFrame | None = None) -> None:
     """Merge ``incoming`` edits and any appended ones into the table, keeping each id's latest copy.
 
-    Only dates that get a row or hold an arriving id are rewritten. The change is one step, so a
-    stop loses nothing, and repeating it changes no row.
+    Only files that hold an arriving id are rewritten, and their other rows stay apart from the
+    arrivals, so what a load writes follows its own size and not that of its dates. The change is
+    one step, so a stop loses nothing, and repeating it changes no row.
     """
     base = table.version()
-    if incoming is None and UNFILED not in base.partitions:
+    appended = _appended_files(table, base)
+    if incoming is None and not appended:
         return
-    rows = table.read([UNFILED], base)
+    rows = table.read_files(appended)
     if incoming is not None:
-        rows = rows.unionByName(schemas.conform(incoming, schemas.EDIT))
-    filed = base.partitions - {UNFILED}
-    if not filed:
-        table.replace(latest_per_event(rows), base=base)
+        rows = rows.unionByName(schemas.conform(incoming, schemas.EDIT), allowMissingColumns=True)
+    marks = {_MERGED: base.number + 1}
+
+    merged = {posixpath.basename(name): name for name in table.files() if name not in appended}
+    if not merged:
+        winners = latest_per_event(rows)
+        news = None if incoming is None else winners.exceptAll(table.read_files(appended))
+        table.replace_files(base, appended, table.gathered(winners), marks, news)
         return
 
     arrivals = Arrivals(rows)
-    affected = arrivals.copies_in(table.read(filed, base)).unionByName(rows)
-    dates = {name for (name,) in affected.select(table.partition_name()).distinct().collect()}
-    table.replace(arrivals.merged_with(table.read(dates, base)), dates | {UNFILED}, base=base)
+    history = table.read_files(merged.values()) if appended else table.read()
+    ids = history.select("event_id", "_metadata.file_name")
+    holders = arrivals.copies_in(ids).select("file_name").distinct()
+    touched = {merged[name] for (name,) in holders.collect()}
+    stored = table.read_files(touched)
+    winners, others = arrivals.merged_with(stored)
+    known = arrivals.copies_in(stored).unionByName(table.read_files(appended))
+    # Rows that were not shuffled still lie together by date.
+    kept = table.filed(others) if arrivals.are_few else table.gathered(others)
+    filed = table.gathered(winners).unionByName(kept)
+    table.replace_files(base, appended | touched, filed, marks, news=winners.exceptAll(known))
 
 
 def deduplicate(warehouse: Warehouse) -> None:
@@ -44,17 +65,35 @@ def deduplicate(warehouse: Warehouse) -> None:
     run_together(warehouse.spark, [partial(upsert, table) for table in tables])
 
 
-def compact(table: Table) -> None:
-    """Gather each partition that appends have spread over several folders into one, row for row.
+def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+    """Merge each partition's small files, row for row, and take in the rows of any originals."""
+    base = table.version()
+    small = [name for name, size in table.file_sizes().items() if size < small_file_bytes]
+    per_partition = Counter(map(posixpath.dirname, small))
+    names = [*base.originals, *(n for n in small if per_partition[posixpath.dirname(n)] > 1)]
+    if names:
+        rows = table.filed(table.read_files(names)).hint("rebalance", *table.partition_by)
+        table.replace_files(base, names, rows, marks_of_rewrite(table, base))
+
 
-    Rows appended to an edit table are left to ``upsert``, which must see them to deduplicate them.
+def compact_warehouse(warehouse: Warehouse) -> list[str]:
+    """Compact the tables and the archive, and free the superseded files that this run wrote.
+
+    Afterwards any tool finds exactly the live rows of each in its folder. Returns the superseded
+    files of earlier runs, which are set aside but left for the storage's retention rules to delete.
     """
-    base = table.version()
-    spread = {name for name, folders in Counter(base.folders.values()).items() if folders > 1}
-    if table.unfiled_appends:
-        spread.discard(UNFILED)
-    if spread:
-        table.replace(table.read(spread, base).hint("rebalance"), spread, base=base)
+    tables = warehouse.outputs.values()
+    run_together(warehouse.spark, [partial(compact, table) for table in tables])
+    return [path for table in tables for path in table.reclaim()]
+
+
+def marks_of_rewrite(table: Table, base: Version) -> Marks:
+    """For a write after ``base`` that adds no row: a table that was deduplicated still is."""
+    return {} if _appended_files(table, base) else {_MERGED: base.number + 1}
+
+
+def _appended_files(table: Table, base: Version) -> set[str]:
+    return {name for name in table.files() if written_in(name) > base.marks.get(_MERGED, 0)}
 
 
 def merge_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -88,13 +127,13 @@ def merge_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def changes_by_date(table: Table, before: Version) -> DataFrame:
     """Per event date, the rows of a deduplicated table then and now, and those added and removed.
 
-    An updated row counts as both. Whole rows are compared only in the folders that were rewritten.
+    An updated row counts as both. Whole rows are compared only in the files that were rewritten,
+    so the table must have kept its history since.
     """
-    after = table.version()
     event_date = date_of("event_timestamp").alias("event_date")
     rewritten = {
-        "added": table.read_only_in(after, before),
-        "removed": table.read_only_in(before, after),
+        "added": table.read_files(n for n in table.files() if written_in(n) > before.number),
+        "removed": table.read_files(table.retired_since(before.number)),
     }
     differing = (
         stacked("state", rewritten)
@@ -103,12 +142,12 @@ def changes_by_date(table: Table, before: Version) -> DataFrame:
         .where("balance <> 0")
         .select(*named(state="if(balance > 0, 'added', 'removed')"), event_date)
     )
-    present = stacked(
-        "state", {"before": table.read(version=before), "after": table.read(version=after)}
-    )
     counts = {
-        f"rows_{state}": f"count_if(state = '{state}')"
-        for state in ("before", "after", "added", "removed")
+        f"rows_{state}": f"count_if(state = '{state}')" for state in ("after", "added", "removed")
     }
-    rows = present.select("state", event_date).unionByName(differing)
-    return rows.groupBy("event_date").agg(*named(**counts))
+    rows = table.read().select(*named(state="'after'"), event_date).unionByName(differing)
+    return (
+        rows.groupBy("event_date")
+        .agg(*named(**counts))
+        .select("event_date", *named(rows_before="rows_after - rows_added + rows_removed"), *counts)
+    )

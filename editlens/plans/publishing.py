@@ -10,7 +10,7 @@ from editlens.operators.changes import HUMAN, accepted, route_changes
 from editlens.operators.dedup import latest_per_event
 from editlens.reports import activity, articles, editors, ingestion, quality, vandalism, volume
 from editlens.sources.datasets import StoredTables
-from editlens.sources.tables import Table, save_results
+from editlens.sources.tables import Table, save_results, written_in
 from editlens.sources.warehouse import Warehouse
 
 # What every row of a quality report says when the tables are healthy.
@@ -101,25 +101,25 @@ def vandalism_preview(changes: DataFrame, limit: int | None = 50) -> DataFrame:
 def refresh_hourly_summary(warehouse: Warehouse) -> DataFrame:
     """Bring the warehouse's ``hourly_summary`` up to date with the edit tables, and return it.
 
-    The summary remembers which versions of the tables it reflects. Folders added since then count
-    for it and folders replaced since then against it, so late and moved events correct their hours
-    while untouched dates are not read. ``previous_edits`` is an hour's count before the refresh.
-    If retention has removed the replaced folders meanwhile, the summary is made afresh.
+    The summary remembers which versions of the tables it reflects. Files added since then count
+    for it and files replaced since then against it, so late and moved events correct their hours
+    while other files are not read. ``previous_edits`` is an hour's count before the refresh. If
+    replaced files are no longer kept, the summary is made afresh.
     """
     summary = Table(warehouse.spark, warehouse.folder("hourly_summary"), HOURLY_SUMMARY)
-    base = summary.version()
-    reflected = {name: base.marks.get(name, 0) for name in warehouse.edit_tables}
-    afresh = not all(warehouse.tables[name].retains(number) for name, number in reflected.items())
-    marks, movements = {}, []
-    for name, table in warehouse.edit_tables.items():
-        then, now = table.version(0 if afresh else reflected[name]), table.version()
-        marks[name] = now.number
-        added = table.read_only_in(now, then).withColumn("sign", F.lit(1))
-        removed = table.read_only_in(then, now).withColumn("sign", F.lit(-1))
-        movements.append(added.unionByName(removed))
+    base, tables = summary.version(), warehouse.edit_tables
+    marks, movements, afresh = {}, [], False
+    for name, table in tables.items():
+        then, files = base.marks.get(name, 0), table.files()
+        marks |= {name: table.version().number, f"{name} files": len(files)}
+        added, removed = [f for f in files if written_in(f) > then], table.retired_since(then)
+        afresh |= len(files) - len(added) + len(removed) != base.marks.get(f"{name} files", 0)
+        movements.append(_signed(table, added, 1).unionByName(_signed(table, removed, -1)))
+    if afresh:
+        movements = [_signed(table, table.files(), 1) for table in tables.values()]
 
     key = ["editor_type", "hour_bucket"]
-    stored = summary.read(version=base).withColumn("previous_edits", F.col("total_edits"))
+    stored = summary.read().withColumn("previous_edits", F.col("total_edits"))
     carried = stored.select(*key, "previous_edits") if afresh else stored
     refreshed = (
         carried.unionByName(_corrections(*movements), allowMissingColumns=True)
@@ -131,6 +131,10 @@ def refresh_hourly_summary(warehouse: Warehouse) -> DataFrame:
     return summary.read()
 
 
+def _signed(table: Table, files: list[str], sign: int) -> DataFrame:
+    return table.read_files(files).select(*schemas.EDIT.names, F.lit(sign).alias("sign"))
+
+
 def _corrections(human: DataFrame, bot: DataFrame) -> DataFrame:
     """What each edit with a ``sign`` of 1 or -1 adds to the totals of its hour."""
     timed = by_editor_type(human, bot).where("event_timestamp IS NOT NULL")

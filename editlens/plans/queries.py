@@ -8,8 +8,9 @@ from editlens import schemas
 from editlens.frames import named, stacked
 from editlens.functions.times import date_of
 from editlens.operators.changes import accepted, dead_letters, route_changes
-from editlens.plans import loading, merging, publishing, repair
-from editlens.runtime import cut_lineage, run_together, scratch_folder
+from editlens.operators.ordering import with_rank
+from editlens.plans import loading, merging, migration, publishing, repair
+from editlens.runtime import cut_lineage, park, run_together, scratch_folder
 from editlens.sources.datasets import read_changes, read_edit_tables, read_stored_tables, read_table
 from editlens.sources.tables import Table
 from editlens.sources.warehouse import Warehouse
@@ -45,6 +46,50 @@ def load_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def record_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed run into copies of the tables; returns the run log that the load keeps."""
+    warehouse = _working_copy(spark, data_dir)
+    loading.load_changes(warehouse, read_changes(spark, data_dir))
+    return warehouse.run_log.read()
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+    """Load the landed runs in several loads and compact; returns each output's rows per date."""
+    warehouse, changes = _working_copy(spark, data_dir), read_changes(spark, data_dir)
+    runs = park(with_rank(changes.select("run_id").distinct(), keys=[], order=["run_id"]), "runs")
+    for load in range(loads):
+        due = runs.where(f"(rank - 1) * {loads} div group_size = {load}")
+        loading.load_changes(warehouse, changes.join(due, "run_id", "semi"))
+    merging.compact_warehouse(warehouse)
+
+    # Read as any other tool would, knowing only folder and format.
+    shared = schemas.EDIT.toNullable()
+    outputs = {
+        name: spark.read.load(table.path, table.file_format, shared, **table.options).to(shared)
+        for name, table in warehouse.outputs.items()
+    }
+    return (
+        stacked("output_name", outputs)
+        .groupBy("output_name", date_of("event_timestamp").alias("event_date"))
+        .agg(
+            *named(
+                total_rows="count(*)",
+                unique_event_ids="count(DISTINCT event_id)",
+                net_bytes="sum(byte_delta)",
+                last_ingested="max(ingested_at)",
+            )
+        )
+    )
+
+
+def migrate_edit_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed changes into copies and add page and user columns; returns both tables."""
+    warehouse, changes = _working_copy(spark, data_dir), read_changes(spark, data_dir)
+    loading.merge_changes(warehouse, changes)
+    migration.add_columns(warehouse, changes, migration.PAGE_AND_USER_COLUMNS)
+    return warehouse.read_all_edits()
+
+
 def append_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed changes to copies of the tables; returns their growth per load date."""
     warehouse = _working_copy(spark, data_dir)
@@ -90,8 +135,9 @@ def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         name: merging.merge_log(warehouse.tables[name].read(), accepted(batch.rows, route=route))
         for route, name in loading.ROUTE_TABLES.items()
     }
+    log = cut_lineage(stacked("table_name", logs))
     loading.merge_batch(warehouse, batch)
-    return stacked("table_name", logs)
+    return log
 
 
 def merge_by_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,12 +208,12 @@ def notebook_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_notebook(tables, scratch_folder(spark, "notebook"))
 
 
-def _working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse.create(spark, scratch_folder(spark, "warehouse"), copy_of=data_dir)
+def _working_copy(spark: SparkSession, data_dir: str, keep_history: bool = False) -> Warehouse:
+    return Warehouse.create(spark, scratch_folder(spark, "warehouse"), data_dir, keep_history)
 
 
 def _ready_to_merge(spark: SparkSession, data_dir: str) -> tuple[Warehouse, loading.RoutedBatch]:
-    warehouse = _working_copy(spark, data_dir)
+    warehouse = _working_copy(spark, data_dir, keep_history=True)
     steps = [
         partial(loading.route_batch, read_changes(spark, data_dir)),
         partial(merging.deduplicate, warehouse),

@@ -92,8 +92,8 @@ def restore_from_archive(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     )
     writes = [partial(save_result, _rejections(checked), warehouse.folder(REJECTED_LINES))]
     for (name,) in restored.select("table_name").distinct().collect():
-        rows = restored.where(F.col("table_name") == name)
-        writes.append(partial(warehouse.tables[name].append, rows))
+        table, rows = warehouse.tables[name], restored.where(F.col("table_name") == name)
+        writes.append(partial(table.append, rows.to(table.schema.toNullable())))
     run_together(warehouse.spark, writes)
     return restored
 

@@ -25,6 +25,7 @@ TIME = TimestampNTZType()
 HUMAN_TABLE = "wiki_edits"
 BOT_TABLE = "wiki_bot_edits"
 DEAD_LETTER_TABLE = "wiki_dlq"
+RUN_TABLE = "load_runs"
 
 
 def record(required: Collection[str] = (), **columns: DataType) -> StructType:
@@ -113,7 +114,7 @@ BY_TABLE = {
     "api_pages": PAGE,
     "archive_lines": ARCHIVE_LINE,
     "patrol_labels": PATROL_LABEL,
-    "load_runs": LOAD_RUN,
+    RUN_TABLE: LOAD_RUN,
 }
 
 

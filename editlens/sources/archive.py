@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from editlens import schemas
 from editlens.functions.times import TIME_PATTERN, date_of
+from editlens.runtime import cut_lineage
 from editlens.sources.tables import NO_MARKS, Marks, Table
 
 _RUN_FOLDER = schemas.record(ds=schemas.DATE, run_name=schemas.TEXT)
@@ -24,9 +25,24 @@ class Archive:
             options={"ignoreNullFields": "false", "timestampNTZFormat": TIME_PATTERN},
         )
 
-    def replace_runs(self, records: DataFrame, marks: Marks = NO_MARKS) -> None:
-        """Archive edit records that carry a ``run_id`` in place of what their runs held before."""
-        self.table.replace_written(_with_run_folder(records), marks)
+    def replace_runs(self, records: DataFrame) -> None:
+        """Archive edit records that carry a ``run_id`` in place of what their runs held before.
+
+        Load windows of those runs that the records say nothing about keep their lines.
+        """
+        records = _with_run_folder(records).select(self.table.schema.names)
+        if self.table.version().write:
+            windows = cut_lineage(records.select(*_RUN_FOLDER.names, "window_start").distinct())
+            dates = [date for (date,) in windows.select("ds").distinct().collect()]
+            first, last = windows.select(F.min("run_name"), F.max("run_name")).first()
+            other_windows = (
+                self.read()
+                .where(F.col("ds").isin(dates) & F.col("run_name").between(first, last))
+                .join(windows, _RUN_FOLDER.names, "semi")
+                .join(windows, windows.columns, "anti")
+            )
+            records = records.unionByName(other_windows)
+        self.table.replace_written(records)
 
     def extend_runs(self, records: DataFrame, marks: Marks = NO_MARKS) -> None:
         """Archive edit records that carry a ``run_id`` beside what their runs hold already."""
@@ -39,7 +55,7 @@ class Archive:
 
     def lines(self) -> DataFrame:
         """The archive's lines unparsed, for audits that must not trust them."""
-        return read_lines(self.table.spark, *self.table.locations())
+        return read_lines(self.table.spark, *map(self.table.locate, self.table.files()))
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:

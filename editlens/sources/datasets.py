@@ -30,17 +30,23 @@ class StoredTables(NamedTuple):
         }
 
 
-def table_locations(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """The files or folders that hold the rows of an input."""
-    path = _plain_path(data_dir, name)
-    if Folder(spark, path).exists():
-        return [path]
-    return Table.open(spark, posixpath.join(data_dir, name)).locations()
+def plain_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where an input lies as plain Parquet, if it does."""
+    path = posixpath.join(data_dir, f"{name}.parquet")
+    return path if Folder(spark, path).exists() else None
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder has an input, in either form."""
+    return bool(plain_path(spark, data_dir, name)) or Folder(spark, data_dir).exists(name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the inputs in ``schemas.BY_TABLE``."""
-    return read_files(spark, schemas.BY_TABLE[name], *table_locations(spark, data_dir, name))
+    """One of the inputs in ``schemas.BY_TABLE``, without any columns that it has gained."""
+    schema = schemas.BY_TABLE[name]
+    if path := plain_path(spark, data_dir, name):
+        return read_files(spark, schema, path)
+    return Table.open(spark, posixpath.join(data_dir, name)).read().select(schema.names)
 
 
 def read_files(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
@@ -72,8 +78,13 @@ def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_files(
     spark: SparkSession, schema: StructType, path: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Stream the Parquet files at ``path`` as they appear, working off a backlog in batches."""
-    if Folder(spark, path).is_file():
+    """Stream the Parquet files at ``path`` as they appear, working off a backlog in batches.
+
+    A table that a job keeps is followed through its feed, so that rewritten rows do not come again.
+    """
+    if Table.exists(spark, path):
+        path = Table.open(spark, path).feed()
+    elif Folder(spark, path).is_file():
         # Spark streams only from folders and patterns, so a single file is given as a pattern.
         path = posixpath.join(posixpath.dirname(path), f"{{{posixpath.basename(path)}}}")
     reader = spark.readStream.schema(schema.toNullable())
@@ -81,9 +92,6 @@ def stream_files(
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the plain inputs of a data folder as a stream."""
-    return stream_files(spark, schemas.BY_TABLE[name], _plain_path(data_dir, name))
-
-
-def _plain_path(data_dir: str, name: str) -> str:
-    return posixpath.join(data_dir, f"{name}.parquet")
+    """One of the inputs of a data folder as a stream."""
+    path = plain_path(spark, data_dir, name) or posixpath.join(data_dir, name)
+    return stream_files(spark, schemas.BY_TABLE[name], path)

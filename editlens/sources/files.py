@@ -1,41 +1,57 @@
-"""Listing folders and keeping small text files on any file system that Spark can reach."""
+"""Listing, moving and small text files on any file system that Spark can reach."""
 
+import posixpath
 import uuid
+from collections.abc import Iterable
+from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The addresses of what this process has made. Nothing else is ever deleted.
+_MADE_IN_THIS_RUN: set[str] = set()
+
 
 class Folder:
     """A folder addressed through Hadoop's file system API. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = spark._jvm
+        self._hadoop_path = getattr(self._java, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
-    @property
+    @cached_property
     def address(self) -> str:
         """The absolute path with its scheme."""
         return self._system.makeQualified(self._root).toString()
 
-    def exists(self) -> bool:
-        return self._system.exists(self._root)
+    def exists(self, name: str = ".") -> bool:
+        return self._system.exists(self._child(name))
 
     def is_file(self) -> bool:
         return self._system.isFile(self._root)
 
-    def matching(self, pattern: str, last_only: bool = False) -> list[str]:
+    def matching(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
-        found = self._system.globStatus(self._child(pattern)) or []
+        return sorted(self._names(pattern, self._system.globStatus(self._child(pattern))))
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes in each file that matches a glob pattern."""
+        found = self._system.globStatus(self._child(pattern))
+        return {name: found[at].getLen() for at, name in enumerate(self._names(pattern, found))}
+
+    def _names(self, pattern: str, found) -> list[str]:
+        if not found:
+            return []
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        # Joined in the JVM, since fetching each name would take a round trip of its own.
+        joined = getattr(self._java, "scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        positions = range(len(found))
-        return [
-            "/".join(found[position].getPath().toString().split("/")[-depth:])
-            for position in (positions[-1:] if last_only else positions)
-        ]
+        return ["/".join(path.split("/")[-depth:]) for path in joined.split("\0")]
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
@@ -44,13 +60,51 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. It must not exist yet."""
-        draft, target = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
-        stream = self._system.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Create a file that must not exist yet."""
+        stream = self._system.create(self._child(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(target.toString())
+        self.note_made([name])
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Like ``write_text``, but readers see the file whole or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        if self.exists(name):
+            self.delete_own(draft)
+            raise FileExistsError(f"{self.address}/{name}")
+        self.move(draft, name)
+
+    def move(self, name: str, target: str) -> None:
+        """Rename a file or folder. It is no error if that has been done already."""
+        if not self.exists(parent := posixpath.dirname(target) or "."):
+            self._system.mkdirs(self._child(parent))
+        try:
+            moved = self._system.rename(self._child(name), self._child(target))
+        except Py4JJavaError:
+            if self.exists(name):
+                raise
+            return
+        if not moved and self.exists(name):
+            raise OSError(f"cannot move {name} to {target} in {self.address}")
+        if self.is_own(name):
+            _MADE_IN_THIS_RUN.discard(f"{self.address}/{name}")
+            self.note_made([target])
+
+    def note_made(self, names: Iterable[str]) -> None:
+        """Record files or folders that this process has just written, or is about to."""
+        _MADE_IN_THIS_RUN.update(f"{self.address}/{name}" for name in names)
+
+    def is_own(self, name: str) -> bool:
+        """Whether this process made the file or folder."""
+        return f"{self.address}/{name}" in _MADE_IN_THIS_RUN
+
+    def delete_own(self, name: str, with_content: bool = False) -> None:
+        """Delete a file or folder that this process made."""
+        if not self.is_own(name):
+            raise PermissionError(f"{self.address}/{name} was not made in this run")
+        self._system.delete(self._child(name), with_content)
+        _MADE_IN_THIS_RUN.discard(f"{self.address}/{name}")

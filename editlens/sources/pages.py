@@ -1,15 +1,16 @@
 """Reading changes from saved responses of the recent-changes service."""
 
+import itertools
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from editlens.frames import named
-from editlens.functions.json_values import JsonValue, with_json
+from editlens.frames import computed_once, named
+from editlens.functions.json_values import JsonValue, exactly_parsed, exactly_printed, with_json
 from editlens.operators.hours import in_windows
 from editlens.operators.joins import broadcast_if_small
 from editlens.runtime import cut_and_measure, cut_lineage, park
@@ -19,7 +20,7 @@ log = logging.getLogger(__name__)
 MAX_PAGES = 20
 
 # The outcomes of a fetch that returned less than its hour.
-CUT_SHORT = ("capped", "failed", "missing")
+CUT_SHORT = ("capped", "failed", "looped", "missing")
 
 # A fetch with up to this many cursors is followed inside one row, and a larger one by joins. Below
 # 1,000, Spark applies the rank filter that enforces the bound before the shuffle.
@@ -28,33 +29,42 @@ MAX_CURSORS_IN_ROW = 500
 RUN_COLUMNS = ("run_id", "window_start", "ingested_at")
 
 # A walk along the cursors of a fetch: the responses read, their number of changes, the cursor that
-# is wanted next ('' at the start, null after a last page), and whether requests for it only failed.
-_WALK_START = """CAST(struct(array(), 0, '', false) AS
-    STRUCT<responses: ARRAY<BIGINT>, changes: BIGINT, cursor: STRING, refused: BOOLEAN>)"""
+# is wanted next ('' at the start, null after a last page), and what keeps it from being followed.
+_WALK_START = """CAST(struct(array(), 0, '', NULL) AS
+    STRUCT<responses: ARRAY<BIGINT>, changes: BIGINT, cursor: STRING, obstacle: STRING>)"""
 
+_BODY = "struct<query: struct<recentchanges: array<{}>>, `continue`: struct<rccontinue: variant>>"
 
-def _advanced(answer: str) -> str:
+
+def _advanced(answer: str, follow_loops: bool) -> str:
     """SQL for ``walk`` after the answer to its cursor, which is null if none was saved."""
-    return f"""named_struct(
-        'responses', concat(walk.responses, array_compact(array({answer}.page.response_id))),
-        'changes', walk.changes + coalesce({answer}.page.changes, 0),
-        'cursor', if({answer}.page IS NULL, walk.cursor, {answer}.page.next_cursor),
-        'refused', {answer} IS NOT NULL AND {answer}.page IS NULL)"""
+    seen = "false" if follow_loops else f"array_contains(walk.responses, {answer}.page.response_id)"
+    obstacle = f"""CASE WHEN {answer} IS NULL THEN 'missing'
+                        WHEN {answer}.page IS NULL THEN 'failed'
+                        WHEN {seen} THEN 'looped' END"""
+    return f"""if({obstacle} IS NULL,
+        struct(array_append(walk.responses, {answer}.page.response_id) AS responses,
+               walk.changes + {answer}.page.changes AS changes,
+               {answer}.page.next_cursor AS cursor, NULL AS obstacle),
+        struct(walk.responses AS responses, walk.changes AS changes,
+               walk.cursor AS cursor, {obstacle} AS obstacle))"""
 
 
 def unpack_pages(pages: DataFrame) -> DataFrame:
     """One row per element of each sound response, ignoring cursors.
 
-    ``position`` counts from 1 and ``payload`` is the element as a variant, so that routing need not
-    parse it again. Failed requests and bodies that are cut off or hold no changes give no rows.
+    ``position`` counts from 1. ``payload`` is the element as a variant, so that routing need not
+    parse it again, and ``payload_text`` is its JSON, with every number as it was written. Failed
+    requests and bodies that are cut off or hold no changes give no rows.
     """
-    shape = "struct<query: struct<recentchanges: array<variant>>>"
-    parsed = with_json(pages.where("http_status = 200"), "body", "content", shape)
-    elements = parsed.selectExpr(
-        "* EXCEPT (http_status, body, content)",
-        "posexplode(content.query.recentchanges) AS (position, payload)",
-    )
-    return elements.withColumn("position", F.expr("position + 1L"))
+    sound = pages.where("http_status = 200").drop("http_status")
+    return _elements(with_json(sound, "body", "content", _BODY.format("variant")), "posexplode")
+
+
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """The responses that have status 200 although their body cannot be read as a JSON object."""
+    parsed = with_json(pages.where("http_status = 200"), "body", "content", _BODY.format("boolean"))
+    return parsed.where("content IS NULL").drop("content")
 
 
 class RecentChanges:
@@ -62,35 +72,48 @@ class RecentChanges:
 
     A response is usable if its status is 200 and its body a whole JSON object; of several for one
     cursor, the first counts. A fetch ends at a page without a further cursor, at a cursor without a
-    usable response, or after ``max_pages``. ``hours`` restricts the source to those load windows.
+    usable response, or after ``max_pages``. With ``None`` for that, it ends instead where a cursor
+    comes again. ``hours`` restricts the source to those load windows.
     """
 
     def __init__(
         self,
         pages: DataFrame,
         hours: Iterable[datetime] | None = None,
-        max_pages: int = MAX_PAGES,
+        max_pages: int | None = MAX_PAGES,
     ):
-        if max_pages < 1:
+        if max_pages is not None and max_pages < 1:
             raise ValueError("max_pages must be at least 1")
         self._pages = in_windows(pages, hours)
         self._max_pages = max_pages
+        # Changes are only counted here, and reading them as booleans avoids copying them.
+        self._requests = _parsed(self._pages, "boolean")
+
+    def changes(self, prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """One row per element of each page followed, by ``fetch_id``, ``page_no`` and position.
+
+        Each body is parsed once, for its cursor and its changes alike, and the result is stored.
+        So ``prepare`` is the place for work on the ``payload`` as a variant: it must keep every row
+        and the other columns. Without it, the ``payload`` is text.
+        """
+        elements = _elements(_parsed(self._pages, "variant"), "posexplode_outer")
+        as_text = elements.drop("payload").withColumnRenamed("payload_text", "payload")
+        stored = park(prepare(elements) if prepare else as_text, "elements")
+        self._requests = stored.where("position IS NULL OR position = 1")
 
-    def changes(self) -> DataFrame:
-        """One row per element of each page followed, by ``fetch_id``, ``page_no`` and position."""
         walks, totals = self._walked
         visits = walks.selectExpr("fetch_id", "posexplode(walk.responses) AS (visit, response_id)")
         visits = visits.selectExpr("fetch_id", "response_id", "visit + 1L AS page_no")
         visits = broadcast_if_small(visits, 24 * totals["visits"])
-        return unpack_pages(self._pages.join(visits, ["fetch_id", "response_id"])).select(
-            "fetch_id", "page_no", "position", "response_id", *RUN_COLUMNS, "payload"
-        )
+        followed = stored.where("position IS NOT NULL").join(visits, ["fetch_id", "response_id"])
+        leading = "fetch_id, page_no, position"
+        return followed.selectExpr(*leading.split(", "), f"* EXCEPT ({leading}, cursor, page)")
 
     def audit(self) -> DataFrame:
         """One row per fetch with its run, how far it got, and its ``outcome``.
 
-        That is ``complete``, ``capped`` by the page limit, ``failed`` if the next page was
-        requested in vain, or ``missing`` if no request for it was saved.
+        That is ``complete``, ``capped`` by the page limit, ``looped``, ``failed`` if the next page
+        was requested in vain, or ``missing`` if no request for it was saved.
         """
         saved = self._pages.groupBy("fetch_id").agg(
             *named(saved_responses="count(*)", **{name: f"min({name})" for name in RUN_COLUMNS})
@@ -117,8 +140,8 @@ class RecentChanges:
     @property
     def _outcome(self) -> str:
         return f"""CASE WHEN walk.cursor IS NULL THEN 'complete'
-                        WHEN size(walk.responses) = {self._max_pages} THEN 'capped'
-                        WHEN walk.refused THEN 'failed' ELSE 'missing' END"""
+                        WHEN size(walk.responses) = {self._max_pages or "NULL"} THEN 'capped'
+                        ELSE walk.obstacle END"""
 
     @cached_property
     def _walked(self) -> tuple[DataFrame, dict[str, int]]:
@@ -128,7 +151,7 @@ class RecentChanges:
             "visits": "coalesce(sum(array_size(walk.responses)), 0)",
             **{outcome: f"count_if({self._outcome} = '{outcome}')" for outcome in CUT_SHORT},
         }
-        answers = cut_lineage(_answers(self._pages))
+        answers = cut_lineage(_answers(self._requests))
         walks, totals = cut_and_measure(_walk_in_rows(answers, self._max_pages), **measures)
         if not totals["too_large"]:
             return walks, totals
@@ -136,11 +159,21 @@ class RecentChanges:
         return cut_and_measure(walks.where("walk IS NOT NULL").unionByName(joined), **measures)
 
 
-def _answers(pages: DataFrame) -> DataFrame:
-    """One ``answer`` per fetch and requested cursor; its ``page`` is null if none was usable."""
-    # Changes are only counted here, and reading them as booleans avoids copying them.
-    shape = """struct<query: struct<recentchanges: array<boolean>>,
-                      `continue`: struct<rccontinue: variant>>"""
+def _elements(parsed: DataFrame, explode: str) -> DataFrame:
+    """Swap the ``body`` of responses and its parsed ``content`` for their changes."""
+    exact = f"try_variant_get({exactly_parsed('body')}, '$.query.recentchanges', 'array<variant>')"
+    elements = computed_once(parsed, "exact", exact).selectExpr(
+        "* EXCEPT (body, content)", f"{explode}(content.query.recentchanges) AS (place, payload)"
+    )
+    return elements.selectExpr(
+        "* EXCEPT (exact, place)",
+        "place + 1L AS position",
+        f"{exactly_printed('get(exact, place)')} AS exact",
+    ).selectExpr("* EXCEPT (exact)", "coalesce(exact, to_json(payload)) AS payload_text")
+
+
+def _parsed(pages: DataFrame, element_type: str) -> DataFrame:
+    """Each response's ``content``, the ``cursor`` that it answers and, if usable, its ``page``."""
     # Real cursors get a prefix, which frees '' to stand for the first request's lack of one.
     cursor = "coalesce('>' || request_cursor, '')"
     next_cursor = JsonValue.of("content.`continue`.rccontinue").text
@@ -149,15 +182,23 @@ def _answers(pages: DataFrame) -> DataFrame:
         'changes', coalesce(array_size(content.query.recentchanges), 0),
         'next_cursor', '>' || nullif({next_cursor}, ''))"""
     usable = "http_status = 200 AND content IS NOT NULL"
-    return (
-        with_json(pages, "body", "content", shape)
-        .select("fetch_id", *named(cursor=cursor, page=f"CASE WHEN {usable} THEN {page} END"))
-        .groupBy("fetch_id", "cursor")
-        .agg(*named(answer="named_struct('page', min(page))"))
+    return with_json(pages, "body", "content", _BODY.format(element_type)).select(
+        "fetch_id",
+        "response_id",
+        *RUN_COLUMNS,
+        "body",
+        "content",
+        *named(cursor=cursor, page=f"CASE WHEN {usable} THEN {page} END"),
     )
 
 
-def _walk_in_rows(answers: DataFrame, max_pages: int) -> DataFrame:
+def _answers(requests: DataFrame) -> DataFrame:
+    """One ``answer`` per fetch and requested cursor; its ``page`` is null if none was usable."""
+    cursors = requests.groupBy("fetch_id", "cursor")
+    return cursors.agg(*named(answer="named_struct('page', min(page))"))
+
+
+def _walk_in_rows(answers: DataFrame, max_pages: int | None) -> DataFrame:
     """Walk each fetch over a map of its cursors; ``walk`` is null where they are too many."""
     place = F.row_number().over(Window.partitionBy("fetch_id").orderBy("cursor"))
     maps = (
@@ -166,21 +207,23 @@ def _walk_in_rows(answers: DataFrame, max_pages: int) -> DataFrame:
         .groupBy("fetch_id")
         .agg(*named(answers="map_from_entries(collect_list(struct(cursor, answer)))"))
     )
-    step = _advanced("try_element_at(answers, walk.cursor)")
-    walk = f"aggregate(sequence(1, {max_pages}), {_WALK_START}, (walk, page_no) -> {step})"
+    step = _advanced("try_element_at(answers, walk.cursor)", follow_loops=bool(max_pages))
+    steps = max_pages or "size(answers) + 1"
+    walk = f"aggregate(sequence(1, {steps}), {_WALK_START}, (walk, page_no) -> {step})"
     return maps.selectExpr(
         "fetch_id", f"CASE WHEN size(answers) <= {MAX_CURSORS_IN_ROW} THEN {walk} END AS walk"
     )
 
 
-def _walk_by_joins(fetches: DataFrame, answers: DataFrame, max_pages: int) -> DataFrame:
+def _walk_by_joins(fetches: DataFrame, answers: DataFrame, max_pages: int | None) -> DataFrame:
     """Walk the given fetches with one join per page, whatever their number of cursors."""
     walks = fetches.selectExpr("fetch_id", f"{_WALK_START} AS walk")
-    for page_no in range(1, max_pages + 1):
+    step = _advanced("answer", follow_loops=bool(max_pages))
+    for page_no in itertools.islice(itertools.count(1), max_pages):
         walks = (
             walks.selectExpr("*", "walk.cursor AS cursor")
             .join(answers, ["fetch_id", "cursor"], "left")
-            .selectExpr("fetch_id", f"{_advanced('answer')} AS walk")
+            .selectExpr("fetch_id", f"{step} AS walk")
         )
         if page_no % 5 == 0 or page_no == max_pages:
             walks = park(walks, "cursor-walk")

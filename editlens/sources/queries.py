@@ -16,7 +16,7 @@ def _member(key: str) -> JsonValue:
 
 _RCID = f"{_member('rcid').integer} AS rcid"
 _TITLE = f"{_member('title').text} AS title"
-_PAYLOAD = "to_json(payload) AS payload"
+_PAYLOAD = "payload_text AS payload"
 
 
 def unpack_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +30,10 @@ def unpack_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_changes_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes reached by following each fetch's cursors; fetches cut short are logged."""
     source = pages.RecentChanges(read_table(spark, data_dir, "api_pages"))
+    columns = ("* EXCEPT (payload, payload_text)", _RCID, _PAYLOAD)
+    changes = source.changes(lambda elements: elements.selectExpr(*columns))
     source.report_cut_short()
-    return source.changes().selectExpr("* EXCEPT (payload)", _RCID, _PAYLOAD)
+    return changes
 
 
 def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ It returns every response unparsed, failed tries included, in the schema of save
 
 Options, besides ``endpoint`` and ``hours`` (UTC, comma-separated):
 
-- ``max_pages``: pages followed per hour, 20 by default
+- ``max_pages``: pages followed per hour; by default all, until the cursors end or come again
 - ``connections``: hours fetched at the same time, 4 by default
 - ``pause``: seconds between pages, 0.5 by default
 - ``retries`` and ``retry_wait``: further tries of a failed request, 2 by default, and the seconds
@@ -38,7 +38,6 @@ from pyspark.sql.types import StructType
 
 from editlens.operators.hours import EDIT_TYPES
 from editlens.schemas import PAGE
-from editlens.sources.pages import MAX_PAGES
 
 PAGE_SIZE = 500
 
@@ -98,7 +97,7 @@ class HourReader(DataSourceReader):
         moments = map(_utc, filter(None, options["hours"].split(",")))
         self.hours = sorted({moment.replace(minute=0, second=0) for moment in moments})
         self.clock = _utc(options.get("clock") or datetime.now(UTC).isoformat())
-        self.max_pages = int(options.get("max_pages", MAX_PAGES))
+        self.max_pages = int(limit) if (limit := options.get("max_pages")) else None
         self.connections = int(options.get("connections", 4))
         self.pause = float(options.get("pause", 0.5))
         retry_wait, retries = float(options.get("retry_wait", 5)), int(options.get("retries", 2))
@@ -110,16 +109,19 @@ class HourReader(DataSourceReader):
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         for hour in partition.value:
-            fetch_id = _fetch_id(hour, self.clock)
-            run = (f"scheduled__{hour.isoformat()}+00:00", hour, self.clock)
-            response_ids = itertools.count(1)
-            cursor = None
-            for page_no in range(self.max_pages):
-                tries, next_cursor = self._request(hour, cursor, self.pause if page_no else 0)
-                for response in tries:
-                    yield next(response_ids), fetch_id, *run, cursor, *response
-                if not (cursor := next_cursor):
-                    break
+            yield from self.fetch(hour, _fetch_id(hour, self.clock))
+
+    def fetch(self, hour: datetime, fetch_id: int) -> Iterator[tuple]:
+        """Follow the cursors of one hour and give every response as a row."""
+        run = (f"scheduled__{hour.isoformat()}+00:00", hour, self.clock)
+        response_ids = itertools.count(1)
+        cursor, followed = None, set()
+        while cursor not in followed and len(followed) != self.max_pages:
+            tries, next_cursor = self._request(hour, cursor, self.pause if followed else 0)
+            for response in tries:
+                yield next(response_ids), fetch_id, *run, cursor, *response
+            followed.add(cursor)
+            cursor = next_cursor or None
 
     def _request(
         self, hour: datetime, cursor: str | None, pause: float

@@ -1,37 +1,43 @@
-"""Tables on plain files that can be rewritten without a moment in which rows are missing.
+"""Plain folders of Parquet or JSON that can be rewritten without the risk of losing rows.
 
 Spark's own overwrite deletes first and writes second, so a job that stops in between loses the
-table, and a repeated append doubles it. Here each write goes to a new folder, and one small file
-under ``_versions`` then names the folders that make up the table. Until that file appears, readers
-see the previous version. Nothing is ever deleted; ``superseded`` lists what retention may remove.
+table, and a repeated append doubles it. Here Spark writes under ``_staging``, one small file under
+``_versions`` commits the write, and then the new files are moved in and the replaced ones out.
+Whoever next opens the table finishes moves that were interrupted. So the folder holds exactly the
+live rows, and any tool can read it.
+
+Only what this process wrote is ever deleted. Replaced files of earlier runs are set aside under
+``_retired``, where the storage's own retention rules can expire them.
 """
 
 import json
 import posixpath
+import re
 import uuid
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, partial
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from editlens.runtime import run_together
+from editlens.frames import overall
+from editlens.runtime import cut_and_measure, run_together
 from editlens.schemas import conform
 from editlens.sources.files import Folder
 
-# The partition of rows that were written without being sorted into partition folders.
-UNFILED = ""
-
-# What Spark calls the partition folder of null values.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# What identifies a write, so that it can be skipped if repeated: a writer's name and its step.
+# How far each writer has come, so that a repeated step can be skipped.
 Marks = Mapping[str, int]
 NO_MARKS: Marks = MappingProxyType({})
 
+RETIRED = "_retired"
+
+_STAGING, _VERSIONS, _RECEIPTS, _FEED = "_staging", "_versions", "_receipts", "_feed"
+_REPLACED = "replaced"
+_DIGITS = 10
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table first. Nothing was lost; run the job again."""
@@ -39,44 +45,40 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the partition held by each folder, and how far each writer has come."""
+    """How many writes a table has taken, the name of the last, and the files it started from."""
 
     number: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
+    write: str = ""
+    originals: Sequence[str] = ()
     marks: dict[str, int] = field(default_factory=dict)
 
-    @property
-    def partitions(self) -> set[str]:
-        return set(self.folders.values())
-
     def covers(self, marks: Marks) -> bool:
         """Whether the write that ``marks`` identify is part of this version already."""
         seen = [self.marks.get(writer, -1) >= step for writer, step in marks.items()]
         return bool(seen) and all(seen)
 
-    def followed_by(
-        self, added: dict[str, str], dropped: Collection[str], marks: Marks
-    ) -> "Version":
-        """The next version: the ``added`` folders in place of the ``dropped`` partitions."""
-        kept = {name: held for name, held in self.folders.items() if held not in dropped}
-        return Version(self.number + 1, kept | added, {**self.marks, **marks})
+
+def written_in(name: str) -> int:
+    """The version that wrote a data file, which its name begins with; 1 for an original."""
+    return 1 if _is_original(name) else int(posixpath.basename(name)[:_DIGITS])
 
 
 @dataclass(frozen=True)
 class Table:
-    """A typed table at ``path``, for one writing job at a time and any number of readers.
+    """A typed table at ``path``, for one writing job at a time.
 
-    ``partition_by`` maps each level of partition folders to the SQL expression that names it. With
-    ``unfiled_appends``, appended rows stay apart from those folders until they are rewritten.
+    ``partition_by`` maps each level of partition folders to the SQL expression that names it. As
+    with any folder, a DataFrame cannot be used after its files have been replaced. With
+    ``keep_history``, even files of this run are retired instead of deleted, until ``reclaim``.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Mapping[str, str] = field(default_factory=dict)
-    unfiled_appends: bool = False
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    keep_history: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
@@ -86,76 +88,97 @@ class Table:
             raise FileNotFoundError(f"no table at {path}")
         return cls(spark, path, StructType.fromJson(stored["schema"]), **stored["layout"])
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        folder = Folder(spark, path)
+        return not folder.is_file() and folder.exists(_VERSIONS)
+
+    def as_stored(self) -> "Table":
+        """This table with the columns it has now, which a migration may have added to."""
+        stored = _read_version_file(self._folder)
+        return replace(self, schema=StructType.fromJson(stored["schema"])) if stored else self
+
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def version(self, number: int | None = None) -> Version:
-        """The given version, or the current one. Version 0 is the table before its first write."""
-        stored = _read_version_file(self._folder, number)
-        if stored is None and number:
-            raise FileNotFoundError(f"{self.path} has no version {number}")
-        return Version(**stored["version"]) if stored else Version()
+    def version(self) -> Version:
+        """The current version, with its files in place. Version 0 is before the first write."""
+        stored = _read_version_file(self._folder)
+        version = Version(**stored["version"]) if stored else Version()
+        if self._folder.exists(f"{_STAGING}/{version.write}/{_REPLACED}"):
+            self._settle(version)
+        return version
 
-    def retains(self, number: int) -> bool:
-        """Whether an earlier version can still be read, or retention has removed part of it."""
-        try:
-            replaced = self.version(number).folders.keys() - self.version().folders.keys()
-        except FileNotFoundError:
-            return False
-        return all(Folder(self.spark, _locate(self.path, name)).exists() for name in replaced)
-
-    def read(
-        self, partitions: Collection[str] | None = None, version: Version | None = None
-    ) -> DataFrame:
-        """Read all or some partitions. The result stays the same whatever is written later."""
-        folders = (version or self.version()).folders
-        return self._scan(
-            name for name, held in folders.items() if partitions is None or held in partitions
-        )
-
-    def read_only_in(self, version: Version, other: Version) -> DataFrame:
-        """Read the folders that ``version`` has and ``other`` lacks."""
-        return self._scan(version.folders.keys() - other.folders.keys())
-
-    def partition_name(self) -> Column:
-        """The partition that a row belongs in, such as ``event_date=2026-01-05``."""
-        levels = [
-            f"concat('{name}=', coalesce(CAST({value} AS STRING), '{_NULL_PARTITION}'))"
-            for name, value in self.partition_by.items()
-        ]
-        return F.concat_ws("/", *map(F.expr, levels))
-
-    def locations(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files themselves."""
-        return [_locate(self.path, name) for name in sorted(self.version().folders)]
+    def files(self) -> list[str]:
+        """The data files, by name within the table, after any originals, by address."""
+        return [*self.version().originals, *self._folder.matching(self._data_files)]
+
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes in each of the table's own data files."""
+        return self._folder.sizes(self._data_files)
+
+    def partitions(self) -> set[str]:
+        """The partitions that have rows, such as ``event_date=2026-01-05``."""
+        return {posixpath.dirname(name) for name in self.files() if not _is_original(name)}
+
+    def retired_since(self, number: int) -> list[str]:
+        """The files of a version that later ones replaced, as far as they are still kept."""
+        retired = self._folder.matching(f"{RETIRED}/*/*.{self.file_format}.retired")
+        return [name for name in retired if written_in(name) <= number < int(name.split("/")[1])]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Read all rows, or those of some partitions."""
+        names = self._files_in(partitions)
+        if partitions is None and names and not _is_original(names[0]):
+            return self._scan([self.path])
+        return self.read_files(names)
+
+    def read_files(self, names: Iterable[str]) -> DataFrame:
+        """Read some of ``files`` or of ``retired_since``."""
+        if paths := [self.locate(name) for name in sorted(names)]:
+            return self._scan(paths)
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+        return self.spark.range(1).select(*nulls).limit(0)
+
+    def locate(self, name: str) -> str:
+        """The path of one of ``files``."""
+        return name if _is_original(name) else posixpath.join(self.path, name)
 
     def create(self, start_from: Iterable[str] = ()) -> None:
         """Create the table unless it exists, either empty or as a copy of files or folders.
 
-        The copy takes no time or space: it reads the original files, which no write ever touches.
-        They must stay in place until the table has been rewritten.
+        The copy takes no time or space: it reads these originals, which no write ever touches. They
+        must stay in place, and other tools miss their rows, until the table has been rewritten.
         """
         if self.version().number:
             return
         originals = [Folder(self.spark, path) for path in start_from]
         if absent := [original.address for original in originals if not original.exists()]:
             raise FileNotFoundError(", ".join(absent))
-        self._publish(Version(1, {original.address: UNFILED for original in originals}))
+        self._publish(Version(1, originals=[original.address for original in originals]))
 
-    def append(self, rows: DataFrame, marks: Marks = NO_MARKS) -> None:
-        """Add rows, unless the table has seen these ``marks`` already."""
-        base = self.version()
-        if not base.covers(marks):
-            added = self._write(rows, base, unfiled=self.unfiled_appends)
-            self._publish(base.followed_by(added, (), marks))
+    def append(
+        self, rows: DataFrame, marks: Marks = NO_MARKS, once_per: Sequence[str] = ()
+    ) -> None:
+        """Add rows, unless the table has seen these ``marks`` already.
 
-    def replace_written(self, rows: DataFrame, marks: Marks = NO_MARKS) -> None:
-        """Like ``append``, but the partitions that the rows fall in lose what they held."""
+        The values of the columns ``once_per``, which need not be the table's, are stored in the
+        same step as receipts, and rows that have a receipt are left out. Name a time column first:
+        it limits which receipts are read.
+        """
         base = self.version()
-        if not base.covers(marks):
-            added = self._write(rows, base)
-            self._publish(base.followed_by(added, set(added.values()), marks))
+        if base.covers(marks):
+            return
+        if once_per and self._folder.exists(_RECEIPTS):
+            receipts = self.spark.read.schema(rows.select(*once_per).schema)
+            seen = receipts.parquet(posixpath.join(self.path, _RECEIPTS, "*"))
+            recent = seen.where(F.col(once_per[0]) >= overall(rows, f"min({once_per[0]})"))
+            rows, fresh = cut_and_measure(rows.join(recent, list(once_per), "anti"), n="count(*)")
+            if not fresh["n"]:
+                return
+        beside = {_RECEIPTS: rows.select(*once_per).distinct()} if once_per else {}
+        self._commit(base, self.gathered(rows), [], marks, beside | self._for_feed(base, rows))
 
     def replace(
         self,
@@ -170,64 +193,169 @@ class Table:
         ``marks`` are only recorded.
         """
         base = base or self.version()
-        dropped = base.partitions if partitions is None else partitions
-        self._publish(base.followed_by(self._write(rows, base), dropped, marks))
-
-    def superseded(self) -> list[str]:
-        """Old version files and the folders of replaced or abandoned writes, never running ones."""
-        current = self.version()
-        versions = self._folder.matching(_version_file(None))
-        unused = [name for name in versions if name < _version_file(current.number)] + [
-            name
-            for write in self._folder.matching("write=*")
-            if write < _write_prefix(current.number + 1)
-            for name in self._partition_folders(write) or [write]
-            if name not in current.folders
-        ]
-        return [posixpath.join(self.path, name) for name in unused]
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [_locate(self.path, name) for name in sorted(folders)]
-        if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+        self._commit(base, self.gathered(rows), self._files_in(partitions), marks, {})
+
+    def replace_written(self, rows: DataFrame) -> None:
+        """``replace`` just the partitions that the rows fall in."""
+        self._commit(self.version(), self.gathered(rows), None, NO_MARKS, {})
+
+    def replace_files(
+        self,
+        base: Version,
+        names: Collection[str],
+        filed: DataFrame,
+        marks: Marks = NO_MARKS,
+        news: DataFrame | None = None,
+    ) -> None:
+        """Swap some ``files`` for ``filed`` or ``gathered`` rows; ``news`` go to the ``feed``."""
+        self._commit(base, filed, names, marks, self._for_feed(base, news))
+
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """Rows checked against the schema, with the columns that name their partitions."""
+        levels = {name: F.expr(value) for name, value in self.partition_by.items()}
+        return conform(rows, self.schema).withColumns(levels)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``filed`` rows that make few files per partition, while a hot one is split over tasks."""
+        filed = self.filed(rows)
+        return filed.hint("rebalance", *self.partition_by) if self.partition_by else filed
+
+    def feed(self) -> str:
+        """Files to stream: the rows as of the first call, and then what each write brings anew.
+
+        Rewrites do not show there. A table keeps no feed until it is asked for one, and that first
+        call is a write.
+        """
+        base = self.version()
+        if _FEED not in base.marks:
+            self._commit(base, None, [], {_FEED: base.number}, {_FEED: self.read()})
+        return posixpath.join(self.path, _FEED, "*")
+
+    def reclaim(self) -> list[str]:
+        """Delete the retired files that this run wrote, and return those of earlier runs."""
+        retired = self._folder.matching(f"{RETIRED}/*/*")
+        earlier = [name for name in retired if not self._folder.is_own(name)]
+        for name in set(retired).difference(earlier):
+            self._folder.delete_own(name)
+        return [self.locate(name) for name in earlier]
+
+    @property
+    def _levels(self) -> list[str]:
+        return [f"{name}=*" for name in self.partition_by]
+
+    @property
+    def _data_files(self) -> str:
+        return posixpath.join(*self._levels, f"{'[0-9]' * _DIGITS}-*")
+
+    def _files_in(self, partitions: Collection[str] | None) -> list[str]:
+        if partitions is None:
+            return self.files()
+        return [name for name in self.files() if posixpath.dirname(name) in partitions]
+
+    def _for_feed(self, base: Version, rows: DataFrame | None) -> dict[str, DataFrame]:
+        is_wanted = _FEED in base.marks and rows is not None
+        return {_FEED: conform(rows, self.schema)} if is_wanted else {}
+
+    def _scan(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         if self.partition_by.keys() & self.schema.names:
-            return reader.load(paths, basePath=self.path, **self.options).select(self.schema.names)
-        return reader.load(paths, **self.options)
-
-    def _write(self, rows: DataFrame, base: Version, unfiled: bool = False) -> dict[str, str]:
-        """Write rows for the version after ``base``; returns the partition of each new folder."""
-        write = _write_prefix(base.number + 1) + uuid.uuid4().hex[:12]
-        rows = conform(rows, self.schema)
-        levels = {} if unfiled else self.partition_by
-        if levels:
-            # Rebalancing gathers each partition into few files, yet splits a hot one over tasks.
-            rows = rows.withColumns({name: F.expr(value) for name, value in levels.items()})
-            rows = rows.hint("rebalance", *levels)
-        writer = rows.write.format(self.file_format).partitionBy(*levels)
-        writer.save(posixpath.join(self.path, write), **self.options)
-
-        names = self._partition_folders(write) if levels else [write]
-        return {name: name.partition("/")[2] for name in names}
-
-    def _partition_folders(self, write: str) -> list[str]:
-        levels = [f"{name}=*" for name in self.partition_by]
-        return self._folder.matching(posixpath.join(write, *levels))
+            reader = reader.option("basePath", self.path)
+        rows = reader.load(paths, **self.options)
+        return rows.select(*(f"`{name}`" for name in self.schema.names))
+
+    def _commit(
+        self,
+        base: Version,
+        filed: DataFrame | None,
+        replaced: Collection[str] | None,
+        marks: Marks,
+        beside: Mapping[str, DataFrame],
+    ) -> None:
+        """Write rows, and others ``beside`` them, in place of some files or their partitions."""
+        write = f"{base.number + 1:0{_DIGITS}d}-{uuid.uuid4().hex}"
+        stage = f"{_STAGING}/{write}"
+        self._folder.note_made([stage])
+        steps = [partial(self._stage_beside, stage, name, rows) for name, rows in beside.items()]
+        if filed is not None:
+            steps.append(partial(self._stage_rows, stage, filed))
+        *_, written = run_together(self.spark, steps)
+        if self.version().number != base.number:
+            raise ConcurrentWriteError(f"{self.path} was changed by another job")
+
+        replaced = set(self._files_in(written) if replaced is None else replaced)
+        own_files = sorted(replaced.difference(base.originals))
+        self._folder.write_text(f"{stage}/{_REPLACED}", json.dumps(own_files))
+        originals = [address for address in base.originals if address not in replaced]
+        version = Version(base.number + 1, write, originals, {**base.marks, **marks})
+        self._publish(version)
+        self._settle(version)
+
+    def _stage_rows(self, stage: str, filed: DataFrame) -> set[str]:
+        """Returns the partitions written."""
+        writer = filed.write.format(self.file_format).partitionBy(*self.partition_by)
+        writer.save(posixpath.join(self.path, stage, "rows"), **self.options)
+        folders = self._folder.matching(posixpath.join(stage, "rows", *self._levels))
+        return {name.removeprefix(f"{stage}/rows").lstrip("/") for name in folders}
+
+    def _stage_beside(self, stage: str, name: str, rows: DataFrame) -> None:
+        rows.write.parquet(posixpath.join(self.path, stage, name))
 
     def _publish(self, version: Version) -> None:
         layout = {
             "partition_by": dict(self.partition_by),
-            "unfiled_appends": self.unfiled_appends,
             "file_format": self.file_format,
             "options": dict(self.options),
         }
         content = {"version": asdict(version), "layout": layout, "schema": self.schema.jsonValue()}
         try:
-            self._folder.publish_text(_version_file(version.number), json.dumps(content, indent=1))
+            name = f"{_VERSIONS}/{version.number:0{_DIGITS}d}.version"
+            self._folder.publish_text(name, json.dumps(content, indent=1))
         except FileExistsError as clash:
             raise ConcurrentWriteError(f"{self.path} was changed by another job") from clash
 
+    def _settle(self, version: Version) -> None:
+        """Move a committed write in and what it replaces out. Every step can be repeated."""
+        folder, stage = self._folder, f"{_STAGING}/{version.write}"
+        number, is_own = version.write[:_DIGITS], folder.is_own(stage)
+        replaced = json.loads(folder.read_text(f"{stage}/{_REPLACED}"))
+
+        # Files beside the rows get another ending, so that no tool takes them for the table's.
+        moves = {
+            name: f"{name.removeprefix(f'{stage}/')}.beside"
+            for name in folder.matching(f"{stage}/_*/part-*")
+        }
+        for name in folder.matching(posixpath.join(stage, "rows", *self._levels, "part-*")):
+            partition, file = posixpath.split(name.removeprefix(f"{stage}/rows/"))
+            # A task gives its files the same name in every partition.
+            unique = f"{uuid.uuid5(uuid.NAMESPACE_URL, name).hex}.{file.partition('.')[2]}"
+            moves[name] = posixpath.join(partition, f"{number}-{unique}")
+        if is_own:
+            new_folders = [name for name in _folders_of(moves.values()) if not folder.exists(name)]
+            folder.note_made([*moves.values(), *new_folders])
+        for name, target in moves.items():
+            folder.move(name, target)
+
+        def retire(name: str, is_kept: bool = False, with_content: bool = False) -> None:
+            if folder.is_own(name) and not is_kept:
+                folder.delete_own(name, with_content)
+            else:
+                label = posixpath.basename(name)
+                label = name.replace("/", ",") if "=" in label else label
+                folder.move(name, f"{RETIRED}/{number}/{label}.retired")
+
+        for name in replaced:
+            retire(name, self.keep_history)
+        for name in _folders_of(replaced):
+            if not folder.matching(f"{name}/*"):
+                retire(name)
+        for name in folder.matching(f"{_VERSIONS}/*.version"):
+            if written_in(name) < version.number:
+                retire(name)
+        # Earlier writes that were abandoned go too. This one is last: its absence means settled.
+        for name in sorted(folder.matching(f"{_STAGING}/*"), key=stage.__eq__):
+            if written_in(name) <= version.number:
+                retire(name, with_content=True)
+
 
 def save_result(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path`` and return them as read back."""
@@ -245,18 +373,17 @@ def save_results(results: Mapping[str, DataFrame], folder: str) -> dict[str, Dat
     return dict(zip(results, run_together(spark, writes)))
 
 
-def _locate(table_path: str, folder: str) -> str:
-    return posixpath.join(table_path, folder) if folder.startswith("write=") else folder
-
-
-def _write_prefix(number: int) -> str:
-    return f"write={number:010d}_"
+def _is_original(name: str) -> bool:
+    """Originals are named by addresses, which have a scheme."""
+    return bool(re.match(r"[\w+.-]+:/", name))
 
 
-def _version_file(number: int | None) -> str:
-    return "_versions/*.json" if number is None else f"_versions/{number:010d}.json"
+def _folders_of(names: Iterable[str]) -> list[str]:
+    """The folders that lead to the named files, each before the one that holds it."""
+    paths = {name[: slash.start()] for name in names for slash in re.finditer("/", name)}
+    return sorted(paths, reverse=True)
 
 
-def _read_version_file(folder: Folder, number: int | None = None) -> dict | None:
-    names = folder.matching(_version_file(number), last_only=True)
-    return json.loads(folder.read_text(names[0])) if names else None
+def _read_version_file(folder: Folder) -> dict | None:
+    names = folder.matching(f"{_VERSIONS}/*.version")
+    return json.loads(folder.read_text(names[-1])) if names else None

@@ -9,48 +9,56 @@ from editlens import schemas
 from editlens.frames import stacked
 from editlens.functions.times import date_of
 from editlens.sources.archive import Archive
-from editlens.sources.datasets import StoredTables, table_locations
-from editlens.sources.tables import UNFILED, Table
+from editlens.sources.datasets import StoredTables, has_table, plain_path
+from editlens.sources.run_log import RunLog
+from editlens.sources.tables import Table
 
 
-def edit_table(spark: SparkSession, path: str) -> Table:
-    """A table of edits. Deduplicated rows lie in folders by event date, appended ones unfiled."""
+def edit_table(spark: SparkSession, path: str, keep_history: bool = False) -> Table:
+    """A table of edits, in folders by event date."""
     by_date = {"event_date": "CAST(event_timestamp AS DATE)"}
-    return Table(spark, path, schemas.EDIT, by_date, unfiled_appends=True)
+    return Table(spark, path, schemas.EDIT, by_date, keep_history=keep_history).as_stored()
 
 
 def edits_between(table: Table, first: date, last: date) -> DataFrame:
-    """The edits made from ``first`` to ``last``, without opening the folders of other dates."""
-    version = table.version()
-    wanted = {
-        partition
-        for partition in version.partitions
-        if partition == UNFILED or f"event_date={first}" <= partition <= f"event_date={last}"
-    }
-    return table.read(wanted, version).where(date_of("event_timestamp").between(first, last))
+    """The edits made from ``first`` to ``last``, without opening the files of other dates."""
+    originals = table.version().originals
+    wanted = [
+        name
+        for name in table.files()
+        if name in originals
+        or f"event_date={first}" <= posixpath.dirname(name) <= f"event_date={last}"
+    ]
+    return table.read_files(wanted).where(date_of("event_timestamp").between(first, last))
 
 
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder. ``keep_history`` applies to the two edit tables."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep_history: bool = False):
         self.spark = spark
         self.path = path
-        self.edits = edit_table(spark, self.folder(schemas.HUMAN_TABLE))
-        self.bot_edits = edit_table(spark, self.folder(schemas.BOT_TABLE))
+        self._keep_history = keep_history
         self.dead_letters = Table(
             spark, self.folder(schemas.DEAD_LETTER_TABLE), schemas.DEAD_LETTER
         )
         self.archive = Archive(spark, self.folder("archive"))
-        self.edit_tables = {schemas.HUMAN_TABLE: self.edits, schemas.BOT_TABLE: self.bot_edits}
-        self.tables = {**self.edit_tables, schemas.DEAD_LETTER_TABLE: self.dead_letters}
+        self.run_log = RunLog(spark, self.folder(schemas.RUN_TABLE))
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str, copy_of: str | None = None) -> "Warehouse":
-        """Create the tables that are missing, empty or as copies of those in a data folder."""
-        warehouse = cls(spark, path)
+    def create(
+        cls, spark: SparkSession, path: str, copy_of: str | None = None, keep_history: bool = False
+    ) -> "Warehouse":
+        """Create the tables that are missing, empty or as copies of those in a data folder.
+
+        The run log is copied too, if the data folder has one.
+        """
+        warehouse = cls(spark, path, keep_history)
         for name, table in warehouse.tables.items():
-            table.create(table_locations(spark, copy_of, name) if copy_of else ())
+            _start(table, copy_of, name)
+        warehouse.archive.table.create()
+        has_log = copy_of and has_table(spark, copy_of, schemas.RUN_TABLE)
+        _start(warehouse.run_log.table, copy_of if has_log else None, schemas.RUN_TABLE)
         return warehouse
 
     @classmethod
@@ -61,11 +69,32 @@ class Warehouse:
             raise FileNotFoundError(f"no warehouse at {path}")
         return warehouse
 
+    @property
+    def edits(self) -> Table:
+        return edit_table(self.spark, self.folder(schemas.HUMAN_TABLE), self._keep_history)
+
+    @property
+    def bot_edits(self) -> Table:
+        return edit_table(self.spark, self.folder(schemas.BOT_TABLE), self._keep_history)
+
+    @property
+    def edit_tables(self) -> dict[str, Table]:
+        return {schemas.HUMAN_TABLE: self.edits, schemas.BOT_TABLE: self.bot_edits}
+
+    @property
+    def tables(self) -> dict[str, Table]:
+        return {**self.edit_tables, schemas.DEAD_LETTER_TABLE: self.dead_letters}
+
+    @property
+    def outputs(self) -> dict[str, Table]:
+        """The three tables and the archive."""
+        return {**self.tables, "archive": self.archive.table}
+
     def folder(self, name: str) -> str:
         return posixpath.join(self.path, name)
 
     def read(self) -> StoredTables:
-        """The three tables as they are now; later loads do not change the result."""
+        """The three tables as they are now."""
         return StoredTables(self.edits.read(), self.bot_edits.read(), self.dead_letters.read())
 
     def read_all_edits(self) -> DataFrame:
@@ -73,7 +102,17 @@ class Warehouse:
         return stacked("table_name", {name: t.read() for name, t in self.edit_tables.items()})
 
     def read_all_outputs(self) -> DataFrame:
-        """The ``ingested_at`` and ``byte_delta`` of every row in the tables and the archive."""
-        outputs = {**self.read().by_name(), "archive": self.archive.read()}
-        shared = schemas.record(ingested_at=schemas.TIME, byte_delta=schemas.INTEGER)
-        return stacked("output_name", {name: rows.to(shared) for name, rows in outputs.items()})
+        """Every row of the ``outputs`` in the edit columns, most of them null for dead letters."""
+        shared = schemas.EDIT.toNullable()
+        return stacked("output_name", {n: t.read().to(shared) for n, t in self.outputs.items()})
+
+
+def _start(table: Table, data_dir: str | None, name: str) -> None:
+    """Plain inputs are referred to. Another warehouse moves its files, so its rows are copied."""
+    if data_dir is None:
+        table.create()
+    elif path := plain_path(table.spark, data_dir, name):
+        table.create([path])
+    elif not table.version().number:
+        source = Table.open(table.spark, posixpath.join(data_dir, name))
+        Table(table.spark, table.path, source.schema, table.partition_by).replace(source.read())

@@ -6,15 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from editlens import schemas
 from editlens.operators.changes import DEFAULT_SITE, Site
 from editlens.plans.loading import archive_batch, merge_batch, route_batch
 from editlens.plans.merging import upsert
-from editlens.runtime import run_together
-from editlens.sources.pages import unpack_pages
-from editlens.sources.tables import Marks
+from editlens.runtime import cut_and_measure, cut_lineage, run_together
+from editlens.sources.pages import unpack_pages, unreadable_pages
+from editlens.sources.tables import Marks, Table
 from editlens.sources.warehouse import Warehouse, edit_table
 from editlens.streaming.sinks import for_each_batch
 
+# The table of the warehouse for responses that claim success but cannot be read.
+UNREADABLE_PAGES = "unreadable_pages"
+
 
 def load_page_batch(
     warehouse: Warehouse, pages: DataFrame, marks: Marks, site: Site = DEFAULT_SITE
@@ -27,10 +31,18 @@ def load_page_batch(
     steps = [
         partial(archive_batch, warehouse, batch, whole_runs=False),
         partial(merge_batch, warehouse, batch),
+        partial(_record_unreadable, warehouse, pages, marks),
     ]
     run_together(warehouse.spark, steps)
 
 
+def _record_unreadable(warehouse: Warehouse, pages: DataFrame, marks: Marks) -> None:
+    unreadable, size = cut_and_measure(unreadable_pages(pages), pages="count(*)")
+    if size["pages"]:
+        table = Table(warehouse.spark, warehouse.folder(UNREADABLE_PAGES), schemas.PAGE)
+        table.append(unreadable.hint("rebalance"), marks)
+
+
 def load_page_stream(
     pages: DataFrame, output: str, every: timedelta | None = None, site: Site = DEFAULT_SITE
 ) -> StreamingQuery:
@@ -47,4 +59,4 @@ def keep_latest(edits: DataFrame, output: str, every: timedelta | None = None) -
     """
     table = edit_table(edits.sparkSession, output)
     table.create()
-    return for_each_batch(edits, lambda batch, _: upsert(table, batch), output, every)
+    return for_each_batch(edits, lambda batch, _: upsert(table, cut_lineage(batch)), output, every)

@@ -7,6 +7,7 @@ that ends a session, so it never belongs to two of an editor's sessions.
 """
 
 import posixpath
+from bisect import bisect_left, bisect_right
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from editlens import schemas
 from editlens.frames import named
 from editlens.functions.times import duration, whole_seconds
-from editlens.runtime import cut_and_measure, cut_lineage
+from editlens.runtime import cut_lineage
 from editlens.sources.tables import Marks, Table
 from editlens.streaming.sinks import for_each_batch
 
@@ -31,6 +32,8 @@ SESSION = schemas.record(
     net_bytes=schemas.INTEGER,
 )
 
+_SPAN = {"first_day": "CAST(session_start AS DATE)", "last_day": "CAST(session_end AS DATE)"}
+
 _ACTIVITY = schemas.record(
     user=schemas.TEXT,
     slot=schemas.INTEGER,
@@ -50,35 +53,43 @@ def track_sessions(
 
 
 class Sessions:
-    """The sessions at ``path``, in folders by the day they end. Keep ``gap`` fixed for a path."""
+    """The sessions at ``path``, in folders by first and last day. Keep a path's ``gap`` fixed."""
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP):
         if gap < timedelta(seconds=1):
             raise ValueError("gap must be at least one second")
         self._gap = gap
-        self._activity = Table(
-            spark, posixpath.join(path, "activity"), _ACTIVITY, {"day": "CAST(last_edit AS DATE)"}
-        )
-        self.table = Table(spark, path, SESSION, {"day": "CAST(session_end AS DATE)"})
+        by_day = {"day": "CAST(last_edit AS DATE)"}
+        self._activity = Table(spark, posixpath.join(path, "_state/activity"), _ACTIVITY, by_day)
+        self.table = Table(spark, path, SESSION, _SPAN)
         self.table.create()
 
     def absorb(self, edits: DataFrame, marks: Marks) -> None:
-        """Take in a batch, recounting only the sessions that it starts, extends or unites."""
-        reach = f"CAST(min(first_edit) - INTERVAL '{self._gap.total_seconds()}' SECOND AS DATE)"
-        arrived, oldest = cut_and_measure(self._summarised(edits), day=f"concat('day=', {reach})")
-        if oldest["day"] is None:
+        """Take in a batch, recounting only the sessions that it starts, extends or unites.
+
+        It reads just the sessions of its own editors, and only from the folders that come within
+        one gap of its own days, however late an edit is.
+        """
+        arrived = cut_lineage(self._summarised(edits))
+        gap = duration(self._gap)
+        near = sorted(_days(arrived, F.col("first_edit") - gap, F.col("last_edit") + gap))
+        if not near:
             return
         self._activity.append(arrived, marks)
 
-        in_reach = {day for day in self.table.version().partitions if day >= oldest["day"]}
-        parts = cut_lineage(self._parts_of_changed_sessions(arrived, self.table.read(in_reach)))
+        in_reach = {name for name in self.table.partitions() if _spans_any(name, near)}
+        stored = self.table.read(in_reach).join(arrived.select("user").distinct(), "user", "semi")
+        parts = cut_lineage(self._parts_of_changed_sessions(arrived, stored))
         changed = parts.where("opens").select("user", "session_start", "session_end")
-        dates = "explode(sequence(CAST(session_start AS DATE), CAST(session_end AS DATE)))"
-        days = {f"day={date}" for (date,) in changed.selectExpr(dates).distinct().collect()}
+        days = _days(changed, F.col("session_start"), F.col("session_end"))
 
-        superseded = parts.where("NOT is_new").selectExpr("`user`", "first_edit AS session_start")
-        kept = self.table.read(days).join(superseded, ["user", "session_start"], "anti")
-        self.table.replace(kept.unionByName(self._recounted(changed, days)), days)
+        superseded = parts.where("NOT is_new").selectExpr(
+            "`user`", "first_edit AS session_start", "last_edit AS session_end"
+        )
+        spans = superseded.select(*named(**_SPAN)).distinct().collect() if in_reach else []
+        folders = {f"first_day={first}/last_day={last}" for first, last in spans}
+        kept = self.table.read(folders).join(superseded, ["user", "session_start"], "anti")
+        self.table.replace(kept.unionByName(self._recounted(changed, days)), folders)
 
     def _slot(self, time: str) -> Column:
         return F.floor(whole_seconds(time) / int(self._gap.total_seconds()))
@@ -124,14 +135,14 @@ class Sessions:
                 }
             )
             .where("has_news")
-            .select("user", "first_edit", "is_new", "opens", "session_start", "session_end")
+            .drop("session_no", "has_news")
         )
 
     def _recounted(self, changed: DataFrame, days: set[str]) -> DataFrame:
         """Total the activity of the ``changed`` sessions; joining by slot spreads a hot editor."""
         slots = F.sequence(self._slot("session_start"), self._slot("session_end"))
         return (
-            self._activity.read(days)
+            self._activity.read({f"day={day}" for day in days})
             .join(changed.withColumn("slot", F.explode(slots)), ["user", "slot"])
             .groupBy(*changed.columns)
             .agg(
@@ -142,3 +153,14 @@ class Sessions:
                 )
             )
         )
+
+
+def _days(rows: DataFrame, first: Column, last: Column) -> set[str]:
+    """The dates that the periods from ``first`` to ``last`` touch."""
+    dates = rows.select(F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias("day"))
+    return {day for (day,) in dates.distinct().selectExpr("CAST(day AS STRING)").collect()}
+
+
+def _spans_any(partition: str, sorted_days: list[str]) -> bool:
+    first, last = (level.partition("=")[2] for level in partition.split("/"))
+    return bisect_left(sorted_days, first) < bisect_right(sorted_days, last)

@@ -142,9 +142,14 @@ def write_data_folder(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """What a tool finds that knows only the folder, and takes every Parquet or JSON file in it."""
+    return {path for path in Path(folder).rglob("*") if path.suffix in (".parquet", ".json")}
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows as tuples in their order, or as plain values for a single column."""
-    found = [tuple(row) for row in rows.select(*columns or rows.columns).collect()]
+    found = [tuple(row) for row in rows.select(*columns or ["*"]).collect()]
     return [row[0] for row in found] if len(columns) == 1 else found
 
 

@@ -7,19 +7,16 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from editlens import schemas
-
 _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def run_duckdb(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of ``statement``."""
     with duckdb.connect() as connection:
-        for name in schemas.BY_TABLE:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+                connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
@@ -28,7 +25,7 @@ def run_duckdb(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], li
 def assert_matches_sql(
     result: DataFrame, statement: str, data_dir: str, ordered: bool = False
 ) -> None:
-    """Require equal columns, types and rows. A ``payload`` may be spelled in any way."""
+    """Require equal columns, types and rows. A ``payload`` may be spaced and escaped in any way."""
     columns, expected = run_duckdb(statement, data_dir)
     assert result.dtypes == columns
     actual = [tuple(row) for row in result.collect()]
@@ -48,14 +45,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
 
 
 def _respelled(row: tuple, at: int) -> tuple:
-    value = json.loads(row[at], parse_float=lambda text: _number(float(text)))
+    value = json.loads(row[at])
     return (*row[:at], json.dumps(value, sort_keys=True), *row[at + 1 :])
 
 
-def _number(value: float) -> float | int:
-    return int(value) if value.is_integer() else value
-
-
 def _sort_key(row: tuple) -> list:
     return [(value is None, value) for value in row if not isinstance(value, float)]
 

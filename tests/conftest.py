@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from editlens.runtime import build_session
+from editlens.sources import files
 from editlens.sources.tables import Table, Version
 from tests.awkward import awkward_tables
 from tests.builders import write_data_folder
@@ -45,6 +46,8 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -58,6 +61,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def new_run(monkeypatch: pytest.MonkeyPatch):
+    """Once called, the files written so far look like those of an earlier process."""
+    return lambda: monkeypatch.setattr(files, "_MADE_IN_THIS_RUN", set())
+
+
 @pytest.fixture
 def stop_at(monkeypatch: pytest.MonkeyPatch):
     """Within ``stop_at(name, number)``, a table dies after writing that version's rows."""

@@ -8,10 +8,12 @@ from editlens.sources.tables import Table
 from tests.builders import (
     body,
     change,
+    data_files,
     delivery,
     edit,
     numbered,
     response,
+    sorted_values,
     values,
     write_data_folder,
 )
@@ -55,7 +57,12 @@ def test_from_first_load_to_report(spark, editlens, data_dir, tmp_path):
     editlens("query", "table_health", warehouse, "--save", saved)
     health = Table.open(spark, str(saved)).read().where("table_name = 'wiki_edits'")
     assert values(health, "total_rows") == [3]
-    assert len(json.loads(editlens("folders", warehouse / "wiki_edits"))["current"]) == 1
+
+    editlens("migrate", warehouse, changes, "page_size=newlen")
+    assert json.loads(editlens("compact", warehouse)) == {"retired": []}
+    (file,) = data_files(warehouse / "wiki_edits")
+    assert sorted_values(spark.read.parquet(str(file)), "page_size") == [120, None, None]
+    assert "2026-01-05 01:00:00" in editlens("backfill", warehouse, changes)
 
 
 def test_stream_catches_up_and_stops(editlens, data_dir, tmp_path):

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from editlens import schemas
-from editlens.operators import dedup, graphs
+from editlens.operators import dedup, graphs, ordering
 from editlens.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, salted_join
 from editlens.operators.ordering import GREATEST, LEAST, SUM, with_preceding, with_rank
+from editlens.reports.reverts import revert_pairs
 from tests.awkward import awkward_tables
-from tests.builders import edits_frame, frame, sorted_values, values
+from tests.builders import at, edit, edits_frame, frame, sorted_values, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -20,6 +21,11 @@ ITEM = schemas.record(key=schemas.TEXT, place=schemas.INTEGER, value=schemas.INT
 LINK = schemas.record(source=schemas.TEXT, target=schemas.TEXT, weight=schemas.INTEGER)
 
 
+@pytest.fixture(autouse=True)
+def slice_small_groups_too(monkeypatch):
+    monkeypatch.setattr(ordering, "SMALL_GROUP", 10)
+
+
 def skewed_items():
     """Two hot keys, null among them, amid many small ones; whole stretches have no value."""
     random = Random(5)
@@ -63,6 +69,27 @@ def test_rank_and_group_size(spark, keys):
     assert sorted_values(ranked, "place", "rank", "group_size") == expected
 
 
+def see_saw(title, edits):
+    """Each edit but the first reverts the one before it, and each is stored twice."""
+    return 2 * [
+        edit(title=title, event_timestamp=at(minutes=n), byte_delta=(-1) ** n) for n in range(edits)
+    ]
+
+
+def test_ordinary_titles_take_one_shuffle_and_a_hot_title_is_split(spark, capsys):
+    ordinary = [row for title in range(40) for row in see_saw(str(title), 5)]
+    no_bots = edits_frame(spark, [])
+    revert_pairs(edits_frame(spark, ordinary), no_bots).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange"), plan.count("ExistingRDD")) == (1, 0)
+
+    reverts = revert_pairs(edits_frame(spark, ordinary + see_saw("hot", 100)), no_bots)
+    tasks = values(reverts.withColumn("task", F.spark_partition_id()), "title", "task")
+    load = Counter(task for title, task in tasks if title == "hot")
+    assert (len(tasks), load.total()) == (40 * 4 + 99, 99)
+    assert max(load.values()) < load.total() / 3
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_one_but_spreads_the_hot_key(spark, how):
     rows = frame(spark, skewed_items(), ITEM)
@@ -87,7 +114,8 @@ def test_merge_equals_a_full_rewrite_whether_ids_are_broadcast(spark, monkeypatc
     stored = dedup.latest_per_event(edits_frame(spark, rows[100:]))
     arrivals = dedup.Arrivals(edits_frame(spark, rows[:100]))
     rewritten = dedup.latest_per_event(edits_frame(spark, rows))
-    assert sorted_values(arrivals.merged_with(stored)) == sorted_values(rewritten)
+    winners, others = arrivals.merged_with(stored)
+    assert sorted_values(winners.unionByName(others)) == sorted_values(rewritten)
 
     old_ids, new_ids = ({row["event_id"] for row in part} for part in (rows[100:], rows[:100]))
     assert set(values(arrivals.copies_in(stored), "event_id")) == old_ids & new_ids

@@ -1,12 +1,13 @@
-import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
 from editlens import schemas
-from editlens.plans import loading, merging, publishing, repair
+from editlens.plans import loading, merging, migration, publishing, repair
+from editlens.reports import queries as reports
 from editlens.sources.tables import Table
 from editlens.sources.warehouse import Warehouse
 from tests.builders import (
@@ -15,6 +16,7 @@ from tests.builders import (
     body,
     change,
     changes_frame,
+    data_files,
     delivery,
     edit,
     edits_frame,
@@ -25,6 +27,7 @@ from tests.builders import (
     sorted_values,
     stamp,
     values,
+    write_data_folder,
 )
 
 DELIVERIES = [
@@ -45,7 +48,8 @@ def warehouse(spark, tmp_path):
 
 
 def contents(warehouse):
-    return [sorted_values(rows) for rows in (*warehouse.read(), warehouse.archive.read())]
+    outputs = (*warehouse.read(), warehouse.archive.read(), warehouse.run_log.read())
+    return [sorted_values(rows) for rows in outputs]
 
 
 def files(warehouse):
@@ -88,8 +92,10 @@ def test_compaction_keeps_every_row_and_the_memory_of_loads(spark, warehouse):
     for table in tables:
         merging.compact(Table.open(spark, table.path))
     loading.append_batch(warehouse, batches[0])
-    assert [len(table.locations()) for table in tables] == [1, 1, 2]
+    assert [len(table.files()) for table in tables] == [1, 1, 1]
     assert contents(warehouse) == before
+    merging.deduplicate(warehouse)
+    assert warehouse.edits.read().count() == 1
 
 
 def test_repeated_or_empty_load_writes_nothing(spark, unbroken):
@@ -103,9 +109,9 @@ def test_repeated_or_empty_load_writes_nothing(spark, unbroken):
 def test_new_try_replaces_edits_and_archive_while_dead_letters_accumulate(spark, warehouse):
     for delay in (0, 5):
         tried = [delivery(delay=delay), delivery("7", delay=delay)]
-        before = files(warehouse)
         loading.load_changes(warehouse, changes_frame(spark, tried))
-        assert files(warehouse) > before
+    for table in (warehouse.edits, warehouse.dead_letters, warehouse.archive.table):
+        assert spark.read.load(table.path, table.file_format).count() == table.read().count()
     assert sorted_values(warehouse.read_all_outputs(), "output_name", "ingested_at") == [
         ("archive", at(minutes=70)),
         ("wiki_dlq", at(minutes=65)),
@@ -115,14 +121,14 @@ def test_new_try_replaces_edits_and_archive_while_dead_letters_accumulate(spark,
 
 
 @pytest.mark.parametrize(
-    ("table", "version"), [("archive", 1), ("wiki_dlq", 2), ("wiki_edits", 2), ("wiki_edits", 3)]
+    ("table", "version"), [("archive", 2), ("wiki_dlq", 2), ("wiki_edits", 2), ("load_runs", 2)]
 )
-def test_load_that_stopped_at_any_write_is_finished_by_running_it_again(
+def test_load_that_stopped_at_any_write_is_finished_along_with_what_landed_since(
     spark, warehouse, unbroken, stop_at, table, version
 ):
     with stop_at(table, version), pytest.raises(InterruptedError):
-        loading.load_changes(warehouse, changes_frame(spark, DELIVERIES))
-    assert contents(warehouse) != contents(unbroken)
+        loading.load_changes(warehouse, changes_frame(spark, DELIVERIES[:6]))
+    assert values(warehouse.run_log.read(), "state") == ([] if table == "load_runs" else ["failed"])
     loading.load_changes(Warehouse.open(spark, warehouse.path), changes_frame(spark, DELIVERIES))
     assert contents(warehouse) == contents(unbroken)
 
@@ -136,7 +142,86 @@ def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark, warehouse, un
     changes = changes_frame(spark, DELIVERIES)
     loading.load_changes(warehouse, changes.mapInArrow(die_at_first_attempt, changes.schema))
     assert contents(warehouse) == contents(unbroken)
-    assert warehouse.dead_letters.version().marks == unbroken.dead_letters.version().marks
+    logs = [values(w.run_log.table.read().orderBy("run_id")) for w in (warehouse, unbroken)]
+    assert logs[0] == logs[1]
+
+
+def test_run_with_two_windows_keeps_its_whole_archive_when_they_load_singly(spark, warehouse):
+    landed = [delivery(change(rcid=hour), hour) | {"run_id": "manual"} for hour in (0, 1)]
+    for hour in (0, 1):
+        loading.load_changes(warehouse, changes_frame(spark, landed), [at(hours=hour)])
+    assert sorted_values(warehouse.archive.read(), "event_id") == ["0", "1"]
+    assert values(warehouse.run_log.read(), "run_id", "human_rows") == [("manual", 2)]
+
+
+def test_hourly_loads_write_in_proportion_to_their_hour_and_leave_nothing_behind(spark, warehouse):
+    def rows_in(paths):
+        return sum(pq.read_metadata(path).num_rows for path in paths)
+
+    for hour in range(4):
+        # Each hour brings the last change of the hour before it again.
+        landed = [delivery(change(rcid=10 * hour + n), hour) for n in range(11)]
+        before = data_files(warehouse.edits.path)
+        loading.load_changes(warehouse, changes_frame(spark, landed))
+        assert rows_in(data_files(warehouse.edits.path) - before) <= 21
+    assert rows_in(data_files(warehouse.edits.path)) == 41
+    assert not list(Path(warehouse.path).glob("*/_retired"))
+    (version,) = Path(warehouse.edits.path).glob("_versions/*.version")
+    assert version.stat().st_size < 3_000
+
+
+def test_run_log_starts_from_a_copy_and_serves_the_backfill_and_the_audits(spark, tmp_path):
+    logged = {"run_id": run(2)["run_id"], "execution_time": at(hours=2.5), "state": "fetched"}
+    idle = {"run_id": "idle", "execution_time": at(hours=9), "tries": 3, "state": "failed"}
+    data_dir = write_data_folder(tmp_path / "data", load_runs=[logged, idle])
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"), copy_of=data_dir)
+    landed = [delivery(), delivery(delay=5), delivery(change(rcid=2), 1), delivery(None, 2)]
+    changes = changes_frame(spark, landed)
+
+    loading.load_changes(warehouse, changes, runs=[run(hour)["run_id"] for hour in (0, 2)])
+    assert sorted_values(warehouse.run_log.read()) == [
+        ("idle", at(hours=9), None, 3, "failed", None, None, None),
+        (run(0)["run_id"], at(), at(minutes=65), 2, "success", 2, 0, 0),
+        (run(2)["run_id"], at(hours=2.5), None, None, "success", 0, 0, 1),
+    ]
+    filled = repair.backfill(warehouse, warehouse.run_log.read(), changes)
+    assert values(filled) == [(at(hours=1), 1, 0, 1, 0)]
+    audit = reports.run_log_audit(spark, warehouse.path).orderBy("window_start")
+    assert values(audit, "finding") == ["loaded", "loaded", "success without rows", "not loaded"]
+    assert reports.ingestion_gaps(spark, warehouse.path).isEmpty()
+
+
+def test_added_columns_survive_a_stop_a_second_pass_and_later_loads(spark, warehouse, stop_at):
+    landed = [
+        delivery(change(rcid=1, pageid=5)),
+        delivery(change(rcid=1, pageid=0)),
+        delivery(change(rcid=1, pageid=6, user="TidyBot")),
+        delivery(change(rcid=2, pageid="7")),
+        delivery(change(rcid=None, pageid=8)),
+    ]
+    changes, columns = changes_frame(spark, landed), {"page_id": "pageid"}
+    loading.load_changes(warehouse, changes)
+    report = values(reports.headline_summary(spark, warehouse.path))
+
+    with stop_at("wiki_edits", 3), pytest.raises(InterruptedError):
+        migration.add_columns(warehouse, changes, columns)
+    assert warehouse.edits.read().count() == 3
+    migration.add_columns(warehouse, changes, columns)
+    assert values(reports.headline_summary(spark, warehouse.path)) == report
+
+    later = changes_frame(spark, [delivery(change(rcid=n, pageid=9), hour=1) for n in ("", 3)])
+    loading.load_changes(warehouse, later)
+    migration.add_columns(warehouse, later, columns)
+    assert sorted_values(warehouse.edits.read(), "event_id", "page_id") == [
+        ("", None),
+        ("1", 0),
+        ("2", None),
+        ("3", 9),
+        ("None", None),
+    ]
+    assert values(warehouse.bot_edits.read(), "page_id") == [6]
+    with pytest.raises(schemas.SchemaError, match="title"):
+        migration.add_columns(warehouse, later, {"Title": "pageid"})
 
 
 def test_short_fetch_is_loaded_as_far_as_it_got_and_listed_once(spark, warehouse):
@@ -147,24 +232,26 @@ def test_short_fetch_is_loaded_as_far_as_it_got_and_listed_once(spark, warehouse
         loading.load_pages(warehouse, pages, runs, strict=True)
     listed = Table.open(spark, warehouse.folder(loading.SHORT_FETCHES)).read()
     assert values(listed, "window_start", "outcome") == [(at(), "missing")]
+    assert values(warehouse.run_log.read(), "state") == ["failed"]
     assert warehouse.edits.read().first().asDict() == edit()
 
 
-def store_by_day(spark, warehouse):
+def store_by_day(spark, warehouse, keep_history=True):
     """Ids 1 to 3 on days of their own, and 4 on none."""
     times = [at(days=1), at(days=2), at(days=3), None]
     stored = [edit(event_id=str(n), event_timestamp=time) for n, time in enumerate(times, 1)]
     merging.upsert(warehouse.edits, edits_frame(spark, stored))
+    return Warehouse(spark, warehouse.path, keep_history)
 
 
-def test_merge_moves_an_id_clears_its_old_date_and_leaves_other_folders_alone(spark, warehouse):
-    store_by_day(spark, warehouse)
-    before, folders = warehouse.edits.version(), warehouse.edits.locations()
+def test_merge_moves_an_id_clears_its_old_date_and_leaves_other_files_alone(spark, warehouse):
+    warehouse = store_by_day(spark, warehouse)
+    before, folders = warehouse.edits.version(), warehouse.edits.files()
     moved = [delivery(change(rcid=n, timestamp=stamp(at(days=3))), hour=1) for n in (1, 4)]
     loading.merge_changes(warehouse, changes_frame(spark, moved))
 
-    assert set(warehouse.edits.locations()) & set(folders) == {folders[1]}
-    dates = warehouse.edits.version().partitions
+    assert set(warehouse.edits.files()) & set(folders) == set(folders[1:3])
+    dates = warehouse.edits.partitions()
     assert dates == {"event_date=2026-01-07", "event_date=2026-01-08"}
     assert sorted_values(merging.changes_by_date(warehouse.edits, before)) == [
         (date(2026, 1, 6), 1, 0, 0, 1),
@@ -200,7 +287,7 @@ def test_merge_log_tells_new_newer_equal_and_stale_copies_apart(spark):
 
 
 def test_summary_follows_moved_events_and_is_not_changed_by_a_repeated_load(spark, warehouse):
-    store_by_day(spark, warehouse)
+    warehouse = store_by_day(spark, warehouse)
     publishing.refresh_hourly_summary(warehouse)
     moved = [delivery(change(rcid=1, minor="", timestamp=stamp(at(days=2))), hour=1)]
     columns = ("hour_bucket", "total_edits", "minor_edits", "total_churn", "previous_edits")
@@ -213,27 +300,18 @@ def test_summary_follows_moved_events_and_is_not_changed_by_a_repeated_load(spar
 
 
 def test_refresh_without_a_load_reports_every_count_as_unchanged(spark, warehouse):
-    store_by_day(spark, warehouse)
+    warehouse = store_by_day(spark, warehouse)
     for previous in (0, 1):
         summary = publishing.refresh_hourly_summary(warehouse)
         assert values(summary, "total_edits", "previous_edits") == [(1, previous)] * 3
 
 
-def test_tables_and_summary_do_without_superseded_files(spark, warehouse, tmp_path):
-    store_by_day(spark, warehouse)
+def test_summary_does_without_superseded_files(spark, warehouse):
+    warehouse = store_by_day(spark, warehouse, keep_history=False)
     publishing.refresh_hourly_summary(warehouse)
     moved = [delivery(change(rcid=1, timestamp=stamp(at(days=2))), hour=1)]
     loading.load_changes(warehouse, changes_frame(spark, moved))
-
-    unused = {path for table in warehouse.tables.values() for path in table.superseded()}
-    trimmed = shutil.copytree(
-        warehouse.path,
-        tmp_path / "trimmed",
-        ignore=lambda folder, names: [name for name in names if f"{folder}/{name}" in unused],
-    )
-    copy = Warehouse.open(spark, str(trimmed))
-    assert contents(copy) == contents(warehouse)
-    summary = publishing.refresh_hourly_summary(copy)
+    summary = publishing.refresh_hourly_summary(warehouse)
     assert sorted_values(summary, "hour_bucket", "total_edits", "previous_edits") == [
         (at(days=2), 2, 1),
         (at(days=3), 1, 1),
@@ -296,5 +374,5 @@ def test_published_checks_follow_the_tables(spark, warehouse, tmp_path):
     assert failed_checks() == []
     warehouse.edits.append(edits_frame(spark, [edit(user="")]))
     assert failed_checks() == ["duplicate_rate", "null_profile"]
-    published = Table.open(spark, str(tmp_path / "reports" / "headline_summary")).read()
+    published = spark.read.parquet(str(tmp_path / "reports" / "headline_summary"))
     assert values(published, "total_human_edits") == [2]

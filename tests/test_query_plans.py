@@ -51,7 +51,11 @@ def test_small_load_looks_up_its_ids_by_file_statistics_and_a_broadcast(spark, s
 
 @pytest.mark.parametrize("query", ["raw_to_vandalism_report", "dlq_malformed", "unpack_pages"])
 def test_json_is_parsed_once_however_it_is_filtered(plan_of, query):
-    assert plan_of(query).count("parseJson") == 1
+    plan = plan_of(query)
+    # Only a page that holds a number with a fraction is parsed again, to keep its spelling.
+    guarded = re.findall(r"CASE WHEN RLIKE\(body.*? THEN .*?parseJson", plan)
+    assert len(guarded) == (query == "unpack_pages")
+    assert plan.count("parseJson") - len(guarded) == 1
 
 
 def test_routing_needs_no_shuffle_and_fits_the_jit_compiler(plan_of):

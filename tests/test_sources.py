@@ -1,18 +1,31 @@
 """Following cursors through saved responses, and fetching them. No test opens a connection."""
 
 import io
+import json
 import urllib.error
 import urllib.parse
 import urllib.request
 
 import pytest
 
-from editlens.plans.loading import fetch_pages, load_pages
+from editlens.operators.changes import route_changes
+from editlens.plans.loading import ShortFetchError, fetch_pages, load_live, load_pages
 from editlens.schemas import PAGE
 from editlens.sources import duckdb_sql, pages, queries, service
 from editlens.sources.pages import RecentChanges
 from editlens.sources.warehouse import Warehouse
-from tests.builders import at, body, change, pages_frame, response, sorted_values, values
+from editlens.streaming.loading import UNREADABLE_PAGES, load_page_batch
+from tests.builders import (
+    at,
+    body,
+    change,
+    changes_frame,
+    delivery,
+    pages_frame,
+    response,
+    sorted_values,
+    values,
+)
 from tests.comparison import assert_matches_sql
 
 
@@ -67,6 +80,51 @@ def test_fetches_too_large_for_one_row_are_followed_by_joins(spark, awkward_dir,
     assert_matches_sql(result, getattr(duckdb_sql, name.upper()), awkward_dir)
 
 
+@pytest.mark.parametrize("cursors_in_row", [500, 2])
+def test_without_a_page_limit_a_fetch_ends_with_its_cursors(spark, monkeypatch, cursors_in_row):
+    monkeypatch.setattr(pages, "MAX_CURSORS_IN_ROW", cursors_in_row)
+    circle = [response(a, body([change()], b), fetch=2) for a, b in [(None, "a"), "ab", "ba"]]
+    source = RecentChanges(pages_frame(spark, chain(7, fetch=1) + circle), max_pages=None)
+    endings = sorted_values(source.audit(), "pages_read", "outcome")
+    assert endings == [(3, "looped"), (7, "complete")]
+
+
+def test_repeated_key_loses_no_page_in_a_session_with_default_settings(spark, tmp_path):
+    session = spark.newSession()
+    text = body([change(rcid=n) for n in range(500)])
+    text = text.replace('"fix"', '"fix", "comment": "last"', 1)
+    # The second body is cut off on purpose.
+    saved = pages_frame(session, [response(None, text), response(None, text[:-1], fetch=2)])
+    assert pages.unpack_pages(saved).count() == RecentChanges(saved).changes().count() == 500
+
+    followed, streamed = (Warehouse.create(session, str(tmp_path / name)) for name in "ab")
+    load_pages(followed, saved)
+    load_page_batch(streamed, saved, {"stream": 0})
+    for warehouse in (followed, streamed):
+        comments = warehouse.edits.read().groupBy("comment").count()
+        assert sorted_values(comments) == [("fix", 499), ("last", 1)]
+    assert values(session.read.parquet(streamed.folder(UNREADABLE_PAGES)), "body") == [text[:-1]]
+
+
+def test_elements_keep_their_numbers_so_a_dead_letter_routes_to_its_error_again(spark):
+    numbers = ["120.0", "1e400", "-1.50E+2", "0.1234567890123456789012345678901234567890"]
+    sent = change(comment='say "1.5", x: 2.0 \\', newlen="N")
+    template = json.dumps(sent, separators=(",", ":"), sort_keys=True)
+    elements = [template.replace('"N"', number) for number in numbers] + ["7.0", '"7.0"', "null"]
+    text = body(["E"]).replace('"E"', ", ".join(elements))
+    routed = route_changes(pages.unpack_pages(pages_frame(spark, [response(None, text)])))
+    letters = values(routed.orderBy("position"), "payload", "error")
+    assert [payload for payload, _ in letters] == elements
+    again = route_changes(changes_frame(spark, [delivery(payload) for payload in elements]))
+    assert values(again.orderBy("delivery_id"), "payload", "error") == letters
+    assert letters[0][1] == "invalid field type: newlen"
+
+
+def test_id_beyond_64_bits_keeps_its_digits(spark):
+    routed = route_changes(changes_frame(spark, [delivery(change(rcid=12345678901234567890))]))
+    assert values(routed, "event_id") == ["12345678901234567890"]
+
+
 @pytest.fixture
 def fetch(monkeypatch):
     """Read one hour with scripted answers; gives the rows, the requests and the waits."""
@@ -108,9 +166,28 @@ def test_error_in_a_body_with_status_200_does_not_end_the_hour(fetch):
     assert rows == [(None, 503), (None, 200)]
 
 
-def test_endless_cursors_stop_at_the_page_limit(fetch):
-    rows, _, _ = fetch([(200, body([], "again"))] * 9, max_pages="3")
-    assert len(rows) == 3
+def test_endless_cursors_stop_where_one_comes_again_or_at_the_page_limit(fetch):
+    assert len(fetch([(200, body([], "again"))] * 9)[0]) == 2
+    assert len(fetch([(200, body([], f"c{n}")) for n in range(9)], max_pages="3")[0]) == 3
+
+
+def test_long_live_hour_loads_whole_and_a_short_one_fails_the_job(spark, tmp_path):
+    answers = {page["request_cursor"]: page["body"] for page in chain(25, fetch=1)}
+
+    class Scripted(service.RecentChangesService):
+        def send(self, url):
+            asked = dict(urllib.parse.parse_qsl(url.partition("?")[2]))
+            is_first_hour = asked["rcend"][11:13] == "00"
+            return (200, answers[asked.get("rccontinue")]) if is_first_hour else (503, "busy")
+
+    warehouse = Warehouse.create(spark, str(tmp_path))
+    with pytest.raises(ShortFetchError, match="{'failed': 1}"):
+        load_live(warehouse, [at(), at(hours=1)], Scripted, endpoint="", pause=0, retry_wait=0)
+    assert warehouse.edits.read().count() == 25
+    assert sorted_values(warehouse.run_log.read(), "execution_time", "state") == [
+        (at(), "success"),
+        (at(hours=1), "failed"),
+    ]
 
 
 def test_hours_share_a_fixed_number_of_connections():

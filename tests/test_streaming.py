@@ -8,13 +8,26 @@ from pyspark.errors import StreamingQueryException
 from editlens import schemas
 from editlens.operators.duckdb_sql import EDIT_COLUMNS, routed
 from editlens.plans.duckdb_sql import stored_and_loaded
+from editlens.plans.loading import load_changes
+from editlens.plans.merging import compact_warehouse
 from editlens.sources.datasets import stream_files, stream_table
 from editlens.sources.duckdb_sql import UNPACKED_CHANGES
 from editlens.sources.tables import Table
 from editlens.sources.warehouse import Warehouse
 from editlens.streaming import duckdb_sql, loading, monitors, sessions
 from tests.awkward import awkward_tables
-from tests.builders import at, edit, edits_frame, land, sorted_values, values, write_data_folder
+from tests.builders import (
+    at,
+    change,
+    changes_frame,
+    delivery,
+    edit,
+    edits_frame,
+    land,
+    sorted_values,
+    values,
+    write_data_folder,
+)
 from tests.comparison import assert_matches_sql
 
 STREAMS = [
@@ -119,7 +132,7 @@ def test_late_edit_unites_sessions_across_midnight_and_other_days_stay_put(spark
     first = [midnight - gap, midnight + gap, just_too_late, at(days=5)]
     tracked.absorb(edits_frame(spark, [edit(event_timestamp=time) for time in first]), {"test": 0})
     assert tracked.table.read().count() == 4
-    later_day = tracked.table.locations()[-1]
+    later_day = tracked.table.files()[-1]
 
     tracked.absorb(edits_frame(spark, [edit(event_timestamp=midnight, title="Beta")]), {"test": 1})
     assert sorted_values(tracked.table.read()) == [
@@ -127,4 +140,32 @@ def test_late_edit_unites_sessions_across_midnight_and_other_days_stay_put(spark
         ("Ada", just_too_late, just_too_late, 1, 1, 20),
         ("Ada", at(days=5), at(days=5), 1, 1, 20),
     ]
-    assert later_day in tracked.table.locations()
+    assert later_day in tracked.table.files()
+
+
+def test_very_late_edit_reads_only_the_folders_near_it(spark, tmp_path, monkeypatch):
+    tracked = sessions.Sessions(spark, str(tmp_path))
+    daily = [edit(event_timestamp=at(days=day, hours=12)) for day in range(6)]
+    tracked.absorb(edits_frame(spark, daily), {"test": 0})
+
+    opened, read_files = [], Table.read_files
+    monkeypatch.setattr(
+        Table, "read_files", lambda table, names: opened.extend(names) or read_files(table, names)
+    )
+    tracked.absorb(edits_frame(spark, [daily[0], daily[5]]), {"test": 1})
+    assert {name.split("/")[0].split("=")[1] for name in opened} == {"2026-01-05", "2026-01-10"}
+    assert values(tracked.table.read().orderBy("session_end"), "total_edits") == [2, 1, 1, 1, 1, 2]
+
+
+def test_stream_follows_a_warehouse_and_counts_each_loaded_row_once(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path / "data", wiki_edits=[edit(event_id="stored")])
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"), copy_of=data_dir)
+    landed, output = [], str(tmp_path / "volume")
+    for hour in (0, 1):
+        landed += [delivery(change(rcid=f"{hour}{user}", user=user), hour) for user in ("A", "Bot")]
+        load_changes(warehouse, changes_frame(spark, landed))
+        compact_warehouse(warehouse)
+        streams = (stream_table(spark, warehouse.path, name) for name in warehouse.edit_tables)
+        monitors.monitor_hourly_volume(*streams, output).awaitTermination()
+        counted = sorted_values(spark.read.parquet(output), "editor_type", "edits_in_hour")
+        assert counted == [("Bot", hour + 1), ("Human", hour + 2)]
