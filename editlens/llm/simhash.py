@@ -7,8 +7,10 @@ pairs that reach that minimum are kept, and their bits are compared.
 One such index has only 2,048 lists, which would pair every fingerprint with a 32nd of all others.
 It is therefore sharded by anchors: a few sets of three positions, chosen so that any ``8 - d``
 positions include one. Fingerprints that agree on an anchor form a shard, and its other positions
-are indexed. A crowded shard is cut into blocks that meet two at a time. No link is lost, and a task
-returns only as many links as it takes to connect what it found.
+are indexed. A shard that a large group of near copies crowds is split by whole sets of ``8 - d``
+positions. Its parts vary in only ``d`` bytes, so they stop growing with the corpus; one that is
+still crowded is cut into blocks that meet two at a time. No link is lost, and a task returns only
+as many links as it takes to connect what it found.
 
 Null and empty texts have fingerprint 0 and link like any other. Texts of any length are read whole.
 Null ids and repeated rows are members like any other, and no rows give no rows.
@@ -20,7 +22,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editlens.llm import corpus
@@ -34,7 +36,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 
-# A shard with more fingerprints than this is cut into blocks.
+# A shard with more fingerprints than this is crowded.
 BLOCK_SIZE = 4_096
 
 _BYTES = 8
@@ -90,18 +92,15 @@ def links(fingerprints: DataFrame, max_distance: int, block_size: int = BLOCK_SI
     """Pairs (``source``, ``target``) that connect distinct fingerprints as all close pairs do."""
     if not 0 <= max_distance < _BYTES:
         raise ValueError("count filtering on bytes needs a distance from 0 to 7")
-    masks = F.array(*(F.lit(mask).cast("long") for mask in anchors(max_distance)))
-    entries = fingerprints.select("fingerprint", F.explode(masks).alias("anchor")).withColumn(
-        "shard", F.xxhash64("anchor", F.expr("fingerprint & anchor"))
-    )
-    sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    meetings = entries.join(park(sizes.where("blocks > 1"), "crowded"), "shard", "left").select(
-        "*",
-        F.pmod(F.xxhash64("fingerprint"), blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-    )
-    tile = F.xxhash64("shard", F.least("own", "other"), F.greatest("own", "other"))
+    cover = anchors(max_distance)
+    entries = fingerprints.select("fingerprint", F.explode(_longs(cover)).alias("anchor"))
+    tiles = entries = entries.withColumn("tile", _agreeing_under("anchor"))
+
+    if not (crowded := _crowded(entries, block_size)).isEmpty():
+        finer = F.coalesce(*(F.when(F.col("anchor") == a, _longs(cover[a])) for a in cover))
+        parts = entries.join(crowded, "tile", "semi").withColumn("mask", F.explode(finer))
+        parts = parts.withColumn("tile", _agreeing_under("mask")).drop("mask")
+        tiles = entries.join(crowded, "tile", "anti").unionByName(_block_pairs(parts, block_size))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles, anchor, values in _whole_tiles(batches):
@@ -112,22 +111,51 @@ def links(fingerprints: DataFrame, max_distance: int, block_size: int = BLOCK_SI
             linked = roots != np.arange(len(nodes))
             yield pa.record_batch({"source": nodes[linked], "target": nodes[roots[linked]]})
 
-    tiled = meetings.select(tile.alias("tile"), "anchor", "fingerprint").repartition("tile")
-    return tiled.sortWithinPartitions("tile").mapInArrow(link, "source long, target long")
+    together = tiles.select("tile", "anchor", "fingerprint").repartition("tile")
+    return together.sortWithinPartitions("tile").mapInArrow(link, "source long, target long")
+
+
+def anchors(max_distance: int) -> dict[int, list[int]]:
+    """Each anchor with the sets of agreeing positions that it stands for, all as bit masks."""
 
+    def mask(positions: set[int]) -> int:
+        chosen = bytes(0xFF * (position in positions) for position in range(_BYTES))
+        return int.from_bytes(chosen, "little", signed=True)
 
-def anchors(max_distance: int) -> list[int]:
-    """Bit masks of byte positions, such that close fingerprints agree under at least one."""
     agreeing = _BYTES - max_distance
     options = [set(o) for o in combinations(range(_BYTES), min(_ANCHOR_BYTES, agreeing - 1))]
     uncovered = [set(positions) for positions in combinations(range(_BYTES), agreeing)]
-    masks = []
+    cover = {}
     while uncovered:
         best = max(options, key=lambda option: sum(option <= other for other in uncovered))
+        cover[mask(best)] = [mask(positions) for positions in uncovered if best <= positions]
         uncovered = [positions for positions in uncovered if not best <= positions]
-        mask = bytes(0xFF * (position in best) for position in range(_BYTES))
-        masks.append(int.from_bytes(mask, "little", signed=True))
-    return masks
+    return cover
+
+
+def _longs(values: Iterable[int]) -> Column:
+    return F.lit(list(values)).cast("array<long>")
+
+
+def _agreeing_under(mask: str) -> Column:
+    return F.xxhash64(mask, F.col("fingerprint").bitwiseAND(F.col(mask)))
+
+
+def _crowded(entries: DataFrame, block_size: int) -> DataFrame:
+    sizes = entries.groupBy("tile").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    return park(sizes.where("blocks > 1"), "crowded")
+
+
+def _block_pairs(entries: DataFrame, block_size: int) -> DataFrame:
+    """Replace each crowded tile by one for every two of its blocks."""
+    blocks = F.coalesce("blocks", F.lit(1))
+    meetings = entries.join(_crowded(entries, block_size), "tile", "left").select(
+        "*",
+        F.pmod(F.xxhash64("fingerprint"), blocks).alias("own"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+    )
+    tile = F.xxhash64("tile", F.least("own", "other"), F.greatest("own", "other"))
+    return meetings.withColumn("tile", tile).select(entries.columns)
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:

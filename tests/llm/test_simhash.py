@@ -66,7 +66,7 @@ def test_groups_and_filter_equal_brute_force(spark):
     assert Counter(values(kept, "doc_id")) == Counter(least.values())
 
 
-@pytest.mark.parametrize(("distance", "block"), [(3, 4096), (3, 20), (1, 20), (6, 50), (7, 4096)])
+@pytest.mark.parametrize(("distance", "block"), [(3, 4096), (3, 3), (1, 5), (6, 5), (7, 50)])
 def test_links_connect_exactly_the_close_fingerprints_in_crowded_shards(spark, distance, block):
     random, fingerprints = Random(distance), set()
     for size in (300, *[2] * 150):
