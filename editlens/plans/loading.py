@@ -32,7 +32,7 @@ from editlens.operators.changes import (
 )
 from editlens.operators.hours import in_windows
 from editlens.operators.joins import broadcast_if_small
-from editlens.plans.merging import upsert
+from editlens.plans.merging import deduplicate, upsert
 from editlens.runtime import cut_and_measure, cut_lineage, run_together
 from editlens.sources import service
 from editlens.sources.datasets import read_files
@@ -142,14 +142,19 @@ def merge_batch(warehouse: Warehouse, batch: RoutedBatch) -> None:
 def load_batch(warehouse: Warehouse, batch: RoutedBatch) -> dict[str, int]:
     """Archive and merge a batch of whole runs, then log them; returns its changes per route."""
     pending = _unfinished(warehouse, batch)
+    if not any(pending.counts.values()):
+        deduplicate(warehouse)
+        return batch.counts
+
+    run_log, tries = warehouse.run_log, pending.tries()
     steps = [partial(step, warehouse, pending) for step in (archive_batch, merge_batch)]
-    succeeded = False
+    steps.append(lambda: cut_lineage(run_log.after(tries, succeeded=True)))
     try:
-        run_together(warehouse.spark, steps)
-        succeeded = True
-    finally:
-        if any(pending.counts.values()):
-            warehouse.run_log.record(pending.tries(), succeeded)
+        *_, log_of_success = run_together(warehouse.spark, steps)
+    except Exception:
+        run_log.record(tries, succeeded=False)
+        raise
+    run_log.table.replace(log_of_success)
     return batch.counts
 
 

@@ -9,6 +9,7 @@ from editlens.functions.times import hour_of
 from editlens.operators.changes import HUMAN, accepted, route_changes
 from editlens.operators.dedup import latest_per_event
 from editlens.reports import activity, articles, editors, ingestion, quality, vandalism, volume
+from editlens.runtime import spread
 from editlens.sources.datasets import StoredTables
 from editlens.sources.tables import Table, save_results, written_in
 from editlens.sources.warehouse import Warehouse
@@ -94,7 +95,7 @@ def vandalism_preview(changes: DataFrame, limit: int | None = 50) -> DataFrame:
 
     Deduplication comes before scoring, so a harmless later copy clears a suspicious earlier one.
     """
-    edits = latest_per_event(accepted(route_changes(changes), route=HUMAN))
+    edits = latest_per_event(accepted(route_changes(spread(changes)), route=HUMAN))
     return vandalism.vandalism_risk(edits, limit=limit)
 
 

@@ -53,8 +53,16 @@ class Folder:
         depth = pattern.count("/") + 1
         return ["/".join(path.split("/")[-depth:]) for path in joined.split("\0")]
 
-    def read_text(self, name: str) -> str:
-        stream = self._system.open(self._child(name))
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file, or ``None`` if it is not there."""
+        if not self.exists(name):
+            return None
+        try:
+            stream = self._system.open(self._child(name))
+        except Py4JJavaError:
+            if self.exists(name):
+                raise
+            return None
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

@@ -13,7 +13,7 @@ from editlens.frames import computed_once, named
 from editlens.functions.json_values import JsonValue, exactly_parsed, exactly_printed, with_json
 from editlens.operators.hours import in_windows
 from editlens.operators.joins import broadcast_if_small
-from editlens.runtime import cut_and_measure, cut_lineage, park
+from editlens.runtime import cut_and_measure, cut_lineage, park, spread
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +96,7 @@ class RecentChanges:
         So ``prepare`` is the place for work on the ``payload`` as a variant: it must keep every row
         and the other columns. Without it, the ``payload`` is text.
         """
-        elements = _elements(_parsed(self._pages, "variant"), "posexplode_outer")
+        elements = _elements(_parsed(spread(self._pages), "variant"), "posexplode_outer")
         as_text = elements.drop("payload").withColumnRenamed("payload_text", "payload")
         stored = park(prepare(elements) if prepare else as_text, "elements")
         self._requests = stored.where("position IS NULL OR position = 1")

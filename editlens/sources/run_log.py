@@ -45,7 +45,11 @@ class RunLog:
         return tries.join(loaded, loaded.columns, "anti")
 
     def record(self, tries: DataFrame, succeeded: bool) -> None:
-        """Log the outcome of loading ``tries``. Recording them again changes nothing.
+        """Log the outcome of loading ``tries``. Recording them again changes nothing."""
+        self.table.replace(self.after(tries, succeeded))
+
+    def after(self, tries: DataFrame, succeeded: bool) -> DataFrame:
+        """The log as ``record`` would leave it.
 
         A run that is logged already keeps its times and its number of tries. Its counts cover all
         tries that were ever loaded, together or apart.
@@ -69,4 +73,4 @@ class RunLog:
             ),
         )
         totals = {n: F.expr(f"aggregate(loaded_tries.{n}, 0L, (a, b) -> a + b)") for n in COUNTS}
-        self.table.replace(logged.withColumns(totals))
+        return logged.withColumns(totals)

@@ -35,7 +35,8 @@ NO_MARKS: Marks = MappingProxyType({})
 RETIRED = "_retired"
 
 _STAGING, _VERSIONS, _RECEIPTS, _FEED = "_staging", "_versions", "_receipts", "_feed"
-_REPLACED = "replaced"
+# Until a staged write is in place, this file in it lists what it replaces.
+_PENDING = "pending"
 _DIGITS = 10
 
 
@@ -106,8 +107,8 @@ class Table:
         """The current version, with its files in place. Version 0 is before the first write."""
         stored = _read_version_file(self._folder)
         version = Version(**stored["version"]) if stored else Version()
-        if self._folder.exists(f"{_STAGING}/{version.write}/{_REPLACED}"):
-            self._settle(version)
+        if pending := self._folder.read_text(f"{_STAGING}/{version.write}/{_PENDING}"):
+            self._settle(version, json.loads(pending))
         return version
 
     def files(self) -> list[str]:
@@ -284,11 +285,12 @@ class Table:
 
         replaced = set(self._files_in(written) if replaced is None else replaced)
         own_files = sorted(replaced.difference(base.originals))
-        self._folder.write_text(f"{stage}/{_REPLACED}", json.dumps(own_files))
+        self._folder.write_text(f"{stage}/{_PENDING}", json.dumps(own_files))
         originals = [address for address in base.originals if address not in replaced]
         version = Version(base.number + 1, write, originals, {**base.marks, **marks})
         self._publish(version)
-        self._settle(version)
+        self._settle(version, own_files)
+        self._tidy(version, _folders_of(own_files))
 
     def _stage_rows(self, stage: str, filed: DataFrame) -> set[str]:
         """Returns the partitions written."""
@@ -313,11 +315,13 @@ class Table:
         except FileExistsError as clash:
             raise ConcurrentWriteError(f"{self.path} was changed by another job") from clash
 
-    def _settle(self, version: Version) -> None:
-        """Move a committed write in and what it replaces out. Every step can be repeated."""
+    def _settle(self, version: Version, replaced: Iterable[str]) -> None:
+        """Move a committed write in and what it replaces out.
+
+        No name is ever used twice, so any number of jobs may do this at once, or again.
+        """
         folder, stage = self._folder, f"{_STAGING}/{version.write}"
-        number, is_own = version.write[:_DIGITS], folder.is_own(stage)
-        replaced = json.loads(folder.read_text(f"{stage}/{_REPLACED}"))
+        number = version.write[:_DIGITS]
 
         # Files beside the rows get another ending, so that no tool takes them for the table's.
         moves = {
@@ -329,32 +333,34 @@ class Table:
             # A task gives its files the same name in every partition.
             unique = f"{uuid.uuid5(uuid.NAMESPACE_URL, name).hex}.{file.partition('.')[2]}"
             moves[name] = posixpath.join(partition, f"{number}-{unique}")
-        if is_own:
+        if folder.is_own(stage):
             new_folders = [name for name in _folders_of(moves.values()) if not folder.exists(name)]
             folder.note_made([*moves.values(), *new_folders])
         for name, target in moves.items():
             folder.move(name, target)
-
-        def retire(name: str, is_kept: bool = False, with_content: bool = False) -> None:
-            if folder.is_own(name) and not is_kept:
-                folder.delete_own(name, with_content)
-            else:
-                label = posixpath.basename(name)
-                label = name.replace("/", ",") if "=" in label else label
-                folder.move(name, f"{RETIRED}/{number}/{label}.retired")
-
         for name in replaced:
-            retire(name, self.keep_history)
-        for name in _folders_of(replaced):
-            if not folder.matching(f"{name}/*"):
-                retire(name)
-        for name in folder.matching(f"{_VERSIONS}/*.version"):
+            self._retire(version, name, is_kept=self.keep_history)
+        folder.move(f"{stage}/{_PENDING}", f"{stage}/done")
+
+    def _tidy(self, version: Version, thinned_folders: Iterable[str]) -> None:
+        """Retire emptied folders, earlier versions, and finished or abandoned writes."""
+        for name in thinned_folders:
+            if not self._folder.matching(f"{name}/*"):
+                self._retire(version, name)
+        for name in self._folder.matching(f"{_VERSIONS}/*.version"):
             if written_in(name) < version.number:
-                retire(name)
-        # Earlier writes that were abandoned go too. This one is last: its absence means settled.
-        for name in sorted(folder.matching(f"{_STAGING}/*"), key=stage.__eq__):
+                self._retire(version, name)
+        for name in self._folder.matching(f"{_STAGING}/*"):
             if written_in(name) <= version.number:
-                retire(name, with_content=True)
+                self._retire(version, name)
+
+    def _retire(self, version: Version, name: str, is_kept: bool = False) -> None:
+        if self._folder.is_own(name) and not is_kept:
+            self._folder.delete_own(name, with_content=name.startswith(_STAGING))
+        else:
+            label = posixpath.basename(name)
+            label = name.replace("/", ",") if "=" in label else label
+            self._folder.move(name, f"{RETIRED}/{version.write[:_DIGITS]}/{label}.retired")
 
 
 def save_result(rows: DataFrame, path: str) -> DataFrame:
@@ -385,5 +391,8 @@ def _folders_of(names: Iterable[str]) -> list[str]:
 
 
 def _read_version_file(folder: Folder) -> dict | None:
-    names = folder.matching(f"{_VERSIONS}/*.version")
-    return json.loads(folder.read_text(names[-1])) if names else None
+    # A writer may retire the file between the listing and the reading.
+    while names := folder.matching(f"{_VERSIONS}/*.version"):
+        if (text := folder.read_text(names[-1])) is not None:
+            return json.loads(text)
+    return None
