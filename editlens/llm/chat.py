@@ -3,7 +3,8 @@
 Services often log a conversation again after every turn, so that most logged conversations are
 snapshots of longer ones. Each turn gets a rolling hash of the conversation up to it: the sum of
 92-bit hashes of each turn's position, role and text. A conversation whose final hash is also an
-earlier hash of some conversation is a snapshot, and an anti-join drops it before any text moves.
+earlier hash of some conversation is a snapshot, and an anti-join drops it before rendering.
+Texts are shuffled once, except those of a conversation so large that it must be split over tasks.
 
 The input has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Turns are ordered by
 number, null last, so gaps do not matter; turns with one number go by role, then by a digest of
@@ -14,17 +15,21 @@ ignored, and no rows give no rows.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editlens.frames import named
 from editlens.operators.joins import salted_join
-from editlens.operators.ordering import SUM, with_preceding, with_rank
+from editlens.operators.ordering import SUM, hot_groups, with_preceding, with_rank
 from editlens.runtime import park
 
 # A longer conversation continues in further rows, so that none has to fit into one task.
 TURNS_PER_PART = 1_024
 
+# Every field is nullable, as in a stored key, so a join on it needs no cast and no new shuffle.
+_CONVERSATION = "struct<conv_id: long>"
+_TURN_KEY = "struct<unnumbered: boolean, turn: long, role: string, digest: binary>"
+
 
 class Template(NamedTuple):
     """The text around a turn's role and content. A trained span takes in ``end_of_turn``."""
@@ -43,7 +48,11 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     Of ``n_copies`` identical conversations, that with the least id stays, null last.
     """
-    return _maximal(_prefixes(_normalised(turns)))
+    ordinary, huge = _by_size(turns)
+    prefixes = _prefixes(ordinary).drop("text")
+    if huge is not None:
+        prefixes = prefixes.unionByName(_prefixes_across_tasks(huge))
+    return _maximal(prefixes).select("conversation.conv_id", "n_turns", "n_copies")
 
 
 def format_chats(
@@ -58,92 +67,113 @@ def format_chats(
     ``trained_spans``: the ranges of code points, from 0 and without ``stop``, that
     ``trained_role`` wrote. They stay right even if a turn quotes the template's markers.
     """
-    turns = _normalised(turns)
-    prefixes = _prefixes(turns)
-    conversation = F.struct("conv_id").alias("conversation")
-    kept = salted_join(
-        prefixes.select(conversation, "turn_key", "position"),
-        _maximal(prefixes).select(conversation, "n_turns", "n_copies"),
-        "conversation",
-    )
+    layout = template, trained_role, turns_per_part
+    ordinary, huge = _by_size(turns)
+    prefixes = _prefixes(ordinary)
+    if huge is None:
+        return _rendered(prefixes.join(_maximal(prefixes), "conversation"), *layout)
+
+    huge_prefixes = _prefixes_across_tasks(huge)
+    maximal = park(_maximal(prefixes.drop("text").unionByName(huge_prefixes)), "maximal")
+    key = ["conversation", "turn_key"]
+    kept = huge.dropDuplicates(key).join(salted_join(huge_prefixes, maximal, "conversation"), key)
+    rendered = _rendered(prefixes.join(maximal, "conversation"), *layout)
+    return rendered.unionByName(_rendered(kept, *layout))
 
-    opening = F.concat(F.lit(template.before_role), "turn_key.role", F.lit(template.after_role))
-    closing = F.lit(template.end_of_turn + template.after_turn)
-    pieces = (
-        turns.dropDuplicates(["turn_key"])
-        .join(kept, "turn_key")
-        .select(
-            "conversation.conv_id",
-            "position",
-            "n_turns",
-            "n_copies",
-            *named(
-                part=f"(position - 1) div {turns_per_part}",
-                piece=F.concat(opening, "text", closing),
-                trained=F.when(
-                    F.col("turn_key.role") == trained_role,
-                    F.length("text") + len(template.end_of_turn),
-                ),
-            ),
-        )
-    )
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position")
-    stop = F.sum(F.length("piece")).over(so_far) - len(template.after_turn)
-    span = "if(trained IS NULL, NULL, struct(stop - trained AS start, stop))"
-    return (
-        pieces.withColumn("stop", stop)
-        .groupBy("conv_id", "part", "n_turns", "n_copies")
-        .agg(
-            *named(
-                text="array_join(sort_array(collect_list(struct(position, piece))).piece, '')",
-                trained_spans=f"sort_array(collect_list({span}))",
-            )
-        )
-    )
 
+def _by_size(turns: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of ordinary conversations, and of any with more than one task's share of all turns.
 
-def _normalised(turns: DataFrame) -> DataFrame:
-    """Each row's ``text`` and a ``turn_key`` that identifies it and sorts a conversation."""
+    Both have the ``conversation``, the ``text``, and a ``turn_key`` that identifies and sorts them.
+    """
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    key = named(
-        conv_id="cast(conv_id AS long)",
-        unnumbered="turn IS NULL",
-        turn="cast(turn AS long)",
-        role=role,
-        digest=F.unhex(F.sha2(text, 256)),
+    digest = F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+    keyed = turns.select(
+        F.struct("conv_id").cast(_CONVERSATION).alias("conversation"),
+        F.struct(F.isnull("turn"), "turn", role, digest).cast(_TURN_KEY).alias("turn_key"),
+        text.alias("text"),
+    )
+    if not (hot := hot_groups(keyed, ["conversation"])):
+        return keyed, None
+    is_huge = F.xxhash64("conversation").isin(hot)
+    return keyed.where(~is_huge), keyed.where(is_huge)
+
+
+def _turn_hash() -> Column:
+    """92 bits of a turn's ``position``, role and text, as a decimal that sums without overflow."""
+    digest = "sha2(concat_ws(' ', position, hex(turn_key.digest), turn_key.role), 256)"
+    return F.expr(
+        f"""cast(conv(substr({digest}, 1, 15), 16, 10) AS decimal(19)) * 4294967296
+            + cast(conv(substr({digest}, 16, 8), 16, 10) AS decimal(10))"""
     )
-    return turns.select(F.struct(*key).alias("turn_key"), text.alias("text"))
 
 
 def _prefixes(turns: DataFrame) -> DataFrame:
     """Each distinct turn with its ``position``, the ``prefix_hash`` up to it, and ``is_last``."""
-    distinct = turns.select("turn_key").distinct().select("turn_key.conv_id", "turn_key")
-    ranked = with_rank(distinct, keys=["conv_id"], order=["turn_key"])
-    digest = "sha2(concat_ws(' ', rank, hex(turn_key.digest), turn_key.role), 256)"
-    terms = ranked.withColumn("digest", F.expr(digest)).select(
-        "conv_id",
-        "turn_key",
-        *named(
-            position="rank",
-            is_last="rank = group_size",
-            term="""cast(conv(substr(digest, 1, 15), 16, 10) AS decimal(19)) * 4294967296
-                + cast(conv(substr(digest, 16, 8), 16, 10) AS decimal(10))""",
-        ),
+    in_order = Window.partitionBy("conversation").orderBy("turn_key")
+    position, following = F.dense_rank().over(in_order), F.lead("turn_key").over(in_order)
+    return (
+        turns.withColumns({"position": position.cast("long"), "following": following})
+        .where("NOT following <=> turn_key")
+        .withColumn("prefix_hash", F.sum(_turn_hash()).over(in_order))
+        .withColumn("is_last", F.isnull("following"))
+        .drop("following")
     )
-    rolling = with_preceding(
-        park(terms, "turns"), "before", SUM, "term", keys=["conv_id"], order=["position"]
+
+
+def _prefixes_across_tasks(turns: DataFrame) -> DataFrame:
+    """``_prefixes``, without the text, for conversations that are too large for a window."""
+    group = {"keys": ["conversation"], "order": ["turn_key"]}
+    ranked = with_rank(park(turns.drop("text").distinct(), "turns"), **group)
+    hashed = ranked.withColumnRenamed("rank", "position").withColumn("own", _turn_hash())
+    return with_preceding(hashed, "before", SUM, "own", **group).select(
+        "conversation",
+        "turn_key",
+        "position",
+        *named(prefix_hash="before + own", is_last="position = group_size"),
     )
-    hashes = rolling.withColumn("prefix_hash", F.expr("before + term")).drop("before", "term")
-    return park(hashes, "prefixes")
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
     prefix = ["prefix_hash", "position"]
     whole = prefixes.where("is_last").groupBy(*prefix)
     continued = prefixes.where("NOT is_last").select(*prefix).distinct()
+    first = F.struct(F.min("conversation.conv_id")).cast(_CONVERSATION)
     return (
-        whole.agg(*named(conv_id="min(conv_id)", n_copies="count(*)"))
+        whole.agg(*named(conversation=first, n_copies="count(*)"))
         .join(continued, prefix, "anti")
-        .select("conv_id", F.col("position").alias("n_turns"), "n_copies")
+        .select("conversation", F.col("position").alias("n_turns"), "n_copies")
+    )
+
+
+def _rendered(
+    turns: DataFrame, template: Template, trained_role: str, turns_per_part: int
+) -> DataFrame:
+    role = F.col("turn_key.role")
+    opening = F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
+    pieces = turns.select(
+        "conversation",
+        "position",
+        "n_turns",
+        "n_copies",
+        *named(
+            part=f"(position - 1) div {turns_per_part}",
+            piece=F.concat(opening, "text", F.lit(template.end_of_turn + template.after_turn)),
+            trained=F.when(role == trained_role, F.length("text") + len(template.end_of_turn)),
+        ),
+    )
+    so_far = Window.partitionBy("conversation", "part").orderBy("position")
+    stop = F.sum(F.length("piece")).over(so_far) - len(template.after_turn)
+    span = "if(trained IS NULL, NULL, struct(stop - trained AS start, stop))"
+    return (
+        pieces.withColumn("stop", stop)
+        .groupBy("conversation", "part", "n_turns", "n_copies")
+        .agg(
+            *named(
+                text="array_join(sort_array(collect_list(struct(position, piece))).piece, '')",
+                trained_spans=f"sort_array(collect_list({span}))",
+            )
+        )
+        .selectExpr("conversation.conv_id", "* EXCEPT (conversation)")
     )

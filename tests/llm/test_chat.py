@@ -39,7 +39,13 @@ def test_snapshots_collapse_as_by_brute_force_also_into_one_very_long_log(
         for log, copies in Counter(logs).items()
         if not any(other.startswith(log) and other != log for other in logs)
     )
-    assert sorted_values(chat.maximal_conversations(turns_frame(spark, logged(logs)))) == expected
+    turns = turns_frame(spark, 2 * logged(logs))
+    assert sorted_values(chat.maximal_conversations(turns)) == expected
+
+    parts = sorted_values(chat.format_chats(turns, PLAIN, turns_per_part=64))
+    assert [(row[0], *row[2:4]) for row in parts if row[1] == 0] == expected
+    whole = "".join(row[4] for row in parts if row[2] == len(long_log))
+    assert whole == "".join(f"{role}:{text}; " for *_, role, text in logged([long_log]))
 
 
 def test_rendering_marks_what_the_assistant_wrote(spark):
