@@ -29,6 +29,9 @@ CACHE_SCHEMA = "content_digest binary, n_tokens long, tokenizer_digest string"
 _LIBRARY_BY_SUFFIX = {".model": "sentencepiece", ".json": "tokenizers"}
 _ENCODED_AT_ONCE_BYTES = 2**19
 
+# A hash takes about 64 bytes in a broadcast table.
+_MAX_BROADCAST_MISSES = MAX_BROADCAST_BYTES // 64
+
 
 class Tokenizer(NamedTuple):
     """A vocabulary file's content and the library that reads it. It travels with the tasks."""
@@ -74,7 +77,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataF
     misses = park(distinct.join(stored, "content_digest", "anti"), "misses")
 
     if n_misses := misses.count():
-        counts = _encoded(_one_text_each(docs, misses, n_misses), tokenizer)
+        are_few = n_misses <= min(_MAX_BROADCAST_MISSES, keys.count() // 2)
+        counts = _encoded(_one_text_each(docs, misses, are_few), tokenizer)
         tagged = counts.withColumn("tokenizer_digest", F.lit(version))
         tagged.write.mode("append").partitionBy("tokenizer_digest").parquet(cache_dir)
 
@@ -93,10 +97,10 @@ def _stored(spark: SparkSession, cache_dir: str, version: str) -> DataFrame:
     return own.groupBy("content_digest").agg(F.max("n_tokens").alias("n_tokens"))
 
 
-def _one_text_each(docs: DataFrame, misses: DataFrame, n_misses: int) -> DataFrame:
+def _one_text_each(docs: DataFrame, misses: DataFrame, are_few: bool) -> DataFrame:
     """Copies are reduced before the shuffle. While misses are few, cached texts skip it too."""
     texts = docs.select(_content_digest(), corpus.text())
-    if 8 * n_misses <= MAX_BROADCAST_BYTES:
+    if are_few:
         short = F.xxhash64("content_digest")
         wanted = F.broadcast(misses.select(short.alias("wanted")))
         texts = texts.join(wanted, short == F.col("wanted"), "semi")
