@@ -20,6 +20,10 @@ from editlens.runtime import shuffle_partitions
 # A task works on this much text at a time, or on one whole document if that is longer.
 CHUNK_BYTES = 4 * 2**20
 
+# Keys are cast to the type they have when read from Parquet, with every field nullable. Otherwise
+# a join would cast them itself, and shuffle rows again that are already partitioned by the key.
+IDENTITY = "struct<no_id: boolean, doc_id: long, text_hash: long>"
+
 # Small inputs are spread over more shards for parallelism, down to this size.
 _SMALLEST_SHARD_BYTES = 2**17
 
@@ -39,9 +43,8 @@ def text() -> Column:
 
 def identity() -> Column:
     """A short key that finds a row again although ids may repeat; it sorts by id, null last."""
-    return F.struct(
-        doc_id().isNull().alias("no_id"), doc_id(), F.xxhash64(text()).alias("text_hash")
-    ).alias("identity")
+    key = F.struct(doc_id().isNull(), doc_id(), F.xxhash64(text()))
+    return key.cast(IDENTITY).alias("identity")
 
 
 def words_in(spans: str) -> Column:

@@ -68,12 +68,13 @@ def mix(
     An input column of that name is replaced.
     """
     planned = _planned(docs, weights, budget_share, max_epochs, seed)
+    key_type = f"struct<identity: {corpus.IDENTITY}, source: string>"
     wanted = (
-        planned.groupBy(F.struct("identity", "kind.source").alias("key"))
+        planned.groupBy(F.struct("identity", "kind.source").cast(key_type).alias("key"))
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("alike"))
         .where("copies > 0")
     )
-    key = F.struct(corpus.identity(), _source()).alias("key")
+    key = F.struct(corpus.identity(), _source()).cast(key_type).alias("key")
     rows = docs.select(F.struct("*").alias("row"), key).join(wanted, "key")
     # Rows that cannot be told apart share their copies evenly.
     numbered = rows.withColumn("nth", F.row_number().over(Window.partitionBy("key").orderBy("key")))
