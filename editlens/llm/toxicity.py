@@ -42,6 +42,7 @@ THRESHOLD = 0.5
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _STEM_BYTES = range(4, 9)
 _SWAPS_PER_SENTENCE = 2
+_DESIGN_PARTS = 16
 _GROWTH_STEPS = 16
 _SWEEPS_PER_STEP = 8
 # A little L2 penalty shares the weight among features that occur together.
@@ -94,11 +95,12 @@ def fit(
     sample = corpus.training_sample(labelled, draw, max_rows, max_bytes)
 
     stands_for = np.maximum(totals, 1) / np.maximum(np.bincount(sample["label"], minlength=2), 1)
-    distinct = sample.group_by("text", use_threads=False).aggregate([("label", "max")])
-    is_toxic = distinct["label_max"].to_numpy().astype(int)
-    pairs = list(counterfactuals((text.as_py() for text in distinct["text"]), identity_terms, seed))
+    _, firsts, copy_of = np.unique(hashed(sample["text"]), return_index=True, return_inverse=True)
+    is_toxic = (np.bincount(copy_of, sample["label"].to_numpy()) > 0).astype(int)
+    texts = sample["text"].take(firsts)
+    pairs = list(counterfactuals((text.as_py() for text in texts), identity_terms, seed))
     importance = np.append(stands_for[is_toxic] / stands_for.min(), np.full(len(pairs), pairing))
-    return _minimise(_design(distinct["text"], pairs), is_toxic, importance, sparsity)
+    return _minimise(_design(texts, is_toxic, pairs), is_toxic, importance, sparsity)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -168,23 +170,36 @@ class _Design(NamedTuple):
     values: np.ndarray
 
 
-def _design(texts: pa.ChunkedArray, pairs: list[tuple[str, str]]) -> _Design:
-    """A row for each text, then one for each pair: the sentence's features less its copy's."""
+def _design(texts: pa.ChunkedArray, labels: np.ndarray, pairs: list[tuple[str, str]]) -> _Design:
+    """A row for each text, then one for each pair: the sentence's features less its copy's.
+
+    Features that only clean texts have are left out, since they can never earn a weight.
+    """
+    speaks_for = np.pad(labels, (0, len(pairs)), constant_values=1).astype(bool)
     sentences, copies = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
-    entries = [(np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int8))]
+    nothing = np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int8)
+    # Entries are sorted into columns a part at a time, which needs far less memory.
+    parts = [[nothing] for _ in range(_DESIGN_PARTS)]
     for column, row, value in ((texts, 0, 1), (sentences, len(texts), 1), (copies, len(texts), -1)):
-        for chunk in corpus.chunks(pa.table({"text": column}).to_batches(), 2**20):
+        for chunk in corpus.chunks(pa.table({"text": column}).to_batches(), 2**18):
             owners, features = _features(chunk["text"])
             _, once = np.unique(features + scrambled(owners), return_index=True)
-            rows = (owners[once] + row).astype(np.int32)
-            entries.append((features[once], rows, np.full(len(once), value, np.int8)))
+            features, rows = features[once], (owners[once] + row).astype(np.int32)
+            part_of = scrambled(features) % _DESIGN_PARTS
+            for number, part in enumerate(parts):
+                own = np.flatnonzero(part_of == number)
+                part.append((features[own], rows[own], np.full(len(own), value, np.int8)))
             row += len(chunk)
-    features, rows, values = map(np.concatenate, zip(*entries))
-    entries.clear()
-    order = np.argsort(features)
-    features.sort()
-    firsts = np.flatnonzero(np.append(True, features[1:] != features[:-1])[: len(features)])
-    return _Design(features[firsts], np.append(firsts, len(order)), rows[order], values[order])
+
+    columns = []
+    while parts:
+        features, rows, values = map(np.concatenate, zip(*parts.pop()))
+        useful = np.flatnonzero(pc.is_in(features, pa.array(features[speaks_for[rows]])))
+        kept = useful[np.argsort(features[useful])]
+        columns.append((*np.unique(features[kept], return_counts=True), rows[kept], values[kept]))
+    features, sizes, rows, values = map(np.concatenate, zip(*columns))
+    columns.clear()
+    return _Design(features, np.append(0, np.cumsum(sizes, out=sizes)), rows, values)
 
 
 def _minimise(
