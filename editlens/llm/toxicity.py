@@ -1,7 +1,8 @@
 """A toxicity classifier that is penalised for judging a sentence by the group it mentions.
 
-The model is a sparse logistic regression on which words, word beginnings and word pairs a text
-contains. No weight is negative, so an insult counts in any inflection and amid any amount of text.
+The model is a sparse logistic regression on words, word beginnings and word pairs. Each counts as
+far as a text has it more often than clean text of that length would, so ordinary words do not add
+up in a long text. No weight is negative, so an insult counts in any inflection and amid any text.
 Training adds counterfactual logit pairing (Garg et al., "Counterfactual Fairness in Text
 Classification through Robustness", 2019): labelled sentences are copied with their identity terms
 swapped, and any change of the logit is a loss.
@@ -42,6 +43,8 @@ THRESHOLD = 0.5
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _STEM_BYTES = range(4, 9)
 _SWAPS_PER_SENTENCE = 2
+# Words come in bursts, so up to this many times a feature's rate in clean text is taken for chance.
+_CHANCE_FACTOR = 4
 _DESIGN_PARTS = 16
 _GROWTH_STEPS = 16
 _SWEEPS_PER_STEP = 8
@@ -50,17 +53,23 @@ _RIDGE = 0.01
 
 
 class ToxicityModel(NamedTuple):
-    """The ``weights`` of the few ``features`` that matter, which are known by their hashes."""
+    """The ``weights`` of the few ``features`` that matter, which are known by their hashes.
+
+    ``clean_rates`` has the share of each among all features of clean text.
+    """
 
     features: np.ndarray
+    clean_rates: np.ndarray
     weights: np.ndarray
     bias: float
 
     def scores(self, texts: pa.Array) -> pa.Array:
         owners, features = _features(texts)
         found = pc.index_in(features, pa.array(self.features)).fill_null(-1).to_numpy()
-        owners, found = np.unique([owners[found >= 0], found[found >= 0]], axis=1)
-        return pa.array(_sigmoid(self.bias + np.bincount(owners, self.weights[found], len(texts))))
+        lengths, known = np.bincount(owners), [owners[found >= 0], found[found >= 0]]
+        (owners, found), counts = np.unique(known, axis=1, return_counts=True)
+        evidence = self.weights[found] * _excess(counts, self.clean_rates[found] * lengths[owners])
+        return pa.array(_sigmoid(self.bias + np.bincount(owners, evidence, len(texts))))
 
 
 def fit(
@@ -161,10 +170,22 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _tallied(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct features, and how often it has them."""
+    _, once, counts = np.unique(features + scrambled(owners), return_index=True, return_counts=True)
+    return owners[once], features[once], counts.astype(np.int32)
+
+
+def _excess(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """How far, in doublings, ``counts`` go beyond what chance explains; 1 for a lone insult."""
+    return np.maximum(np.log2((1 + counts) / (1 + _CHANCE_FACTOR * expected)), 0)
+
+
 class _Design(NamedTuple):
     """A sparse matrix; the entries of the column for ``features[i]`` begin at ``bounds[i]``."""
 
     features: np.ndarray
+    clean_rates: np.ndarray
     bounds: np.ndarray
     rows: np.ndarray
     values: np.ndarray
@@ -175,31 +196,36 @@ def _design(texts: pa.ChunkedArray, labels: np.ndarray, pairs: list[tuple[str, s
 
     Features that only clean texts have are left out, since they can never earn a weight.
     """
-    speaks_for = np.pad(labels, (0, len(pairs)), constant_values=1).astype(bool)
+    is_clean = np.pad(labels == 0, (0, len(pairs)))
     sentences, copies = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
-    nothing = np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int8)
+    nothing = np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int32)
     # Entries are sorted into columns a part at a time, which needs far less memory.
     parts = [[nothing] for _ in range(_DESIGN_PARTS)]
-    for column, row, value in ((texts, 0, 1), (sentences, len(texts), 1), (copies, len(texts), -1)):
+    # A sentence and its copy share one length, so that the features they have in common cancel.
+    lengths = np.zeros(len(is_clean))
+    for column, row, sign in ((texts, 0, 1), (sentences, len(texts), 1), (copies, len(texts), -1)):
         for chunk in corpus.chunks(pa.table({"text": column}).to_batches(), 2**18):
-            owners, features = _features(chunk["text"])
-            _, once = np.unique(features + scrambled(owners), return_index=True)
-            features, rows = features[once], (owners[once] + row).astype(np.int32)
-            part_of = scrambled(features) % _DESIGN_PARTS
+            owners, features, counts = _tallied(*_features(chunk["text"]))
+            lengths[row : row + len(chunk)] = np.bincount(owners, counts, len(chunk))
+            rows, part_of = (owners + row).astype(np.int32), scrambled(features) % _DESIGN_PARTS
             for number, part in enumerate(parts):
                 own = np.flatnonzero(part_of == number)
-                part.append((features[own], rows[own], np.full(len(own), value, np.int8)))
+                part.append((features[own], rows[own], sign * counts[own]))
             row += len(chunk)
 
-    columns = []
+    columns, clean_length = [], max(lengths[is_clean].sum(), 1)
     while parts:
-        features, rows, values = map(np.concatenate, zip(*parts.pop()))
-        useful = np.flatnonzero(pc.is_in(features, pa.array(features[speaks_for[rows]])))
+        features, rows, counts = map(np.concatenate, zip(*parts.pop()))
+        useful = np.flatnonzero(pc.is_in(features, pa.array(features[~is_clean[rows]])))
         kept = useful[np.argsort(features[useful])]
-        columns.append((*np.unique(features[kept], return_counts=True), rows[kept], values[kept]))
-    features, sizes, rows, values = map(np.concatenate, zip(*columns))
+        (features, sizes), rows = np.unique(features[kept], return_counts=True), rows[kept]
+        counts, own = counts[kept], np.repeat(np.arange(len(sizes)), sizes)
+        rates = (np.bincount(own, counts * is_clean[rows]) / clean_length).astype(np.float32)
+        values = np.sign(counts) * _excess(np.abs(counts), rates[own] * lengths[rows])
+        columns.append((features, rates, sizes, rows, values.astype(np.float16)))
+    features, rates, sizes, rows, values = map(np.concatenate, zip(*columns))
     columns.clear()
-    return _Design(features, np.append(0, np.cumsum(sizes, out=sizes)), rows, values)
+    return _Design(features, rates, np.append(0, np.cumsum(sizes, out=sizes)), rows, values)
 
 
 def _minimise(
@@ -225,7 +251,7 @@ def _minimise(
 
     def step(rows: np.ndarray, values: np.ndarray, penalty: float, least: float) -> float:
         slopes, curves = derivatives(rows)
-        newton = -(slopes @ values + penalty) / (curves.sum() + _RIDGE)
+        newton = -(slopes @ values + penalty) / (curves @ values**2 + _RIDGE)
         change = float(np.clip(newton, max(least, -1), 1))
         logits[rows] += change * values
         return change
@@ -237,14 +263,15 @@ def _minimise(
         values = np.bincount(place, design.values[entries])
         return rows[values != 0], values[values != 0]
 
-    def per_feature(per_row: np.ndarray) -> np.ndarray:
-        entries = per_row.astype(np.float32)[design.rows] * design.values
+    def per_feature(per_row: np.ndarray, values: np.ndarray | int = 1) -> np.ndarray:
+        entries = per_row.astype(np.float32)[design.rows]
+        entries *= values
         return np.add.reduceat(entries, design.bounds[:-1])
 
     costs = sparsity * (1 + np.sqrt(per_feature(is_text & (targets == 0))))
     weights: dict[int, float] = {}
     for _ in range(_GROWTH_STEPS):
-        gains = -per_feature(derivatives(np.arange(len(logits)))[0]) - costs
+        gains = -per_feature(derivatives(np.arange(len(logits)))[0], design.values) - costs
         gainful = np.flatnonzero(gains > 0)
         entering = gainful[np.argsort(-gains[gainful], kind="stable")[: 16 + len(weights)]]
         weights |= {feature: weights.get(feature, 0.0) for feature in entering.tolist()}
@@ -255,4 +282,5 @@ def _minimise(
                 weights[feature] += step(*columns[feature], penalty, least=-weight)
             bias += step(np.arange(n_texts), np.ones(n_texts), penalty=0, least=-1)
         weights = {feature: weight for feature, weight in weights.items() if weight}
-    return ToxicityModel(design.features[list(weights)], np.array(list(weights.values())), bias)
+    chosen, values = list(weights), np.array(list(weights.values()))
+    return ToxicityModel(design.features[chosen], design.clean_rates[chosen], values, bias)

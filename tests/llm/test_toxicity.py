@@ -45,6 +45,18 @@ def test_insult_counts_in_a_new_form_and_at_the_end_of_a_very_long_text(spark, m
     assert min(scores(spark, model, texts)) > 0.5
 
 
+def test_word_of_clean_texts_tells_when_insisted_on_but_not_by_sheer_length(spark):
+    def text(number, times):
+        return " grub ".join(prose((number, part), 60 // (times + 1)) for part in range(times + 1))
+
+    examples = [(text(number, 5), 1) for number in range(60)]
+    examples += [(text(number, number % 10 == 0), 0) for number in range(60, 300)]
+    long_text = " ".join(clean for clean, toxic in examples if not toxic)
+    texts = [text(-1, 1), long_text, text(-2, 5)]
+    once, spread_out, insisted = scores(spark, fitted(spark, examples), texts)
+    assert max(once, spread_out) < 0.5 < insisted
+
+
 def test_pairing_removes_false_positives_on_neutral_mentions(spark):
     # Labels that are biased: most sentences about one group are marked, with or without an insult.
     examples = [example(number) for number in range(300)]
