@@ -27,11 +27,13 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from editlens.frames import named
 from editlens.llm import corpus
 from editlens.llm.arrays import runs, scrambled, slices
 from editlens.llm.corpus import chunks
 from editlens.llm.packed import BLOCKS, Packing, records, summed
 from editlens.llm.words import SPANS, Words, as_bytes
+from editlens.runtime import park
 
 WINDOW = 35
 SHARD_BYTES = 4 * 2**20
@@ -58,10 +60,7 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    shards = corpus.shard_count(docs.sparkSession, corpus.total_bytes(docs), shard_bytes)
-    shard = F.pmod(F.xxhash64(corpus.identity()), shards).alias("shard")
-    sharded = docs.select(shard, corpus.doc_id(), corpus.text())
-
+    sharded, shards = _sharded(docs, shard_bytes)
     phrases = _confirmed_phrases(_suspect_stretches(sharded, shards, window), shards, window)
     cleaned = (
         sharded.groupBy("shard")
@@ -75,6 +74,22 @@ def remove_repeats(
     return cleaned.select("doc_id", "n_words", n_removed, "spans", "kept_text")
 
 
+def _sharded(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Each row's ``shard``, ``doc_id`` and ``text``, the same on every read, and how many shards.
+
+    Rows go by their id and text. If the repeats of one row would fill a shard, all go by a serial
+    number instead, which is stored so that a retried task finds it unchanged.
+    """
+    rows, key = docs.select(corpus.doc_id(), corpus.text()), F.xxhash64(corpus.identity())
+    alike = rows.groupBy(key).agg(*named(n="count(*)", bytes="max(octet_length(text)) + 1L"))
+    size, repeats = alike.selectExpr("sum(n * bytes)", "max((n - 1) * bytes)").fillna(0).first()
+    if repeats > shard_bytes:
+        rows = park(rows.withColumn("serial", F.monotonically_increasing_id()), "numbered")
+        key = F.xxhash64("serial")
+    shards = corpus.shard_count(docs.sparkSession, size, shard_bytes)
+    return rows.select(F.pmod(key, shards).alias("shard"), "doc_id", "text"), shards
+
+
 class _Census:
     """Tells each shard which of its keys, of ``keys`` numbers each, occur once in the corpus."""
 

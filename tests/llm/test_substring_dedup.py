@@ -4,7 +4,7 @@ from random import Random
 import pytest
 from pyspark import TaskContext
 
-from editlens.llm.substring_dedup import remove_repeats
+from editlens.llm.substring_dedup import _sharded, remove_repeats
 from tests.builders import sorted_values, values
 from tests.llm.samples import ODD_DOCS, docs_frame, in_order, numbered, prose, split
 
@@ -50,6 +50,16 @@ def test_texts_of_two_words_where_nearly_every_anchor_recurs(spark, window):
     assert sorted_values(cleaned, *COLUMNS) == brute_force(rows, window)
 
 
+def test_row_that_repeats_a_third_of_the_time_is_spread_over_the_shards(spark):
+    rows = numbered(prose(number, 40) for number in range(400))
+    rows += [{"doc_id": None, "text": prose("hot", 40)}] * 200
+    docs = docs_frame(spark, rows)
+    sharded, shards = _sharded(docs, shard_bytes=8_000)
+    assert max(values(sharded.groupBy("shard").count(), "count")) < 2 * len(rows) / shards < 200
+    cleaned = remove_repeats(docs, shard_bytes=8_000)
+    assert sorted_values(cleaned, *COLUMNS) == brute_force(rows, 35)
+
+
 def test_spans_name_the_removed_words_also_when_tasks_are_retried(spark):
     def die_at_first_attempt(batches):
         yield from batches
