@@ -47,6 +47,11 @@ def identity() -> Column:
     return key.cast(IDENTITY).alias("identity")
 
 
+def serial() -> Column:
+    """Tells equal rows apart, so that they can be spread over tasks. Store it before any use."""
+    return F.monotonically_increasing_id().alias("serial")
+
+
 def words_in(spans: str) -> Column:
     """The number of words that a column of merged spans covers."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)

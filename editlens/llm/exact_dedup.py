@@ -108,5 +108,5 @@ def _merit() -> Column:
 
 def _digests(docs: DataFrame) -> DataFrame:
     """Each row's ``digest`` and its ``claim`` to stay, made unique by a serial number."""
-    claim = F.struct(_merit(), F.monotonically_increasing_id().alias("serial"))
+    claim = F.struct(_merit(), corpus.serial())
     return park(docs.select(_digest(), claim.alias("claim")), "digests")

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from editlens.llm import corpus
 from editlens.llm.words import Words, as_bytes
 from editlens.operators.joins import salted_join
-from editlens.operators.ordering import with_rank
-from editlens.runtime import park
+from editlens.operators.ordering import hot_groups, with_rank
+from editlens.runtime import cut_lineage, park
 
 # By source, where those not named weigh 0; or a cycle over the sources by code point, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -44,7 +44,7 @@ def plan_mix(
     Returns per input row ``doc_id``, ``source``, ``size``, the ``source_size`` and ``target`` of
     its source, its number of ``copies`` and the words thus ``taken``. Texts are never shuffled.
     """
-    return _planned(docs, weights, budget_share, max_epochs, seed).select(
+    return _planned(_sized(docs), weights, budget_share, max_epochs, seed).select(
         "identity.doc_id",
         "kind.source",
         "kind.size",
@@ -67,18 +67,19 @@ def mix(
 
     An input column of that name is replaced.
     """
-    planned = _planned(docs, weights, budget_share, max_epochs, seed)
-    key_type = f"struct<identity: {corpus.IDENTITY}, source: string>"
+    sized, key_type = _sized(docs), f"struct<identity: {corpus.IDENTITY}, source: string>"
+    stored_key = F.struct("identity", "kind.source").cast(key_type).alias("key")
     wanted = (
-        planned.groupBy(F.struct("identity", "kind.source").cast(key_type).alias("key"))
+        _planned(sized, weights, budget_share, max_epochs, seed)
+        .groupBy(stored_key)
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("alike"))
         .where("copies > 0")
     )
     key = F.struct(corpus.identity(), _source()).cast(key_type).alias("key")
-    rows = docs.select(F.struct("*").alias("row"), key).join(wanted, "key")
+    rows = docs.select(F.struct("*").alias("row"), key)
     # Rows that cannot be told apart share their copies evenly.
-    numbered = rows.withColumn("nth", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-    shares = numbered.selectExpr("row", "(copies + alike - nth) div alike AS copies")
+    ranked = _joined_and_ranked(rows, wanted, hot_groups(sized.select(stored_key), ["key"]))
+    shares = ranked.selectExpr("row", "(copies + alike - rank) div alike AS copies")
     with_epoch = F.col("row").withField("epoch", F.col("epoch")).alias("row")
     return (
         shares.where("copies > 0")
@@ -140,13 +141,30 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
-def _planned(
-    docs: DataFrame, weights: Weights, budget_share: float, max_epochs: int, seed: int
-) -> DataFrame:
-    """Each row's ``identity`` and ``kind`` (source and size) with the decision about it."""
+def _joined_and_ranked(rows: DataFrame, wanted: DataFrame, hot: list[int]) -> DataFrame:
+    """Join by ``key`` and ``rank`` each key's rows, in one shuffle for all but the ``hot`` keys."""
+    is_hot = F.xxhash64("key").isin(hot)
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    ordinary = rows.where(~is_hot).join(wanted, "key").withColumn("rank", rank)
+    if not hot:
+        return ordinary
+    repeats = cut_lineage(rows.where(is_hot).select("*", corpus.serial()))
+    sliced = with_rank(repeats, keys=["key"], order=["serial"])
+    joined = sliced.join(F.broadcast(wanted.where(is_hot)), "key")
+    return ordinary.unionByName(joined.select(ordinary.columns))
+
+
+def _sized(docs: DataFrame) -> DataFrame:
+    """Each row's ``identity``, ``serial`` and ``kind``, which is its source and size."""
     size = corpus.chunked_udf(lambda texts: pa.array(Words(as_bytes(texts)).counts), "long")
     kind = F.struct(_source(), size(corpus.text()).alias("size")).alias("kind")
-    rows = park(docs.select(corpus.identity(), kind), "sizes")
+    return park(docs.select(corpus.identity(), corpus.serial(), kind), "sizes")
+
+
+def _planned(
+    rows: DataFrame, weights: Weights, budget_share: float, max_epochs: int, seed: int
+) -> DataFrame:
+    """The ``_sized`` rows with the decision about each."""
     histogram = park(rows.groupBy("kind").count().select("kind.*", "count"), "histogram")
 
     def fit_source(sizes: pd.DataFrame, source: pd.DataFrame) -> pd.DataFrame:
@@ -173,8 +191,8 @@ def _planned(
         )
     )
     quotas = fitted.withColumn("kind", F.struct("source", "size")).drop("source", "size")
-    draw = F.xxhash64("identity", F.lit(seed))
-    ranked = park(with_rank(rows, keys=["kind"], order=[draw, "identity"]), "draws")
+    order = [F.xxhash64("identity", F.lit(seed)), "identity", "serial"]
+    ranked = park(with_rank(rows, keys=["kind"], order=order).drop("serial"), "draws")
     return salted_join(ranked, quotas, "kind").withColumn(
         "copies", F.expr("epochs + if(rank <= extra, 1, 0)")
     )

@@ -162,8 +162,8 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text, shingle_words) for text in as_bytes(texts)], pa.int64())
 
-    computed = corpus.chunked_udf(fingerprints, "long")(corpus.text())
-    return park(docs.select(corpus.identity(), computed.alias("fingerprint")), "fingerprints")
+    computed = corpus.chunked_udf(fingerprints, "long")(corpus.text()).alias("fingerprint")
+    return park(docs.select(corpus.identity(), corpus.serial(), computed), "fingerprints")
 
 
 def _leaders(rows: DataFrame, max_distance: int) -> DataFrame:

@@ -84,7 +84,7 @@ def _sharded(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     alike = rows.groupBy(key).agg(*named(n="count(*)", bytes="max(octet_length(text)) + 1L"))
     size, repeats = alike.selectExpr("sum(n * bytes)", "max((n - 1) * bytes)").fillna(0).first()
     if repeats > shard_bytes:
-        rows = park(rows.withColumn("serial", F.monotonically_increasing_id()), "numbered")
+        rows = park(rows.select("*", corpus.serial()), "numbered")
         key = F.xxhash64("serial")
     shards = corpus.shard_count(docs.sparkSession, size, shard_bytes)
     return rows.select(F.pmod(key, shards).alias("shard"), "doc_id", "text"), shards

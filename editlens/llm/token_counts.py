@@ -72,7 +72,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataF
     """
     spark, version = docs.sparkSession, tokenizer.digest()
     n_bytes = F.octet_length(corpus.text()).cast("long").alias("n_bytes")
-    keys = park(docs.select(corpus.doc_id(), n_bytes, _content_digest()), "token-keys")
+    keys = park(docs.select(corpus.doc_id(), corpus.serial(), n_bytes, _content_digest()), "keys")
     distinct, stored = keys.select("content_digest").distinct(), _stored(spark, cache_dir, version)
     misses = park(distinct.join(stored, "content_digest", "anti"), "misses")
 
