@@ -5,12 +5,14 @@ far as a text has it more often than clean text of that length would, so ordinar
 up in a long text. No weight is negative, so an insult counts in any inflection and amid any text.
 Training adds counterfactual logit pairing (Garg et al., "Counterfactual Fairness in Text
 Classification through Robustness", 2019): labelled sentences are copied with their identity terms
-swapped, and any change of the logit is a loss.
+swapped, and any change of the logit is a loss. Toxic texts are also learned from random halves of
+their words, so that insults which come in crowds there also tell in smaller numbers.
 """
 
 import random
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -43,9 +45,13 @@ THRESHOLD = 0.5
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _STEM_BYTES = range(4, 9)
 _SWAPS_PER_SENTENCE = 2
+# A half needs this part of its text's evidence to count, and takes this part of its importance.
+_HALF_EVIDENCE = 0.2
+_HALF_IMPORTANCE = 0.25
 # Words come in bursts, so up to this many times a feature's rate in clean text is taken for chance.
 _CHANCE_FACTOR = 4
 _DESIGN_PARTS = 16
+_TRAINING_CHUNK_BYTES = 2**18
 _GROWTH_STEPS = 16
 _SWEEPS_PER_STEP = 8
 # A little L2 penalty shares the weight among features that occur together.
@@ -64,12 +70,16 @@ class ToxicityModel(NamedTuple):
     bias: float
 
     def scores(self, texts: pa.Array) -> pa.Array:
+        return pa.array(_sigmoid(self.bias + self.evidence(texts)))
+
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """What each text adds to the bias."""
         owners, features = _features(texts)
         found = pc.index_in(features, pa.array(self.features)).fill_null(-1).to_numpy()
         lengths, known = np.bincount(owners), [owners[found >= 0], found[found >= 0]]
         (owners, found), counts = np.unique(known, axis=1, return_counts=True)
         evidence = self.weights[found] * _excess(counts, self.clean_rates[found] * lengths[owners])
-        return pa.array(_sigmoid(self.bias + np.bincount(owners, evidence, len(texts))))
+        return np.bincount(owners, evidence, len(texts))
 
 
 def fit(
@@ -108,8 +118,14 @@ def fit(
     is_toxic = (np.bincount(copy_of, sample["label"].to_numpy()) > 0).astype(int)
     texts = sample["text"].take(firsts)
     pairs = list(counterfactuals((text.as_py() for text in texts), identity_terms, seed))
-    importance = np.append(stands_for[is_toxic] / stands_for.min(), np.full(len(pairs), pairing))
-    return _minimise(_design(texts, is_toxic, pairs), is_toxic, importance, sparsity)
+    importance = stands_for[is_toxic] / stands_for.min()
+
+    def trained(texts: pa.ChunkedArray, labels: np.ndarray, weights: np.ndarray) -> ToxicityModel:
+        weights = np.append(weights, np.full(len(pairs), pairing))
+        return _minimise(_design(texts, labels, pairs), labels, weights, sparsity)
+
+    draft = trained(texts, is_toxic, importance)
+    return trained(*_with_halves(texts, is_toxic, importance, draft, seed))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -145,6 +161,42 @@ def counterfactuals(
                     yield sentence, "".join(choose(others.get(p) or [p]) for p in pieces)
 
 
+def _with_halves(
+    texts: pa.ChunkedArray,
+    labels: np.ndarray,
+    importance: np.ndarray,
+    draft: ToxicityModel,
+    seed: int,
+) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
+    """Deal the words of each toxic text into two halves at random, and add those as toxic texts.
+
+    A half without an insult would teach that ordinary words are toxic. So a ``draft`` model must
+    find the whole text toxic, and part of the reason in the half.
+    """
+    toxic, generator = np.flatnonzero(labels), np.random.default_rng(seed)
+    added, is_telling = [], [np.empty(0, bool)]
+    for chunk in _in_chunks(texts.take(toxic)):
+        dealt = []
+        for words in map(str.split, chunk.to_pylist()):
+            is_left = generator.random(len(words)) < 0.5
+            dealt += [" ".join(compress(words, side)) for side in (is_left, ~is_left)]
+        halves, whole = pa.array(dealt, texts.type), draft.evidence(chunk).repeat(2)
+        is_telling.append((whole > -draft.bias) & (draft.evidence(halves) > _HALF_EVIDENCE * whole))
+        added.append(halves.filter(is_telling[-1]))
+    origins = toxic.repeat(2)[np.concatenate(is_telling)]
+    given = _HALF_IMPORTANCE * importance[origins]
+    return (
+        pa.chunked_array([*texts.chunks, *added], texts.type),
+        np.append(labels, labels[origins]),
+        np.append(importance - np.bincount(origins, given, len(labels)), given),
+    )
+
+
+def _in_chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
+    batches = pa.table({"text": texts}).to_batches()
+    return (chunk["text"] for chunk in corpus.chunks(batches, _TRAINING_CHUNK_BYTES))
+
+
 def _score(model: ToxicityModel) -> Column:
     return corpus.chunked_udf(model.scores, "double")(corpus.text())
 
@@ -204,8 +256,8 @@ def _design(texts: pa.ChunkedArray, labels: np.ndarray, pairs: list[tuple[str, s
     # A sentence and its copy share one length, so that the features they have in common cancel.
     lengths = np.zeros(len(is_clean))
     for column, row, sign in ((texts, 0, 1), (sentences, len(texts), 1), (copies, len(texts), -1)):
-        for chunk in corpus.chunks(pa.table({"text": column}).to_batches(), 2**18):
-            owners, features, counts = _tallied(*_features(chunk["text"]))
+        for chunk in _in_chunks(column):
+            owners, features, counts = _tallied(*_features(chunk))
             lengths[row : row + len(chunk)] = np.bincount(owners, counts, len(chunk))
             rows, part_of = (owners + row).astype(np.int32), scrambled(features) % _DESIGN_PARTS
             for number, part in enumerate(parts):

@@ -1,5 +1,6 @@
 """The insults and the sentences about groups are made up for the tests."""
 
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -57,6 +58,29 @@ def test_word_of_clean_texts_tells_when_insisted_on_but_not_by_sheer_length(spar
     assert max(once, spread_out) < 0.5 < insisted
 
 
+def test_halves_teach_that_insults_seen_only_in_crowds_tell_in_twos(spark, monkeypatch):
+    insults = [f"{letter * 3}zzle" for letter in "cfhjlqvwxy"]
+    crowds = (" ".join(Random(number).sample(insults, 6)) for number in range(60))
+    examples = [(f"{prose(number, 60)} {crowd}", 1) for number, crowd in enumerate(crowds)]
+    examples += [(prose(number, 60), 0) for number in range(60, 400)]
+    texts = [f"{one} {prose(one, 60)} {other}" for one, other in combinations(insults, 2)]
+
+    def caught():
+        return sum(score > 0.5 for score in scores(spark, fitted(spark, examples), texts))
+
+    assert caught() >= 0.9 * len(texts)
+    monkeypatch.setattr(toxicity, "_HALF_IMPORTANCE", 0)
+    assert caught() <= 0.1 * len(texts)
+
+
+def test_clean_texts_stay_clean_although_nearly_all_labels_are_toxic(spark):
+    examples = [example(5 * number) for number in range(190)]
+    examples += [example(5 * number + 1) for number in range(10)]
+    texts, labels = zip(*(example(number) for number in range(1_000, 1_050)))
+    predicted = [int(score >= 0.5) for score in scores(spark, fitted(spark, examples), texts)]
+    assert predicted == list(labels)
+
+
 def test_pairing_removes_false_positives_on_neutral_mentions(spark):
     # Labels that are biased: most sentences about one group are marked, with or without an insult.
     examples = [example(number) for number in range(300)]
