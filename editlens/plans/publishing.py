@@ -94,9 +94,14 @@ def vandalism_preview(changes: DataFrame, limit: int | None = 50) -> DataFrame:
     """The vandalism report that loading ``changes`` into empty tables would give.
 
     Deduplication comes before scoring, so a harmless later copy clears a suspicious earlier one.
+    Which of those two wins is settled by ``byte_delta`` at the latest, so only deletions take the
+    columns after it through the shuffle. Columns that follow from others settle nothing.
     """
-    edits = latest_per_event(accepted(route_changes(spread(changes)), route=HUMAN))
-    return vandalism.vandalism_risk(edits, limit=limit)
+    records = accepted(route_changes(spread(changes)), route=HUMAN)
+    records = records.drop("wiki", "server_name", "normalized_title", "publisher_ts")
+    is_deletion = F.col("byte_delta") < -vandalism.DELETION_BYTES
+    details = {n: F.when(is_deletion, F.col(n)) for n in ("is_minor", "comment", "event_timestamp")}
+    return vandalism.vandalism_risk(latest_per_event(records.withColumns(details)), limit=limit)
 
 
 def refresh_hourly_summary(warehouse: Warehouse) -> DataFrame:
