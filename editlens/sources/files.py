@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
@@ -11,6 +12,17 @@ from pyspark.sql import SparkSession
 # The addresses of what this process has made. Nothing else is ever deleted.
 _MADE_IN_THIS_RUN: set[str] = set()
 
+_OPERATIONS_AT_ONCE = 8
+
+
+def concurrently(operation: Callable[..., None], *names: Iterable[str]) -> None:
+    """Map a file operation over names, several at a time, as each mostly waits for the storage.
+
+    A failure is raised once no operation is running any more.
+    """
+    with ThreadPoolExecutor(_OPERATIONS_AT_ONCE) as pool:
+        list(pool.map(operation, *names))
+
 
 class Folder:
     """A folder addressed through Hadoop's file system API. Names are relative to it."""

@@ -151,11 +151,11 @@ class RecentChanges:
             "visits": "coalesce(sum(array_size(walk.responses)), 0)",
             **{outcome: f"count_if({self._outcome} = '{outcome}')" for outcome in CUT_SHORT},
         }
-        answers = cut_lineage(_answers(self._requests))
+        answers = _answers(self._requests)
         walks, totals = cut_and_measure(_walk_in_rows(answers, self._max_pages), **measures)
         if not totals["too_large"]:
             return walks, totals
-        joined = _walk_by_joins(walks.where("walk IS NULL"), answers, self._max_pages)
+        joined = _walk_by_joins(walks.where("walk IS NULL"), cut_lineage(answers), self._max_pages)
         return cut_and_measure(walks.where("walk IS NOT NULL").unionByName(joined), **measures)
 
 

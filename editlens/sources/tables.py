@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from editlens.frames import overall
 from editlens.runtime import cut_and_measure, run_together
 from editlens.schemas import conform
-from editlens.sources.files import Folder
+from editlens.sources.files import Folder, concurrently
 
 # How far each writer has come, so that a repeated step can be skipped.
 Marks = Mapping[str, int]
@@ -336,10 +336,8 @@ class Table:
         if folder.is_own(stage):
             new_folders = [name for name in _folders_of(moves.values()) if not folder.exists(name)]
             folder.note_made([*moves.values(), *new_folders])
-        for name, target in moves.items():
-            folder.move(name, target)
-        for name in replaced:
-            self._retire(version, name, is_kept=self.keep_history)
+        concurrently(folder.move, moves, moves.values())
+        concurrently(partial(self._retire, version, is_kept=self.keep_history), replaced)
         folder.move(f"{stage}/{_PENDING}", f"{stage}/done")
 
     def _tidy(self, version: Version, thinned_folders: Iterable[str]) -> None:
