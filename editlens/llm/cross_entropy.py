@@ -4,10 +4,11 @@ After Moore and Lewis, "Intelligent Selection of Language Model Training Data" (
 models are matched: word bigrams over one vocabulary, with the same absolute discount, interpolated
 with add-one unigrams. Tokens are the words between ASCII white space, unchanged, and an end mark.
 
-Every bigram of both corpora is counted and kept, in a sharded table that grows with them. Only what
-is frequent is sent to all tasks, and a least share of all tokens bounds how much that can be.
-Scoring settles frequent bigrams where the text lies and takes the others to their shard, so no
-bigram is a hot key.
+Every word and bigram of both corpora is counted and kept, in sharded tables that grow with them.
+Only what is frequent is sent to all tasks, and a least share of all tokens bounds how much that can
+be. Scoring settles frequent bigrams where the text lies and takes the others to their shard, so no
+word or bigram is a hot key. A bigram lies in the shard of its first rare word, which thus knows all
+about that word. Only a bigram of two rare words has to go on to a second shard.
 """
 
 from collections.abc import Iterator
@@ -28,66 +29,100 @@ from editlens.runtime import park
 # A shard holds the bigrams of about this much text.
 SHARD_BYTES = 12 * 2**20
 
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
-_NO_ID = -(2**63)
+_BOUNDARY, _FIRST_WORD = 0, 1
+_NO_ID = _SIGN_BIT = -(2**63)
+
+# Marks the token of a bigram that is filed under the word after it.
+_LEADING = 2**32
 
 # Losses are added as integers, so that a score does not depend on the order of the additions.
 _UNITS_PER_BIT = 2**16
 
 
 class Vocabulary:
-    """The words that both models know, by their hashes. All others are one unknown word."""
+    """Makes each word a token: a small number if it is frequent, and otherwise its negative hash.
+
+    ``size`` counts all words of both corpora, the end mark, and one for a word that neither has.
+    """
 
-    def __init__(self, hashes: np.ndarray):
-        self._known = pd.Index(np.sort(hashes))
-        self.size = len(hashes) + _FIRST_WORD
+    def __init__(self, frequent: np.ndarray, distinct_words: int):
+        self.frequent = pd.Index(frequent)
+        self.size = distinct_words + 2
 
     def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token and the one before it as one number, and the number of tokens per text."""
+        """Each token and the one before it, ``_filed``, and the number of tokens per text."""
         words = Words(as_bytes(texts))
         numbers, distinct = words.numbered()
-        places = self._known.get_indexer(hashed(distinct).view(np.int64))
-        ids = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD)
+        hashes = _negative_hashes(distinct)
+        places = self.frequent.get_indexer(hashes)
+        ids = np.where(places < 0, hashes, places + _FIRST_WORD)
         tokens = np.insert(ids[numbers], words.bounds, _BOUNDARY)
-        return tokens[:-1] << 32 | tokens[1:], words.counts + 1
+        return _filed(tokens[:-1], tokens[1:]), words.counts + 1
 
 
 class _Counts:
-    """Looks up the target and background counts of bigrams; they are 0 for one not listed."""
+    """Looks up the counts in records by their first field; they are 0 for a key not listed."""
 
     def __init__(self, listed: np.ndarray):
-        self._bigrams = pd.Index(listed[0])
+        self._keys = pd.Index(listed[0], copy=True)
         self._counts = np.pad(listed[1:], ((0, 0), (0, 1)))
 
-    def of(self, bigrams: np.ndarray) -> np.ndarray:
-        return self._counts.take(self._bigrams.get_indexer(bigrams), axis=1)
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        return self._counts.take(self._keys.get_indexer(keys), axis=1)
+
+
+class _PairCounts:
+    """Like ``_Counts``, by the first two fields."""
+
+    def __init__(self, listed: np.ndarray):
+        self._values = [pd.Index(pd.unique(field)) for field in listed[:2]]
+        self._counts = _Counts(records(self._numbered(listed[:2]), *listed[2:]))
+
+    def of(self, pairs: np.ndarray) -> np.ndarray:
+        return self._counts.of(self._numbered(pairs))
+
+    def _numbered(self, pairs: np.ndarray) -> np.ndarray:
+        """One number per pair, which is negative if either half is not listed."""
+        first, second = (values.get_indexer(field) for values, field in zip(self._values, pairs))
+        return first << 32 | second
 
 
 class _Smoothing(NamedTuple):
-    """Per model and token: how often it occurs, and how many distinct tokens follow it."""
+    """A token's figures are how often it occurs per model, and how many distinct tokens follow it.
+
+    ``frequent`` has those of the boundary and the frequent words, and ``totals`` each model's
+    tokens with one more of every kind.
+    """
 
-    occurrences: np.ndarray
-    followers: np.ndarray
+    frequent: np.ndarray
+    totals: np.ndarray
     discount: float
 
-    def losses(self, bigrams: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        """Each model's loss, in units, for the second token of each bigram."""
-        before, after = bigrams >> 32, bigrams & 0xFFFFFFFF
+    def figures(self, tokens: np.ndarray, rare_words: _Counts) -> np.ndarray:
+        figures = self.frequent.take(np.maximum(tokens, 0), axis=1)
+        rare = np.flatnonzero(tokens < 0)
+        figures[:, rare] = rare_words.of(tokens[rare])
+        return figures
+
+    def losses(self, counts: np.ndarray, before: np.ndarray, after: np.ndarray) -> list[np.ndarray]:
+        """Each model's loss, in units, from the counts of bigrams and their tokens' figures."""
         losses = []
-        for seen, followers, count in zip(self.occurrences, self.followers, counts):
-            unigram = (seen + 1) / (seen.sum() + len(seen))
+        for model, total in enumerate(self.totals):
+            seen, followers = before[model::2]
+            unigram = (after[model] + 1) / total
             spared = np.where(seen > 0, self.discount * followers, 1)
-            mass = np.maximum(count - self.discount, 0) + spared[before] * unigram[after]
-            losses.append(np.rint(-np.log2(mass / np.maximum(seen, 1)[before]) * _UNITS_PER_BIT))
+            mass = np.maximum(counts[model] - self.discount, 0) + spared * unigram
+            losses.append(np.rint(-np.log2(mass / np.maximum(seen, 1)) * _UNITS_PER_BIT))
         return losses
 
 
 class MatchedModels(NamedTuple):
-    """A target and a background model. ``bigrams`` holds all their counts, in ``shards``."""
+    """A target and a background model. ``words`` and ``bigrams`` hold all counts, in ``shards``."""
 
     vocabulary: Vocabulary
     smoothing: _Smoothing
     frequent: _Counts
+    words: DataFrame
     bigrams: DataFrame
     shards: int
 
@@ -96,18 +131,16 @@ def fit(
     target: DataFrame,
     background: DataFrame,
     *,
-    word_share: float = 1e-6,
     frequent_share: float = 1e-6,
     discount: float = 1.0,
     shard_bytes: int = SHARD_BYTES,
 ) -> MatchedModels:
     """Count every ``text`` of both corpora. Repeated rows count again; either may be empty.
 
-    The vocabulary is the words that occur at least twice in one of the corpora and make up at least
-    ``word_share`` of it, hence at most ``2 / word_share`` words. Likewise ``frequent_share`` picks
-    the bigrams that all tasks know, which changes the plan but no score. With the default
-    ``discount`` a single occurrence carries no weight, so a document that is part of a corpus does
-    not vouch for its own bigrams.
+    The vocabulary is every word of either corpus. All tasks know the words and bigrams that repeat
+    and make up ``frequent_share`` of a corpus, hence at most ``2 / frequent_share`` of each; that
+    changes the plan but no score. With the default ``discount`` a single occurrence carries no
+    weight, so a document that is part of a corpus does not vouch for its own bigrams.
     """
     if not 0 < discount <= 1:
         raise ValueError("the discount lies above 0 and is at most 1")
@@ -115,22 +148,16 @@ def fit(
         background.select(corpus.text(), F.lit(0).alias("is_target"))
     )
     shards = corpus.shard_count(texts.sparkSession, corpus.total_bytes(texts), shard_bytes)
-    vocabulary = _vocabulary(texts, shards, word_share)
-    counting = Packing(shards, 3)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            bigrams, lengths = vocabulary.bigrams(chunk["text"])
-            is_target = np.repeat(chunk["is_target"].to_numpy(), lengths)
-            yield counting.pack(summed(records(bigrams, is_target, 1 - is_target)))
-
-    def in_order(totals: np.ndarray) -> pa.RecordBatch:
-        return counting.in_place(totals.take(np.argsort(totals[0]), axis=1))
-
-    bigrams = park(counting.totals(texts.mapInArrow(count, BLOCKS), in_order, BLOCKS), "bigrams")
-    smoothing = _smoothing(bigrams, counting, vocabulary.size, discount)
-    frequent = _frequent(bigrams, counting, frequent_share * smoothing.occurrences.sum(axis=1))
-    return MatchedModels(vocabulary, smoothing, _Counts(frequent), bigrams, shards)
+    by_word, by_bigram = Packing(shards, 3), Packing(shards, 4)
+    words = _count_words(texts, by_word)
+    vocabulary, word_totals = _vocabulary(words, by_word, frequent_share)
+    bigrams = _count_bigrams(texts, by_bigram, vocabulary)
+    figures = _frequent_figures(bigrams, by_bigram, len(vocabulary.frequent) + _FIRST_WORD)
+    tokens = word_totals + figures[:2, _BOUNDARY]
+    smoothing = _Smoothing(figures, tokens + vocabulary.size, discount)
+    # Both words of a frequent bigram are frequent too, so its key alone names it.
+    frequent = _Counts(_frequent(bigrams, by_bigram, frequent_share * tokens))
+    return MatchedModels(vocabulary, smoothing, frequent, words, bigrams, shards)
 
 
 def score(docs: DataFrame, models: MatchedModels) -> DataFrame:
@@ -141,35 +168,57 @@ def score(docs: DataFrame, models: MatchedModels) -> DataFrame:
     alone. Rows that share an id, null included, are pooled into one result. No rows give no rows.
     Shards are sized for scoring about as much text as the models were fitted on.
     """
-    vocabulary, smoothing, frequent, table, shards = models
-    stored, asking, adding = Packing(shards, 3), Packing(shards, 5), Packing(shards, 4)
+    vocabulary, smoothing, frequent, word_table, bigram_table, shards = models
+    by_word, by_bigram = Packing(shards, 3), Packing(shards, 4)
+    # Settled sums of id, tokens and both losses travel with the questions, which have 0 tokens.
+    asking, passing_on, adding = Packing(shards, 4), Packing(shards, 9), Packing(shards, 4)
+
+    def settled(ids: np.ndarray, counts: np.ndarray, *figures: np.ndarray) -> np.ndarray:
+        return summed(records(ids, np.ones_like(ids), *smoothing.losses(counts, *figures)))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Records of bigram, id, tokens and both losses. A negative bigram marks settled sums."""
+        """Settle the frequent bigrams. A question is a bigram's key, 0, the id and its partner."""
         for chunk in chunks(batches):
             bigrams, lengths = vocabulary.bigrams(chunk["text"])
             ids = np.repeat(chunk["doc_id"].fill_null(_NO_ID).to_numpy(), lengths)
-            counts = frequent.of(bigrams)
+            counts = frequent.of(bigrams[0])
             known, rare = np.flatnonzero(counts.any(axis=0)), np.flatnonzero(~counts.any(axis=0))
-            losses = smoothing.losses(bigrams[known], counts.take(known, axis=1))
-            settled = summed(records(ids[known], np.ones_like(known), *losses))
-            questions = np.pad(records(bigrams[rare], ids[rare]), ((0, 3), (0, 0)))
-            yield asking.pack(np.hstack([records(settled[0] | _NO_ID, *settled), questions]))
+            tokens = _tokens(bigrams.take(known, axis=1))
+            figures = (smoothing.frequent.take(side, axis=1) for side in tokens)
+            sums = settled(ids[known], counts.take(known, axis=1), *figures)
+            rare = rare[np.argsort(_kinds(bigrams)[rare], kind="stable")]
+            questions = records(bigrams[0, rare], np.zeros_like(rare), ids[rare], bigrams[1, rare])
+            yield asking.pack(np.hstack([sums, questions]))
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        counts = _Counts(stored.whole(shard))
-        sums = np.empty((4, 0), np.int64)
+        """Settle all but pairs of rare words, which go on to the second with what is known."""
+        bigram_counts, rare_words = _lookups(by_bigram.whole(shard))
+        sums, blocks = np.empty((4, 0), np.int64), []
         for items in asking.unpack(questions.to_batches()):
-            rare = np.flatnonzero(items[0] >= 0)
-            items[2, rare] = 1
-            items[3:, rare] = smoothing.losses(items[0, rare], counts.of(items[0, rare]))
-            sums = summed(np.hstack([sums, items[1:]]))
+            done, asked = _parted(items, items[1] > 0)
+            ids, bigrams = asked[2], asked[[0, 3]]
+            before, after = _tokens(bigrams)
+            found = *bigram_counts.of(bigrams), *smoothing.figures(before, rare_words)
+            far, near = _parted(records(after, asked[1], ids, *found), (before < 0) & (after < 0))
+            own = settled(near[2], near[3:5], near[5:], smoothing.figures(near[0], rare_words))
+            sums = summed(np.hstack([sums, done, own]))
+            blocks.append(passing_on.pack(far))
+        return pa.Table.from_batches([*blocks, passing_on.pack(np.pad(sums, ((0, 5), (0, 0))))])
+
+    def answer_rest(questions: pa.Table, shard: pa.Table) -> pa.Table:
+        word_counts = _Counts(by_word.whole(shard))
+        sums = np.empty((4, 0), np.int64)
+        for items in passing_on.unpack(questions.to_batches()):
+            done, asked = _parted(items, items[1] > 0)
+            own = settled(asked[2], asked[3:5], asked[5:], word_counts.of(asked[0]))
+            sums = summed(np.hstack([sums, done[:4], own]))
         return pa.table(adding.pack(sums))
 
     texts = docs.select(corpus.doc_id(), corpus.text())
-    together = asking.grouped(texts.mapInArrow(ask, BLOCKS)).cogroup(table.groupBy("shard"))
+    first = asking.grouped(texts.mapInArrow(ask, BLOCKS)).cogroup(bigram_table.groupBy("shard"))
+    answers = passing_on.grouped(first.applyInArrow(answer, BLOCKS))
     totals = adding.totals(
-        together.applyInArrow(answer, BLOCKS),
+        answers.cogroup(word_table.groupBy("shard")).applyInArrow(answer_rest, BLOCKS),
         lambda sums: pa.record_batch(list(sums), ["id", "n_tokens", "target", "background"]),
         "id long, n_tokens long, target long, background long",
     )
@@ -183,33 +232,107 @@ def score(docs: DataFrame, models: MatchedModels) -> DataFrame:
     )
 
 
-def _vocabulary(texts: DataFrame, shards: int, share: float) -> Vocabulary:
-    counting = Packing(shards, 3)
+def _negative_hashes(words: pa.Array) -> np.ndarray:
+    return hashed(words).view(np.int64) | _SIGN_BIT
+
+
+def _filed(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Bigrams as a key, which is their first rare word, and its partner.
+
+    Two frequent tokens make the key together and need no partner.
+    """
+    cases = [before < 0, after < 0]
+    keys = np.select(cases, [before, after], before << 32 | after)
+    return records(keys, np.select(cases, [after, before | _LEADING], 0))
+
 
+def _tokens(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the second tokens of ``_filed`` bigrams."""
+    keys, partners = bigrams[:2]
+    cases = [keys >= 0, partners >= _LEADING]
+    before = np.select(cases, [keys >> 32, partners ^ _LEADING], keys)
+    return before, np.select(cases, [keys & 0xFFFFFFFF, keys], partners)
+
+
+def _kinds(bigrams: np.ndarray) -> np.ndarray:
+    """Which fields of ``_filed`` bigrams are hashes. Those of a kind compress better together."""
+    keys, partners = bigrams[:2]
+    return np.select([keys >= 0, partners >= _LEADING, partners >= 0], [0, 1, 2], 3).astype(np.int8)
+
+
+def _parted(items: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The flagged records and the others."""
+    return items.compress(flags, axis=1), items.compress(~flags, axis=1)
+
+
+def _count_words(texts: DataFrame, counting: Packing) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words(as_bytes(chunk["text"]))
             numbers, distinct = words.numbered()
             is_target = np.repeat(chunk["is_target"].to_numpy(), words.counts)
             counts = np.bincount(2 * numbers + is_target, minlength=2 * len(distinct))
-            yield counting.pack(records(hashed(distinct), counts[1::2], counts[::2]))
+            yield counting.pack(records(_negative_hashes(distinct), counts[1::2], counts[::2]))
+
+    counted = counting.totals(texts.mapInArrow(count, BLOCKS), counting.in_place, BLOCKS)
+    return park(counted, "word-counts")
+
+
+def _count_bigrams(texts: DataFrame, counting: Packing, vocabulary: Vocabulary) -> DataFrame:
+    def in_order(counts: np.ndarray) -> np.ndarray:
+        order = np.argsort(counts[0])
+        return counts.take(order[np.argsort(_kinds(counts)[order], kind="stable")], axis=1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            bigrams, lengths = vocabulary.bigrams(chunk["text"])
+            is_target = np.repeat(chunk["is_target"].to_numpy(), lengths)
+            yield counting.pack(in_order(summed(records(*bigrams, is_target, 1 - is_target), 2)))
+
+    counted = counting.totals(
+        texts.mapInArrow(count, BLOCKS), lambda sums: counting.in_place(in_order(sums)), BLOCKS, 2
+    )
+    return park(counted, "bigrams")
+
+
+def _vocabulary(words: DataFrame, stored: Packing, share: float) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary, and the length of each corpus in words."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items in stored.unpack(batches):
+            yield _as_rows(records([items.shape[1]], *items[1:].sum(axis=1, keepdims=True)))
+
+    sums = words.mapInArrow(measure, _COUNTED).groupBy().sum().first()
+    distinct, *totals = (value or 0 for value in sums)
+    frequent = _frequent(words, stored, share * np.array(totals))
+    # The commonest words get the least numbers, which compress best.
+    order = np.lexsort([frequent[0], -frequent[1:].sum(axis=0)])
+    return Vocabulary(frequent[0, order], distinct), np.array(totals)
+
+
+def _figures(bigrams: np.ndarray, rare: bool) -> np.ndarray:
+    """Records of the rare or else the frequent tokens, with their figures in these bigram counts.
+
+    Every token is followed once, the boundary too, so the bigrams give all that is needed.
+    """
+    before, _ = _tokens(bigrams)
+    wanted = np.flatnonzero((before < 0) == rare)
+    counts = bigrams[2:].take(wanted, axis=1)
+    return summed(records(before[wanted], *counts, *(counts > 0)))
+
 
-    counted = counting.totals(texts.mapInArrow(count, BLOCKS), _as_rows, _COUNTED)
-    counts = park(counted, "word-counts")
-    totals = counts.agg(F.sum("target"), F.sum("background")).first()
-    target, background = (max(share * (total or 0), 2) for total in totals)
-    common = counts.where((F.col("target") >= target) | (F.col("background") >= background))
-    return Vocabulary(common.select("key").toArrow()["key"].to_numpy())
+def _lookups(shard: np.ndarray) -> tuple[_PairCounts, _Counts]:
+    """The counts of a shard's bigrams, and the figures of its rare words."""
+    return _PairCounts(shard), _Counts(_figures(shard, rare=True))
 
 
-def _smoothing(bigrams: DataFrame, stored: Packing, size: int, discount: float) -> _Smoothing:
-    """Every token is followed once, the boundary too, so the bigrams give all that is needed."""
+def _frequent_figures(bigrams: DataFrame, stored: Packing, size: int) -> np.ndarray:
     adding = Packing(stored.shards, 5)
     names = ["token", "target", "background", "target_followers", "background_followers"]
 
     def by_first_token(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for items in stored.unpack(batches):
-            yield adding.pack(summed(records(items[0] >> 32, *items[1:], *(items[1:] > 0))))
+            yield adding.pack(_figures(items, rare=False))
 
     sums = adding.totals(
         bigrams.mapInArrow(by_first_token, BLOCKS),
@@ -218,18 +341,18 @@ def _smoothing(bigrams: DataFrame, stored: Packing, size: int, discount: float)
     ).toArrow()
     figures = np.zeros((4, size), np.int64)
     figures[:, sums["token"].to_numpy()] = [sums[name].to_numpy() for name in names[1:]]
-    return _Smoothing(figures[:2], figures[2:], discount)
+    return figures
 
 
-def _frequent(bigrams: DataFrame, stored: Packing, least: np.ndarray) -> np.ndarray:
-    """The records of the bigrams that repeat and reach the ``least`` count of either model."""
+def _frequent(table: DataFrame, stored: Packing, least: np.ndarray) -> np.ndarray:
+    """The key and counts of what repeats and reaches the ``least`` count of either model."""
     least = np.maximum(least, 2)[:, None]
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for items in stored.unpack(batches):
-            yield _as_rows(items.compress((items[1:] >= least).any(axis=0), axis=1))
+            yield _as_rows(items.compress((items[-2:] >= least).any(axis=0), axis=1)[[0, -2, -1]])
 
-    found = bigrams.mapInArrow(select, _COUNTED).toArrow()
+    found = table.mapInArrow(select, _COUNTED).toArrow()
     return records(*(column.to_numpy() for column in found.columns))
 
 

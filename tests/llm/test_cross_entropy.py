@@ -12,13 +12,9 @@ TARGET = numbered(prose(seed, 80, "bdg") for seed in range(40))
 GENERAL = numbered(prose(seed, 80, "gkm" if seed % 2 else "bdg") for seed in range(100, 160))
 
 
-def brute_force(target, background, docs, word_share, discount):
+def brute_force(target, background, docs, discount):
     """The tokens and both mean losses of each id."""
-    known = set()
-    for rows in (target, background):
-        counts = Counter(word for row in rows for word in split(row["text"]))
-        least = max(2, word_share * counts.total())
-        known |= {word for word, count in counts.items() if count >= least}
+    known = {word for row in target + background for word in split(row["text"])}
 
     def bigrams(row):
         return list(pairwise([0, *(w if w in known else 1 for w in split(row["text"])), 0]))
@@ -55,17 +51,43 @@ def test_losses_equal_brute_force_wherever_bigrams_are_looked_up(spark, frequent
     models = cross_entropy.fit(
         docs_frame(spark, TARGET),
         docs_frame(spark, background),
-        word_share=1e-4,
         frequent_share=frequent_share,
         discount=discount,
     )
-    expected = brute_force(TARGET, background, scored, 1e-4, discount)
+    expected = brute_force(TARGET, background, scored, discount)
     for doc_id, *figures, score in values(cross_entropy.score(docs_frame(spark, scored), models)):
         assert figures == pytest.approx(expected.pop(doc_id), abs=1e-4)
         assert score == pytest.approx(figures[2] - figures[1])
     assert not expected
 
 
+def test_rare_words_of_a_large_corpus_are_told_apart(spark):
+    # Made-up words: beside three million others, each is less than a millionth of the corpus.
+    background = numbered(["ba " * 100_000] * 30 + ["twice", "twice", "once"])
+    models = cross_entropy.fit(docs_frame(spark, []), docs_frame(spark, background))
+    scored = cross_entropy.score(docs_frame(spark, numbered(["twice", "once", "never"])), models)
+    twice, once, never = values(scored.sort("doc_id"), "background_loss")
+    assert twice < once
+    assert never - once == pytest.approx(0.5, abs=1e-4)
+    assert models.vocabulary.size == len({"ba", "twice", "once"}) + 2
+
+
+def test_scores_do_not_depend_on_which_words_all_tasks_know(spark):
+    target, background = docs_frame(spark, TARGET), docs_frame(spark, GENERAL)
+    scored = GENERAL + [{"doc_id": 999, "text": prose("unseen", 200)}]
+    sent, results = [], []
+    for share in (1e-6, 1e-2, 2.0):
+        models = cross_entropy.fit(target, background, frequent_share=share, shard_bytes=2**12)
+        sent.append(len(models.vocabulary.frequent))
+        results.append(sorted(values(cross_entropy.score(docs_frame(spark, scored), models))))
+    assert sent[0] > 200 >= sent[1] > sent[2] == 0
+    assert results[0] == results[1] == results[2]
+    expected = brute_force(TARGET, GENERAL, scored, 1.0)
+    assert {doc_id: figures for doc_id, *figures, _ in results[0]} == {
+        doc_id: pytest.approx(figures, abs=1e-4) for doc_id, figures in expected.items()
+    }
+
+
 def test_unseen_texts_like_the_target_score_higher(spark):
     models = cross_entropy.fit(docs_frame(spark, TARGET), docs_frame(spark, GENERAL))
     unseen = numbered(prose(seed, 80, "gkm" if seed % 2 else "bdg") for seed in range(500, 540))
