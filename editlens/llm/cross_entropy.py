@@ -9,9 +9,13 @@ Only what is frequent is sent to all tasks, and a least share of all tokens boun
 be. Scoring settles frequent bigrams where the text lies and takes the others to their shard, so no
 word or bigram is a hot key. A bigram lies in the shard of its first rare word, which thus knows all
 about that word. Only a bigram of two rare words has to go on to a second shard.
+
+Unpacked and indexed, counts take dozens of times the memory of their text. A task therefore keeps
+its shard compressed, and adds up or looks up one small part of it at a time.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,12 +26,13 @@ from pyspark.sql import functions as F
 
 from editlens.llm import corpus
 from editlens.llm.corpus import chunks
-from editlens.llm.packed import BLOCKS, Packing, records, summed
+from editlens.llm.packed import BLOCKS, Packing, Pile, records, summed
 from editlens.llm.words import Words, as_bytes, hashed
 from editlens.runtime import park
 
-# A shard holds the bigrams of about this much text.
+# A shard, and a part of one, hold the bigrams of about this much text.
 SHARD_BYTES = 12 * 2**20
+PART_BYTES = 2**19
 
 _BOUNDARY, _FIRST_WORD = 0, 1
 _NO_ID = _SIGN_BIT = -(2**63)
@@ -125,6 +130,7 @@ class MatchedModels(NamedTuple):
     words: DataFrame
     bigrams: DataFrame
     shards: int
+    parts: int
 
 
 def fit(
@@ -147,8 +153,10 @@ def fit(
     texts = target.select(corpus.text(), F.lit(1).alias("is_target")).unionByName(
         background.select(corpus.text(), F.lit(0).alias("is_target"))
     )
-    shards = corpus.shard_count(texts.sparkSession, corpus.total_bytes(texts), shard_bytes)
-    by_word, by_bigram = Packing(shards, 3), Packing(shards, 4)
+    size = corpus.total_bytes(texts)
+    shards = corpus.shard_count(texts.sparkSession, size, shard_bytes)
+    parts = max(math.ceil(size / shards / PART_BYTES), 1)
+    by_word, by_bigram = Packing(shards, 3, parts=parts), Packing(shards, 4, parts=parts)
     words = _count_words(texts, by_word)
     vocabulary, word_totals = _vocabulary(words, by_word, frequent_share)
     bigrams = _count_bigrams(texts, by_bigram, vocabulary)
@@ -157,7 +165,7 @@ def fit(
     smoothing = _Smoothing(figures, tokens + vocabulary.size, discount)
     # Both words of a frequent bigram are frequent too, so its key alone names it.
     frequent = _Counts(_frequent(bigrams, by_bigram, frequent_share * tokens))
-    return MatchedModels(vocabulary, smoothing, frequent, words, bigrams, shards)
+    return MatchedModels(vocabulary, smoothing, frequent, words, bigrams, shards, parts)
 
 
 def score(docs: DataFrame, models: MatchedModels) -> DataFrame:
@@ -168,54 +176,58 @@ def score(docs: DataFrame, models: MatchedModels) -> DataFrame:
     alone. Rows that share an id, null included, are pooled into one result. No rows give no rows.
     Shards are sized for scoring about as much text as the models were fitted on.
     """
-    vocabulary, smoothing, frequent, word_table, bigram_table, shards = models
-    by_word, by_bigram = Packing(shards, 3), Packing(shards, 4)
+    vocabulary, smoothing, frequent, word_table, bigram_table, shards, parts = models
+    by_word, by_bigram = Packing(shards, 3, parts=parts), Packing(shards, 4, parts=parts)
     # Settled sums of id, tokens and both losses travel with the questions, which have 0 tokens.
-    asking, passing_on, adding = Packing(shards, 4), Packing(shards, 9), Packing(shards, 4)
+    asking, passing_on, adding = (Packing(shards, width, parts=parts) for width in (4, 9, 4))
 
     def settled(ids: np.ndarray, counts: np.ndarray, *figures: np.ndarray) -> np.ndarray:
         return summed(records(ids, np.ones_like(ids), *smoothing.losses(counts, *figures)))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(chunk: pa.RecordBatch) -> np.ndarray:
         """Settle the frequent bigrams. A question is a bigram's key, 0, the id and its partner."""
-        for chunk in chunks(batches):
-            bigrams, lengths = vocabulary.bigrams(chunk["text"])
-            ids = np.repeat(chunk["doc_id"].fill_null(_NO_ID).to_numpy(), lengths)
-            counts = frequent.of(bigrams[0])
-            known, rare = np.flatnonzero(counts.any(axis=0)), np.flatnonzero(~counts.any(axis=0))
-            tokens = _tokens(bigrams.take(known, axis=1))
-            figures = (smoothing.frequent.take(side, axis=1) for side in tokens)
-            sums = settled(ids[known], counts.take(known, axis=1), *figures)
-            rare = rare[np.argsort(_kinds(bigrams)[rare], kind="stable")]
-            questions = records(bigrams[0, rare], np.zeros_like(rare), ids[rare], bigrams[1, rare])
-            yield asking.pack(np.hstack([sums, questions]))
+        bigrams, lengths = vocabulary.bigrams(chunk["text"])
+        ids = np.repeat(chunk["doc_id"].fill_null(_NO_ID).to_numpy(), lengths)
+        counts = frequent.of(bigrams[0])
+        known, rare = np.flatnonzero(counts.any(axis=0)), np.flatnonzero(~counts.any(axis=0))
+        tokens = _tokens(bigrams.take(known, axis=1))
+        figures = (smoothing.frequent.take(side, axis=1) for side in tokens)
+        sums = settled(ids[known], counts.take(known, axis=1), *figures)
+        rare = rare[np.argsort(_kinds(bigrams)[rare], kind="stable")]
+        questions = records(bigrams[0, rare], np.zeros_like(rare), ids[rare], bigrams[1, rare])
+        return np.hstack([sums, questions])
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         """Settle all but pairs of rare words, which go on to the second with what is known."""
-        bigram_counts, rare_words = _lookups(by_bigram.whole(shard))
-        sums, blocks = np.empty((4, 0), np.int64), []
-        for items in asking.unpack(questions.to_batches()):
-            done, asked = _parted(items, items[1] > 0)
-            ids, bigrams = asked[2], asked[[0, 3]]
-            before, after = _tokens(bigrams)
-            found = *bigram_counts.of(bigrams), *smoothing.figures(before, rare_words)
-            far, near = _parted(records(after, asked[1], ids, *found), (before < 0) & (after < 0))
-            own = settled(near[2], near[3:5], near[5:], smoothing.figures(near[0], rare_words))
-            sums = summed(np.hstack([sums, done, own]))
-            blocks.append(passing_on.pack(far))
-        return pa.Table.from_batches([*blocks, passing_on.pack(np.pad(sums, ((0, 5), (0, 0))))])
+        sums, unsettled = Pile(adding.width), Pile(passing_on.width)
+        for arrived, counts in asking.beside(questions, by_bigram, shard):
+            bigram_counts, rare_words = _lookups(counts)
+            for items in arrived:
+                done, asked = _parted(items, items[1] > 0)
+                ids, bigrams = asked[2], asked[[0, 3]]
+                before, after = _tokens(bigrams)
+                found = *bigram_counts.of(bigrams), *smoothing.figures(before, rare_words)
+                both_rare = (before < 0) & (after < 0)
+                far, near = _parted(records(after, asked[1], ids, *found), both_rare)
+                own = settled(near[2], near[3:5], near[5:], smoothing.figures(near[0], rare_words))
+                sums.add(done, own)
+                unsettled.add(far)
+        blocks = [passing_on.pack(far) for far in unsettled]
+        blocks.append(passing_on.pack(np.pad(sums.summed(), ((0, 5), (0, 0)))))
+        return pa.Table.from_batches(blocks)
 
     def answer_rest(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        word_counts = _Counts(by_word.whole(shard))
-        sums = np.empty((4, 0), np.int64)
-        for items in passing_on.unpack(questions.to_batches()):
-            done, asked = _parted(items, items[1] > 0)
-            own = settled(asked[2], asked[3:5], asked[5:], word_counts.of(asked[0]))
-            sums = summed(np.hstack([sums, done[:4], own]))
-        return pa.table(adding.pack(sums))
+        sums = Pile(adding.width)
+        for arrived, counts in passing_on.beside(questions, by_word, shard):
+            word_counts = _Counts(counts)
+            for items in arrived:
+                done, asked = _parted(items, items[1] > 0)
+                own = settled(asked[2], asked[3:5], asked[5:], word_counts.of(asked[0]))
+                sums.add(done[:4], own)
+        return pa.table(adding.pack(sums.summed()))
 
     texts = docs.select(corpus.doc_id(), corpus.text())
-    first = asking.grouped(texts.mapInArrow(ask, BLOCKS)).cogroup(bigram_table.groupBy("shard"))
+    first = asking.grouped(_packed(texts, ask, asking)).cogroup(bigram_table.groupBy("shard"))
     answers = passing_on.grouped(first.applyInArrow(answer, BLOCKS))
     totals = adding.totals(
         answers.cogroup(word_table.groupBy("shard")).applyInArrow(answer_rest, BLOCKS),
@@ -265,17 +277,29 @@ def _parted(items: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return items.compress(flags, axis=1), items.compress(~flags, axis=1)
 
 
-def _count_words(texts: DataFrame, counting: Packing) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(
+    texts: DataFrame, records_of: Callable[[pa.RecordBatch], np.ndarray], packing: Packing
+) -> DataFrame:
+    """The records of all texts as ``BLOCKS``. Nothing of one chunk is held during the next."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            words = Words(as_bytes(chunk["text"]))
-            numbers, distinct = words.numbered()
-            is_target = np.repeat(chunk["is_target"].to_numpy(), words.counts)
-            counts = np.bincount(2 * numbers + is_target, minlength=2 * len(distinct))
-            yield counting.pack(records(_negative_hashes(distinct), counts[1::2], counts[::2]))
+            yield packing.pack(records_of(chunk))
+            # Arrow would keep what it has freed, where numpy cannot use it.
+            pa.default_memory_pool().release_unused()
 
-    counted = counting.totals(texts.mapInArrow(count, BLOCKS), counting.in_place, BLOCKS)
-    return park(counted, "word-counts")
+    return texts.mapInArrow(pack, BLOCKS)
+
+
+def _count_words(texts: DataFrame, counting: Packing) -> DataFrame:
+    def count(chunk: pa.RecordBatch) -> np.ndarray:
+        words = Words(as_bytes(chunk["text"]))
+        numbers, distinct = words.numbered()
+        is_target = np.repeat(chunk["is_target"].to_numpy(), words.counts)
+        counts = np.bincount(2 * numbers + is_target, minlength=2 * len(distinct))
+        return records(_negative_hashes(distinct), counts[1::2], counts[::2])
+
+    return park(counting.table(_packed(texts, count, counting)), "word-counts")
 
 
 def _count_bigrams(texts: DataFrame, counting: Packing, vocabulary: Vocabulary) -> DataFrame:
@@ -283,16 +307,12 @@ def _count_bigrams(texts: DataFrame, counting: Packing, vocabulary: Vocabulary)
         order = np.argsort(counts[0])
         return counts.take(order[np.argsort(_kinds(counts)[order], kind="stable")], axis=1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            bigrams, lengths = vocabulary.bigrams(chunk["text"])
-            is_target = np.repeat(chunk["is_target"].to_numpy(), lengths)
-            yield counting.pack(in_order(summed(records(*bigrams, is_target, 1 - is_target), 2)))
+    def count(chunk: pa.RecordBatch) -> np.ndarray:
+        bigrams, lengths = vocabulary.bigrams(chunk["text"])
+        is_target = np.repeat(chunk["is_target"].to_numpy(), lengths)
+        return in_order(summed(records(*bigrams, is_target, 1 - is_target), 2))
 
-    counted = counting.totals(
-        texts.mapInArrow(count, BLOCKS), lambda sums: counting.in_place(in_order(sums)), BLOCKS, 2
-    )
-    return park(counted, "bigrams")
+    return park(counting.table(_packed(texts, count, counting), 2, in_order), "bigrams")
 
 
 def _vocabulary(words: DataFrame, stored: Packing, share: float) -> tuple[Vocabulary, np.ndarray]:
@@ -321,9 +341,9 @@ def _figures(bigrams: np.ndarray, rare: bool) -> np.ndarray:
     return summed(records(before[wanted], *counts, *(counts > 0)))
 
 
-def _lookups(shard: np.ndarray) -> tuple[_PairCounts, _Counts]:
-    """The counts of a shard's bigrams, and the figures of its rare words."""
-    return _PairCounts(shard), _Counts(_figures(shard, rare=True))
+def _lookups(part: np.ndarray) -> tuple[_PairCounts, _Counts]:
+    """The counts of a part's bigrams, and the figures of its rare words."""
+    return _PairCounts(part), _Counts(_figures(part, rare=True))
 
 
 def _frequent_figures(bigrams: DataFrame, stored: Packing, size: int) -> np.ndarray:

@@ -6,11 +6,12 @@ Records are the columns of an int64 array; the first number of a record decides
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
@@ -44,12 +45,14 @@ class Packing:
     """How records of ``width`` fields are spread over ``shards``.
 
     A record goes by the hash of its first field or, unless ``hashed``, to the shard it names.
+    The hash also cuts a shard into ``parts``, so that a task can unpack one of them at a time.
     """
 
     shards: int
     width: int
     hashed: bool = True
     fan_out: int = FAN_OUT
+    parts: int = 1
 
     def pack(self, items: np.ndarray) -> pa.RecordBatch:
         """Records as ``BLOCKS`` rows, ready for ``grouped`` or ``totals``."""
@@ -90,17 +93,51 @@ class Packing:
         """Sum each shard's records by key, and let ``finish`` make rows of ``schema`` from them."""
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.empty((self.width, 0), np.int64)
-            for items in self.unpack(batches):
-                sums = summed(np.hstack([sums, items]), keys)
-            yield finish(sums)
+            yield finish(self.sums(batches, keys))
 
         return self.grouped(blocks).applyInArrow(add_up, schema)
 
+    def table(
+        self,
+        blocks: DataFrame,
+        keys: int = 1,
+        arranged: Callable[[np.ndarray], np.ndarray] = np.asarray,
+    ) -> DataFrame:
+        """Sums by key as ``BLOCKS`` rows, one for each ``part`` of a shard that has records."""
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, own in self._split(batches).items():
+                block = self.in_place(arranged(self.sums(own, keys)))
+                yield block.append_column("part", pa.array([part]))
+
+        return self.grouped(blocks).applyInArrow(add_up, f"{BLOCKS}, part long")
+
+    def beside(
+        self, blocks: pa.Table, stored: "Packing", shard: pa.Table
+    ) -> Iterator[tuple[Iterator[np.ndarray], np.ndarray]]:
+        """Part by part, the records sent to a shard of a ``table`` and all that it has there."""
+        for part, own in self._split(blocks.to_batches()).items():
+            yield self.unpack(own), stored.whole(shard.filter(pc.equal(shard["part"], part)))
+
+    def sums(self, batches: Iterable[pa.RecordBatch], keys: int = 1) -> np.ndarray:
+        """The records in ``BLOCKS`` rows, ``summed``."""
+        sums = np.empty((self.width, 0), np.int64)
+        for items in self.unpack(batches):
+            sums = summed(np.hstack([sums, items]), keys)
+        return sums
+
     def whole(self, shard: pa.Table) -> np.ndarray:
         """All records of one shard."""
         return np.hstack([np.empty((self.width, 0), np.int64), *self.unpack(shard.to_batches())])
 
+    def _split(self, batches: Iterable[pa.RecordBatch]) -> dict[int, list[pa.RecordBatch]]:
+        """The records of one shard by part, compressed."""
+        finer, by_part = replace(self, shards=self.shards * self.parts), {}
+        for blocks in map(finer.in_place, self.unpack(batches)):
+            for row, number in enumerate(blocks["shard"].to_pylist()):
+                by_part.setdefault(number // self.shards, []).append(blocks.slice(row, 1))
+        return by_part
+
     def _spans(self) -> list[int]:
         """How many shards share a block at each stage."""
         spans = [1]
@@ -126,6 +163,23 @@ class Packing:
         return pa.record_batch({"shard": shard[firsts], "block": pa.array(blocks, pa.binary())})
 
 
+class Pile:
+    """Records that a task sets aside, compressed, to pass them on together."""
+
+    def __init__(self, width: int):
+        self._packing = Packing(1, width)
+        self._blocks = []
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return self._packing.unpack(self._blocks)
+
+    def add(self, *items: np.ndarray) -> None:
+        self._blocks.append(self._packing.pack(np.hstack(items)))
+
+    def summed(self) -> np.ndarray:
+        return self._packing.sums(self._blocks)
+
+
 def _from_planes(blocks: list[np.ndarray]) -> np.ndarray:
     planes = np.concatenate(blocks, axis=2)
     return np.stack(list(planes.swapaxes(0, 1)), axis=2).view(np.int64)[:, :, 0]

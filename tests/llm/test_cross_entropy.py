@@ -1,8 +1,12 @@
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import pairwise
+from random import Random
 
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import PandasCogroupedOps
 
 from editlens.llm import cross_entropy
 from tests.builders import values
@@ -88,6 +92,44 @@ def test_scores_do_not_depend_on_which_words_all_tasks_know(spark):
     }
 
 
+def test_losses_equal_brute_force_when_shards_have_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "PART_BYTES", 2**8)
+    target, background = docs_frame(spark, TARGET), docs_frame(spark, GENERAL)
+    scored = [*GENERAL, *ODD_DOCS, {"doc_id": 999, "text": prose("unseen", 200)}]
+    models = cross_entropy.fit(target, background, frequent_share=1e-2, shard_bytes=2**14)
+    assert models.bigrams.count() > models.shards > 1
+    result = values(cross_entropy.score(docs_frame(spark, scored), models))
+    expected = brute_force(TARGET, GENERAL, scored, 1.0)
+    assert {doc_id: figures for doc_id, *figures, _ in result} == {
+        doc_id: pytest.approx(figures, abs=1e-4) for doc_id, figures in expected.items()
+    }
+
+
+def test_large_shard_is_looked_up_in_little_memory(spark, monkeypatch):
+    apply = PandasCogroupedOps.applyInArrow
+    peaks = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+
+    def apply_traced(groups, function, schema):
+        def traced(questions, shard):
+            tracemalloc.start()
+            answers = function(questions, shard)
+            peaks.add([tracemalloc.get_traced_memory()[1]])
+            tracemalloc.stop()
+            return answers
+
+        return apply(groups, traced, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", apply_traced)
+    monkeypatch.setattr(cross_entropy.corpus, "shard_count", lambda *_: 1)
+    # Made-up words in random order, so that nearly all bigrams differ.
+    random, words = Random(1), [f"w{number}" for number in range(20_000)]
+    texts = (" ".join(random.choices(words, k=5_000)) for _ in range(300))
+    docs = docs_frame(spark, numbered(texts))
+    models = cross_entropy.fit(docs_frame(spark, []), docs)
+    assert values(cross_entropy.score(docs, models), "n_tokens") == [5_001] * 300
+    assert max(peaks.value) < 100 * 2**20
+
+
 def test_unseen_texts_like_the_target_score_higher(spark):
     models = cross_entropy.fit(docs_frame(spark, TARGET), docs_frame(spark, GENERAL))
     unseen = numbered(prose(seed, 80, "gkm" if seed % 2 else "bdg") for seed in range(500, 540))
