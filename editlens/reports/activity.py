@@ -1,5 +1,6 @@
 """Overall activity: humans against bots, namespaces, headline figures and dashboard totals."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,9 @@ NAMESPACE_NAMES = {
 BRIEF_NAMESPACE_NAMES = {number: NAMESPACE_NAMES[number] for number in (0, 1, 2, 3, 4, 10, 14)}
 OTHER_NAMESPACE = "Other"
 
+# A task holds the subtotals of the editors and pages of about this many edits.
+EDITS_PER_TASK = 50_000
+
 
 def _totals() -> list[Column]:
     """The aggregates that these reports draw on; Spark drops those that a report leaves unused."""
@@ -110,15 +114,16 @@ def activity_totals(edits: DataFrame, bot_edits: DataFrame) -> DataFrame:
     The ``all_`` markers tell a dimension that is totalled over from one that is null in the data.
     A cube with two distinct counts would copy each edit 24 times. Here edits are first reduced to
     the editors and the pages of each finest cell, and only those are copied into the subtotals.
+    The edits are counted at once, to share that step among enough tasks.
     """
     dimensions = {
         "editor_type": "all_types",
         "event_date": "all_dates",
         "namespace": "all_namespaces",
     }
+    all_edits = by_editor_type(edits, bot_edits)
     members = (
-        by_editor_type(edits, bot_edits)
-        .withColumn("event_date", date_of("event_timestamp"))
+        all_edits.withColumn("event_date", date_of("event_timestamp"))
         .selectExpr(
             *dimensions,
             """stack(2, true, `user`, 1L, abs(byte_delta), false, title, 0L, NULL)
@@ -127,8 +132,11 @@ def activity_totals(edits: DataFrame, bot_edits: DataFrame) -> DataFrame:
         .groupBy(*dimensions, "is_editor", "member")
         .agg(*named(edits="sum(edits)", churn="sum(churn)"))
     )
+    # Spark would size these tasks by what they read, a small fraction of what they then hold.
+    cores = edits.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(all_edits.count() / EDITS_PER_TASK), cores)
     # With a member's cells in one task, its subtotals are deduplicated without another shuffle.
-    levels = members.repartition("is_editor", "member").selectExpr(
+    levels = members.repartition(tasks, "is_editor", "member").selectExpr(
         "*", f"explode(sequence(0, {2 ** len(dimensions) - 1})) AS level"
     )
     markers = {
