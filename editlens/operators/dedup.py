@@ -1,11 +1,13 @@
 """Finding the copies of an event and keeping one of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editlens.operators.joins import MAX_BROADCAST_BYTES
+from editlens.operators.joins import MAX_BROADCAST_BYTES, ROWS_PER_SALT
+from editlens.runtime import cut_and_measure
 
 # What the tables hold in place of the id of a change that came without one.
 PLACEHOLDER_IDS = ("", "None")
@@ -35,8 +37,40 @@ def latest_per_event(edits: DataFrame, precedence: Sequence[str] = NEWEST_FIRST)
     Null ids form one group. Being an aggregate, this reduces the copies in each task before the
     shuffle, so an id shared by a third of all rows is no burden.
     """
+    return _latest_by(edits, ["event_id"], precedence)
+
+
+def latest_by_partition(edits: DataFrame, partition_by: Mapping[str, str]) -> DataFrame:
+    """``latest_per_event``, with rows lying together by the SQL expressions in ``partition_by``.
+
+    The copies of an event mostly share their partition, so one shuffle both finds and places the
+    winner. Ids that span partitions or have very many copies are reduced beforehand. If they are
+    too many to broadcast, all ids are.
+    """
+    if not partition_by:
+        return latest_per_event(edits)
+    id_hash = F.xxhash64("event_id")
+    tests = [f"count(*) > {ROWS_PER_SALT}"] + [
+        f"min({level}) <> max({level}) OR count({level}) NOT IN (0, count(*))"
+        for level in partition_by.values()
+    ]
+    ids = edits.groupBy(id_hash.alias("_id_hash")).agg(F.expr(" OR ".join(tests)).alias("is_early"))
+    early, size = cut_and_measure(ids.where("is_early").select("_id_hash"), bytes="8 * count(*)")
+    if size["bytes"] > MAX_BROADCAST_BYTES:
+        edits = latest_per_event(edits)
+    elif size["bytes"]:
+        matched = partial(edits.join, F.broadcast(early), id_hash == F.col("_id_hash"))
+        edits = latest_per_event(matched("semi")).unionByName(matched("anti"))
+
+    keys = [*partition_by, "event_id"]
+    filed = edits.withColumns({name: F.expr(level) for name, level in partition_by.items()})
+    winners = _latest_by(filed.repartitionByRange(*keys), keys, NEWEST_FIRST)
+    return winners.select(*(f"`{name}`" for name in edits.columns))
+
+
+def _latest_by(edits: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     key = precedence_key(edits.columns, precedence)
-    winners = edits.groupBy("event_id").agg(F.expr(f"max({key}) AS winner"))
+    winners = edits.groupBy(*keys).agg(F.expr(f"max({key}) AS winner"))
     return winners.selectExpr(
         *(name if name == "event_id" else f"winner.`{name}`" for name in edits.columns)
     )

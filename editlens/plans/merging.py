@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from editlens import schemas
 from editlens.frames import named, stacked
 from editlens.functions.times import date_of
-from editlens.operators.dedup import Arrivals, latest_per_event, precedence_key
+from editlens.operators.dedup import Arrivals, latest_by_partition, precedence_key
 from editlens.runtime import run_together
 from editlens.sources.tables import Marks, Table, Version, written_in
 from editlens.sources.warehouse import Warehouse
@@ -40,9 +40,9 @@ def upsert(table: Table, incoming: DataFrame | None = None) -> None:
 
     merged = {posixpath.basename(name): name for name in table.files() if name not in appended}
     if not merged:
-        winners = latest_per_event(rows)
+        winners = latest_by_partition(rows, table.partition_by)
         news = None if incoming is None else winners.exceptAll(table.read_files(appended))
-        table.replace_files(base, appended, table.gathered(winners), marks, news)
+        table.replace_files(base, appended, table.filed(winners), marks, news)
         return
 
     arrivals = Arrivals(rows)

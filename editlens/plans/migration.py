@@ -1,10 +1,11 @@
 """Widening the edit tables by fields that the load drops, filled from the landed changes."""
 
-from collections.abc import Mapping
+import posixpath
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,9 @@ PAGE_AND_USER_COLUMNS = {
     "page_size": "newlen",
 }
 
+# Names a stretch of a file's rows, by which the copies of a frequent id are spread over tasks.
+_STRETCH = "xxhash64(_metadata.file_path, _metadata.row_index div 10000)"
+
 
 def add_columns(warehouse: Warehouse, changes: DataFrame, columns: Mapping[str, str]) -> None:
     """Give both edit tables the integer ``columns``, each filled from the key that it maps to.
@@ -52,6 +56,7 @@ def add_columns(warehouse: Warehouse, changes: DataFrame, columns: Mapping[str,
 
 
 def _widen(table: Table, sources: DataFrame, columns: Mapping[str, str]) -> None:
+    """Rewrite all files. Those without a source still lie by date, so they skip the shuffle."""
     added = {name: schemas.INTEGER for name in columns if name not in table.schema.names}
     wide = replace(table, schema=StructType([*table.schema, *schemas.record(**added)]))
     base, source = wide.version(), F.col("_source")
@@ -59,5 +64,33 @@ def _widen(table: Table, sources: DataFrame, columns: Mapping[str, str]) -> None
         name: F.when(source.isNull(), F.col(name)).otherwise(source[key])
         for name, key in columns.items()
     }
-    rows = wide.read().join(sources.drop("route"), "event_id", "left").withColumns(values)
-    wide.replace(rows, marks=marks_of_rewrite(wide, base), base=base)
+    names, marks = wide.files(), marks_of_rewrite(wide, base)
+    if not names:
+        wide.replace(wide.read(), marks=marks, base=base)
+        return
+
+    keys = [*wide.partition_by, "event_id", "_stretch"]
+    places = _placed(wide, names).select(*keys, "_file")
+    offers = park(places.join(sources.drop("route"), "event_id"), "offers")
+    holders = {name for (name,) in offers.select("_file").distinct().collect()}
+    touched = {*base.originals, *(name for name in names if posixpath.basename(name) in holders)}
+    filed = wide.filed(wide.read_files(set(names) - touched))
+    if touched:
+        # A join would shuffle the rows by id and the write again by date; this does both in one.
+        filled = (
+            _placed(wide, touched)
+            .withColumn("_is_stored", F.lit(True))
+            .unionByName(offers, allowMissingColumns=True)
+            .repartitionByRange(*keys)
+            .withColumn("_source", F.max(source).over(Window.partitionBy(*keys)))
+            .where("_is_stored")
+            .withColumns(values)
+        )
+        filed = wide.filed(filled).unionByName(filed)
+    wide.replace_files(base, names, filed, marks)
+
+
+def _placed(table: Table, names: Collection[str]) -> DataFrame:
+    """The rows of at least one file, each with its partition, ``_file`` and ``_stretch``."""
+    place = {**table.partition_by, "_file": "_metadata.file_name", "_stretch": _STRETCH}
+    return table.read_files(names).withColumns({name: F.expr(sql) for name, sql in place.items()})
