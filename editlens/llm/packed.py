@@ -133,9 +133,12 @@ class Packing:
     def _split(self, batches: Iterable[pa.RecordBatch]) -> dict[int, list[pa.RecordBatch]]:
         """The records of one shard by part, compressed."""
         finer, by_part = replace(self, shards=self.shards * self.parts), {}
-        for blocks in map(finer.in_place, self.unpack(batches)):
-            for row, number in enumerate(blocks["shard"].to_pylist()):
-                by_part.setdefault(number // self.shards, []).append(blocks.slice(row, 1))
+        for items in self.unpack(batches):
+            # Packing copies the records, and a large block may have overfilled the buffer.
+            pieces = np.array_split(items, items.nbytes // _BUFFER_BYTES + 1, axis=1)
+            for blocks in map(finer.in_place, pieces):
+                for row, number in enumerate(blocks["shard"].to_pylist()):
+                    by_part.setdefault(number // self.shards, []).append(blocks.slice(row, 1))
         return by_part
 
     def _spans(self) -> list[int]:
@@ -181,5 +184,7 @@ class Pile:
 
 
 def _from_planes(blocks: list[np.ndarray]) -> np.ndarray:
+    """The records in decompressed blocks. The list is emptied, which frees them at once."""
     planes = np.concatenate(blocks, axis=2)
+    blocks.clear()
     return np.stack(list(planes.swapaxes(0, 1)), axis=2).view(np.int64)[:, :, 0]
