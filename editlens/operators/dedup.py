@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from editlens.frames import named
 from editlens.operators.joins import MAX_BROADCAST_BYTES, ROWS_PER_SALT
-from editlens.runtime import cut_and_measure
+from editlens.runtime import cut_and_measure, rows_per_task
 
 # What the tables hold in place of the id of a change that came without one.
 PLACEHOLDER_IDS = ("", "None")
@@ -37,42 +38,85 @@ def latest_per_event(edits: DataFrame, precedence: Sequence[str] = NEWEST_FIRST)
     Null ids form one group. Being an aggregate, this reduces the copies in each task before the
     shuffle, so an id shared by a third of all rows is no burden.
     """
-    return _latest_by(edits, ["event_id"], precedence)
+    return _latest_by(edits, ["event_id"], edits.columns, precedence)
 
 
 def latest_by_partition(edits: DataFrame, partition_by: Mapping[str, str]) -> DataFrame:
     """``latest_per_event``, with rows lying together by the SQL expressions in ``partition_by``.
 
-    The copies of an event mostly share their partition, so one shuffle both finds and places the
-    winner. Ids that span partitions or have very many copies are reduced beforehand. If they are
+    A pass over the ids gives each a home, the partition of its newest dated copy, and counts the
+    rows of each home. All copies are then sent there, so one shuffle both finds and places the
+    winner. Homes only choose tasks: a tie or a collision of hashes may cost a file, never a row.
+
+    Ids with very many copies are reduced beforehand. If they and the ids that span partitions are
     too many to broadcast, all ids are.
     """
     if not partition_by:
         return latest_per_event(edits)
-    id_hash = F.xxhash64("event_id")
-    tests = [f"count(*) > {ROWS_PER_SALT}"] + [
-        f"min({level}) <> max({level}) OR count({level}) NOT IN (0, count(*))"
-        for level in partition_by.values()
-    ]
-    ids = edits.groupBy(id_hash.alias("_id_hash")).agg(F.expr(" OR ".join(tests)).alias("is_early"))
-    early, size = cut_and_measure(ids.where("is_early").select("_id_hash"), bytes="8 * count(*)")
+    place = F.xxhash64(*map(F.expr, partition_by.values()))
+    homes, size = cut_and_measure(
+        _homes(edits, place),
+        total="coalesce(sum(rows), 0)",
+        hot_ids="count_if(is_hot)",
+        bytes="16 * count(_id_hash)",
+    )
+    is_listed = F.xxhash64("event_id") == F.col("_id_hash")
+    rows = edits
     if size["bytes"] > MAX_BROADCAST_BYTES:
-        edits = latest_per_event(edits)
+        rows = latest_per_event(rows)
     elif size["bytes"]:
-        matched = partial(edits.join, F.broadcast(early), id_hash == F.col("_id_hash"))
-        edits = latest_per_event(matched("semi")).unionByName(matched("anti"))
+        if size["hot_ids"]:
+            hot = homes.where("is_hot").select("_id_hash")
+            matched = partial(rows.join, F.broadcast(hot), is_listed)
+            rows = latest_per_event(matched("semi")).unionByName(matched("anti"))
+        listed = homes.where("_id_hash IS NOT NULL").select("_id_hash", "_home")
+        rows, place = rows.join(F.broadcast(listed), is_listed, "left"), F.coalesce("_home", place)
+
+    share = rows_per_task(edits.sparkSession, size["total"], row_bytes=8 * len(edits.columns))
+    sent = _sent_home(rows.withColumn("_home", place), homes, max(share, ROWS_PER_SALT))
+    return _latest_by(sent, ["_task", "event_id"], edits.columns, NEWEST_FIRST)
+
+
+def _homes(edits: DataFrame, place: Column) -> DataFrame:
+    """The ``rows`` bound for each ``_home``; hot and scattered ids are listed by ``_id_hash``."""
+    clock_of_dated = F.expr("if(event_timestamp IS NULL, NULL, ingested_at)")
+    ids = edits.groupBy(F.xxhash64("event_id").alias("_id_hash")).agg(
+        *named(
+            _home=F.coalesce(F.max_by(place, clock_of_dated), F.max(place)),
+            is_scattered=F.min(place) != F.max(place),
+            is_hot=f"count(*) > {ROWS_PER_SALT}",
+            copies="count(*)",
+        )
+    )
+    listed = named(_id_hash="if(is_hot OR is_scattered, _id_hash, NULL)")
+    return ids.groupBy("_home", "is_hot", *listed).agg(*named(rows="sum(if(is_hot, 1, copies))"))
+
 
-    keys = [*partition_by, "event_id"]
-    filed = edits.withColumns({name: F.expr(level) for name, level in partition_by.items()})
-    winners = _latest_by(filed.repartitionByRange(*keys), keys, NEWEST_FIRST)
-    return winners.select(*(f"`{name}`" for name in edits.columns))
+def _sent_home(edits: DataFrame, homes: DataFrame, share: int) -> DataFrame:
+    """Shuffle edits to the ``_task`` of their ``_home``, split by id beyond ``share`` rows.
+
+    A shuffle by ranges would read all edits once more, to sample sizes that are known already.
+    """
+    needs = homes.groupBy("_home").agg(*named(_tasks=f"ceil(sum(rows) / {share})"))
+    first = F.sum("_tasks").over(Window.orderBy("_home")) - F.col("_tasks")
+    tasks, total = cut_and_measure(needs.withColumn("_first", first), tasks="sum(_tasks)")
+    count = total["tasks"] or 1
+    # A winner that was chosen beforehand may lie in a partition that is no id's home.
+    task = f"coalesce(_first, 0) + pmod(xxhash64(event_id), coalesce(_tasks, {count}))"
+    return (
+        edits.join(F.broadcast(tasks), "_home", "left")
+        .withColumn("_task", F.expr(task).cast("int"))
+        .repartitionById(count, "_task")
+    )
 
 
-def _latest_by(edits: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    key = precedence_key(edits.columns, precedence)
+def _latest_by(
+    edits: DataFrame, keys: Sequence[str], columns: Sequence[str], precedence: Sequence[str]
+) -> DataFrame:
+    key = precedence_key(columns, precedence)
     winners = edits.groupBy(*keys).agg(F.expr(f"max({key}) AS winner"))
     return winners.selectExpr(
-        *(name if name == "event_id" else f"winner.`{name}`" for name in edits.columns)
+        *(name if name == "event_id" else f"winner.`{name}`" for name in columns)
     )
 
 

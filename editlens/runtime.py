@@ -41,6 +41,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession, rows: int, row_bytes: int) -> int:
+    """How many of a shuffle's ``rows`` the session's settings give a task, small ones merged."""
+    setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    advised = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
+    merged = min(advised // row_bytes, rows // spark.sparkContext.defaultParallelism)
+    return max(rows // shuffle_partitions(spark), merged)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small input among all cores before costly work on its rows; leave a large one be."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

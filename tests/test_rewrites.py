@@ -1,13 +1,16 @@
 """Rewriting whole edit tables with one shuffle of their rows at most."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from editlens.operators import dedup
 from editlens.plans import merging, migration
 from editlens.sources.tables import Table
 from editlens.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
 from tests.builders import (
     at,
     change,
@@ -16,10 +19,12 @@ from tests.builders import (
     edit,
     edits_frame,
     sorted_values,
+    values,
     write_data_folder,
 )
 
 PAGE_ID = {"page_id": "pageid"}
+BY_DATE = {"event_date": "CAST(event_timestamp AS DATE)"}
 
 
 @pytest.fixture
@@ -43,6 +48,18 @@ def copy_of(spark, tmp_path, edits):
     return Warehouse.create(spark, str(tmp_path / "warehouse"), data_dir)
 
 
+def counted(rows):
+    """The same rows, and an accumulator of how many of them have been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), reads
+
+
 def test_rows_are_shuffled_once_and_not_at_all_without_a_source(spark, tmp_path, row_shuffles):
     stored = [edit(event_id=str(n), event_timestamp=at(days=n)) for n in (1, 1, 2, 3)]
     warehouse = copy_of(spark, tmp_path, stored)
@@ -92,3 +109,40 @@ def test_copies_on_several_dates_or_none_have_one_winner(spark, monkeypatch, bro
     winners = dedup.latest_by_partition(edits_frame(spark, copies), by_date)
     latest = {copy["event_id"]: copy for copy in copies}
     assert sorted_values(winners) == sorted_values(edits_frame(spark, list(latest.values())))
+
+
+@pytest.mark.parametrize(("copies", "passes"), [(2, 2), (9, 3)])
+def test_first_merge_reads_twice_and_again_only_for_hot_ids(spark, monkeypatch, copies, passes):
+    monkeypatch.setattr(dedup, "ROWS_PER_SALT", 5)
+    stored = [edit(event_id="moved", event_timestamp=at(days=n)) for n in range(copies)] + [edit()]
+    rows, reads = counted(edits_frame(spark, stored))
+    assert len(dedup.latest_by_partition(rows, BY_DATE).collect()) == 2
+    assert reads.value == passes * len(stored)
+
+
+def test_only_a_large_date_is_split_over_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_SALT", 50)
+    days = [0] * 400 + list(range(1, 21)) * 20
+    stored = [edit(event_id=str(n), event_timestamp=at(days=day)) for n, day in enumerate(days)]
+    stale = [copy | {"event_timestamp": at(days=20), "ingested_at": at()} for copy in stored[::40]]
+    frequent = [edit(event_id="", event_timestamp=at(days=1))] * 400
+    winners = dedup.latest_by_partition(edits_frame(spark, stored + stale + frequent), BY_DATE)
+    placed = values(winners.select("event_timestamp", F.spark_partition_id()))
+    assert len(placed) == 801
+    assert max(Counter(task for _, task in placed).values()) < 150
+    tasks = Counter(time for time, _ in set(placed))
+    assert [time for time in tasks if tasks[time] > 1] == [at()]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [dedup.MAX_BROADCAST_BYTES, 0])
+def test_placing_changes_no_winner_among_ties_and_nulls(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(dedup, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    tied = [
+        edit(event_id=name, event_timestamp=at(days=day), ingested_at=clock, revision_id=day % 3)
+        for name, clock, first in (("tied", at(), 100), ("no clock", None, 202))
+        for day in range(first, first + 3)
+    ]
+    for stored in ([], [*awkward_tables()["wiki_edits"], *tied] * 2):
+        rows = edits_frame(spark, stored)
+        winners = dedup.latest_by_partition(rows, BY_DATE)
+        assert sorted_values(winners) == sorted_values(dedup.latest_per_event(rows))
