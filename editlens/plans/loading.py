@@ -9,7 +9,7 @@ is loaded in full.
 
 import logging
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -67,9 +67,11 @@ class RoutedBatch:
     marks: Marks
 
     @classmethod
-    def of(cls, routed: DataFrame, marks: Marks = NO_MARKS) -> "RoutedBatch":
-        """Compute routed changes into a checkpoint."""
-        rows, counts = cut_and_measure(routed.select(*_BATCH_COLUMNS), **_TALLIES)
+    def of(
+        cls, routed: DataFrame, marks: Marks = NO_MARKS, keep: Sequence[str] = ()
+    ) -> "RoutedBatch":
+        """Compute routed changes into a checkpoint, with the further columns in ``keep``."""
+        rows, counts = cut_and_measure(routed.select(*_BATCH_COLUMNS, *keep), **_TALLIES)
         log.info("routed changes: %s", counts)
         return cls(rows, counts, marks)
 
@@ -87,15 +89,22 @@ class RoutedBatch:
 
 
 def route_batch(
-    changes: DataFrame, site: Site = DEFAULT_SITE, marks: Marks = NO_MARKS
+    changes: DataFrame,
+    site: Site = DEFAULT_SITE,
+    marks: Marks = NO_MARKS,
+    integers: Sequence[str] = (),
 ) -> RoutedBatch:
-    """Route ``changes`` into a checkpoint, so that all outputs share one parse of the JSON."""
-    return RoutedBatch.of(_routed(changes, site), marks)
+    """Route ``changes`` into a checkpoint, so that all outputs share one parse of the JSON.
+
+    A migration can share it too, if the keys that it needs are among ``integers``.
+    """
+    keep = ("delivery_id", "integers") if integers else ()
+    return RoutedBatch.of(_routed(changes, site, integers), marks, keep)
 
 
-def _routed(changes: DataFrame, site: Site) -> DataFrame:
+def _routed(changes: DataFrame, site: Site, integers: Sequence[str] = ()) -> DataFrame:
     text_of_rejected = F.expr("CASE WHEN error IS NOT NULL THEN payload END")
-    return route_changes(changes, site).withColumn("payload", text_of_rejected)
+    return route_changes(changes, site, integers=integers).withColumn("payload", text_of_rejected)
 
 
 def archive_batch(warehouse: Warehouse, batch: RoutedBatch, whole_runs: bool = True) -> None:
@@ -195,10 +204,13 @@ def _of_runs(rows: DataFrame, runs: Collection[str] | None) -> DataFrame:
 
 
 def merge_changes(
-    warehouse: Warehouse, changes: DataFrame, site: Site = DEFAULT_SITE
+    warehouse: Warehouse, changes: DataFrame | RoutedBatch, site: Site = DEFAULT_SITE
 ) -> dict[str, int]:
-    """Upsert landed changes that need not be whole runs, and so leave the runs' archives alone."""
-    batch = route_batch(changes, site)
+    """Upsert landed changes that need not be whole runs, and so leave the runs' archives alone.
+
+    Changes that were routed already keep the site that they were routed with.
+    """
+    batch = changes if isinstance(changes, RoutedBatch) else route_batch(changes, site)
     merge_batch(warehouse, batch)
     return batch.counts
 

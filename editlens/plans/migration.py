@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,9 +13,9 @@ from editlens import schemas
 from editlens.frames import named
 from editlens.operators.changes import route_changes
 from editlens.operators.dedup import has_real_id
-from editlens.plans.loading import ROUTE_TABLES
+from editlens.plans.loading import ROUTE_TABLES, RoutedBatch
 from editlens.plans.merging import marks_of_rewrite
-from editlens.runtime import park, run_together
+from editlens.runtime import park_and_measure, run_together
 from editlens.sources.tables import Table
 from editlens.sources.warehouse import Warehouse
 
@@ -31,31 +31,43 @@ PAGE_AND_USER_COLUMNS = {
 _STRETCH = "xxhash64(_metadata.file_path, _metadata.row_index div 10000)"
 
 
-def add_columns(warehouse: Warehouse, changes: DataFrame, columns: Mapping[str, str]) -> None:
+def add_columns(
+    warehouse: Warehouse, changes: DataFrame | RoutedBatch, columns: Mapping[str, str]
+) -> None:
     """Give both edit tables the integer ``columns``, each filled from the key that it maps to.
 
     A row's source is the latest delivery with its id that is routed to its table. The value is null
     unless that holds a JSON integer. Rows without a source or a real id keep what they have, which
     is null at first. Later loads leave the columns null in their rows, so run this again to fill
     them. Each table changes in one step, and repeating the job changes no row.
+
+    To share one parse with a merge, pass the ``route_batch`` that has these keys as ``integers``.
     """
     if taken := {name.lower() for name in columns} & {*schemas.EDIT.names, "event_date"}:
         raise schemas.SchemaError(f"the tables have these columns already: {sorted(taken)}")
-    routed = route_changes(changes, integers=list(dict.fromkeys(columns.values())))
-    sources = park(
+    if isinstance(changes, RoutedBatch):
+        routed = changes.rows
+    else:
+        routed = route_changes(changes, integers=list(dict.fromkeys(columns.values())))
+    sources, ids = park_and_measure(
         routed.where(has_real_id() & F.col("error").isNull())
         .groupBy("route", "event_id")
         .agg(*named(_source="max(struct(ingested_at, delivery_id, integers)).integers")),
         "sources",
+        first="min(event_id)",
+        last="max(event_id)",
     )
+    # As ids grow with time, this lets Parquet statistics rule out most files of a long history.
+    in_range = F.col("event_id").between(ids["first"], ids["last"])
+    tables = warehouse.edit_tables
     steps = [
-        partial(_widen, warehouse.tables[name], sources.where(F.col("route") == route), columns)
+        partial(_widen, tables[name], sources.where(F.col("route") == route), in_range, columns)
         for route, name in ROUTE_TABLES.items()
     ]
     run_together(warehouse.spark, steps)
 
 
-def _widen(table: Table, sources: DataFrame, columns: Mapping[str, str]) -> None:
+def _widen(table: Table, sources: DataFrame, in_range: Column, columns: Mapping[str, str]) -> None:
     """Rewrite all files. Those without a source still lie by date, so they skip the shuffle."""
     added = {name: schemas.INTEGER for name in columns if name not in table.schema.names}
     wide = replace(table, schema=StructType([*table.schema, *schemas.record(**added)]))
@@ -70,9 +82,11 @@ def _widen(table: Table, sources: DataFrame, columns: Mapping[str, str]) -> None
         return
 
     keys = [*wide.partition_by, "event_id", "_stretch"]
-    places = _placed(wide, names).select(*keys, "_file")
-    offers = park(places.join(sources.drop("route"), "event_id"), "offers")
-    holders = {name for (name,) in offers.select("_file").distinct().collect()}
+    places = _placed(wide, names).where(in_range).select(*keys, "_file")
+    offers, found = park_and_measure(
+        places.join(sources.drop("route"), "event_id"), "offers", files="collect_set(_file)"
+    )
+    holders = set(found["files"])
     touched = {*base.originals, *(name for name in names if posixpath.basename(name) in holders)}
     filed = wide.filed(wide.read_files(set(names) - touched))
     if touched:

@@ -85,8 +85,10 @@ def compact_warehouse(spark: SparkSession, data_dir: str, loads: int = 3) -> Dat
 def migrate_edit_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed changes into copies and add page and user columns; returns both tables."""
     warehouse, changes = _working_copy(spark, data_dir), read_changes(spark, data_dir)
-    loading.merge_changes(warehouse, changes)
-    migration.add_columns(warehouse, changes, migration.PAGE_AND_USER_COLUMNS)
+    columns = migration.PAGE_AND_USER_COLUMNS
+    batch = loading.route_batch(changes, integers=list(columns.values()))
+    loading.merge_changes(warehouse, batch)
+    migration.add_columns(warehouse, batch, columns)
     return warehouse.read_all_edits()
 
 

@@ -99,6 +99,14 @@ def park(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def park_and_measure(
+    rows: DataFrame, label: str, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``park``, and the named SQL aggregates of the rows, taken in the same pass."""
+    measured = Observation()
+    return park(rows.observe(measured, *named(**aggregates)), label), measured.get
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once. A failure is raised after all have ended."""
     with ThreadPoolExecutor() as pool:

@@ -6,12 +6,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from editlens import runtime
 from editlens.operators import dedup
-from editlens.plans import merging, migration
+from editlens.plans import loading, merging, migration, queries
 from editlens.sources.tables import Table
 from editlens.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import (
+    ABSENT,
     at,
     change,
     changes_frame,
@@ -146,3 +148,50 @@ def test_placing_changes_no_winner_among_ties_and_nulls(spark, monkeypatch, broa
         rows = edits_frame(spark, stored)
         winners = dedup.latest_by_partition(rows, BY_DATE)
         assert sorted_values(winners) == sorted_values(dedup.latest_per_event(rows))
+
+
+def test_merge_and_migration_share_one_read_of_the_changes(spark, empty_dir, monkeypatch):
+    changes, reads = counted(changes_frame(spark, [delivery(change(pageid=5))]))
+    monkeypatch.setattr(queries, "read_changes", lambda *_: changes)
+    assert values(queries.migrate_edit_schema(spark, empty_dir), "page_id") == [5]
+    assert reads.value == 1
+
+
+def test_migration_looks_for_ids_only_in_the_range_of_its_sources(
+    spark, tmp_path, monkeypatch, capsys
+):
+    def explaining(rows, label):
+        rows.explain("formatted")
+        return park(rows, label)
+
+    park = runtime.park
+    monkeypatch.setattr(runtime, "park", explaining)
+    warehouse = copy_of(spark, tmp_path, [edit(event_id=str(n)) for n in range(40, 45)])
+    landed = [delivery(change(rcid=rcid, pageid=5)) for rcid in (41, 43, None, ABSENT)]
+    migration.add_columns(warehouse, changes_frame(spark, landed), PAGE_ID)
+    plans = capsys.readouterr().out
+    assert "GreaterThanOrEqual(event_id,41), LessThanOrEqual(event_id,43)" in plans
+    migrated = warehouse.edits.read().orderBy("event_id")
+    assert values(migrated, "page_id") == [None, 5, None, 5, None]
+
+
+@pytest.mark.parametrize("is_shared", [False, True])
+def test_odd_changes_fill_the_same_values_from_a_shared_parse(spark, tmp_path, is_shared):
+    warehouse = copy_of(spark, tmp_path, [edit(event_id=None), edit(ingested_at=at(days=9))])
+    odd = [
+        delivery(change(pageid=5)),
+        delivery(change(pageid=0)),
+        delivery(change(pageid=6, title=""), hour=1),
+        delivery(change(pageid=7, user="TidyBot")),
+        delivery(change(rcid=2, pageid="8")),
+        delivery(change(rcid=None, pageid=9)),
+        delivery(None),
+    ]
+    for landed in (odd, []):
+        changes = changes_frame(spark, landed)
+        given = loading.route_batch(changes, integers=["pageid"]) if is_shared else changes
+        loading.merge_changes(warehouse, given)
+        migration.add_columns(warehouse, given, PAGE_ID)
+        migrated = sorted_values(warehouse.edits.read(), "event_id", "page_id")
+        assert migrated == [("1", 0), ("2", None), ("None", None), (None, None)]
+        assert values(warehouse.bot_edits.read(), "page_id") == [7]
