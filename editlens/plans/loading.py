load_recovery: do not archive the same batch again

Symptom: A restarted load read back and rewrote the whole archive of its runs, although the stopped load had already finished it.
Evidence: The restart parsed all 343,911 archived lines, shuffled 40 MB to find none worth keeping, and shuffled 40 MB more to write the same lines again.
Fix: Routing also takes a checksum of the batch, which the archive commits with its write. A batch that matches the archive's last write is skipped; any other replaces its runs as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 958 -> 1014 s, shuffle 4.16 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 4.02 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 386 -> 369 MB; at 6 GB of input CPU 4447 -> 4278 s, shuffle 24.43 -> 19.64 GB, spill 0.00 -> 0.00 GB, read 39.49 -> 24.23 GB, longest task 25 -> 34 s, peak JVM execution memory of a task 453 -> 639 MB; with hot keys, at 1 GB of input CPU 1194 -> 1118 s, shuffle 4.17 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 3.98 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -52,6 +52,7 @@ RESPONSES = "responses"
 
 _TALLIES = {route: f"count_if(route = '{route}')" for route in (HUMAN, BOT, REJECTED)}
 _BATCH_COLUMNS = ("run_id", "route", "error", "payload", *schemas.EDIT.names)
+_CHECKSUM = f"string(sum(CAST(xxhash64(`{'`, `'.join(_BATCH_COLUMNS)}`) AS DECIMAL(28, 0))))"
 
 
 class ShortFetchError(RuntimeError):
@@ -60,20 +61,26 @@ class ShortFetchError(RuntimeError):
 
 @dataclass(frozen=True)
 class RoutedBatch:
-    """Changes that were routed once for several outputs. A stream's batch is known by ``marks``."""
+    """Changes that were routed once for several outputs.
+
+    A stream's batch is known by its ``marks``, and any other by the ``checksum`` of its rows.
+    """
 
     rows: DataFrame
     counts: dict[str, int]
     marks: Marks
+    checksum: int
 
     @classmethod
     def of(
         cls, routed: DataFrame, marks: Marks = NO_MARKS, keep: Sequence[str] = ()
     ) -> "RoutedBatch":
         """Compute routed changes into a checkpoint, with the further columns in ``keep``."""
-        rows, counts = cut_and_measure(routed.select(*_BATCH_COLUMNS, *keep), **_TALLIES)
+        needed = routed.select(*_BATCH_COLUMNS, *keep)
+        rows, measured = cut_and_measure(needed, **_TALLIES, checksum=_CHECKSUM)
+        counts = {route: measured[route] for route in _TALLIES}
         log.info("routed changes: %s", counts)
-        return cls(rows, counts, marks)
+        return cls(rows, counts, marks, int(measured["checksum"] or 0))
 
     def edits(self, route: str, *keep: str) -> DataFrame | None:
         """The edit records of a route, after the columns in ``keep``; ``None`` if it has none."""
@@ -81,11 +88,8 @@ class RoutedBatch:
 
     def tries(self) -> DataFrame:
         """Each try of a run with its route counts and a checksum that ignores the order of rows."""
-        hashes = F.xxhash64(*_BATCH_COLUMNS).cast("decimal(28, 0)")
         counts = {f"{route}_rows": tally for route, tally in _TALLIES.items()}
-        return self.rows.groupBy(*RUN_COLUMNS).agg(
-            *named(**counts, checksum=F.sum(hashes).cast("string"))
-        )
+        return self.rows.groupBy(*RUN_COLUMNS).agg(*named(**counts, checksum=_CHECKSUM))
 
 
 def route_batch(
@@ -112,7 +116,7 @@ def archive_batch(warehouse: Warehouse, batch: RoutedBatch, whole_runs: bool = T
     if batch.counts[HUMAN] or batch.counts[BOT]:
         records = accepted(batch.rows, "run_id")
         if whole_runs:
-            warehouse.archive.replace_runs(records)
+            warehouse.archive.replace_runs(records, batch.checksum)
         else:
             warehouse.archive.extend_runs(records, batch.marks)
 

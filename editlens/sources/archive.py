@@ -11,6 +11,9 @@ from editlens.sources.tables import NO_MARKS, Marks, Table
 
 _RUN_FOLDER = schemas.record(ds=schemas.DATE, run_name=schemas.TEXT)
 
+# The marks that hold the checksum of a batch, and the version that archived it.
+_BATCH, _BATCH_VERSION = "batch", "batch_version"
+
 
 class Archive:
     """One JSON object per line with the 17 edit fields, nulls written out."""
@@ -25,13 +28,18 @@ class Archive:
             options={"ignoreNullFields": "false", "timestampNTZFormat": TIME_PATTERN},
         )
 
-    def replace_runs(self, records: DataFrame) -> None:
+    def replace_runs(self, records: DataFrame, checksum: int | None = None) -> None:
         """Archive edit records that carry a ``run_id`` in place of what their runs held before.
 
-        Load windows of those runs that the records say nothing about keep their lines.
+        Load windows of those runs that the records say nothing about keep their lines. If their
+        ``checksum`` is that of the archive's last write, as after a restart, nothing is left to do.
         """
+        base = self.table.version()
+        if (base.marks.get(_BATCH), base.marks.get(_BATCH_VERSION)) == (checksum, base.number):
+            return
+        marks = {} if checksum is None else {_BATCH: checksum, _BATCH_VERSION: base.number + 1}
         records = _with_run_folder(records).select(self.table.schema.names)
-        if self.table.version().write:
+        if base.write:
             windows = cut_lineage(records.select(*_RUN_FOLDER.names, "window_start").distinct())
             dates = [date for (date,) in windows.select("ds").distinct().collect()]
             first, last = windows.select(F.min("run_name"), F.max("run_name")).first()
@@ -42,7 +50,7 @@ class Archive:
                 .join(windows, windows.columns, "anti")
             )
             records = records.unionByName(other_windows)
-        self.table.replace_written(records)
+        self.table.replace_written(records, marks)
 
     def extend_runs(self, records: DataFrame, marks: Marks = NO_MARKS) -> None:
         """Archive edit records that carry a ``run_id`` beside what their runs hold already."""

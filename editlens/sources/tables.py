@@ -196,9 +196,9 @@ class Table:
         base = base or self.version()
         self._commit(base, self.gathered(rows), self._files_in(partitions), marks, {})
 
-    def replace_written(self, rows: DataFrame) -> None:
+    def replace_written(self, rows: DataFrame, marks: Marks = NO_MARKS) -> None:
         """``replace`` just the partitions that the rows fall in."""
-        self._commit(self.version(), self.gathered(rows), None, NO_MARKS, {})
+        self._commit(self.version(), self.gathered(rows), None, marks, {})
 
     def replace_files(
         self,

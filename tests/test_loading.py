@@ -133,6 +133,34 @@ def test_load_that_stopped_at_any_write_is_finished_along_with_what_landed_since
     assert contents(warehouse) == contents(unbroken)
 
 
+def test_restart_does_not_rewrite_the_archive_of_its_own_batch(spark, warehouse, unbroken, new_run):
+    batch = loading.route_batch(changes_frame(spark, DELIVERIES))
+    loading.archive_batch(warehouse, batch)
+    loading.append_batch(warehouse, batch)
+    archived = data_files(warehouse.archive.table.path)
+
+    new_run()
+    reordered = changes_frame(spark, DELIVERIES[::-1]).repartition(3)
+    loading.load_changes(Warehouse.open(spark, warehouse.path), reordered)
+    assert data_files(warehouse.archive.table.path) == archived
+    assert contents(warehouse) == contents(unbroken)
+
+
+def test_archive_is_rewritten_for_other_rows_or_after_any_other_write(spark, warehouse):
+    def archived(*payloads, whole_runs=True):
+        batch = loading.route_batch(changes_frame(spark, [*map(delivery, payloads)]))
+        loading.archive_batch(warehouse, batch, whole_runs)
+        return sorted_values(warehouse.archive.read(), "revision_id")
+
+    plain, unnumbered = change(), change(revid=None)
+    assert archived(plain) == [11]
+    assert archived(plain, plain, plain) == [11, 11, 11]
+    assert archived(unnumbered) == [None]
+    assert archived(plain, whole_runs=False) == [11, None]
+    assert archived(unnumbered) == [None]
+    assert archived() == archived(None) == [None]
+
+
 def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark, warehouse, unbroken):
     def die_at_first_attempt(batches):
         yield from batches
