@@ -154,12 +154,12 @@ def merge_batch(warehouse: Warehouse, batch: RoutedBatch) -> None:
 
 def load_batch(warehouse: Warehouse, batch: RoutedBatch) -> dict[str, int]:
     """Archive and merge a batch of whole runs, then log them; returns its changes per route."""
-    pending = _unfinished(warehouse, batch)
+    pending, tries = _unfinished(warehouse, batch)
     if not any(pending.counts.values()):
         deduplicate(warehouse)
         return batch.counts
 
-    run_log, tries = warehouse.run_log, pending.tries()
+    run_log = warehouse.run_log
     steps = [partial(step, warehouse, pending) for step in (archive_batch, merge_batch)]
     steps.append(lambda: cut_lineage(run_log.after(tries, succeeded=True)))
     try:
@@ -171,10 +171,13 @@ def load_batch(warehouse: Warehouse, batch: RoutedBatch) -> dict[str, int]:
     return batch.counts
 
 
-def _unfinished(warehouse: Warehouse, batch: RoutedBatch) -> RoutedBatch:
-    """Leave out each window of a run whose tries have all been loaded, with these very rows."""
+def _unfinished(warehouse: Warehouse, batch: RoutedBatch) -> tuple[RoutedBatch, DataFrame]:
+    """Leave out each window of a run whose tries have all been loaded, with these very rows.
+
+    Returns the rest and its ``tries``, so that the run log need not count them again.
+    """
     if not warehouse.run_log.has_loads():
-        return batch
+        return batch, batch.tries()
     window = ["run_id", "window_start"]
     tries = cut_lineage(batch.tries())
     unfinished = warehouse.run_log.unfinished(tries).select(*window).distinct()
@@ -184,9 +187,9 @@ def _unfinished(warehouse: Warehouse, batch: RoutedBatch) -> RoutedBatch:
         bytes="coalesce(sum(octet_length(run_id) + 8), 0)",
     )
     if size["changes"] == sum(batch.counts.values()):
-        return batch
+        return batch, pending
     wanted = broadcast_if_small(pending, size["bytes"])
-    return RoutedBatch.of(batch.rows.join(wanted, window, "semi"))
+    return RoutedBatch.of(batch.rows.join(wanted, window, "semi")), pending
 
 
 def load_changes(

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from editlens import schemas
 from editlens.functions.times import TIME_PATTERN, date_of
-from editlens.runtime import cut_lineage
+from editlens.runtime import cut_and_measure
 from editlens.sources.tables import NO_MARKS, Marks, Table
 
 _RUN_FOLDER = schemas.record(ds=schemas.DATE, run_name=schemas.TEXT)
@@ -40,12 +40,16 @@ class Archive:
         marks = {} if checksum is None else {_BATCH: checksum, _BATCH_VERSION: base.number + 1}
         records = _with_run_folder(records).select(self.table.schema.names)
         if base.write:
-            windows = cut_lineage(records.select(*_RUN_FOLDER.names, "window_start").distinct())
-            dates = [date for (date,) in windows.select("ds").distinct().collect()]
-            first, last = windows.select(F.min("run_name"), F.max("run_name")).first()
+            windows, span = cut_and_measure(
+                records.select(*_RUN_FOLDER.names, "window_start").distinct(),
+                dates="collect_set(string(ds))",
+                first="min(run_name)",
+                last="max(run_name)",
+            )
             other_windows = (
                 self.read()
-                .where(F.col("ds").isin(dates) & F.col("run_name").between(first, last))
+                .where(F.col("ds").cast("string").isin(list(span["dates"])))
+                .where(F.col("run_name").between(span["first"], span["last"]))
                 .join(windows, _RUN_FOLDER.names, "semi")
                 .join(windows, windows.columns, "anti")
             )

@@ -80,6 +80,21 @@ def test_hours_can_be_loaded_singly_in_any_order(spark, warehouse, unbroken):
     assert contents(warehouse) == contents(unbroken)
 
 
+@pytest.mark.parametrize("landed", [DELIVERIES[6:], DELIVERIES], ids=["new", "partly loaded"])
+def test_later_load_sums_up_its_batch_once(spark, warehouse, unbroken, monkeypatch, landed):
+    loading.load_changes(warehouse, changes_frame(spark, DELIVERIES[:6]))
+    tries, summed = loading.RoutedBatch.tries, []
+
+    def counting(batch):
+        summed.append(batch)
+        return tries(batch)
+
+    monkeypatch.setattr(loading.RoutedBatch, "tries", counting)
+    loading.load_changes(warehouse, changes_frame(spark, landed))
+    assert len(summed) == 1
+    assert contents(warehouse) == contents(unbroken)
+
+
 def test_compaction_keeps_every_row_and_the_memory_of_loads(spark, warehouse):
     tries = [changes_frame(spark, [delivery(delay=delay), delivery(None)]) for delay in (0, 5)]
     batches = [loading.route_batch(changes) for changes in tries]
